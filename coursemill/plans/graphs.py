@@ -1,0 +1,119 @@
+"""Iterative graph jobs over edges with `source` and `target`.
+
+Every pass ends in a table on shared storage, so plans stay short and a lost executor costs at
+most one pass. Loops end on convergence, never after a set number of passes. A node's neighbours
+are only ever reduced by partial aggregates, so hubs need no special care.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coursemill.plans.joins import lookup, stack
+from coursemill.sources.folders import Scratch, materialize
+
+# PageRank steps that run as one Spark query between two checks for convergence.
+STEPS_PER_PASS = 8
+
+
+def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `node` that can be reached from the distinct nodes in `starts`, with its least `hops`."""
+    spark = edges.sparkSession
+    starts = materialize(starts.select("node", F.lit(0).alias("hops")))
+    edges = materialize(
+        lookup(edges, starts.select(F.col("node").alias("target")), "target", "left_anti")
+    )
+    layers = Scratch(spark, "hops")
+    frontier, reached = starts, starts.limit(0)
+    while not frontier.isEmpty():
+        onward = (
+            lookup(edges, frontier.toDF("source", "hops"), "source", "inner")
+            .select(F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"))
+            .distinct()
+        )
+        frontier = layers.keep(onward.join(reached, "node", "left_anti"))
+        reached = spark.read.schema(starts.schema).parquet(layers.path, recursiveFileLookup=True)
+    return stack(starts, reached)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` of an undirected graph with a `component` label that its component shares.
+
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the member
+    of its neighbourhood with the least hash, under a new hash each pass. The graph shrinks
+    geometrically, so even a long chain takes a logarithmic number of passes.
+    """
+    source, target = F.col("source"), F.col("target")
+    labels = edges.limit(0).select(source.alias("node"), source.alias("component"))
+    with Scratch(edges.sparkSession, "components") as scratch:
+        edges = scratch.keep(edges.where(source != target).distinct())
+        merges = []
+        while not edges.isEmpty():
+            salt = F.lit(len(merges))
+            lesser_end = F.when(F.xxhash64(source, salt) < F.xxhash64(target, salt), source)
+            merge = scratch.keep(
+                edges.select(
+                    F.explode(F.array(source, target)).alias("node"),
+                    lesser_end.otherwise(target).alias("into"),
+                )
+                .groupBy("node")
+                .agg(F.min_by("into", F.xxhash64("into", salt)).alias("into"))
+            )
+            merges.append(merge)
+            moved = lookup(edges, merge.toDF("source", "a"), "source")
+            moved = lookup(moved, merge.toDF("target", "b"), "target").where("a != b")
+            ends = F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target")
+            edges = scratch.keep(moved.select(*ends).distinct())
+        # A node that a later pass does not mention has swallowed its whole component.
+        for merge in reversed(merges):
+            labels = lookup(merge, labels.toDF("into", "component"), "into").select(
+                "node", F.coalesce("component", "into").alias("component")
+            )
+        return materialize(labels)
+
+
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+) -> DataFrame:
+    """Each `node` with its weighted PageRank `score`. Errors sum to at most about `tolerance`.
+
+    `edges` also has a positive `weight`. A score is an even share, which every node gets from
+    teleports and dead ends, plus the inflow along edges. The even share is re-measured once per
+    pass, which spares each step a global sum and does not move the fixed point.
+    """
+    spark = nodes.sparkSession
+    with Scratch(spark, "page-rank") as scratch:
+        edges = scratch.keep(edges)
+        totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+        share = (damping * F.col("weight") / F.col("total")).alias("share")
+        flows = scratch.keep(lookup(edges, totals, "source").select("source", "target", share))
+        leak = F.when(F.isnull("total"), 1.0).otherwise(1 - damping).alias("leak")
+        scores = scratch.keep(
+            nodes.toDF("source").join(totals, "source", "left").select("source", leak)
+        )
+        n_nodes, leaks = scores.agg(F.count("*"), F.sum("leak")).first()
+        if not n_nodes:
+            return nodes.select("node", F.lit(0.0).alias("score"))
+        scores = scores.withColumn("score", F.lit(1.0))
+        mass, even, error = float(n_nodes), leaks / n_nodes, float("inf")
+        shrink = damping**STEPS_PER_PASS
+        while error > tolerance:
+            inflow = scores.select("source", (F.col("score") - even).alias("inflow"))
+            held = even + F.coalesce("inflow", F.lit(0.0))
+            for _ in range(STEPS_PER_PASS):
+                inflow = (
+                    lookup(flows, inflow, "source")
+                    .groupBy(F.col("target").alias("source"))
+                    .agg(F.sum(held * F.col("share")).alias("inflow"))
+                )
+            scores = scratch.keep(
+                scores.join(inflow, "source", "left").select(
+                    "source", "leak", held.alias("score"), F.col("score").alias("before")
+                )
+            )
+            mass, leaks, change = scores.agg(
+                F.sum("score"),
+                F.sum(F.col("score") * F.col("leak")),
+                F.sum(F.abs(F.col("score") - F.col("before"))),
+            ).first()
+            even, error = leaks / n_nodes, change / mass * shrink / (1 - shrink)
+        return materialize(scores.select(F.col("source").alias("node"), F.col("score") / mass).toDF("node", "score"))
