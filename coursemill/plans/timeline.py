@@ -60,14 +60,10 @@ class Measure:
 
 def latest(value: Column) -> Measure:
     """The last non-null value up to and including this row."""
-
-    def over(column: Column, window: WindowSpec) -> Column:
-        return F.last(column, ignorenulls=True).over(_so_far(window))
-
     return Measure(
-        within=lambda window: over(value, window),
+        within=lambda window: F.last(value, ignorenulls=True).over(_so_far(window)),
         summary=lambda place: F.max_by(value, F.when(value.isNotNull(), place)),
-        across=over,
+        across=lambda column, window: F.last(column, ignorenulls=True).over(_before(window)),
     )
 
 

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from coursemill.plans.joins import lookup, stack
 from coursemill.sources.versions import VERSION_COLUMN, Versions
@@ -32,7 +33,7 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.empty = spark.read.schema(schema).parquet()
+        self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self._versions = Versions(spark, root)
 
@@ -44,7 +45,7 @@ class AppendTable:
         """Write the rows of a batch, unless an earlier attempt at it already did."""
         if not self.has(batch_id):
             with self._versions.write(batch_id + 1, label) as folder:
-                rows.to(self.empty.schema).write.partitionBy(self.partition_by).parquet(folder)
+                rows.to(self.schema).write.partitionBy(self.partition_by).parquet(folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
@@ -57,10 +58,11 @@ class AppendTable:
 
     def scan(self, folders: list[str]) -> DataFrame:
         """The rows in some of the folders, each with the version that it was written as."""
+        schema = StructType([*self.schema.fields, StructField(VERSION_COLUMN, StringType())])
+        reader = self.spark.read.schema(schema)
         if not folders:
-            return self.empty.withColumn(VERSION_COLUMN, F.lit("")).limit(0)
-        reader = self.spark.read.schema(self.empty.schema).option("basePath", self._versions.root)
-        return reader.parquet(*folders).select(*self.empty.columns, VERSION_COLUMN)
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self._versions.root).parquet(*folders).select(schema.names)
 
 
 class KeyedTable:
@@ -93,7 +95,7 @@ class KeyedTable:
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
         """Upsert each key's stored numbers plus its `amounts`."""
-        sums = [F.sum(name).alias(name) for name in self._log.empty.columns if name not in self.key]
+        sums = [F.sum(name).alias(name) for name in self._log.schema.names if name not in self.key]
         with held(amounts):
             totals = stack(self.rows_for(amounts), amounts).groupBy(*self.key).agg(*sums)
             self.upsert(totals, batch_id)
