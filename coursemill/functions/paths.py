@@ -29,14 +29,25 @@ def preview_type(path: Column | str) -> Column:
     )
 
 
-def encode_link(path: Column | str) -> Column:
-    """The percent-encoded link of a path."""
-    link = F.replace(F.url_encode(path), F.lit("+"), F.lit("%20"))
-    for mark in LINK_PUNCTUATION:
+def _unescape(link: Column, marks: str) -> Column:
+    for mark in marks:
         link = F.replace(link, F.lit(f"%{ord(mark):02X}"), F.lit(mark))
     return link
 
 
+def encode_segments(path: Column | str) -> Column:
+    """The path percent-encoded so that only '/' keeps a meaning, and '#' or '?' cannot cut it."""
+    return _unescape(F.replace(F.url_encode(path), F.lit("+"), F.lit("%20")), "/")
+
+
+def encode_link(path: Column | str) -> Column:
+    """The path percent-encoded as the site does it, with its punctuation left readable."""
+    link, rare_marks = encode_segments(path), LINK_PUNCTUATION.replace("/", "")
+    # Each mark costs a pass over the link, which most paths can skip.
+    has_rare_mark = F.rlike(path, F.lit(f"[{rare_marks}]"))
+    return F.when(has_rare_mark, _unescape(link, rare_marks)).otherwise(link)
+
+
 def decode_link(link: Column) -> Column:
     """The one path that `encode_link` turns into exactly this link, or null."""
     path = F.try_url_decode(F.replace(link, F.lit("+"), F.lit("%2B")))

@@ -133,7 +133,7 @@ def catalog_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def static_site_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_url: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_url: str = "/"
 ) -> DataFrame:
     """Render every course and assignment to HTML for static hosting, and list the pages."""
     site = Site(spark, data_dir)

@@ -5,7 +5,7 @@ An exported site holds:
 - `catalog/<group>/<n>.html`: course cards, a bounded number per page
 - `courses/<group>/<course_pos>/index.html`: a course's header and menu
 - `courses/<group>/<course_pos>/<assignment_pos>.html`: an assignment's detail panel
-- `files/<path>`: the stored files, unless they are hosted elsewhere
+- `files/<path>`: the stored files, only if they are not hosted elsewhere
 
 All catalog text is escaped, and groups keep any one folder from growing with the catalog.
 """
@@ -145,9 +145,8 @@ def _course_pages(themed: DataFrame) -> DataFrame:
 
 def _assignment_pages(themed: DataFrame, files: DataFrame, files_url: str) -> DataFrame:
     def address(path: Column) -> Column:
-        # Every reserved character is escaped, so that '#' or '?' in a name does not cut the link.
-        local = F.replace(F.replace(F.url_encode(path), F.lit("+"), F.lit("%20")), F.lit("%2F"), F.lit("/"))
-        return F.when(paths.is_external(path), path).otherwise(F.concat(F.lit(files_url), local))
+        local = F.concat(F.lit(files_url), paths.encode_segments(path))
+        return F.when(paths.is_external(path), path).otherwise(local)
 
     def attachment(file: Column) -> Column:
         label, path = file["label"], file["path"]
@@ -196,17 +195,17 @@ def render_pages(courses: DataFrame, files: DataFrame, files_url: str) -> DataFr
 
 
 def export_site(
-    courses: DataFrame, files: DataFrame, root: str, files_url: str | None = None
+    courses: DataFrame, files: DataFrame, root: str, files_url: str = "/"
 ) -> DataFrame:
     """Write the site as a new version of `root`, and return the list of its pages.
 
     `root/index.html` is pointed at the new version only once that is complete, so readers never
-    see a mix of two exports. Give `files_url` if the stored files are already hosted; otherwise
-    they are copied into the export.
+    see a mix of two exports. Links lead to the stored files hosted at `files_url`; if that is
+    empty, the files are copied into the export instead.
     """
     spark = courses.sparkSession
     pages = render_pages(courses, files, files_url or "../../../files/")
-    if files_url is None:
+    if not files_url:
         pages = stack(pages, storable(files).withColumn("path", labels.fill("files/{}", F.col("path"))))
     with Versions(spark, root).write() as folder:
         written = write_tree(pages.withColumn("n_bytes", F.octet_length("content").cast("bigint")), folder)

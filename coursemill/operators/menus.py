@@ -18,66 +18,79 @@ OK = "ok"
 NO_RESULTS = "no_results"
 NO_ASSIGNMENTS = "no_assignments"
 
-SEARCH_FIELDS = ("id", "title", "summary", "tags")
+MENU_KEY = ["course_id", "term"]
+SEARCH_FIELDS = ("title", "summary", "tags")
 
+# Fields are joined by a capital letter. No lower-cased term holds one, so no match can span two
+# fields, and this letter composes with no accent, so it also survives Unicode normalisation.
+FIELD_SEPARATOR = "Q"
 
-def searchable_entries() -> Column:
-    """A course's assignments as `pos`, `id`, `title` and the lower-cased `texts` to search."""
 
-    def searchable(entry: Column, pos: Column) -> Column:
-        texts = F.concat(F.array(entry["title"], entry["summary"]), or_empty(entry["tags"]))
-        return F.struct(
-            pos.alias("pos"),
-            entry["assignment_id"].alias("id"),
-            entry["title"].alias("title"),
-            F.transform(texts, lambda text: F.lower(text)).alias("texts"),
-        )
+def search_texts() -> Column:
+    """For each of a course's assignments, its searched fields as one lower-cased text."""
 
-    return F.transform(flatten.entries(*SEARCH_FIELDS), searchable)
+    def joined(entry: Column) -> Column:
+        tags = F.transform(entry["tags"], lambda tag: F.lower(tag))
+        return F.concat_ws(FIELD_SEPARATOR, F.lower(entry["title"]), F.lower(entry["summary"]), tags)
 
+    return F.transform(or_empty(flatten.entries(*SEARCH_FIELDS)), joined)
 
-def matching(entries: Column, term: Column) -> Column:
-    """The searchable entries that match a normalised term, in stored order."""
-    return F.when(term == "", entries).otherwise(
-        F.filter(entries, lambda entry: F.exists(entry["texts"], lambda text: text.contains(term)))
-    )
 
+def matching_positions(texts: Column | str, term: Column) -> Column:
+    """The positions of the search texts that hold a normalised term."""
+    hits = F.transform(texts, lambda text, position: F.when(text.contains(term), position).otherwise(-1))
+    return F.array_remove(hits, -1)
 
-def menu_status(n_matches: Column, term: Column) -> Column:
-    """An empty menu is blamed on the search whenever there is one, even in an empty course."""
-    return F.when(n_matches > 0, OK).when(term != "", NO_RESULTS).otherwise(NO_ASSIGNMENTS)
+
+def menu_status() -> Column:
+    """The status for `n_matches` and `term`. A search is blamed even in an empty course."""
+    return (
+        F.when(F.col("n_matches") > 0, OK)
+        .when(F.col("term") != "", NO_RESULTS)
+        .otherwise(NO_ASSIGNMENTS)
+        .alias("status")
+    )
 
 
 def search_courses(searches: DataFrame, courses: DataFrame) -> DataFrame:
     """Run each row's normalised `term` in its `course_pos`.
 
-    Adds `n_matches`, `status` and the parallel lists `menu_positions`, `menu_ids` and
-    `menu_titles`. Every row pays for a search, so group equal rows first.
+    Adds `n_matches` and the parallel lists `menu_positions`, `menu_ids` and `menu_titles`.
+    Every row pays for a search, so group equal rows first.
     """
-    entries = courses.select("course_pos", searchable_entries().alias("_entries"))
+    searchable = courses.select(
+        "course_pos",
+        search_texts().alias("_texts"),
+        F.col("assignments.id").alias("_ids"),
+        F.col("assignments.title").alias("_titles"),
+    )
+
+    def picked(values: str) -> Column:
+        return F.transform("menu_positions", lambda position: F.get(values, position))
+
+    n_matches = entry_count("menu_positions")
     return (
-        lookup(searches, entries, "course_pos")
-        .select(*searches.columns, matching(F.col("_entries"), F.col("term")).alias("_menu"))
+        lookup(searches, searchable, "course_pos")
+        .withColumn("menu_positions", matching_positions("_texts", F.col("term")))
         .select(
             *searches.columns,
-            entry_count("_menu").alias("n_matches"),
-            F.col("_menu.pos").alias("menu_positions"),
-            F.col("_menu.id").alias("menu_ids"),
-            F.col("_menu.title").alias("menu_titles"),
+            n_matches.alias("n_matches"),
+            "menu_positions",
+            picked("_ids").alias("menu_ids"),
+            picked("_titles").alias("menu_titles"),
         )
-        .withColumn("status", menu_status(F.col("n_matches"), F.col("term")))
     )
 
 
-def with_menu(rows: DataFrame, courses: DataFrame) -> DataFrame:
-    """Add `course_pos` and the menu for each row's `course_id` and normalised `term`.
+def menus_for(rows: DataFrame, courses: DataFrame) -> DataFrame:
+    """The `course_pos` and menu of each distinct `course_id` and normalised `term` in `rows`."""
+    asked = rows.select(*MENU_KEY).distinct()
+    return search_courses(resolve_course(asked, courses).drop("found"), courses)
 
-    Each distinct pair is resolved and searched once, however many rows ask for it, and the rows
-    themselves pass through a single join.
-    """
-    asked = rows.select("course_id", "term").distinct()
-    menus = search_courses(resolve_course(asked, courses).drop("found"), courses)
-    return lookup(rows, menus, ["course_id", "term"])
+
+def with_menu(rows: DataFrame, courses: DataFrame) -> DataFrame:
+    """Add each row's menu. It is worked out once, however many rows ask for it."""
+    return lookup(rows, menus_for(rows, courses), MENU_KEY)
 
 
 def place_in_menu(assignment_id: Column) -> Column:
@@ -101,7 +114,7 @@ def assignment_search(courses: DataFrame, term: str, course_id: str | None = Non
         return F.coalesce(F.lower(text).contains(needle), F.lit(False))
 
     return (
-        flatten.assignments(courses, *SEARCH_FIELDS)
+        flatten.assignments(courses, "id", *SEARCH_FIELDS)
         .select(
             *ASSIGNMENT_KEY,
             "assignment_id",
@@ -116,16 +129,12 @@ def assignment_search(courses: DataFrame, term: str, course_id: str | None = Non
 
 def course_search_summary(courses: DataFrame, term: str) -> DataFrame:
     """For every course, how many assignments match `term` and which one opens first."""
-    return courses.select(
+    matches = matching_positions(search_texts(), normalize_term(F.lit(term)))
+    return courses.withColumn("matches", matches).select(
         "course_pos",
         F.col("id").alias("course_id"),
         assignment_count().alias("n_assignments"),
-        matching(searchable_entries(), normalize_term(F.lit(term))).alias("menu"),
-    ).select(
-        "course_pos",
-        "course_id",
-        "n_assignments",
-        entry_count("menu").alias("n_matches"),
-        F.get("menu", 0)["pos"].alias("first_match_pos"),
-        F.get("menu", 0)["id"].alias("first_match_id"),
+        entry_count("matches").alias("n_matches"),
+        F.get("matches", 0).alias("first_match_pos"),
+        F.get("assignments.id", F.get("matches", 0)).alias("first_match_id"),
     )

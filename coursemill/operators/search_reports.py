@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.functions.lists import entry_count, or_empty
+from coursemill.functions.lists import entry_count
 from coursemill.functions.text import nfc, normalize_term
 from coursemill.operators import flatten
-from coursemill.operators.flatten import ASSIGNMENT_KEY
-from coursemill.operators.menus import matching, searchable_entries
+from coursemill.operators.menus import matching_positions, search_texts
 from coursemill.operators.serving import distinct_searches, resolve_requests
 from coursemill.plans.joins import lookup
 from coursemill.plans.ranking import top_per_group
-from coursemill.plans.substrings import find_substrings
+from coursemill.plans.substrings import tally_substrings
+from coursemill.sources.folders import materialize
 
 
 def _searches(requests: DataFrame, courses: DataFrame) -> DataFrame:
@@ -48,21 +48,17 @@ def search_completions(requests: DataFrame, courses: DataFrame, limit: int = 3)
 def unicode_misses(requests: DataFrame, courses: DataFrame) -> DataFrame:
     """Requests that would match more if composed and decomposed text compared equal."""
     asked = resolve_requests(requests, courses).where("term != ''")
-    composed = F.transform(
-        "entries", lambda entry: F.struct(F.transform(entry["texts"], nfc).alias("texts"))
-    )
-    texts = courses.select("course_pos", searchable_entries().alias("entries"))
-    texts = texts.withColumn("composed_entries", composed)
+    texts = courses.select("course_pos", search_texts().alias("texts"))
+    texts = texts.withColumn("composed_texts", F.transform("texts", nfc))
     terms = asked.select("course_pos", "term").distinct()
     terms = terms.withColumn("composed_term", nfc(F.col("term")))
-    composed_matches = matching(F.col("composed_entries"), F.col("composed_term"))
     losses = (
         lookup(terms, texts, "course_pos")
         .select(
             "course_pos",
             "term",
-            entry_count(matching(F.col("entries"), F.col("term"))).alias("n_matches"),
-            entry_count(composed_matches).alias("n_matches_nfc"),
+            entry_count(matching_positions("texts", F.col("term"))).alias("n_matches"),
+            entry_count(matching_positions("composed_texts", F.col("composed_term"))).alias("n_matches_nfc"),
         )
         .where("n_matches_nfc > n_matches")
     )
@@ -112,30 +108,15 @@ def spelling_hints(requests: DataFrame, courses: DataFrame) -> DataFrame:
 
 def catalog_wide_search(requests: DataFrame, courses: DataFrame) -> DataFrame:
     """Every term that was asked for, run against all courses at once."""
-    terms = (
-        requests.groupBy(normalize_term("term").alias("term"))
-        .agg(F.count("*").alias("n_requests"))
+    terms = materialize(
+        requests.groupBy("term")
+        .count()
+        .groupBy(normalize_term("term").alias("term"))
+        .agg(F.sum("count").alias("n_requests"))
         .where("term != ''")
     )
-    fields = F.concat(F.array("title", "summary"), or_empty("tags"))
-    texts = (
-        flatten.assignments(courses, "title", "summary", "tags")
-        .select(*ASSIGNMENT_KEY, F.posexplode(fields).alias("field_pos", "text"))
-        .withColumn("text", F.lower("text"))
-    )
-    matches = (
-        find_substrings(texts, terms.select("term"))
-        .groupBy("term", "course_pos")
-        .agg(
-            F.countDistinct("assignment_pos").alias("n_matches"),
-            F.min("assignment_pos").alias("assignment_pos"),
-        )
-        .groupBy("term")
-        .agg(
-            F.sum("n_matches").alias("n_matches"),
-            F.count("*").alias("n_courses"),
-            F.min("course_pos").alias("first_course_pos"),
-            F.min_by("assignment_pos", "course_pos").alias("first_assignment_pos"),
-        )
+    texts = courses.select(F.col("course_pos").alias("owner"), search_texts().alias("texts"))
+    matches = tally_substrings(texts, terms).toDF(
+        "term", "n_matches", "n_courses", "first_course_pos", "first_assignment_pos"
     )
     return terms.join(matches, "term", "left").fillna(0, ["n_matches", "n_courses"])

@@ -24,28 +24,31 @@ from coursemill.plans.timeline import SLICE, Timeline
 
 Batches = Iterator[pa.RecordBatch]
 
+_STEP_COLUMNS = ["initial_id", "survivors", "replacement_id"]
 _IDS = pa.list_(pa.string())
 _SLICE_KEY = {"session_id": pa.int64(), SLICE: pa.int32()}
 _SLICE_KEY_DDL = f"session_id bigint, {SLICE} int"
 
 
 def carry_selection(timeline: Timeline, steps: DataFrame) -> DataFrame:
-    """Add `stored_id`, the selection after each step. A session begins with its `initial_id`."""
+    """Replace each step's inputs with `stored_id` and, if that survived, its `kept_place`.
+
+    A session begins with its `initial_id`. Steps marked `is_reset_later` are known to have no
+    bearing on how their slice ends.
+    """
     if timeline.is_cut:
-        is_continued = F.col("start").isNotNull()
-        steps = (
-            steps.join(_slice_starts(timeline, steps), timeline.group, "left")
-            .withColumn("initial_id", F.when(is_continued, F.col("start.id")).otherwise(F.col("initial_id")))
-            .drop("start")
-        )
-    schema = steps.withColumn("stored_id", F.lit(None).cast("string")).schema
+        initial = F.when(F.isnull("start"), F.col("initial_id")).otherwise(F.col("start.id"))
+        started = steps.join(_slice_starts(timeline, steps), timeline.group, "left")
+        steps = started.withColumn("initial_id", initial).drop("start")
+    steps = steps.drop("is_reset_later")
+    schema = steps.drop(*_STEP_COLUMNS).schema.add("stored_id", "string").add("kept_place", "integer")
     return timeline.in_order(steps).mapInArrow(partial(_apply_steps, timeline.group), schema)
 
 
 def _slice_starts(timeline: Timeline, steps: DataFrame) -> DataFrame:
     """The selection with which each slice of a cut session starts."""
-    cut_steps = steps.where(timeline.has_cut_key).select(
-        *timeline.group, *timeline.order, "initial_id", "survivors", "replacement_id"
+    cut_steps = steps.where(timeline.has_cut_key & ~F.col("is_reset_later")).select(
+        *timeline.group, *timeline.order, *_STEP_COLUMNS
     )
     mapping = "initial_id string, origins array<string>, outcomes array<string>, otherwise string"
     return (
@@ -71,22 +74,24 @@ def _steps(batch: pa.RecordBatch, group: Iterable[str]) -> Iterator[tuple]:
     return zip(keys, _values(batch["initial_id"]), survivors, _values(batch["replacement_id"]))
 
 
-def _after(selected: str | None, survivors: list | None, replacement: str | None) -> str | None:
-    """The selection after one step. A null id equals nothing, so it is never in a menu."""
-    survives = survivors is None or (selected is not None and selected in survivors)
-    return selected if survives else replacement
-
-
 def _apply_steps(group: list[str], batches: Batches) -> Batches:
     current_key = selected = None
     for batch in batches:
-        stored = []
+        stored, places = [], []
         for key, initial, survivors, replacement in _steps(batch, group):
             if key != current_key:
                 current_key, selected = key, initial
-            selected = _after(selected, survivors, replacement)
+            # A null id equals nothing, so it never survives.
+            survives = survivors and selected is not None and selected in survivors
+            if survivors is not None and not survives:
+                selected = replacement
             stored.append(selected)
-        yield batch.append_column("stored_id", pa.array(stored, pa.string()))
+            places.append(survivors.index(selected) if survives else None)
+        yield (
+            batch.drop_columns(_STEP_COLUMNS)
+            .append_column("stored_id", pa.array(stored, pa.string()))
+            .append_column("kept_place", pa.array(places, pa.int32()))
+        )
 
 
 def _reduce_slices(batches: Batches) -> Batches:
@@ -103,8 +108,8 @@ def _reduce_slices(batches: Batches) -> Batches:
             menu = set(survivors) - {None}
             if outcomes is None:
                 outcomes = {origin: origin for origin in menu}
-            otherwise = _after(otherwise, menu, replacement)
-            moved = ((origin, _after(now, menu, replacement)) for origin, now in outcomes.items())
+            otherwise = otherwise if otherwise in menu else replacement
+            moved = ((origin, now if now in menu else replacement) for origin, now in outcomes.items())
             outcomes = {origin: now for origin, now in moved if now != otherwise}
         exceptions = (None, None) if outcomes is None else (list(outcomes), list(outcomes.values()))
         yield pa.record_batch([[value] for value in (*key, initial, *exceptions, otherwise)], schema)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.text import normalize_term, trim_term
 from coursemill.operators import flatten
 from coursemill.operators.courses import resolve_course
-from coursemill.operators.menus import OK, place_in_menu, search_courses, shown_place, with_menu
+from coursemill.operators.menus import menu_status, place_in_menu, search_courses, shown_place, with_menu
 from coursemill.plans.joins import lookup
 
 
@@ -36,11 +36,11 @@ def serve_requests(requests: DataFrame, courses: DataFrame) -> DataFrame:
             "course_pos",
             "term",
             "n_matches",
-            "status",
+            menu_status(),
             F.get("menu_positions", "place").alias("shown_pos"),
             shown_id.alias("shown_id"),
             F.get("menu_titles", "place").alias("shown_title"),
-            F.when(F.col("status") == OK, shown_id).otherwise(selected).alias("stored_id"),
+            F.when(F.col("n_matches") > 0, shown_id).otherwise(selected).alias("stored_id"),
         )
     )
 
@@ -54,7 +54,7 @@ def distinct_searches(requests: DataFrame, courses: DataFrame) -> DataFrame:
     """Each `course_pos` and `term` that was asked for, with `n_requests` and the outcome."""
     asked = resolve_requests(requests, courses).groupBy("course_pos", "term")
     counted = asked.agg(F.count("*").alias("n_requests"))
-    return search_courses(counted, courses).select(*counted.columns, "n_matches", "status")
+    return search_courses(counted, courses).select(*counted.columns, "n_matches", menu_status())
 
 
 def tally_requests(requests: DataFrame, courses: DataFrame) -> DataFrame:

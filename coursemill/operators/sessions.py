@@ -27,8 +27,9 @@ from coursemill.operators.events import (
     placed,
     session_timeline,
 )
-from coursemill.operators.menus import place_in_menu, with_menu
+from coursemill.operators.menus import MENU_KEY, menu_status, menus_for, place_in_menu
 from coursemill.operators.selection import carry_selection
+from coursemill.plans.joins import lookup
 from coursemill.plans.timeline import (
     Measure,
     Timeline,
@@ -92,8 +93,10 @@ def _with_page(
     place = F.coalesce("clicked", F.lit(0))
     resets = is_kind(SELECT_COURSE).eqNullSafe(True) | F.col("clicked").isNotNull()
     survivors = F.when(resets, F.array()).when(F.col("n_matches") > 0, F.col("menu_ids"))
+    boxes = timeline.pin(boxes)
+    menus = timeline.pin(menus_for(boxes, courses).drop("menu_titles"))
     steps = (
-        with_menu(timeline.pin(boxes), courses)
+        lookup(boxes, menus, MENU_KEY)
         .withColumn("clicked", clicked_place())
         .select(
             *timeline.group,
@@ -101,9 +104,9 @@ def _with_page(
             *keep,
             "course_pos",
             F.col("box").alias("term"),
-            "status",
             "n_matches",
             (is_kind(SELECT_ASSIGNMENT) & F.isnull("clicked")).alias("ignored"),
+            "is_reset_later",
             start.stored_id.alias("initial_id"),
             survivors.alias("survivors"),
             F.when(~resets, F.col("menu_positions")).alias("survivor_positions"),
@@ -111,15 +114,16 @@ def _with_page(
             F.get("menu_positions", place).alias("replacement_pos"),
         )
     )
-    kept_place = F.array_position("survivors", F.col("stored_id")).cast("int") - 1
-    shown_pos = F.coalesce(F.get("survivor_positions", kept_place), "replacement_pos")
-    return carry_selection(timeline, steps).withColumn("shown_pos", shown_pos)
+    shown_pos = F.coalesce(F.get("survivor_positions", "kept_place"), "replacement_pos")
+    return carry_selection(timeline, steps).withColumns({"shown_pos": shown_pos, "status": menu_status()})
 
 
 def page_states(timeline: Timeline, courses: DataFrame, *keep: str, **measures: Measure) -> DataFrame:
     """The page after each event of a session timeline, plus `keep` columns and `measures`."""
     start = PageStart.on_load(courses)
     boxes = with_search_box(timeline, timeline.distinct(), start, **measures)
+    last_reset = timeline.slice_max(F.when(is_kind(SELECT_COURSE), F.col("ts")))
+    boxes = boxes.withColumn("is_reset_later", (F.col("ts") < last_reset).eqNullSafe(True))
     return _with_page(timeline, boxes, courses, start, *keep, *measures)
 
 
@@ -141,10 +145,10 @@ def final_pages(
     """
     click_place = F.when(is_kind(SELECT_COURSE), timeline.place)
     boxes = with_search_box(
-        timeline, events, start, reset=overall_max(click_place), more=following(F.lit(True)), **measures
+        timeline, timeline.distinct(events), start, reset=overall_max(click_place), more=following(F.lit(True)), **measures
     )
     tail = boxes.where(F.isnull("reset") | (timeline.place >= F.col("reset")))
-    tail = tail.withColumn("start_rgb", start.accent_rgb)
+    tail = tail.withColumns({"start_rgb": start.accent_rgb, "is_reset_later": F.lit(False)})
     kept = ("course_id", "start_rgb", "more", *measures)
     pages = _with_page(timeline, tail, courses, start, *kept).where(F.isnull("more"))
 
@@ -171,5 +175,5 @@ def session_replay(events: DataFrame, courses: DataFrame) -> DataFrame:
     """What each session was finally looking at, and how many events led there."""
     timeline = session_timeline(placed(events, *PAGE_KINDS), "kind", "arg")
     start = PageStart.on_load(courses)
-    pages = final_pages(timeline, timeline.distinct(), courses, start, n_events=running_count())
+    pages = final_pages(timeline, timeline.rows, courses, start, n_events=running_count())
     return pages.drop("course_id")

@@ -1,10 +1,18 @@
 """Iterative graph jobs over edges with `source` and `target`.
 
 Every pass ends in a table on shared storage, so plans stay short and a lost executor costs at
-most one pass. Loops end on convergence, never after a set number of passes. A node's neighbours
-are only ever reduced by partial aggregates, so hubs need no special care.
+most one pass. Loops end on convergence, never after a set number of passes. Where it saves passes,
+a task first gets as far as it can with the edges of its own partition, much as a partial
+aggregate does; how the edges are partitioned never changes a result.
 """
 
+import heapq
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,55 +22,80 @@ from coursemill.sources.folders import Scratch, materialize
 # PageRank steps that run as one Spark query between two checks for convergence.
 STEPS_PER_PASS = 8
 
+# A node with more outgoing edges than this makes PageRank use the join that can be split.
+HUB_EDGES = 100_000
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` that can be reached from the distinct nodes in `starts`, with its least `hops`."""
-    spark = edges.sparkSession
+    """Each string `node` that the distinct nodes in `starts` lead to, with its least `hops`.
+
+    Edges are partitioned by ranges of their source, so nodes with similar names, such as the files
+    of a folder, share a task. A further pass is needed only where a path leaves its partition.
+    """
     starts = materialize(starts.select("node", F.lit(0).alias("hops")))
-    edges = materialize(
-        lookup(edges, starts.select(F.col("node").alias("target")), "target", "left_anti")
-    )
-    layers = Scratch(spark, "hops")
-    frontier, reached = starts, starts.limit(0)
-    while not frontier.isEmpty():
-        onward = (
-            lookup(edges, frontier.toDF("source", "hops"), "source", "inner")
-            .select(F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"))
-            .distinct()
-        )
-        frontier = layers.keep(onward.join(reached, "node", "left_anti"))
-        reached = spark.read.schema(starts.schema).parquet(layers.path, recursiveFileLookup=True)
-    return stack(starts, reached)
+    with Scratch(edges.sparkSession, "hops") as scratch:
+        start_targets = starts.select(F.col("node").alias("target"))
+        edges = scratch.keep(lookup(edges, start_targets, "target", "left_anti"))
+        improved = starts.join(edges.select(F.col("source").alias("node")), "node", "left_semi")
+        reached = starts.limit(0)
+        while True:
+            offers = (
+                stack(edges, improved.select(F.col("node").alias("source"), "hops"))
+                .repartitionByRange("source")
+                .mapInArrow(_walk_partition, "node string, offer int")
+            )
+            merged = scratch.keep(
+                stack(reached, offers)
+                .groupBy("node")
+                .agg(F.min(F.least("hops", "offer")).alias("hops"), F.min("hops").alias("before"))
+            )
+            reached, improved = merged.drop("before"), merged.where("hops IS DISTINCT FROM before")
+            if improved.isEmpty():
+                return stack(starts, materialize(reached))
+
+
+def _walk_partition(batches: Batches) -> Batches:
+    """The shortest ways along one partition's edges from the sources that come with `hops`."""
+    targets, queue, offers = defaultdict(list), [], {}
+    for batch in batches:
+        for source, target, hops in zip(*batch.select(["source", "target", "hops"]).to_pydict().values()):
+            if target is None:
+                heapq.heappush(queue, (hops, source))
+            else:
+                targets[source].append(target)
+    while queue:
+        hops, source = heapq.heappop(queue)
+        for target in targets.pop(source, ()):
+            if target not in offers:
+                offers[target] = hops + 1
+                heapq.heappush(queue, (hops + 1, target))
+    if offers:
+        yield pa.record_batch({"node": list(offers), "offer": pa.array(offers.values(), pa.int32())})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of an undirected graph with a `component` label that its component shares.
+    """Each bigint `node` of an undirected graph with a `component` label that its component shares.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the member
-    of its neighbourhood with the least hash, under a new hash each pass. The graph shrinks
-    geometrically, so even a long chain takes a logarithmic number of passes.
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the node with
+    the least hash that some task finds connected to it, under a new hash each pass. That covers at
+    least its neighbours, so the graph shrinks geometrically, even if it is one long chain.
     """
-    source, target = F.col("source"), F.col("target")
-    labels = edges.limit(0).select(source.alias("node"), source.alias("component"))
+    labels = edges.limit(0).select("source", "target").toDF("node", "component")
     with Scratch(edges.sparkSession, "components") as scratch:
-        edges = scratch.keep(edges.where(source != target).distinct())
         merges = []
-        while not edges.isEmpty():
+        while not (edges := scratch.keep(_without_repeats(edges))).isEmpty():
             salt = F.lit(len(merges))
-            lesser_end = F.when(F.xxhash64(source, salt) < F.xxhash64(target, salt), source)
             merge = scratch.keep(
-                edges.select(
-                    F.explode(F.array(source, target)).alias("node"),
-                    lesser_end.otherwise(target).alias("into"),
-                )
+                edges.withColumns({f"{end}_hash": F.xxhash64(end, salt) for end in edges.columns})
+                .mapInArrow(_contract_partition, "node bigint, into bigint")
                 .groupBy("node")
                 .agg(F.min_by("into", F.xxhash64("into", salt)).alias("into"))
             )
             merges.append(merge)
-            moved = lookup(edges, merge.toDF("source", "a"), "source")
-            moved = lookup(moved, merge.toDF("target", "b"), "target").where("a != b")
-            ends = F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target")
-            edges = scratch.keep(moved.select(*ends).distinct())
+            for end in edges.columns:
+                edges = lookup(edges, merge.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
         # A node that a later pass does not mention has swallowed its whole component.
         for merge in reversed(merges):
             labels = lookup(merge, labels.toDF("into", "component"), "into").select(
@@ -71,49 +104,67 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(labels)
 
 
+def _without_repeats(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once, and no loops."""
+    ends = ("source", "target")
+    ordered = edges.where("source != target").select(F.least(*ends), F.greatest(*ends))
+    return ordered.toDF(*ends).distinct()
+
+
+def _contract_partition(batches: Batches) -> Batches:
+    """For each node of one partition's edges, the node with the least hash that they connect it to."""
+    if not (collected := list(batches)):
+        return
+    edges = pa.Table.from_batches(collected)
+    ends = np.concatenate([edges["source"], edges["target"]])
+    hashes = np.concatenate([edges["source_hash"], edges["target_hash"]])
+    # The hash of a bigint is one-to-one, so nodes can be numbered by it.
+    _, first_seen, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+    left, right = np.split(numbers, 2)
+    root = np.arange(len(first_seen))
+    while (left != right).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    nodes = ends[first_seen]
+    yield pa.record_batch({"node": nodes, "into": nodes[root]})
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each `node` with its weighted PageRank `score`. Errors sum to at most about `tolerance`.
 
-    `edges` also has a positive `weight`. A score is an even share, which every node gets from
-    teleports and dead ends, plus the inflow along edges. The even share is re-measured once per
-    pass, which spares each step a global sum and does not move the fixed point.
+    `edges` also has a positive `weight`, and should be a stored table. A score is an even share,
+    which every node gets from teleports and dead ends, plus the inflow along edges. The even share
+    is measured once per pass, which spares each step a global sum and keeps the fixed point.
     """
-    spark = nodes.sparkSession
-    with Scratch(spark, "page-rank") as scratch:
-        edges = scratch.keep(edges)
-        totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-        share = (damping * F.col("weight") / F.col("total")).alias("share")
-        flows = scratch.keep(lookup(edges, totals, "source").select("source", "target", share))
-        leak = F.when(F.isnull("total"), 1.0).otherwise(1 - damping).alias("leak")
+    score, leak = F.col("score"), F.when(F.isnull("total"), 1.0).otherwise(1 - damping)
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
+    with Scratch(nodes.sparkSession, "page-rank") as scratch:
         scores = scratch.keep(
-            nodes.toDF("source").join(totals, "source", "left").select("source", leak)
+            nodes.toDF("source").join(outgoing, "source", "left").withColumn("score", F.lit(1.0))
         )
-        n_nodes, leaks = scores.agg(F.count("*"), F.sum("leak")).first()
-        if not n_nodes:
-            return nodes.select("node", F.lit(0.0).alias("score"))
-        scores = scores.withColumn("score", F.lit(1.0))
-        mass, even, error = float(n_nodes), leaks / n_nodes, float("inf")
+        n_nodes, leaked, most_edges = scores.agg(F.count("*"), F.sum(leak), F.max("degree")).first()
+        share = (damping * F.col("weight") / F.col("total")).alias("share")
+        flows = scratch.keep(lookup(edges, scores, "source").select("source", "target", share))
+        join = lookup if (most_edges or 0) > HUB_EDGES else partial(DataFrame.join, how="left")
         shrink = damping**STEPS_PER_PASS
+        mass, error = n_nodes, 1.0 if most_edges else 0.0
         while error > tolerance:
-            inflow = scores.select("source", (F.col("score") - even).alias("inflow"))
+            even = leaked / n_nodes
+            inflow = scores.select("source", (score - even).alias("inflow"))
             held = even + F.coalesce("inflow", F.lit(0.0))
             for _ in range(STEPS_PER_PASS):
                 inflow = (
-                    lookup(flows, inflow, "source")
+                    join(flows, inflow.hint("shuffle_hash"), "source")
                     .groupBy(F.col("target").alias("source"))
                     .agg(F.sum(held * F.col("share")).alias("inflow"))
                 )
-            scores = scratch.keep(
-                scores.join(inflow, "source", "left").select(
-                    "source", "leak", held.alias("score"), F.col("score").alias("before")
-                )
-            )
-            mass, leaks, change = scores.agg(
-                F.sum("score"),
-                F.sum(F.col("score") * F.col("leak")),
-                F.sum(F.abs(F.col("score") - F.col("before"))),
-            ).first()
-            even, error = leaks / n_nodes, change / mass * shrink / (1 - shrink)
-        return materialize(scores.select(F.col("source").alias("node"), F.col("score") / mass).toDF("node", "score"))
+            stepped = scores.join(inflow.hint("shuffle_hash"), "source", "left")
+            scores = scratch.keep(stepped.select("source", "total", held.alias("score"), score.alias("before")))
+            moved = F.abs(score - F.col("before"))
+            mass, leaked, change = scores.agg(F.sum(score), F.sum(score * leak), F.sum(moved)).first()
+            error = change / mass * shrink / (1 - shrink)
+        return materialize(scores.select("source", F.try_divide(score, F.lit(mass))).toDF("node", "score"))

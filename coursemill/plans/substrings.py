@@ -1,26 +1,87 @@
-"""Substring matching between two large tables by equi-joins alone."""
+"""Substring matching between a table of terms and a table of texts, without trying every pair."""
 
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial
+from operator import itemgetter
+
+import ahocorasick
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.plans.joins import lookup, stack
 
-# Each place in a text is represented by the characters that follow it, up to this many.
+# Terms are sent to every task only while their total length stays under this setting.
+BROADCAST_CHARS_SETTING = "spark.coursemill.maxBroadcastTermChars"
+DEFAULT_BROADCAST_CHARS = 2_000_000
+
+# In a join, each place in a text is represented by up to this many characters from there on.
 WINDOW = 16
 ANCHOR_SIZES = (1, 2, WINDOW)
 
+_TALLY = "term string, n_texts bigint, n_owners bigint, first_owner bigint, first_text bigint"
+
+
+def tally_substrings(owners: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each `term` that occurs: `n_texts`, `n_owners`, and its `first_owner` and `first_text`.
+
+    `owners` has a unique bigint `owner` and its list of non-null `texts`. `terms` should be a stored
+    table of distinct, non-empty terms. Neither texts nor terms have a length limit.
+    """
+    limit = int(terms.sparkSession.conf.get(BROADCAST_CHARS_SETTING, str(DEFAULT_BROADCAST_CHARS)))
+    total_chars = terms.agg(F.sum(F.length("term"))).first()[0]
+    tally = _tally_by_automaton if total_chars and total_chars <= limit else _tally_by_join
+    return (
+        tally(owners, terms.select("term"))
+        .groupBy("term")
+        .agg(
+            F.sum("n_texts").alias("n_texts"),
+            F.sum("n_owners").alias("n_owners"),
+            F.min("first_owner").alias("first_owner"),
+            F.min_by("first_text", "first_owner").cast("int").alias("first_text"),
+        )
+    )
+
+
+def _tally_by_automaton(owners: DataFrame, terms: DataFrame) -> DataFrame:
+    """Partial tallies from one pass over the texts with an Aho-Corasick automaton of all terms."""
+    shared = terms.sparkSession.sparkContext.broadcast(terms.toArrow()["term"].to_pylist())
+    return owners.mapInArrow(partial(_scan_partition, shared), _TALLY)
 
-def find_substrings(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row for each occurrence of a `term` in a `text`, with the text's other columns.
 
-    Terms must be distinct and non-empty, and the other columns must identify a text.
+def _scan_partition(terms: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    automaton = ahocorasick.Automaton()
+    for term in terms.value:
+        automaton.add_word(term, term)
+    automaton.make_automaton()
+    n_texts, n_owners, firsts = Counter(), Counter(), {}
+    for batch in batches:
+        for owner, texts in zip(batch["owner"].to_pylist(), batch["texts"].to_pylist()):
+            places = {}
+            for position, text in reversed(list(enumerate(texts))):
+                found = dict.fromkeys(map(itemgetter(1), automaton.iter(text)), (owner, position))
+                n_texts.update(found.keys())
+                places |= found
+            n_owners.update(places.keys())
+            firsts |= {term: at for term, at in places.items() if at <= firsts.get(term, at)}
+    if firsts:
+        rows = ((term, n_texts[term], n_owners[term], *first) for term, first in firsts.items())
+        names = ["term", "n_texts", "n_owners", "first_owner", "first_text"]
+        yield pa.record_batch(list(map(list, zip(*rows))), names)
+
+
+def _tally_by_join(owners: DataFrame, terms: DataFrame) -> DataFrame:
+    """Partial tallies from equi-joins alone, for any number of terms.
 
     A term's anchor is its first few characters. Wherever an anchor occurs, the text is cut to each
     length that a term with that anchor has, and the cuts are joined to the terms. Work per place
     thus depends on the number of such lengths, not on the number of terms. Terms longer than the
-    window go back to the whole text for their cut, so neither side has a length limit.
+    window go back to the whole text for their cut.
     """
-    identity = [name for name in texts.columns if name != "text"]
+    identity = ["owner", "position"]
+    texts = owners.select("owner", F.posexplode("texts").alias("position", "text"))
     size = F.length("term")
     anchors = terms.groupBy(F.left("term", _anchor_size(size)).alias("anchor")).agg(
         F.collect_set(size).alias("sizes")
@@ -39,7 +100,15 @@ def find_substrings(texts: DataFrame, terms: DataFrame) -> DataFrame:
     long = lookup(cuts.where(F.col("anchor_size") == WINDOW), texts, identity, "inner").select(
         *identity, F.substr("text", F.col("offset") + 1, "size").alias("term")
     )
-    return lookup(stack(short, long), terms, "term", "left_semi")
+    return (
+        lookup(stack(short, long), terms, "term", "left_semi")
+        .groupBy("term", F.col("owner").alias("first_owner"))
+        .agg(
+            F.countDistinct("position").alias("n_texts"),
+            F.lit(1).alias("n_owners"),
+            F.min("position").alias("first_text"),
+        )
+    )
 
 
 def _anchor_size(term_size: Column) -> Column:

@@ -173,6 +173,10 @@ class Timeline:
         }
         return scanned.join(carried, self.group, "left").withColumns(combined).drop("_carried")
 
+    def slice_max(self, value: Column) -> Column:
+        """The greatest value in a row's own slice."""
+        return F.max(value).over(_whole(self._window()))
+
     def pin(self, rows: DataFrame) -> DataFrame:
         """Store costly `rows` if keys are cut, since each later scan then reads them twice."""
         return materialize(rows) if self.is_cut else rows
