@@ -32,7 +32,7 @@ def predict_search_clicks(events: DataFrame, courses: DataFrame, doubt: float =
         for name, edges in FEATURE_BANDS.items()
     }
     searches = materialize(
-        with_menu(typed, courses)
+        with_menu(typed.withColumnRenamed("term", "box"), courses)
         .withColumn("term_length", F.length("term"))
         .withColumns({"held_out": F.col("session_id") % HOLD_OUT_EVERY == 0, **bands})
         .select("event_id", "held_out", "clicked", *bands)

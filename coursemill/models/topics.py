@@ -11,23 +11,36 @@ from coursemill.operators import flatten
 from coursemill.operators.flatten import ASSIGNMENT_KEY
 from coursemill.sources.folders import materialize
 
+# How often each field's words count. Titles and tags name the subject; summaries add stock phrases.
+FIELD_WEIGHTS = {"title": 2, "summary": 1, "tags": 2}
 
-def assignment_topics(courses: DataFrame, n_topics: int = 16, vocabulary: int = 4096) -> DataFrame:
-    """Each assignment's topic."""
-    fields = ("title", "summary", "tags")
+# The model knows this many words at most, each from at least this share of the assignments.
+VOCABULARY_SIZE = 4096
+MIN_WORD_SHARE = 0.002
+
+
+def assignment_topics(courses: DataFrame, n_topics: int = 16, passes: int = 10) -> DataFrame:
+    """Each assignment's `topic`, null if it has no text: k-means over unit TF-IDF vectors."""
+    counted = [words(field) for field, weight in FIELD_WEIGHTS.items() for _ in range(weight)]
     entries = materialize(
-        flatten.assignments(courses, *fields).select(
+        flatten.assignments(courses, *FIELD_WEIGHTS).select(
             *ASSIGNMENT_KEY,
-            (F.concat_ws("", *fields) != "").alias("has_text"),
-            words(*fields).alias("words"),
+            (F.concat_ws("", *FIELD_WEIGHTS) != "").alias("has_text"),
+            F.concat(*counted).alias("words"),
         )
     )
-    training = entries.where(F.size("words") > 0)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=0.002),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=n_topics, seed=1, maxIter=10, predictionCol="topic"),
-    ]
-    placed = Pipeline(stages=stages).fit(training).transform(entries)
-    return placed.select(*ASSIGNMENT_KEY, "has_text", F.when(F.col("has_text"), F.col("topic")).alias("topic"))
+    vocabulary = CountVectorizer(
+        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE
+    ).fit(entries.where("has_text"))
+    if vocabulary.vocabulary:
+        counts = vocabulary.transform(entries)
+        stages = [
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+            KMeans(k=n_topics, maxIter=passes, seed=1, predictionCol="topic"),
+        ]
+        clustered = Pipeline(stages=stages).fit(counts.where("has_text")).transform(counts)
+    else:
+        clustered = entries.withColumn("topic", F.lit(0))
+    topic = F.when(F.col("has_text"), F.col("topic")).alias("topic")
+    return clustered.select(*ASSIGNMENT_KEY, "has_text", topic)

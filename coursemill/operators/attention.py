@@ -128,7 +128,7 @@ def menu_rank_clicks(events: DataFrame, courses: DataFrame) -> DataFrame:
     clicks = (
         with_search_box(timeline, timeline.distinct(), PageStart.on_load(courses))
         .where(is_kind(SELECT_ASSIGNMENT))
-        .groupBy("course_id", "term", "kind", "arg")
+        .groupBy("course_id", "box", "kind", "arg")
         .count()
     )
     n, none = F.col("count"), F.lit(0).cast("bigint")

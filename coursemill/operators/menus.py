@@ -18,7 +18,7 @@ OK = "ok"
 NO_RESULTS = "no_results"
 NO_ASSIGNMENTS = "no_assignments"
 
-MENU_KEY = ["course_id", "term"]
+MENU_KEY = ["course_id", "box"]
 SEARCH_FIELDS = ("title", "summary", "tags")
 
 # Fields are joined by a capital letter. No lower-cased term holds one, so no match can span two
@@ -83,8 +83,8 @@ def search_courses(searches: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def menus_for(rows: DataFrame, courses: DataFrame) -> DataFrame:
-    """The `course_pos` and menu of each distinct `course_id` and normalised `term` in `rows`."""
-    asked = rows.select(*MENU_KEY).distinct()
+    """For each distinct `course_id` and search `box`: `course_pos`, `term` and the menu."""
+    asked = rows.select(*MENU_KEY).distinct().withColumn("term", normalize_term("box"))
     return search_courses(resolve_course(asked, courses).drop("found"), courses)
 
 

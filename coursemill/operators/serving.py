@@ -18,7 +18,7 @@ def normalize_terms(requests: DataFrame) -> DataFrame:
 
 
 def _with_menus(requests: DataFrame, courses: DataFrame) -> DataFrame:
-    return with_menu(requests.withColumn("term", normalize_term("term")), courses)
+    return with_menu(requests.withColumnRenamed("term", "box"), courses)
 
 
 def serve_requests(requests: DataFrame, courses: DataFrame) -> DataFrame:

@@ -70,13 +70,12 @@ def last_course_click() -> Measure:
 def with_search_box(
     timeline: Timeline, events: DataFrame, start: PageStart, **measures: Measure
 ) -> DataFrame:
-    """Add the `course_id` last asked for, the search `box` and its normalised `term`."""
+    """Add the `course_id` last asked for and the trimmed text of the search `box`."""
     typed = F.when(is_kind(SELECT_COURSE), "").when(is_kind(SEARCH), trim_term("arg"))
     course_id = F.when(F.isnull("click"), start.course_id).otherwise(F.col("click.arg"))
     return (
         timeline.scan(events, click=last_course_click(), box=latest(typed), **measures)
         .withColumns({"course_id": course_id, "box": F.coalesce("box", start.term)})
-        .withColumn("term", F.lower("box"))
         .drop("click")
     )
 
@@ -94,7 +93,7 @@ def _with_page(
     resets = is_kind(SELECT_COURSE).eqNullSafe(True) | F.col("clicked").isNotNull()
     survivors = F.when(resets, F.array()).when(F.col("n_matches") > 0, F.col("menu_ids"))
     boxes = timeline.pin(boxes)
-    menus = timeline.pin(menus_for(boxes, courses).drop("menu_titles"))
+    menus = timeline.pin(menus_for(boxes, courses).drop("term", "menu_titles"))
     steps = (
         lookup(boxes, menus, MENU_KEY)
         .withColumn("clicked", clicked_place())

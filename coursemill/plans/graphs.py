@@ -10,6 +10,8 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 from coursemill.plans.joins import lookup, stack
 from coursemill.sources.folders import Scratch, materialize
 
+# A task holds about this many edges at a time.
+EDGES_IN_MEMORY = 1_000_000
+
 # PageRank steps that run as one Spark query between two checks for convergence.
 STEPS_PER_PASS = 8
 
@@ -43,7 +48,9 @@ def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
         while True:
             offers = (
                 stack(edges, improved.select(F.col("node").alias("source"), "hops"))
+                .select("source", "target", "hops")
                 .repartitionByRange("source")
+                .sortWithinPartitions("source")
                 .mapInArrow(_walk_partition, "node string, offer int")
             )
             merged = scratch.keep(
@@ -57,22 +64,33 @@ def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _walk_partition(batches: Batches) -> Batches:
-    """The shortest ways along one partition's edges from the sources that come with `hops`."""
+    """Walk a partition in bounded pieces, each of which holds all the rows of its sources."""
+    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    piece = []
+    for _, source_rows in groupby(rows, itemgetter(0)):
+        piece.extend(source_rows)
+        if len(piece) >= EDGES_IN_MEMORY:
+            yield _walk(piece)
+            piece = []
+    yield _walk(piece)
+
+
+def _walk(rows: list[tuple]) -> pa.RecordBatch:
+    """The shortest ways along some edges, from the sources that come with hops instead."""
     targets, queue, offers = defaultdict(list), [], {}
-    for batch in batches:
-        for source, target, hops in zip(*batch.select(["source", "target", "hops"]).to_pydict().values()):
-            if target is None:
-                heapq.heappush(queue, (hops, source))
-            else:
-                targets[source].append(target)
+    for source, target, hops in rows:
+        if target is None:
+            heapq.heappush(queue, (hops, source))
+        else:
+            targets[source].append(target)
     while queue:
         hops, source = heapq.heappop(queue)
         for target in targets.pop(source, ()):
             if target not in offers:
                 offers[target] = hops + 1
                 heapq.heappush(queue, (hops + 1, target))
-    if offers:
-        yield pa.record_batch({"node": list(offers), "offer": pa.array(offers.values(), pa.int32())})
+    schema = pa.schema({"node": pa.string(), "offer": pa.int32()})
+    return pa.record_batch([list(offers), list(offers.values())], schema)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -112,10 +130,19 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _contract_partition(batches: Batches) -> Batches:
-    """For each node of one partition's edges, the node with the least hash that they connect it to."""
-    if not (collected := list(batches)):
-        return
-    edges = pa.Table.from_batches(collected)
+    """Contract a partition in bounded pieces."""
+    piece = []
+    for batch in batches:
+        piece.append(batch)
+        if sum(map(len, piece)) >= EDGES_IN_MEMORY:
+            yield _contract(pa.Table.from_batches(piece))
+            piece = []
+    if piece:
+        yield _contract(pa.Table.from_batches(piece))
+
+
+def _contract(edges: pa.Table) -> pa.RecordBatch:
+    """For each node of some edges, the node with the least hash that they connect it to."""
     ends = np.concatenate([edges["source"], edges["target"]])
     hashes = np.concatenate([edges["source_hash"], edges["target_hash"]])
     # The hash of a bigint is one-to-one, so nodes can be numbered by it.
@@ -128,7 +155,7 @@ def _contract_partition(batches: Batches) -> Batches:
             root = root[root]
         left, right = root[left], root[right]
     nodes = ends[first_seen]
-    yield pa.record_batch({"node": nodes, "into": nodes[root]})
+    return pa.record_batch({"node": nodes, "into": nodes[root]})
 
 
 def page_rank(

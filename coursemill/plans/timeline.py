@@ -7,6 +7,7 @@ row per slice, so results equal those of the plain window wherever the cuts fall
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,17 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from coursemill.session import parallelism
-from coursemill.sources.folders import materialize
+from coursemill.sources.folders import checkpoint
 
 SLICE = "_slice"
 
-# Keys with fewer rows than this setting are never cut.
+# Slices are never planned smaller than this setting.
 SLICE_ROWS_SETTING = "spark.coursemill.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
+# A key is cut only if it fills this many slices, which is a whole task's fair share.
+SLICES_PER_TASK = 4
+
 # Together these bound the sample and the cuts, whatever the size of the input.
 MAX_SLICES = 32_768
-SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -179,7 +182,7 @@ class Timeline:
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Store costly `rows` if keys are cut, since each later scan then reads them twice."""
-        return materialize(rows) if self.is_cut else rows
+        return checkpoint(rows) if self.is_cut else rows
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """`rows` with each slice in one partition, consecutive and sorted."""
@@ -196,12 +199,12 @@ def _choose_cuts(places: DataFrame, key: str) -> list:
     slices = min(MAX_SLICES, SLICES_PER_TASK * parallelism(spark))
     fewest_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     slice_rows = max(fewest_rows, math.ceil(total / slices))
-    if total <= slice_rows:
+    if total < SLICES_PER_TASK * slice_rows:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     place = F.struct(*places.columns)
     number = F.row_number().over(Window.partitionBy(key).orderBy(place))
-    return (
+    cuts = (
         places.sample(stride / slice_rows, seed=0)
         .withColumn("_number", number)
         .where(F.col("_number") % stride == 0)
@@ -210,6 +213,8 @@ def _choose_cuts(places: DataFrame, key: str) -> list:
         .select(F.col(key).alias("key"), F.to_json(place, _EXACT_TIMES).alias("place"))
         .collect()
     )
+    n_cuts = Counter(cut.key for cut in cuts)
+    return [cut for cut in cuts if n_cuts[cut.key] >= SLICES_PER_TASK]
 
 
 def _count_up_to(ascending: Column, size: int, value: Column) -> Column:

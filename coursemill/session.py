@@ -11,18 +11,27 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# Streams remember every event id, which must not have to fit in the executors' memory.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Settings that only take effect when the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Turn on the skew settings, leaving alone any that the session already sets."""
-    for key, value in SKEW_SETTINGS.items():
+    """Apply the skew and stream settings, leaving alone any that the session already sets."""
+    for key, value in (SKEW_SETTINGS | STREAM_SETTINGS).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

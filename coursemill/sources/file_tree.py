@@ -22,6 +22,9 @@ from coursemill.sources.folders import as_uri, make_folder, materialize
 
 MAX_NAME_BYTES = 255
 
+# File systems on which folders need not be made.
+OBJECT_STORES = ("s3", "gcs")
+
 # How many folders one task lists before it hands the rest back to be shared out. The first pass
 # has a single task, so it stops early.
 FIRST_PASS_FOLDERS = 64
@@ -44,7 +47,7 @@ def storable(files: DataFrame) -> DataFrame:
     )
     folders = files.select(F.explode(parent_folders(path)).alias("path")).distinct()
     # Clashes are rare, so finding them by path alone keeps the contents out of that shuffle.
-    clashes = folders.join(files, "path", "left_semi")
+    clashes = materialize(folders.join(files, "path", "left_semi"))
     return files.where(~has_bad_name).join(clashes, "path", "left_anti")
 
 
@@ -116,7 +119,7 @@ def _write_files(uri: str, batches: Batches) -> Batches:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
             folder = path.rpartition("/")[0]
-            if folder != made:
+            if folder != made and system.type_name not in OBJECT_STORES:
                 system.create_dir(base + folder)
                 made = folder
             with system.open_output_stream(base + path, compression=None) as stream:

@@ -30,6 +30,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     system, location = _locate(spark, path)
@@ -106,6 +111,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession, "step").keep(rows)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a reliable checkpoint, which is quicker to write than a table."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's output, or else a scratch folder."""
     return chosen or Scratch(spark, "output").path

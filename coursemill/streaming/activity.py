@@ -58,8 +58,7 @@ def count_hourly_clicks(events: DataFrame, courses: DataFrame, root: str) -> Dat
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        with held(changed):
-            changed.count()
+        with held(changed, now=True):
             hourly.upsert(resolve_course(changed, courses), batch_id)
 
     drain(counts, root, store, mode="update")
@@ -111,8 +110,7 @@ def track_visits(events: DataFrame, root: str) -> DataFrame:
     visits = KeyedTable(events.sparkSession, f"{root}/visits", VISIT_SCHEMA, ["session_id"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with held(_visit_pieces(batch)) as pieces:
-            pieces.count()
+        with held(_visit_pieces(batch), now=True) as pieces:
             visits.upsert(_join_pieces(stack(visits.rows_for(pieces), pieces)), batch_id)
 
     needed = placed(events).select("event_id", "session_id", "ts", "kind")

@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.session import parallelism
 from coursemill.sources import schemas
-from coursemill.sources.folders import is_folder, make_folder
+from coursemill.sources.folders import count_files, is_folder, make_folder
 from coursemill.sources.site import Site
 from coursemill.sources.versions import Versions
 
@@ -15,6 +16,8 @@ from coursemill.sources.versions import Versions
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+MIN_ROWS_PER_FILE = 100_000
+
 
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
@@ -37,12 +40,13 @@ def table_stream(site: Site, table: str, root: str) -> DataFrame:
         copies = Versions(spark, f"{root}/feed")
         if not copies.latest():
             rows = site.read(table)
-            rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+            batch_rows = math.ceil(rows.count() / BACKLOG_BATCHES)
+            batch_files = min(parallelism(spark), batch_rows // MIN_ROWS_PER_FILE + 1)
             with copies.write() as copy:
-                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
+                writer = rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files))
+                writer.parquet(copy)
         folder = copies.latest()
-    n_files = len(spark.read.schema(schemas.TABLES[table]).parquet(folder).inputFiles())
-    files_per_batch = max(1, n_files // BACKLOG_BATCHES)
+    files_per_batch = max(1, count_files(spark, folder) // BACKLOG_BATCHES)
     return read_stream(spark, table, folder, min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
@@ -72,7 +76,8 @@ def arrivals_in_order(events: DataFrame, root: str) -> Iterator[DataFrame]:
         with deliveries.write() as delivery:
             events.where(is_due).write.parquet(delivery)
         events = events.where(~is_due)
-        yield stream
+        # Files left by a stopped run may reach past this range; their events will come again.
+        yield stream.where(is_due)
 
 
 def drain(

@@ -20,10 +20,16 @@ _SNAPSHOT = "snapshot"
 
 
 @contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that one batch uses twice. Lost blocks are recomputed from the batch's files."""
+def held(rows: DataFrame, now: bool = False) -> Iterator[DataFrame]:
+    """Cache rows that one batch uses twice. Lost blocks are recomputed from the batch's files.
+
+    Compute a stateful stream's batch `now`: its state must advance even if its write is skipped.
+    """
     try:
-        yield rows.persist()
+        rows.persist()
+        if now:
+            rows.count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -1,10 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -98,3 +100,23 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+class Click(NamedTuple):
+    ts: datetime
+    event_id: int
+    course_pos: int
+    found: bool
+
+
+def clicks_by_session(data_dir: str) -> dict[int, list[Click]]:
+    """Each session's distinct course clicks in order, resolved by brute force."""
+    courses = sorted((row["course_pos"], row["id"]) for row in read_rows(data_dir, "courses"))
+    sessions = defaultdict(set)
+    for event in read_rows(data_dir, "interactions"):
+        if event["kind"] == "select_course" and None not in (event["session_id"], event["ts"]):
+            named = [pos for pos, name in courses if name is not None and name == event["arg"]]
+            opened = named[0] if named else courses[0][0]
+            click = Click(event["ts"], event["event_id"], opened, bool(named))
+            sessions[event["session_id"]].add(click)
+    return {session: sorted(clicks) for session, clicks in sessions.items()}
