@@ -23,7 +23,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="coursemill", description="Run one job on a site's tables.")
+    parser = argparse.ArgumentParser(prog="coursemill", description="Run a job on a site.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemill.operators import courses, details, export, facets, families, flatten, publishing, quality
+from coursemill.operators import (
+    courses,
+    details,
+    export,
+    facets,
+    families,
+    flatten,
+    publishing,
+    quality,
+)
 from coursemill.sources.folders import output_folder
 from coursemill.sources.site import Site, read_catalog
 

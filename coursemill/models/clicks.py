@@ -39,13 +39,15 @@ def predict_search_clicks(events: DataFrame, courses: DataFrame, doubt: float =
     )
     trains = ~F.col("held_out")
     cells = searches.groupBy(*bands).agg(
-        F.count_if(trains).alias("n_searches"), F.count_if(trains & F.col("clicked")).alias("n_clicks")
+        F.count_if(trains).alias("n_searches"),
+        F.count_if(trains & F.col("clicked")).alias("n_clicks"),
     )
-    rate = F.lit(0.5)
+    # The top level starts from even odds, which it trusts only as much as two searches.
+    rate, weight = F.lit(0.5), 2.0
     for depth in range(1, len(bands) + 1):
         node = Window.partitionBy(*list(bands)[:depth])
-        weight = doubt if depth > 1 else 2.0
-        rate = (F.sum("n_clicks").over(node) + weight * rate) / (F.sum("n_searches").over(node) + weight)
+        n_clicks, n_searches = F.sum("n_clicks").over(node), F.sum("n_searches").over(node)
+        rate, weight = (n_clicks + weight * rate) / (n_searches + weight), doubt
     model = cells.select(*bands, rate.alias("p_click"))
     # The model has one row per combination of bands, whatever the size of the data.
     return lookup(searches, F.broadcast(model), list(bands)).drop(*bands)

@@ -41,8 +41,8 @@ def _popular_candidates(known: DataFrame, courses: DataFrame, limit: int) -> Dat
     list that grows with the session.
     """
     readers = known.groupBy("course_pos").count()
-    obscurity = -F.coalesce("count", F.lit(0))
-    popularity = courses.join(readers, "course_pos", "left").select("course_pos", obscurity.alias("obscurity"))
+    obscurity = (-F.coalesce("count", F.lit(0))).alias("obscurity")
+    popularity = courses.join(readers, "course_pos", "left").select("course_pos", obscurity)
     chart = number_rows(popularity, ["obscurity", "course_pos"], "place")
     step = F.col("step")
     places = F.sequence(F.when(step == 1, step).otherwise(step + limit), step + limit)

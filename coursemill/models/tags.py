@@ -32,8 +32,9 @@ def suggest_tags(
     training = entries.where(~held_out & (F.size("tags") > 0))
     cues = training.select(F.explode("words").alias("cue"), "tags")
     rules = learn_rules(cues.withColumn("item", F.explode("tags")), cues, min_confidence, doubt)
+    vote = F.floor(F.col("strength") ** 2 / SCALE)
     votes = lookup(entries.withColumn("cue", F.explode("words")), rules, "cue", "inner").select(
-        *ASSIGNMENT_KEY, F.col("item").alias("tag"), F.floor(F.col("strength") ** 2 / SCALE).alias("vote")
+        *ASSIGNMENT_KEY, F.col("item").alias("tag"), vote.alias("vote")
     )
 
     usage = training.select(F.explode("tags").alias("tag")).groupBy("tag").count()
@@ -42,7 +43,8 @@ def suggest_tags(
     fillers = entries.withColumn("common", rising).select(
         *ASSIGNMENT_KEY, F.posexplode("common").alias("vote", "tag")
     )
-    scores = stack(votes, fillers).groupBy(*ASSIGNMENT_KEY, "tag").agg((F.sum("vote") / SCALE).alias("score"))
+    score = (F.sum("vote") / SCALE).alias("score")
+    scores = stack(votes, fillers).groupBy(*ASSIGNMENT_KEY, "tag").agg(score)
     return top_per_group(scores, ASSIGNMENT_KEY, [F.desc("score"), "tag"], limit).select(
         *ASSIGNMENT_KEY, "rank", held_out.alias("held_out"), "tag", "score"
     )

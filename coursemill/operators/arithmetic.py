@@ -58,7 +58,8 @@ def with_results(parsed: DataFrame) -> DataFrame:
 
 def with_lines(results: DataFrame) -> DataFrame:
     """Add the printed `difference_line`, `sum_line` and `product_line`, where they apply."""
-    printed = {f"_{name}": numbers.six_decimals(F.col(name)) for name in ("y_float", "total", "product")}
+    doubles = ("y_float", "total", "product")
+    printed = {f"_{name}": numbers.six_decimals(F.col(name)) for name in doubles}
 
     def line(template: str, *columns: str) -> Column:
         return labels.fill(template, *map(F.col, columns))
@@ -125,6 +126,7 @@ def publish_report(report: DataFrame, root: str, *line_columns: str) -> DataFram
     with Versions(report.sparkSession, root).write() as folder:
         written = write_table(report, f"{folder}/report")
         accepted = F.col("status") == OK
-        written.where(accepted).select(F.concat_ws("\n", *line_columns)).write.text(f"{folder}/lines")
+        lines = written.where(accepted).select(F.concat_ws("\n", *line_columns))
+        lines.write.text(f"{folder}/lines")
         written.where(~accepted).select("pair_id", "status").write.parquet(f"{folder}/rejected")
     return written

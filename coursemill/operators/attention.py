@@ -119,7 +119,8 @@ def course_funnel(events: DataFrame, courses: DataFrame) -> DataFrame:
         )
     )
     stages = [F.count_if(stage).alias(f"n_{stage}") for stage in ("searched", "picked", "used")]
-    return resolve_course(stays, courses).groupBy("course_pos").agg(F.count("*").alias("n_stays"), *stages)
+    by_course = resolve_course(stays, courses).groupBy("course_pos")
+    return by_course.agg(F.count("*").alias("n_stays"), *stages)
 
 
 def menu_rank_clicks(events: DataFrame, courses: DataFrame) -> DataFrame:
@@ -131,8 +132,10 @@ def menu_rank_clicks(events: DataFrame, courses: DataFrame) -> DataFrame:
         .groupBy("course_id", "box", "kind", "arg")
         .count()
     )
+    # Each click is tallied twice: at the rank where its menu ends, and at the rank it hit.
     n, none = F.col("count"), F.lit(0).cast("bigint")
-    tallies = F.stack(F.lit(2), F.col("n_matches").cast("int"), n, none, F.col("place") + 1, none, n)
+    last_rank, clicked_rank = F.col("n_matches").cast("int"), F.col("place") + 1
+    tallies = F.stack(F.lit(2), last_rank, n, none, clicked_rank, none, n)
     histogram = (
         with_menu(timeline.pin(clicks), courses)
         .withColumn("place", clicked_place())

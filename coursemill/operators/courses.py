@@ -18,19 +18,16 @@ def first_position(courses: DataFrame) -> Column:
     return courses.agg(F.min("course_pos")).scalar()
 
 
-def of_first_course(courses: DataFrame, value: Column) -> Column:
-    """A value of the course that the site opens on, as a scalar subquery."""
-    return courses.agg(F.min_by(value, "course_pos")).scalar()
-
-
 def resolve_course(rows: DataFrame, courses: DataFrame, *columns: Column | str) -> DataFrame:
     """Add whether each row's `course_id` is `found`, and `course_pos` and `columns` of its course.
 
     Of courses that share an id the first wins. A null or unknown id opens the first course.
     """
-    course = F.struct("course_pos", *columns)
-    # Without further columns, a plain minimum spares the aggregate a sort.
-    first = F.min_by(course, "course_pos") if columns else F.struct(F.min("course_pos").alias("course_pos"))
+    if columns:
+        first = F.min_by(F.struct("course_pos", *columns), "course_pos")
+    else:
+        # A plain minimum spares the aggregate a sort.
+        first = F.struct(F.min("course_pos").alias("course_pos"))
     by_id = (
         courses.where(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("course_id"))
@@ -107,7 +104,8 @@ def default_selection(courses: DataFrame) -> DataFrame:
 
 def course_cards(courses: DataFrame, active_id: str | None = None) -> DataFrame:
     """Each course's card. Cards with `active_id`, by default the first course's, are active."""
-    active = of_first_course(courses, F.col("id")) if active_id is None else F.lit(active_id)
+    first_id = courses.agg(F.min_by("id", "course_pos")).scalar()
+    active = first_id if active_id is None else F.lit(active_id)
     return courses.select(
         "course_pos",
         F.col("id").alias("course_id"),

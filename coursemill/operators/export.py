@@ -59,7 +59,8 @@ def _each(items: Column | str, render: Callable[..., Column]) -> Column:
 
 
 def _list_or(entries: Column, placeholder: str) -> Column:
-    return F.when(entries == "", f"<p>{placeholder}</p>").otherwise(labels.fill("<ul>{}</ul>", entries))
+    listed = labels.fill("<ul>{}</ul>", entries)
+    return F.when(entries != "", listed).otherwise(f"<p>{placeholder}</p>")
 
 
 def _tags() -> Column:
@@ -79,7 +80,10 @@ def _course_path(name: Column) -> Column:
     return labels.fill("courses/{}/{}/{}.html", _group(position), position, name)
 
 
-def _page(kind: str, path: Column, depth: int, title: Column, rgb: Column, *body: Column) -> list[Column]:
+def _page(
+    kind: str, path: Column, depth: int, title: Column, rgb: Column, *body: Column
+) -> list[Column]:
+    """The `path`, `kind` and `content` of a page that lies `depth` folders below the root."""
     document = labels.fill(
         _DOCUMENT, rgb, _html("{}", title), F.lit("../" * depth), F.concat_ws("\n", *body)
     )
@@ -206,9 +210,11 @@ def export_site(
     spark = courses.sparkSession
     pages = render_pages(courses, files, files_url or "../../../files/")
     if not files_url:
-        pages = stack(pages, storable(files).withColumn("path", labels.fill("files/{}", F.col("path"))))
+        bundled = storable(files).withColumn("path", labels.fill("files/{}", F.col("path")))
+        pages = stack(pages, bundled)
+    pages = pages.withColumn("n_bytes", F.octet_length("content").cast("bigint"))
     with Versions(spark, root).write() as folder:
-        written = write_tree(pages.withColumn("n_bytes", F.octet_length("content").cast("bigint")), folder)
+        written = write_tree(pages, folder)
         write_text(spark, f"{folder}/style.css", _STYLE)
         write_text(spark, f"{folder}/index.html", _REDIRECT.format(FRONT_PAGE))
     version = folder.rpartition("/")[2]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.operators import flatten
-from coursemill.plans.graphs import connected_components
+from coursemill.plans.components import connected_components
 from coursemill.plans.joins import lookup
 
 
@@ -20,7 +20,7 @@ def course_families(courses: DataFrame) -> DataFrame:
         .agg(F.min("course_pos").alias("target"), F.max("course_pos").alias("last"))
         .where("target != last")
     )
-    links = lookup(uses, shared, "path", "inner").select(F.col("course_pos").alias("source"), "target")
+    links = lookup(uses, shared, "path", "inner").withColumnRenamed("course_pos", "source")
     members = connected_components(links).toDF("course_pos", "component")
     families = members.groupBy("component").agg(
         F.min("course_pos").alias("family_pos"), F.count("*").alias("family_size")

@@ -8,8 +8,8 @@ from coursemill.functions.text import decode_text, nfc
 from coursemill.operators import flatten
 from coursemill.operators.events import OPEN_FILE, is_kind
 from coursemill.operators.flatten import ASSIGNMENT_KEY
-from coursemill.plans.graphs import hop_counts
-from coursemill.plans.joins import lookup, stack
+from coursemill.plans.joins import lookup
+from coursemill.plans.reachability import hop_counts
 
 
 def _size() -> Column:

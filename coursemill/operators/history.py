@@ -1,11 +1,12 @@
 """What the edits changed: versions over time, differences, and their effect on readers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.operators import flatten
 from coursemill.operators.courses import assignment_count, first_position
 from coursemill.operators.edits import (
+    DELETE,
     EDIT_ORDER,
     accepted_versions,
     live_courses,
@@ -16,12 +17,14 @@ from coursemill.operators.edits import (
 from coursemill.operators.events import SELECT_COURSE, is_kind
 from coursemill.operators.serving import serve_requests
 from coursemill.plans.intervals import least_open_value, value_as_of
-from coursemill.plans.joins import lookup, stack
+from coursemill.plans.joins import stack
 from coursemill.plans.timeline import Timeline, following, running_count
 from coursemill.sources.folders import materialize
 
 COMPARED_FIELDS = ("title", "date", "summary", "tags", "preview", "run", "files")
 
+FALLBACK_KEY = "first course"
+
 
 def _winning_edits(edits: DataFrame) -> DataFrame:
     """The final version of each edited position, stored so that bodies are parsed once."""
@@ -42,7 +45,8 @@ def course_history(courses: DataFrame, edits: DataFrame) -> DataFrame:
         )
 
     edited = materialize(outline(accepted_versions(parse_edits(edits))))
-    timeline = Timeline(stack(outline(unedited_versions(courses)), edited), "course_pos", EDIT_ORDER)
+    versions = stack(outline(unedited_versions(courses)), edited)
+    timeline = Timeline(versions, "course_pos", EDIT_ORDER)
     is_live = ~F.col("is_deleted")
     spans = timeline.scan(
         timeline.distinct(),
@@ -113,7 +117,8 @@ def edit_impact(requests: DataFrame, courses: DataFrame, edits: DataFrame) -> Da
 
     winners = _winning_edits(edits)
     merged = stack(courses.join(winners, "course_pos", "left_anti"), live_courses(winners))
-    both = [F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in ("old", "new")]
+    sides = ("old", "new")
+    both = [F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in sides]
     return (
         answers(courses, "old")
         .join(answers(merged, "new"), "request_id")
@@ -122,42 +127,46 @@ def edit_impact(requests: DataFrame, courses: DataFrame, edits: DataFrame) -> Da
     )
 
 
-def clicks_as_of(events: DataFrame, courses: DataFrame, edits: DataFrame) -> DataFrame:
-    """The version of the course that each click opened, given the edits committed by then.
+def _id_key(course_id: str) -> Column:
+    """A course id as a lookup key that is never null and never the fallback's."""
+    return F.coalesce(F.concat(F.lit("id "), course_id), F.lit("no id"))
 
-    Each version answers to its id and, as a possible first course, to the fallback. Which version
-    wins for either is worked out from the edits alone; clicks then only look back in time.
-    """
-    history = course_history(courses, edits)
-    fallback_key = F.lit("")
-
-    def id_key(course_id: str):
-        return F.coalesce(F.concat(F.lit("="), course_id), F.lit("null"))
 
+def _lookup_spans(courses: DataFrame, edits: DataFrame) -> DataFrame:
+    """When each version answered to its id and, as a possible first course, to the fallback."""
     # No position after one that is always present can ever be the first.
-    deletes = edits.where(F.col("op") == "delete").select("course_pos").distinct()
-    always_present = first_position(lookup(courses, deletes, "course_pos", "left_anti"))
-    may_be_first = F.coalesce(F.col("course_pos") <= always_present, F.lit(True))
+    deleted = edits.where(F.col("op") == DELETE).select("course_pos").distinct()
+    always_present = first_position(courses.join(deleted, "course_pos", "left_anti"))
     keys = F.array(
-        F.when(F.col("course_id").isNotNull(), id_key("course_id")),
-        F.when(F.col("may_be_first"), fallback_key),
+        F.when(F.col("course_id").isNotNull(), _id_key("course_id")),
+        F.when(F.col("may_be_first"), FALLBACK_KEY),
     )
-    spans = history.withColumn("may_be_first", may_be_first).select(
-        F.explode(F.array_compact(keys)).alias("key"),
-        F.struct("course_pos", "edit_id", "n_assignments").alias("value"),
-        F.col("valid_from").alias("start"),
-        F.col("valid_to").alias("end"),
+    return (
+        course_history(courses, edits)
+        .withColumn("may_be_first", F.coalesce(F.col("course_pos") <= always_present, F.lit(True)))
+        .select(
+            F.explode(F.array_compact(keys)).alias("key"),
+            F.struct("course_pos", "edit_id", "n_assignments").alias("value"),
+            F.col("valid_from").alias("start"),
+            F.col("valid_to").alias("end"),
+        )
     )
-    changes = materialize(least_open_value(materialize(spans)))
 
+
+def clicks_as_of(events: DataFrame, courses: DataFrame, edits: DataFrame) -> DataFrame:
+    """The version of the course that each click opened, given the edits committed by then.
+
+    Which version wins for an id, or for the fallback, is worked out from the edits alone. A click
+    then only has to look back to the latest change.
+    """
+    changes = materialize(least_open_value(materialize(_lookup_spans(courses, edits))))
     clicks = events.where(is_kind(SELECT_COURSE) & F.col("ts").isNotNull()).select(
-        id_key("arg").alias("key"), F.col("ts").alias("at"), F.col("event_id").alias("id")
+        _id_key("arg").alias("key"), F.col("ts").alias("at"), F.col("event_id").alias("id")
     )
     by_id = materialize(value_as_of(clicks, changes).drop("key"))
     found = F.col("value").isNotNull()
-    fallen_back = value_as_of(
-        by_id.where(~found).withColumn("key", fallback_key), changes.where(F.col("key") == fallback_key)
-    )
+    missed = by_id.where(~found).withColumn("key", F.lit(FALLBACK_KEY))
+    fallen_back = value_as_of(missed, changes.where(F.col("key") == FALLBACK_KEY))
     return stack(
         by_id.where(found).withColumn("found", F.lit(True)),
         fallen_back.withColumn("found", F.lit(False)),

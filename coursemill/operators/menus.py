@@ -30,16 +30,19 @@ def search_texts() -> Column:
     """For each of a course's assignments, its searched fields as one lower-cased text."""
 
     def joined(entry: Column) -> Column:
-        tags = F.transform(entry["tags"], lambda tag: F.lower(tag))
-        return F.concat_ws(FIELD_SEPARATOR, F.lower(entry["title"]), F.lower(entry["summary"]), tags)
+        title, summary = F.lower(entry["title"]), F.lower(entry["summary"])
+        return F.concat_ws(FIELD_SEPARATOR, title, summary, F.transform(entry["tags"], F.lower))
 
     return F.transform(or_empty(flatten.entries(*SEARCH_FIELDS)), joined)
 
 
 def matching_positions(texts: Column | str, term: Column) -> Column:
     """The positions of the search texts that hold a normalised term."""
-    hits = F.transform(texts, lambda text, position: F.when(text.contains(term), position).otherwise(-1))
-    return F.array_remove(hits, -1)
+
+    def position_if_hit(text: Column, position: Column) -> Column:
+        return F.when(text.contains(term), position).otherwise(-1)
+
+    return F.array_remove(F.transform(texts, position_if_hit), -1)
 
 
 def menu_status() -> Column:

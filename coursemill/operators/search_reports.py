@@ -52,13 +52,14 @@ def unicode_misses(requests: DataFrame, courses: DataFrame) -> DataFrame:
     texts = texts.withColumn("composed_texts", F.transform("texts", nfc))
     terms = asked.select("course_pos", "term").distinct()
     terms = terms.withColumn("composed_term", nfc(F.col("term")))
+    composed_matches = matching_positions("composed_texts", F.col("composed_term"))
     losses = (
         lookup(terms, texts, "course_pos")
         .select(
             "course_pos",
             "term",
             entry_count(matching_positions("texts", F.col("term"))).alias("n_matches"),
-            entry_count(matching_positions("composed_texts", F.col("composed_term"))).alias("n_matches_nfc"),
+            entry_count(composed_matches).alias("n_matches_nfc"),
         )
         .where("n_matches_nfc > n_matches")
     )

@@ -11,23 +11,31 @@ Such steps compose. Where a hot session has been cut, each slice is first reduce
 the mappings give every slice its starting selection, and then all slices run in parallel.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterator
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from coursemill.plans.timeline import SLICE, Timeline
+from coursemill.plans.timeline import SLICE, STARTS_SLICE, Timeline
 
 Batches = Iterator[pa.RecordBatch]
 
 _STEP_COLUMNS = ["initial_id", "survivors", "replacement_id"]
-_IDS = pa.list_(pa.string())
 _SLICE_KEY = {"session_id": pa.int64(), SLICE: pa.int32()}
-_SLICE_KEY_DDL = f"session_id bigint, {SLICE} int"
+_SLICE_MAPPING = pa.schema(
+    {
+        **_SLICE_KEY,
+        "initial_id": pa.string(),
+        "origins": pa.list_(pa.string()),
+        "outcomes": pa.list_(pa.string()),
+        "otherwise": pa.string(),
+    }
+)
 
 
 def carry_selection(timeline: Timeline, steps: DataFrame) -> DataFrame:
@@ -41,8 +49,9 @@ def carry_selection(timeline: Timeline, steps: DataFrame) -> DataFrame:
         started = steps.join(_slice_starts(timeline, steps), timeline.group, "left")
         steps = started.withColumn("initial_id", initial).drop("start")
     steps = steps.drop("is_reset_later")
-    schema = steps.drop(*_STEP_COLUMNS).schema.add("stored_id", "string").add("kept_place", "integer")
-    return timeline.in_order(steps).mapInArrow(partial(_apply_steps, timeline.group), schema)
+    added = StructType.fromDDL("stored_id string, kept_place int")
+    schema = StructType(steps.drop(*_STEP_COLUMNS).schema.fields + added.fields)
+    return timeline.in_order(steps).mapInArrow(_apply_steps, schema)
 
 
 def _slice_starts(timeline: Timeline, steps: DataFrame) -> DataFrame:
@@ -50,12 +59,11 @@ def _slice_starts(timeline: Timeline, steps: DataFrame) -> DataFrame:
     cut_steps = steps.where(timeline.has_cut_key & ~F.col("is_reset_later")).select(
         *timeline.group, *timeline.order, *_STEP_COLUMNS
     )
-    mapping = "initial_id string, origins array<string>, outcomes array<string>, otherwise string"
     return (
         timeline.in_order(cut_steps)
-        .mapInArrow(_reduce_slices, f"{_SLICE_KEY_DDL}, {mapping}")
+        .mapInArrow(_reduce_slices, from_arrow_schema(_SLICE_MAPPING))
         .groupBy("session_id")
-        .applyInArrow(_chain_slices, f"{_SLICE_KEY_DDL}, id string")
+        .applyInArrow(_chain_slices, f"session_id bigint, {SLICE} int, id string")
         .select(*timeline.group, F.struct("id").alias("start"))
     )
 
@@ -64,23 +72,23 @@ def _values(column: pa.Array) -> list:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
-def _steps(batch: pa.RecordBatch, group: Iterable[str]) -> Iterator[tuple]:
-    """Each row as (group key, initial id, survivors, replacement id)."""
+def _steps(batch: pa.RecordBatch, *leading: str) -> Iterator[tuple]:
+    """Each row's `leading` columns, then its initial id, survivors and replacement id."""
     lists = batch["survivors"]
     ids = _values(lists.values)
     bounds = zip(pairwise(_values(lists.offsets)), _values(lists.is_valid()))
     survivors = (ids[start:stop] if is_valid else None for (start, stop), is_valid in bounds)
-    keys = zip(*(_values(batch[name]) for name in group))
-    return zip(keys, _values(batch["initial_id"]), survivors, _values(batch["replacement_id"]))
+    columns = (_values(batch[name]) for name in (*leading, "initial_id"))
+    return zip(*columns, survivors, _values(batch["replacement_id"]))
 
 
-def _apply_steps(group: list[str], batches: Batches) -> Batches:
-    current_key = selected = None
+def _apply_steps(batches: Batches) -> Batches:
+    selected = None
     for batch in batches:
         stored, places = [], []
-        for key, initial, survivors, replacement in _steps(batch, group):
-            if key != current_key:
-                current_key, selected = key, initial
+        for starts_slice, initial, survivors, replacement in _steps(batch, STARTS_SLICE):
+            if starts_slice:
+                selected = initial
             # A null id equals nothing, so it never survives.
             survives = survivors and selected is not None and selected in survivors
             if survivors is not None and not survives:
@@ -88,31 +96,29 @@ def _apply_steps(group: list[str], batches: Batches) -> Batches:
             stored.append(selected)
             places.append(survivors.index(selected) if survives else None)
         yield (
-            batch.drop_columns(_STEP_COLUMNS)
+            batch.drop_columns([*_STEP_COLUMNS, STARTS_SLICE])
             .append_column("stored_id", pa.array(stored, pa.string()))
             .append_column("kept_place", pa.array(places, pa.int32()))
         )
 
 
 def _reduce_slices(batches: Batches) -> Batches:
-    """Per slice, where each id in its first menu ends up, and where any `otherwise` does."""
-    schema = pa.schema(
-        {**_SLICE_KEY, "initial_id": pa.string(), "origins": _IDS, "outcomes": _IDS, "otherwise": pa.string()}
-    )
-    rows = chain.from_iterable(_steps(batch, _SLICE_KEY) for batch in batches)
-    for key, steps in groupby(rows, itemgetter(0)):
-        outcomes = otherwise = None
-        for _, initial, survivors, replacement in steps:
+    """Per slice, where a starting selection ends up: `otherwise`, unless it is among `origins`."""
+    rows = chain.from_iterable(_steps(batch, *_SLICE_KEY) for batch in batches)
+    for (session, number, initial), steps in groupby(rows, itemgetter(0, 1, 2)):
+        ends = otherwise = None
+        for *_, survivors, replacement in steps:
             if survivors is None:
                 continue
             menu = set(survivors) - {None}
-            if outcomes is None:
-                outcomes = {origin: origin for origin in menu}
+            if ends is None:
+                ends = {origin: origin for origin in menu}
             otherwise = otherwise if otherwise in menu else replacement
-            moved = ((origin, now if now in menu else replacement) for origin, now in outcomes.items())
-            outcomes = {origin: now for origin, now in moved if now != otherwise}
-        exceptions = (None, None) if outcomes is None else (list(outcomes), list(outcomes.values()))
-        yield pa.record_batch([[value] for value in (*key, initial, *exceptions, otherwise)], schema)
+            moved = ((origin, end if end in menu else replacement) for origin, end in ends.items())
+            ends = {origin: end for origin, end in moved if end != otherwise}
+        origins, outcomes = (None, None) if ends is None else (list(ends), list(ends.values()))
+        row = (session, number, initial, origins, outcomes, otherwise)
+        yield pa.record_batch([[value] for value in row], _SLICE_MAPPING)
 
 
 def _chain_slices(slices: pa.Table) -> pa.Table:

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from coursemill.functions.text import normalize_term, trim_term
 from coursemill.operators import flatten
 from coursemill.operators.courses import resolve_course
-from coursemill.operators.menus import menu_status, place_in_menu, search_courses, shown_place, with_menu
+from coursemill.operators.menus import (
+    menu_status,
+    place_in_menu,
+    search_courses,
+    shown_place,
+    with_menu,
+)
 from coursemill.plans.joins import lookup
 
 

@@ -1,11 +1,11 @@
 """Rebuilding what each session's page showed from its clicks and searches.
 
-| Event               | Course   | Search box   | Selection                                    |
-| ------------------- | -------- | ------------ | -------------------------------------------- |
-| page load           | first    | empty        | the course's first assignment                |
-| `select_course`     | resolved | cleared      | the course's first assignment                |
-| `search`            | kept     | trimmed text | first match, if the old one is not a match   |
-| `select_assignment` | kept     | kept         | the clicked id, if it is in the menu         |
+| Event               | Course   | Search box   | Selection                                  |
+| ------------------- | -------- | ------------ | ------------------------------------------ |
+| page load           | first    | empty        | the course's first assignment              |
+| `select_course`     | resolved | cleared      | the course's first assignment              |
+| `search`            | kept     | trimmed text | first match, if the old one is not a match |
+| `select_assignment` | kept     | kept         | the clicked id, if it is in the menu       |
 
 A search without matches shows nothing but keeps the selection. Other kinds change nothing.
 """
@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.functions.colors import DEFAULT_ACCENT_RGB
+from coursemill.functions import colors
 from coursemill.functions.text import trim_term
-from coursemill.operators.courses import course_accents, of_first_course, resolve_course
+from coursemill.operators.courses import resolve_course, with_rgb
 from coursemill.operators.events import (
+    EVENT_ORDER,
     PAGE_KINDS,
     SEARCH,
     SELECT_ASSIGNMENT,
@@ -42,6 +43,12 @@ from coursemill.plans.timeline import (
 PAGE_COLUMNS = ["course_pos", "term", "stored_id", "shown_pos", "status"]
 
 
+def _usable_accent() -> Column:
+    """A course's accent, or null if it cannot be decoded and leaves the one before in place."""
+    accent = colors.accent_or_default(F.col("accent"))
+    return F.when(colors.six_digits(accent).isNotNull(), accent).alias("accent")
+
+
 @dataclass(frozen=True)
 class PageStart:
     """The state of a session's page before the first event at hand."""
@@ -49,17 +56,15 @@ class PageStart:
     course_id: Column
     term: Column
     stored_id: Column
-    accent_rgb: Column
+    accent: Column
 
     @classmethod
     def on_load(cls, courses: DataFrame) -> "PageStart":
-        first_rgb = of_first_course(course_accents(courses), F.col("accent_rgb"))
-        return cls(
-            course_id=F.lit(None).cast("string"),
-            term=F.lit(""),
-            stored_id=of_first_course(courses, F.get("assignments.id", 0)),
-            accent_rgb=F.coalesce(first_rgb, F.lit(DEFAULT_ACCENT_RGB)),
-        )
+        first_course = courses.orderBy("course_pos").limit(1)
+        found = first_course.select(F.get("assignments.id", 0), _usable_accent()).first()
+        stored_id, accent = found or (None, None)
+        values = (None, "", stored_id, accent or colors.DEFAULT_ACCENT)
+        return cls(*(F.lit(value).cast("string") for value in values))
 
 
 def last_course_click() -> Measure:
@@ -70,7 +75,7 @@ def last_course_click() -> Measure:
 def with_search_box(
     timeline: Timeline, events: DataFrame, start: PageStart, **measures: Measure
 ) -> DataFrame:
-    """Add the `course_id` last asked for and the trimmed text of the search `box`."""
+    """Add the `course_id` last asked for, the trimmed text of the search `box`, and `measures`."""
     typed = F.when(is_kind(SELECT_COURSE), "").when(is_kind(SEARCH), trim_term("arg"))
     course_id = F.when(F.isnull("click"), start.course_id).otherwise(F.col("click.arg"))
     return (
@@ -89,11 +94,11 @@ def _with_page(
     timeline: Timeline, boxes: DataFrame, courses: DataFrame, start: PageStart, *keep: str
 ) -> DataFrame:
     """Complete the page's state from the search boxes, keeping the columns in `keep`."""
+    boxes = timeline.pin(boxes)
+    menus = timeline.pin(menus_for(boxes, courses).drop("term", "menu_titles"))
     place = F.coalesce("clicked", F.lit(0))
     resets = is_kind(SELECT_COURSE).eqNullSafe(True) | F.col("clicked").isNotNull()
     survivors = F.when(resets, F.array()).when(F.col("n_matches") > 0, F.col("menu_ids"))
-    boxes = timeline.pin(boxes)
-    menus = timeline.pin(menus_for(boxes, courses).drop("term", "menu_titles"))
     steps = (
         lookup(boxes, menus, MENU_KEY)
         .withColumn("clicked", clicked_place())
@@ -114,59 +119,67 @@ def _with_page(
         )
     )
     shown_pos = F.coalesce(F.get("survivor_positions", "kept_place"), "replacement_pos")
-    return carry_selection(timeline, steps).withColumns({"shown_pos": shown_pos, "status": menu_status()})
+    return carry_selection(timeline, steps).select("*", shown_pos.alias("shown_pos"), menu_status())
 
 
-def page_states(timeline: Timeline, courses: DataFrame, *keep: str, **measures: Measure) -> DataFrame:
+def page_states(
+    timeline: Timeline, courses: DataFrame, *keep: str, **measures: Measure
+) -> DataFrame:
     """The page after each event of a session timeline, plus `keep` columns and `measures`."""
     start = PageStart.on_load(courses)
-    boxes = with_search_box(timeline, timeline.distinct(), start, **measures)
     last_reset = timeline.slice_max(F.when(is_kind(SELECT_COURSE), F.col("ts")))
+    boxes = with_search_box(timeline, timeline.distinct(), start, **measures)
     boxes = boxes.withColumn("is_reset_later", (F.col("ts") < last_reset).eqNullSafe(True))
     return _with_page(timeline, boxes, courses, start, *keep, *measures)
 
 
-def session_trace(events: DataFrame, courses: DataFrame) -> DataFrame:
-    """The state of the page after every event that can change it."""
-    timeline = session_timeline(placed(events, *PAGE_KINDS), "kind", "arg")
-    return page_states(timeline, courses, step=running_count()).select(
-        "event_id", "session_id", "step", *PAGE_COLUMNS, "n_matches", "ignored"
-    )
-
-
 def final_pages(
     timeline: Timeline, events: DataFrame, courses: DataFrame, start: PageStart, **measures: Measure
 ) -> DataFrame:
-    """Each session's page after its last event, with `course_id`, `accent_rgb` and `measures`.
+    """Each session's page after its last event, with `accent`, `course_id` and `measures`.
 
     A course click resets everything but the accent, so only the events from the last click on are
     searched and replayed.
     """
-    click_place = F.when(is_kind(SELECT_COURSE), timeline.place)
-    boxes = with_search_box(
-        timeline, timeline.distinct(events), start, reset=overall_max(click_place), more=following(F.lit(True)), **measures
+    ending = {
+        "reset": overall_max(F.when(is_kind(SELECT_COURSE), timeline.place)),
+        "goes_on": following(F.lit(True)),
+    }
+    tail = (
+        with_search_box(timeline, timeline.distinct(events), start, **ending, **measures)
+        .where(F.isnull("reset") | (timeline.place >= F.col("reset")))
+        .withColumns({"start_accent": start.accent, "is_reset_later": F.lit(False)})
+    )
+    kept = ("course_id", "start_accent", "goes_on", *measures)
+    pages = (
+        _with_page(timeline, tail, courses, start, *kept)
+        .where(F.isnull("goes_on"))
+        .join(_last_accents(events, courses), "session_id", "left")
+        .withColumn("accent", F.coalesce("accent", "start_accent"))
     )
-    tail = boxes.where(F.isnull("reset") | (timeline.place >= F.col("reset")))
-    tail = tail.withColumns({"start_rgb": start.accent_rgb, "is_reset_later": F.lit(False)})
-    kept = ("course_id", "start_rgb", "more", *measures)
-    pages = _with_page(timeline, tail, courses, start, *kept).where(F.isnull("more"))
+    return with_rgb(pages, "accent").select(
+        "session_id", *PAGE_COLUMNS, "accent_rgb", "accent", "course_id", *measures
+    )
+
 
-    # An accent that cannot be decoded leaves the one before in place.
+def _last_accents(events: DataFrame, courses: DataFrame) -> DataFrame:
+    """The last usable `accent` among the courses that each session clicked."""
     clicks = events.where(is_kind(SELECT_COURSE)).select(
-        "session_id", *timeline.order, F.col("arg").alias("course_id")
+        "session_id", *EVENT_ORDER, F.col("arg").alias("course_id")
     )
-    accents = (
-        resolve_course(clicks, course_accents(courses, "id"), "accent_rgb")
-        .where(F.col("accent_rgb").isNotNull())
+    return (
+        resolve_course(clicks, courses, _usable_accent())
+        .where(F.col("accent").isNotNull())
         .groupBy("session_id")
-        .agg(F.max_by("accent_rgb", timeline.place).alias("accent_rgb"))
+        .agg(F.max_by("accent", F.struct(*EVENT_ORDER)).alias("accent"))
     )
-    return pages.join(accents, "session_id", "left").select(
-        "session_id",
-        *PAGE_COLUMNS,
-        F.coalesce("accent_rgb", "start_rgb").alias("accent_rgb"),
-        "course_id",
-        *measures,
+
+
+def session_trace(events: DataFrame, courses: DataFrame) -> DataFrame:
+    """The state of the page after every event that can change it."""
+    timeline = session_timeline(placed(events, *PAGE_KINDS), "kind", "arg")
+    return page_states(timeline, courses, step=running_count()).select(
+        "event_id", "session_id", "step", *PAGE_COLUMNS, "n_matches", "ignored"
     )
 
 
@@ -175,4 +188,4 @@ def session_replay(events: DataFrame, courses: DataFrame) -> DataFrame:
     timeline = session_timeline(placed(events, *PAGE_KINDS), "kind", "arg")
     start = PageStart.on_load(courses)
     pages = final_pages(timeline, timeline.rows, courses, start, n_events=running_count())
-    return pages.drop("course_id")
+    return pages.drop("accent", "course_id")

@@ -16,8 +16,8 @@ from coursemill.operators.events import (
     placed,
     session_timeline,
 )
-from coursemill.plans.graphs import page_rank
 from coursemill.plans.joins import lookup
+from coursemill.plans.page_rank import page_rank
 from coursemill.plans.timeline import following, previous
 from coursemill.sources.folders import materialize
 
@@ -54,8 +54,8 @@ def course_transitions(events: DataFrame, courses: DataFrame) -> DataFrame:
 
 def course_rank(events: DataFrame, courses: DataFrame) -> DataFrame:
     """Every course's PageRank over readers' moves between different courses."""
-    moves = _moves(events, courses).where("from_pos != to_pos")
-    edges = materialize(moves.select("from_pos", "to_pos", "n_moves").toDF("source", "target", "weight"))
+    moves = _moves(events, courses).where("from_pos != to_pos").drop("n_sessions")
+    edges = materialize(moves.toDF("source", "target", "weight"))
     scores = page_rank(courses.select(F.col("course_pos").alias("node")), edges)
     sources = edges.groupBy("target").count().toDF("course_pos", "n_sources")
     return scores.toDF("course_pos", "score").join(sources, "course_pos", "left").fillna(0)
@@ -71,10 +71,11 @@ def daily_activity(events: DataFrame, courses: DataFrame) -> DataFrame:
     )
     # Ranks come from each day's few distinct click counts, not from sorting all of its courses.
     busier = Window.partitionBy("day").orderBy(F.desc("n_clicks"))
-    day_rank = F.sum("count").over(busier) - F.col("count") + 1
-    ranks = daily.groupBy("day", "n_clicks").count().select("day", "n_clicks", day_rank.alias("day_rank"))
+    day_rank = (F.sum("count").over(busier) - F.col("count") + 1).alias("day_rank")
+    ranks = daily.groupBy("day", "n_clicks").count().select("day", "n_clicks", day_rank)
     week = Window.partitionBy("course_pos").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
-    return lookup(daily.withColumn("clicks_7d", F.sum("n_clicks").over(week)), ranks, ["day", "n_clicks"])
+    trailing = daily.withColumn("clicks_7d", F.sum("n_clicks").over(week))
+    return lookup(trailing, ranks, ["day", "n_clicks"])
 
 
 def course_reach(events: DataFrame, courses: DataFrame, precision: int = 13) -> DataFrame:
@@ -110,7 +111,8 @@ def stay_quantiles(events: DataFrame, courses: DataFrame, accuracy: int = 1000)
     )
     quantiles = F.percentile_approx("stay", list(STAY_QUANTILES.values()), accuracy)
     named = [quantiles[index].alias(name) for index, name in enumerate(STAY_QUANTILES)]
-    return resolve_course(stays, courses).groupBy("course_pos").agg(F.count("*").alias("n_stays"), *named)
+    by_course = resolve_course(stays, courses).groupBy("course_pos")
+    return by_course.agg(F.count("*").alias("n_stays"), *named)
 
 
 def frequent_terms(events: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:

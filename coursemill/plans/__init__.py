@@ -1 +1,5 @@
-"""Query shapes that stay balanced when one key holds a large share of the rows."""
+"""Query shapes that stay balanced when one key holds a large share of the rows.
+
+The iterative ones end every pass in a table on shared storage, so plans stay short and a lost
+executor costs at most one pass. They stop on convergence, never after a set number of passes.
+"""

@@ -27,8 +27,8 @@ _TALLY = "term string, n_texts bigint, n_owners bigint, first_owner bigint, firs
 def tally_substrings(owners: DataFrame, terms: DataFrame) -> DataFrame:
     """For each `term` that occurs: `n_texts`, `n_owners`, and its `first_owner` and `first_text`.
 
-    `owners` has a unique bigint `owner` and its list of non-null `texts`. `terms` should be a stored
-    table of distinct, non-empty terms. Neither texts nor terms have a length limit.
+    `owners` has a unique bigint `owner` and its list of non-null `texts`. `terms` should be a
+    stored table of distinct, non-empty terms. Neither texts nor terms have a length limit.
     """
     limit = int(terms.sparkSession.conf.get(BROADCAST_CHARS_SETTING, str(DEFAULT_BROADCAST_CHARS)))
     total_chars = terms.agg(F.sum(F.length("term"))).first()[0]
@@ -51,7 +51,9 @@ def _tally_by_automaton(owners: DataFrame, terms: DataFrame) -> DataFrame:
     return owners.mapInArrow(partial(_scan_partition, shared), _TALLY)
 
 
-def _scan_partition(terms: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_partition(
+    terms: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     automaton = ahocorasick.Automaton()
     for term in terms.value:
         automaton.add_word(term, term)

@@ -19,17 +19,18 @@ from coursemill.session import parallelism
 from coursemill.sources.folders import checkpoint
 
 SLICE = "_slice"
+STARTS_SLICE = "_starts_slice"
 
 # Slices are never planned smaller than this setting.
 SLICE_ROWS_SETTING = "spark.coursemill.minSliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 12_500
 
 # A key is cut only if it fills this many slices, which is a whole task's fair share.
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 16
 
 # Together these bound the sample and the cuts, whatever the size of the input.
 MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 32
+SAMPLES_PER_SLICE = 16
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -185,8 +186,12 @@ class Timeline:
         return checkpoint(rows) if self.is_cut else rows
 
     def in_order(self, rows: DataFrame) -> DataFrame:
-        """`rows` with each slice in one partition, consecutive and sorted."""
-        return rows.repartition(*self.group).sortWithinPartitions(*self.group, *self.order)
+        """`rows` with each slice consecutive and sorted in one partition, and `STARTS_SLICE` set.
+
+        It takes a window to hold Spark to this layout. A plain repartition is dropped after a join
+        on the same keys, whose partitioning adaptive execution is then free to change.
+        """
+        return rows.withColumn(STARTS_SLICE, F.row_number().over(self._window()) == 1)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(*self.order)

@@ -4,15 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins on a hot key are left to adaptive execution to split, even where that costs a shuffle.
-SKEW_SETTINGS = {
+RUNTIME_DEFAULTS = {
+    # Adaptive execution splits joins on a hot key, even where that costs a shuffle. It steps in
+    # early, because a short row such as a search term can stand for a lot of work.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-}
-
-# Streams remember every event id, which must not have to fit in the executors' memory.
-STREAM_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    # Paths and catalog text take twenty times their Parquet size in memory.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    # A side whose partitions all measure small is hashed, which spares the large side its sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    # Some streams remember every event id, which must not have to fit in memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,8 +33,8 @@ STARTUP_SETTINGS = {
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Apply the skew and stream settings, leaving alone any that the session already sets."""
-    for key, value in (SKEW_SETTINGS | STREAM_SETTINGS).items():
+    """Apply the runtime defaults, leaving alone any setting that the session already has."""
+    for key, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

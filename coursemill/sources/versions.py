@@ -57,8 +57,8 @@ def publish_tables(root: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write tables side by side as one new version of `root`, and read them back."""
     spark = next(iter(tables.values())).sparkSession
     with Versions(spark, root).write() as folder, ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(write_table), rows, f"{folder}/{name}")
-            for name, rows in tables.items()
-        }
+        writes = {}
+        for name, rows in tables.items():
+            write_in_thread = inheritable_thread_target(spark)(write_table)
+            writes[name] = pool.submit(write_in_thread, rows, f"{folder}/{name}")
         return {name: write.result() for name, write in writes.items()}

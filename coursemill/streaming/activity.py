@@ -154,16 +154,17 @@ def credit_clicks(events: DataFrame, root: str) -> DataFrame:
     A late search can take over a click, so credits stay open to revision while input remains.
     Once it is worked off, every click is published once with the credit that it ended up with.
     """
-    spark, ts = events.sparkSession, F.col("ts")
+    spark, ts, window = events.sparkSession, F.col("ts"), interval(CLICK_WINDOW)
     log = AppendTable(spark, f"{root}/log", SEARCH_LOG_SCHEMA, ["week"])
     credits = KeyedTable(spark, f"{root}/credits", CREDIT_SCHEMA, ["event_id"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
-        ends = F.array(week_start(ts - interval(CLICK_WINDOW)), week_start(ts + interval(CLICK_WINDOW)))
+        ends = F.array(week_start(ts - window), week_start(ts + window))
         weeks = batch.select(F.explode(ends).alias("week")).agg(F.collect_set("week")).first()[0]
         credits.upsert(_credits(log.read().where(F.col("week").isin(weeks)), batch), batch_id)
 
     relevant = placed(events, SEARCH, SELECT_ASSIGNMENT).drop("received_at")
-    drain(relevant.withColumns({"period": period_number(ts, CLICK_WINDOW), "week": week_start(ts)}), root, revise)
+    times = {"period": period_number(ts, CLICK_WINDOW), "week": week_start(ts)}
+    drain(relevant.withColumns(times), root, revise)
     return publish_tables(f"{root}/published", clicks=credits.read())["clicks"]

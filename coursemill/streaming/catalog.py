@@ -91,7 +91,8 @@ def track_preview_uploads(uploads: DataFrame, courses: DataFrame, root: str) ->
 
 def tally_menu_requests(requests: DataFrame, courses: DataFrame, root: str) -> DataFrame:
     """Answer a stream of menu requests and keep each course's tally of outcomes."""
-    tally = KeyedTable(courses.sparkSession, f"{root}/tally", TALLY_SCHEMA, ["course_pos", "status"])
+    key = ["course_pos", "status"]
+    tally = KeyedTable(courses.sparkSession, f"{root}/tally", TALLY_SCHEMA, key)
 
     def add_requests(batch: DataFrame, batch_id: int) -> None:
         tally.add(tally_requests(batch, courses), batch_id)

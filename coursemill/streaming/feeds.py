@@ -70,9 +70,9 @@ def arrivals_in_order(events: DataFrame, root: str) -> Iterator[DataFrame]:
         events = events.where(F.coalesce(arrival >= newest, F.lit(True)))
     shares = [step / BACKLOG_BATCHES for step in range(1, BACKLOG_BATCHES)]
     quantiles = F.array_distinct(F.percentile_approx(arrival, shares, 100)).cast("array<string>")
-    bounds = [F.lit(bound).cast("timestamp_ntz") for bound in events.agg(quantiles).first()[0] or []]
+    bounds = events.agg(quantiles).first()[0] or []
     for bound in [*bounds, None]:
-        is_due = F.lit(True) if bound is None else arrival <= bound
+        is_due = F.lit(True) if bound is None else arrival <= F.lit(bound).cast("timestamp_ntz")
         with deliveries.write() as delivery:
             events.where(is_due).write.parquet(delivery)
         events = events.where(~is_due)

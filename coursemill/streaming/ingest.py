@@ -48,8 +48,8 @@ def ingest_events(events: DataFrame, root: str) -> DataFrame:
             is_good = F.col("outcome") == ACCEPTED
             quarantine.append(fresh.where(~is_good).hint("rebalance"), batch_id)
             # Ranges give a quiet day one file and a busy day many.
-            by_day = fresh.where(is_good).repartitionByRange(parallelism(spark), "received_day", "event_id")
-            accepted.append(by_day, batch_id)
+            good, tasks = fresh.where(is_good), parallelism(spark)
+            accepted.append(good.repartitionByRange(tasks, "received_day", "event_id"), batch_id)
 
     drain(events.withColumn("received_day", F.col("received_at").cast("date")), root, land)
     is_delayed = F.col("received_at") - F.col("ts") > interval(DELAY_LIMIT)

@@ -4,11 +4,11 @@ A search does not name its course, so menus can only be joined once the state is
 therefore runs the batch replay, started from the stored state of the sessions that it touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.operators.events import ARRIVAL_ORDER, EVENT_ORDER, PAGE_KINDS, placed
-from coursemill.operators.sessions import PageStart, final_pages
+from coursemill.operators.sessions import PAGE_COLUMNS, PageStart, final_pages
 from coursemill.plans.joins import lookup
 from coursemill.plans.timeline import Timeline, earlier_max
 from coursemill.sources.folders import Scratch
@@ -17,46 +17,50 @@ from coursemill.streaming.sinks import KeyedTable
 
 STATE_SCHEMA = """
     session_id bigint, course_pos bigint, term string, stored_id string, shown_pos int,
-    status string, accent_rgb string, n_events bigint, n_late bigint, course_id string,
+    status string, accent_rgb string, n_events bigint, n_late bigint,
+    course_id string, accent string,
     newest_event struct<ts: timestamp_ntz, event_id: bigint>,
     last_arrival struct<received_at: timestamp_ntz, event_id: bigint>
 """
 
 
-def _resumed(on_load: PageStart) -> PageStart:
-    """The stored page of a known session, or else the page on load."""
-    is_new = F.isnull("state")
-    fields = vars(on_load).items()
-    return PageStart(**{name: F.when(is_new, new).otherwise(F.col("state")[name]) for name, new in fields})
-
-
-def _advance(events: DataFrame, states: DataFrame, courses: DataFrame, scratch: Scratch) -> DataFrame:
-    """The new state of each session that has new events."""
+def _new_events(timeline: Timeline, states: DataFrame) -> DataFrame:
+    """Events not seen before, with their session's `state`. Late ones lose their kind."""
     event, arrival = F.struct(*EVENT_ORDER), F.struct(*ARRIVAL_ORDER)
-    timeline = Timeline(events, "session_id", ARRIVAL_ORDER)
     known = states.select("session_id", F.struct(*states.columns).alias("state"))
     # A redelivered event keeps its first arrival, so one mark per session recognises them all.
     unseen = lookup(timeline.rows, known, "session_id").where(
         F.isnull("state") | (arrival > F.col("state.last_arrival"))
     )
-    is_late = (F.greatest("newest", "state.newest_event") > event).eqNullSafe(True)
-    marked = scratch.keep(
+    is_late = F.greatest("newest", "state.newest_event") > event
+    return (
         timeline.scan(timeline.distinct(unseen), newest=earlier_max(event))
-        .withColumns({"is_late": is_late, "kind": F.when(~is_late, F.col("kind"))})
+        .withColumn("kind", F.when(is_late, None).otherwise(F.col("kind")))
         .drop("newest")
     )
 
-    def total(name: str, counts):
+
+def _progress(events: DataFrame) -> DataFrame:
+    """Each session's counts and marks once its new events are added."""
+
+    def total(name: str, counts: Column) -> Column:
         return (F.coalesce(F.max(f"state.{name}"), F.lit(0)) + F.count_if(counts)).alias(name)
 
-    progress = marked.groupBy("session_id").agg(
-        total("n_events", ~F.col("is_late")),
-        total("n_late", F.col("is_late")),
-        F.max(F.greatest(event, "state.newest_event")).alias("newest_event"),
-        F.max(arrival).alias("last_arrival"),
+    return events.groupBy("session_id").agg(
+        total("n_events", F.col("kind").isNotNull()),
+        total("n_late", F.col("kind").isNull()),
+        F.max(F.greatest(F.struct(*EVENT_ORDER), "state.newest_event")).alias("newest_event"),
+        F.max(F.struct(*ARRIVAL_ORDER)).alias("last_arrival"),
     )
-    pages = final_pages(timeline, marked, courses, _resumed(PageStart.on_load(courses)))
-    return pages.join(progress, "session_id")
+
+
+def _resumed(on_load: PageStart) -> PageStart:
+    """The stored page of a known session, or else the page on load."""
+    fields = {
+        name: F.when(F.isnull("state"), fresh).otherwise(F.col("state")[name])
+        for name, fresh in vars(on_load).items()
+    }
+    return PageStart(**fields)
 
 
 def track_sessions(events: DataFrame, courses: DataFrame, root: str) -> DataFrame:
@@ -67,10 +71,14 @@ def track_sessions(events: DataFrame, courses: DataFrame, root: str) -> DataFram
     """
     spark = courses.sparkSession
     states = KeyedTable(spark, f"{root}/state", STATE_SCHEMA, ["session_id"])
+    start = _resumed(PageStart.on_load(courses))
 
     def apply_events(batch: DataFrame, batch_id: int) -> None:
+        timeline = Timeline(batch, "session_id", ARRIVAL_ORDER)
         with Scratch(spark, "sessions") as scratch:
-            states.upsert(_advance(batch, states.rows_for(batch), courses, scratch), batch_id)
+            new = scratch.keep(_new_events(timeline, states.rows_for(batch)))
+            pages = final_pages(timeline, new, courses, start)
+            states.upsert(pages.join(_progress(new), "session_id"), batch_id)
 
     drain(placed(events, *PAGE_KINDS), root, apply_events)
-    return states.read().drop("course_id", "newest_event", "last_arrival")
+    return states.read().select("session_id", *PAGE_COLUMNS, "accent_rgb", "n_events", "n_late")

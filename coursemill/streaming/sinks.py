@@ -37,7 +37,9 @@ def held(rows: DataFrame, now: bool = False) -> Iterator[DataFrame]:
 class AppendTable:
     """A table that grows by one committed folder per batch."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
@@ -89,7 +91,8 @@ class KeyedTable:
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `keys`."""
         stored = self._log.scan(self._live_folders())
-        return self._newest(lookup(stored, keys.select(*self.key).distinct(), self.key, "left_semi"))
+        wanted = keys.select(*self.key).distinct()
+        return self._newest(lookup(stored, wanted, self.key, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the rows of these keys, unless an earlier attempt at the batch already did."""

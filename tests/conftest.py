@@ -2,11 +2,15 @@ import os
 
 import pytest
 
+from coursemill.plans.substrings import BROADCAST_CHARS_SETTING
 from coursemill.plans.timeline import SLICE_ROWS_SETTING
 from coursemill.session import build_session
 from tests.odd_site import OddSite
 from tests.support import settings, write_site
 
+# Short tests finish before the JVM's optimising compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +19,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Short tests finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             # A zone with daylight saving shows any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -47,7 +50,7 @@ def at_scale(spark):
     forced = {
         SLICE_ROWS_SETTING: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.coursemill.maxBroadcastTermChars": "0",
+        BROADCAST_CHARS_SETTING: "0",
     }
     with settings(spark, forced):
         yield

@@ -17,28 +17,44 @@ def decomposed(text: str) -> str:
 
 COURSE_IDS = [None, "", "art", "ART", " art", "bio", "chem", "dance", "econ", "null", "지도"]
 ASSIGNMENT_IDS = [None, "", "a", "b", "c", "d", "e"]
-WORDS = ["map", "Map", "heatmap", "nap", "실험", "실습", "노트", decomposed("노트"), "100%", "a_b", "🌱x"]
-WORDS += ["<b>", "R&D", "&amp;", "line\nbreak", "x", "supercalifragilistic"]
+WORDS = [
+    "map", "Map", "heatmap", "nap", "실험", "실습", "노트", decomposed("노트"), "100%", "a_b",
+    "🌱x", "<b>", "R&D", "&amp;", "line\nbreak", "x", "supercalifragilistic",
+]
 TAGS = [None, "", " ", "map", " MAP ", "Map", "실험", decomposed("실험"), "ab", "cd", "🌱", "ｚ"]
-TERMS = [None, "", "\t\u00a0", " MaP ", "ap", "mab", "ma", "maps", "실험", decomposed("실험"), "노트"]
-TERMS += ["실", "%", "_", "bc", "ab cd", "zzz", "\x85map", "🌱", "y", "p 실", "califragilistic map"]
-ACCENTS = [None, "", "#336699", "#fc5", "336#699", "##369", "red", "#12345", "#-a+b 5", "0x44aa"]
-ACCENTS += ["#1g0000", "#abc\n", "🌱ab"]
-STORED_PATHS = ["md", "a.", "d/a.py", "d/A.PY", "d/a. (2).csv", "d/a+b%20.txt", "d/e/x.PDF", "d/e/.f"]
-STORED_PATHS += ["d/_g.txt", "d/q?x#y.md", "d/a:b [1]*.gz", "v1.0/notes", "한/글.md", "empty.txt"]
-STORED_PATHS += [decomposed("한/글.md"), decomposed("자료/Z.txt"), "d/e", "/rooted", "d//x", "../up"]
-STORED_PATHS += ["long/" + "가" * 86, "nul\0.txt", "lost/far.bin", "Case/File.md"]
+TERMS = [
+    None, "", "\t\u00a0", " MaP ", "ap", "mab", "ma", "maps", "실험", decomposed("실험"), "노트",
+    "실", "%", "_", "bc", "ab cd", "zzz", "\x85map", "🌱", "y", "p 실", "califragilistic map",
+]
+ACCENTS = [
+    None, "", "#336699", "#fc5", "336#699", "##369", "red", "#12345", "#-a+b 5", "0x44aa",
+    "#1g0000", "#abc\n", "🌱ab",
+]
+STORED_PATHS = [
+    "md", "a.", "d/a.py", "d/A.PY", "d/a. (2).csv", "d/a+b%20.txt", "d/e/x.PDF", "d/e/.f",
+    "d/_g.txt", "d/q?x#y.md", "d/a:b [1]*.gz", "v1.0/notes", "한/글.md", "empty.txt",
+    decomposed("한/글.md"), decomposed("자료/Z.txt"), "d/e", "/rooted", "d//x", "../up",
+    "long/" + "가" * 86, "nul\0.txt", "lost/far.bin", "Case/File.md",
+]
 PAGES = [f"web/{folder}p{number}.html" for folder in ("", "sub/") for number in range(6)]
-NAMED_PATHS = [None, "", "d/e", "v1.0", "d/", "gone.py", "자료/Z.txt", "자료/z.txt", "case/file.md"]
-NAMED_PATHS += ["https://example.org/a b.pdf", PAGES[0], *STORED_PATHS[:14]]
+NAMED_PATHS = [
+    None, "", "d/e", "v1.0", "d/", "gone.py", "자료/Z.txt", "자료/z.txt", "case/file.md",
+    "https://example.org/a b.pdf", PAGES[0], *STORED_PATHS[:14],
+]
 COMMANDS = [None, "", "make", "cd d", 'cd  "d/e//" ', "cd 자료", "cd ", 'cd "', "cd D", " cd d"]
-CONTENTS = [b"", b"plain\r\n", "\ufeff\ufeff한".encode(), b"\xef\xbb", b"a\xe1\x80b\xed\xa0\x80\xff"]
-LINKS = [None, "d/a.py", "d/a.%20(2).csv", "d/a+b%2520.txt", "d/%61.py", "d/a+b%20.txt", "%", "%FF"]
-LINKS += ["%ED%95%9C/%EA%B8%80.md", "%ed%95%9c/%ea%b8%80.md", "d/e", ""]
-OPERANDS = [None, "", " 3 ", "-10", "+0", "-0", "007", "1_000", "1__0", "_1", "１２", "٣.٥", "𝟕"]
-OPERANDS += ["1.5", ".5", "5.", ".", "1e3", "1e", "1_0e-1_0", "1e999", "-1e-999", "inf", "nan", "1d"]
-OPERANDS += ["9223372036854775807", "-9223372036854775808", "9223372036854775808", "0.0078125"]
-OPERANDS += ["1e308", "\ufeff3", "\x853\u3000", "3\n\n", "+ 6", "0x1F", "1,000", "-0.0000001"]
+CONTENTS = [
+    b"", b"plain\r\n", "\ufeff\ufeff한".encode(), b"\xef\xbb", b"a\xe1\x80b\xed\xa0\x80\xff",
+]
+LINKS = [
+    None, "d/a.py", "d/a.%20(2).csv", "d/a+b%2520.txt", "d/%61.py", "d/a+b%20.txt", "%", "%FF",
+    "%ED%95%9C/%EA%B8%80.md", "%ed%95%9c/%ea%b8%80.md", "d/e", "",
+]
+OPERANDS = [
+    None, "", " 3 ", "-10", "+0", "-0", "007", "1_000", "1__0", "_1", "１２", "٣.٥", "𝟕", "1.5",
+    ".5", "5.", ".", "1e3", "1e", "1_0e-1_0", "1e999", "-1e-999", "inf", "nan", "1d",
+    "9223372036854775807", "-9223372036854775808", "9223372036854775808", "0.0078125", "1e308",
+    "\ufeff3", "\x853\u3000", "3\n\n", "+ 6", "0x1F", "1,000", "-0.0000001",
+]
 PAUSES = [0, 0, 0.5, 1, 2, 2.000001, 10, 30, 30.000001, 1800, 1800.000001, 90000]
 
 
@@ -110,7 +126,7 @@ class OddSite:
     def edit(self, number: int) -> tuple:
         course = self.course()
         good = json.dumps(course, ensure_ascii=self.pick([True, False]))
-        broken = [None, "", "null", good[:-9], f"[{good}]", good + "}", good + good, good[:-1] + ",}"]
+        broken = [None, "", "null", good[:-9], f"[{good}]", good + "}", good * 2, good[:-1] + ",}"]
         retyped = [{"code": 7}, {"tags": "map"}, {"assignments": [{"run": [{"commands": {}}]}]}]
         odd = broken + [json.dumps(course | change) for change in retyped]
         op = self.pick([None, "UPSERT", *["delete"] * 4, *["upsert"] * 10])

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from coursemill.plans import graphs
+from coursemill.plans import components, page_rank, reachability
 from coursemill.plans.intervals import least_open_value, value_as_of
 from coursemill.plans.substrings import BROADCAST_CHARS_SETTING, tally_substrings
 from tests.support import frame, rows_of, settings
@@ -14,7 +14,8 @@ from tests.support import frame, rows_of, settings
 @pytest.fixture
 def scattered(spark, monkeypatch):
     """Keep small graphs spread over many tasks, so that no task sees enough to finish alone."""
-    monkeypatch.setattr(graphs, "EDGES_IN_MEMORY", 100)
+    for module in (components, reachability):
+        monkeypatch.setattr(module, "EDGES_IN_MEMORY", 100)
     spread = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "60",
@@ -29,7 +30,8 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, scattered):
     pairs = [[node, node + 1] for node in range(3000, 3020, 2)]
     edges = [*zip(chain, chain[1:]), *((hub[7], node) for node in hub), *pairs, *pairs]
     found = {}
-    for node, label in rows_of(graphs.connected_components(frame(spark, "source long, target long", edges))):
+    graph = frame(spark, "source long, target long", edges)
+    for node, label in rows_of(components.connected_components(graph)):
         found.setdefault(label, []).append(node)
     assert sorted(map(sorted, found.values())) == [sorted(chain), hub, *pairs]
 
@@ -38,16 +40,15 @@ def test_hops_along_a_long_chain_with_cycles_and_a_late_shortcut(spark, scattere
     names = [f"page {number:04d}" for number in range(600)]
     edges = [*zip(names, names[1:]), *zip(names[1:], names), ("island", names[5])]
     edges += [(names[0], "via"), ("via", names[40])]
-    hops = graphs.hop_counts(
-        frame(spark, "node string", [(names[0],)]), frame(spark, "source string, target string", edges)
-    )
+    graph = frame(spark, "source string, target string", edges)
+    hops = reachability.hop_counts(frame(spark, "node string", [(names[0],)]), graph)
     expected = {name: min(number, 2 + abs(number - 40)) for number, name in enumerate(names)}
     assert dict(rows_of(hops)) == expected | {"via": 1}
 
 
-@pytest.mark.parametrize("hub_edges", [graphs.HUB_EDGES, 3])
+@pytest.mark.parametrize("hub_edges", [page_rank.HUB_EDGES, 3])
 def test_page_rank_solves_its_equations(spark, monkeypatch, hub_edges):
-    monkeypatch.setattr(graphs, "HUB_EDGES", hub_edges)
+    monkeypatch.setattr(page_rank, "HUB_EDGES", hub_edges)
     # A hub, a closed cycle, dead ends, and node 9 with no edges at all.
     edges = [(0, node, node) for node in range(1, 9)] + [(1, 2, 1), (2, 1, 1), (3, 0, 5), (3, 4, 1)]
     weights = np.zeros((10, 10))
@@ -56,9 +57,8 @@ def test_page_rank_solves_its_equations(spark, monkeypatch, hub_edges):
     weights[weights.sum(axis=1) == 0] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
     expected = np.linalg.solve(np.eye(10) - 0.4 * moves.T, np.full(10, 0.06))
-    scores = graphs.page_rank(
-        spark.range(10).toDF("node"), frame(spark, "source long, target long, weight long", edges), 0.4
-    )
+    graph = frame(spark, "source long, target long, weight long", edges)
+    scores = page_rank.page_rank(spark.range(10).toDF("node"), graph, damping=0.4)
     assert [score for _, score in rows_of(scores, "node")] == pytest.approx(expected, abs=1e-9)
 
 

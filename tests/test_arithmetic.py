@@ -51,7 +51,7 @@ def assert_columns_match(result, pairs: list[dict]):
 def test_parsing(spark, solved):
     data_dir, pairs = solved
     by_mode = {"int": "y_int", "mixed": "y_float"}
-    expected = [pair | {"y_int": None} | {by_mode.get(pair["mode"]): pair.get("y")} for pair in pairs]
+    expected = [pair | {"y_int": None, by_mode.get(pair["mode"]): pair.get("y")} for pair in pairs]
     assert_columns_match(exercises.numeric_parse(spark, data_dir), expected)
 
 

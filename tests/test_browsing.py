@@ -7,9 +7,11 @@ import pytest
 
 from coursemill.operators.courses import course_cards
 from coursemill.operators.menus import assignment_search
+from coursemill.operators.selection import carry_selection
 from coursemill.operators.serving import request_menus
 from coursemill.operators.sessions import session_replay, session_trace
-from tests.support import at, frame, rows_of
+from coursemill.plans.timeline import Timeline
+from tests.support import at, frame, rows_of, settings
 
 ALPHA = [
     {"id": "a", "title": "Intro", "summary": "Uses an API", "tags": ["ab", "cd"]},
@@ -33,8 +35,8 @@ MATCHES = {
 @pytest.fixture
 def courses(spark):
     rows = [
-        {"course_pos": 4, "id": "alpha", "accent": "#369", "tags": ["Parent"], "assignments": ALPHA},
-        {"course_pos": 6, "id": "empty", "accent": "#12345", "assignments": []},
+        dict(course_pos=4, id="alpha", accent="#369", tags=["Parent"], assignments=ALPHA),
+        dict(course_pos=6, id="empty", accent="#12345", assignments=[]),
     ]
     return frame(spark, "courses", rows)
 
@@ -76,8 +78,8 @@ def test_one_session_step_by_step(spark, courses):
         ("search", " X ", None, None, "no_results"),
     ]
     events = session(spark, steps)
-    trace = session_trace(events, courses).orderBy("step").select("stored_id", "shown_pos", "status")
-    assert rows_of(trace) == [step[2:] for step in steps]
+    trace = session_trace(events, courses).orderBy("step")
+    assert rows_of(trace.select("stored_id", "shown_pos", "status")) == [step[2:] for step in steps]
     final = (1, 6, "X", None, None, "no_results", "51, 102, 153", len(steps))
     assert rows_of(session_replay(events, courses)) == [final]
 
@@ -99,3 +101,19 @@ def test_selection_is_carried_through_slices_that_hold_nothing_but_searches(spar
     trace = session_trace(events, courses).orderBy("step").collect()
     assert [row.stored_id for row in trace] == expected
     assert session_replay(events, courses).first().stored_id == expected[-1]
+
+
+def test_steps_stay_in_order_when_a_join_becomes_a_broadcast_at_run_time(spark, at_scale):
+    schema = """
+        session_id bigint, n bigint, is_reset_later boolean, initial_id string,
+        survivors array<string>, replacement_id string
+    """
+    rows = [(1, n, False, None, None if n % 10 else [], str(n)) for n in range(1000)]
+    timeline = Timeline(frame(spark, schema, rows).repartition(5), "session_id", ["n"])
+    late_broadcast = {
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, late_broadcast):
+        stored = dict(rows_of(carry_selection(timeline, timeline.rows).select("n", "stored_id")))
+    assert stored == {n: str(n - n % 10) for n in range(1000)}

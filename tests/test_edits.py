@@ -66,8 +66,8 @@ def test_merges_continue_from_the_stored_catalog(spark, tmp_path):
 
 
 def test_history_of_a_course_with_most_of_the_edits(spark, at_scale):
-    edits = [upsert(n, n // 2, 0, str(n)) if n % 5 else (n, at(n // 2), 0, "delete") for n in range(300)]
-    history = course_history(frame(spark, "courses", [(0,)]), frame(spark, "course_edits", edits * 2))
+    edits = [(n, at(n // 2), 0, "upsert" if n % 5 else "delete", GOOD) for n in range(300)] * 2
+    history = course_history(frame(spark, "courses", [(0,)]), frame(spark, "course_edits", edits))
     kept = [None, *(n for n in range(300) if n % 5)]
     ends = [at(0), *(at((n + 1) // 2) for n in kept[1:-1]), None]
     expected = [(version, *rest) for version, rest in enumerate(zip(kept, ends), 1)]

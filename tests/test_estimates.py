@@ -44,7 +44,8 @@ def test_large_reach_does_not_depend_on_order_or_copies(spark):
     events = generated_events(spark, 50_000, "select_course", F.lit("a"))
     courses = frame(spark, "courses", [(0, "a")])
     variants = [events.coalesce(1), events.orderBy(F.desc("id")).coalesce(1), events.union(events)]
-    (estimate,) = {row[3] for rows in variants for row in traffic.course_reach(rows, courses).collect()}
+    results = [traffic.course_reach(variant, courses).collect() for variant in variants]
+    (estimate,) = {row.approx_sessions for result in results for row in result}
     assert estimate == pytest.approx(50_000, rel=0.05)
 
 

@@ -53,7 +53,7 @@ def test_every_course_and_assignment_has_a_reachable_page(spark, odd_site, tmp_p
 def test_bundled_export_escapes_text_and_a_rerun_replaces_it(spark, tmp_path):
     # The markup and the script address are made up, to show that neither takes effect.
     hostile, path = '"><script>alert(1)</script>', "d/a #1?.py"
-    entry = {"title": hostile, "preview": {"path": path}, "files": [{"path": "javascript:alert(1)"}]}
+    entry = dict(title=hostile, preview={"path": path}, files=[{"path": "javascript:alert(1)"}])
     data_dir = write_site(
         tmp_path / "full",
         courses=[{"course_pos": 7, "name": hostile, "accent": hostile, "assignments": [entry]}],

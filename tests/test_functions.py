@@ -46,7 +46,8 @@ def test_field_separator_composes_with_nothing():
 
 
 def test_nfc_composes_but_keeps_compatibility_variants(spark):
-    assert_maps(spark, text.nfc, {unicodedata.normalize("NFD", "한é"): "한é", "ｚ": "ｚ", None: None})
+    expected = {unicodedata.normalize("NFD", "한é"): "한é", "ｚ": "ｚ", None: None}
+    assert_maps(spark, text.nfc, expected)
 
 
 def test_bytes_decode_as_in_a_browser(spark):

@@ -133,7 +133,9 @@ def test_held_out_clicks_do_not_reach_the_model(spark, odd_site, at_scale):
         cut = held_out.get(event["session_id"])
         if cut and event["ts"] and (event["ts"], event["event_id"]) >= cut[:2]:
             event["arg"] = "elsewhere"
-    changed = recommend_courses(frame(spark, "interactions", events), frame(spark, "courses", courses))
+    changed = recommend_courses(
+        frame(spark, "interactions", events), frame(spark, "courses", courses)
+    )
     after = ranked_lists(changed, ["session_id", "n_known"], "course_pos")
     assert after == checked_recommendations(spark, odd_site)
 
@@ -149,7 +151,8 @@ def test_click_model_ranks_and_is_calibrated(spark, sample_site):
 def test_held_out_sessions_do_not_reach_the_click_model(spark, odd_site):
     site = Site(spark, odd_site)
     everything = predict_search_clicks(site.events, site.courses)
-    typed = readers.typed_searches(spark, odd_site).where("term != ''").select("event_id", "clicked")
+    typed = readers.typed_searches(spark, odd_site).where("term != ''")
+    typed = typed.select("event_id", "clicked")
     assert rows_of(everything.select(typed.columns), "event_id") == rows_of(typed, "event_id")
     without = predict_search_clicks(site.events.where(F.col("session_id") % 5 != 0), site.courses)
     assert rows_of(without, "event_id") == rows_of(everything.where("NOT held_out"), "event_id")

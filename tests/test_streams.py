@@ -16,7 +16,7 @@ STREAMS = [name for name in STATEMENTS if name.endswith("_stream")]
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_resumes_after_a_stop_between_write_and_commit(spark, odd_site, tmp_path, monkeypatch, name):
+def test_resumes_after_a_stop_before_the_commit(spark, odd_site, tmp_path, monkeypatch, name):
     append = AppendTable.append
 
     def append_then_stop(table, rows, batch_id, *label):
@@ -61,7 +61,7 @@ def test_a_late_search_takes_over_a_click_across_the_end_of_a_week(spark, tmp_pa
     assert rows_of(revised) == [(2, 1, "a", 3, "new", 6_000_000)]
 
 
-def test_keyed_table_ignores_repeated_batches_and_folds_into_snapshots(spark, tmp_path, monkeypatch):
+def test_keyed_table_skips_repeated_batches_and_takes_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
     schema = "key string, n bigint"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"])
