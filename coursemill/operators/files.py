@@ -125,7 +125,7 @@ def run_folder_audit(courses: DataFrame, files: DataFrame) -> DataFrame:
     targets = (
         flatten.commands(courses)
         .where(F.col("command").startswith("cd "))
-        .withColumn("target", F.rtrim(unquoted, F.lit("/")))
+        .withColumn("target", F.regexp_replace(unquoted, r"(?<!/)/++\z", ""))
         .withColumn("composed", nfc(F.col("target")))
     )
     folders = _folders(files).select(F.col("folder").alias("target")).distinct()

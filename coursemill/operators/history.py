@@ -163,10 +163,10 @@ def clicks_as_of(events: DataFrame, courses: DataFrame, edits: DataFrame) -> Dat
     clicks = events.where(is_kind(SELECT_COURSE) & F.col("ts").isNotNull()).select(
         _id_key("arg").alias("key"), F.col("ts").alias("at"), F.col("event_id").alias("id")
     )
-    by_id = materialize(value_as_of(clicks, changes).drop("key"))
     found = F.col("value").isNotNull()
-    missed = by_id.where(~found).withColumn("key", F.lit(FALLBACK_KEY))
-    fallen_back = value_as_of(missed, changes.where(F.col("key") == FALLBACK_KEY))
+    next_key = F.when(~found, FALLBACK_KEY)
+    by_id = materialize(value_as_of(clicks, changes).withColumn("key", next_key))
+    fallen_back = value_as_of(by_id.where(~found), changes.where(F.col("key") == FALLBACK_KEY))
     return stack(
         by_id.where(found).withColumn("found", F.lit(True)),
         fallen_back.withColumn("found", F.lit(False)),

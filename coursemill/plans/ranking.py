@@ -1,11 +1,16 @@
 """Ranking without sorting a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemill.plans.timeline import Timeline, running_count
+from coursemill.sources.folders import materialize
+
+# The low 33 bits of Spark's generated ids count the rows of a partition.
+_IDS_PER_PARTITION = 1 << 33
 
 
 def top_per_group(
@@ -21,6 +26,18 @@ def top_per_group(
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, ascending by columns that identify a row."""
-    timeline = Timeline(rows.withColumn("_all", F.lit(0)), "_all", order)
-    return timeline.scan(timeline.rows, **{name: running_count()}).select(*rows.columns, name)
+    """Number all rows from 1 in ascending order.
+
+    Rows are numbered within the ranges of a distributed sort. Only the ranges' sizes, one per
+    partition, are collected and broadcast to shift those numbers.
+    """
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+    ranged = materialize(
+        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: place})
+    )
+    sizes = ranged.groupBy("_range").count().toArrow().sort_by("_range")
+    earlier = pa.array([0, *accumulate(sizes["count"].to_pylist())][:-1], pa.int64())
+    shifts = rows.sparkSession.createDataFrame(sizes.set_column(1, "_earlier", earlier))
+    return ranged.join(F.broadcast(shifts), "_range").select(
+        *rows.columns, (F.col("_earlier") + F.col(name)).alias(name)
+    )

@@ -15,6 +15,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     # A side whose partitions all measure small is hashed, which spares the large side its sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    # A small cached batch gets few partitions, like any other small result.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Some streams remember every event id, which must not have to fit in memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -30,7 +30,8 @@ OBJECT_STORES = ("s3", "gcs")
 FIRST_PASS_FOLDERS = 64
 LATER_PASS_FOLDERS = 20_000
 
-FILES_PER_TASK = 50_000
+MIN_PATHS_PER_TASK = 500
+MAX_PATHS_PER_TASK = 50_000
 BYTES_PER_TASK = 128 << 20
 ROWS_PER_BATCH = 4096
 BYTES_PER_BATCH = 16 << 20
@@ -58,7 +59,7 @@ def write_tree(files: DataFrame, root: str) -> DataFrame:
     """
     spark = files.sparkSession
     make_folder(spark, root)
-    spread = files.repartition(parallelism(spark), "path").sortWithinPartitions("path")
+    spread = files.repartition("path").sortWithinPartitions("path")
     write = partial(_write_files, as_uri(spark, root))
     return materialize(spread.mapInArrow(write, files.drop("content").schema))
 
@@ -67,23 +68,30 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """The `path` and `n_bytes` of every file under `root`, listed in parallel passes."""
     uri = as_uri(spark, root)
     pending = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
-    passes = []
-    while not passes or not pending.isEmpty():
-        walk = partial(_list_folders, uri, LATER_PASS_FOLDERS if passes else FIRST_PASS_FOLDERS)
-        shared_out = pending.repartition(parallelism(spark), "path") if passes else pending
-        passes.append(materialize(shared_out.mapInArrow(walk, "path string, n_bytes bigint")))
-        pending = passes[-1].where(F.isnull("n_bytes"))
-    return stack(*passes).where(F.col("n_bytes").isNotNull())
+    passes, budget = [], FIRST_PASS_FOLDERS
+    while True:
+        walk = partial(_list_folders, uri, budget)
+        passes.append(materialize(pending.mapInArrow(walk, "path string, n_bytes bigint")))
+        unlisted = passes[-1].where(F.isnull("n_bytes"))
+        if not (n_folders := unlisted.count()):
+            return stack(*passes).where(F.col("n_bytes").isNotNull())
+        pending, budget = _share_out(unlisted, n_folders), LATER_PASS_FOLDERS
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
     """The relative `path` and whole `content` of every file under `root`."""
     listing = list_tree(spark, root)
     n_files, n_bytes = listing.agg(F.count("*"), F.sum("n_bytes")).first()
-    tasks = max(parallelism(spark), n_files / FILES_PER_TASK, (n_bytes or 0) / BYTES_PER_TASK)
     read = partial(_read_files, as_uri(spark, root))
-    spread = listing.select("path").repartition(math.ceil(tasks), "path")
-    return spread.mapInArrow(read, "path string, content binary")
+    paths = _share_out(listing, n_files, n_bytes or 0)
+    return paths.mapInArrow(read, "path string, content binary")
+
+
+def _share_out(listing: DataFrame, n_paths: int, n_bytes: int = 0) -> DataFrame:
+    """Spread paths by the work behind them, which their own small size does not show Spark."""
+    worthwhile = min(parallelism(listing.sparkSession), n_paths / MIN_PATHS_PER_TASK)
+    needed = max(1, n_paths / MAX_PATHS_PER_TASK, n_bytes / BYTES_PER_TASK)
+    return listing.select("path").repartition(math.ceil(max(worthwhile, needed)), "path")
 
 
 def _open_root(uri: str) -> tuple[fs.FileSystem, str]:

@@ -67,10 +67,10 @@ class AppendTable:
     def scan(self, folders: list[str]) -> DataFrame:
         """The rows in some of the folders, each with the version that it was written as."""
         schema = StructType([*self.schema.fields, StructField(VERSION_COLUMN, StringType())])
-        reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self._versions.root).parquet(*folders).select(schema.names)
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self._versions.root)
+        return reader.parquet(*folders).select(schema.names)
 
 
 class KeyedTable:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coursemill.plans import timeline as measures
 from coursemill.plans.ranking import number_rows
 from coursemill.plans.timeline import Timeline
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of, settings
 
 SCHEMA = "key string, ts timestamp_ntz, id bigint, value int"
 N_ROWS = 3000
@@ -70,6 +70,7 @@ def test_a_flood_of_copies_is_merged_before_the_shuffle(spark, at_scale):
     assert timeline.distinct().count() == N_ROWS
 
 
-def test_rows_are_numbered_across_slices(spark, at_scale):
-    numbered = number_rows(spark.range(0, 2000, 2).repartition(5), ["id"], "number")
+def test_rows_are_numbered_across_partitions(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_rows(spark.range(0, 2000, 2).repartition(5), ["id"], "number")
     assert rows_of(numbered, "id") == [(2 * index, index + 1) for index in range(1000)]
