@@ -26,7 +26,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coursemill", description="Run a job on a site.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the site's tables")
         command.add_argument("--save", help="new folder for the result; without it, rows are shown")

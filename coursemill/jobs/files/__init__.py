@@ -9,11 +9,17 @@ from coursemill.sources.site import Site
 from coursemill.sources.versions import Versions
 
 
-def content_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay the stored files out as a folder tree, then read every file in it as text."""
-    with Versions(spark, output_folder(spark, output_dir)).write() as tree:
-        write_tree(storable(Site(spark, data_dir).files), tree)
-    return files.file_texts(read_tree(spark, tree))
+def content_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tree_dir: str | None = None
+) -> DataFrame:
+    """Read every file of a folder tree whole, as text.
+
+    Without `tree_dir`, the site's stored files are first laid out as such a tree.
+    """
+    if tree_dir is None:
+        with Versions(spark, output_folder(spark, output_dir)).write() as tree_dir:
+            write_tree(storable(Site(spark, data_dir).files), tree_dir)
+    return files.file_texts(read_tree(spark, tree_dir))
 
 
 def file_classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ global sum and leaves the fixed point where it is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.plans.joins import lookup
+from coursemill.plans.joins import lookup, stack
 from coursemill.sources.folders import Scratch, materialize
 
 STEPS_PER_PASS = 8
@@ -26,20 +26,17 @@ def page_rank(
     """
     score, total = F.col("score"), F.col("total")
     leaked_score = F.sum(score * F.when(total.isNull(), 1.0).otherwise(1 - damping))
-    outgoing = edges.groupBy("source").agg(
-        F.sum("weight").alias("total"), F.count("*").alias("degree")
-    )
     with Scratch(nodes.sparkSession, "page-rank") as scratch:
-        scores = scratch.keep(
-            nodes.toDF("source").join(outgoing, "source", "left").withColumn("score", F.lit(1.0))
-        )
-        n_nodes, leaked, degree = scores.agg(F.count("*"), leaked_score, F.max("degree")).first()
+        scores = scratch.keep(_first_guess(nodes, edges, damping))
+        n_nodes, mass, leaked, degree = scores.agg(
+            F.count("*"), F.sum(score), leaked_score, F.max("degree")
+        ).first()
         share = (damping * F.col("weight") / total).alias("share")
         flows = scratch.keep(lookup(edges, scores, "source").select("source", "target", share))
 
         # Each pass shrinks the error at least this much, so its change bounds what is left.
         shrink = damping**STEPS_PER_PASS
-        mass, error = n_nodes, 1.0 if degree else 0.0
+        error = 1.0 if degree else 0.0
         while error > tolerance:
             scores = scratch.keep(_one_pass(scores, flows, leaked / n_nodes, degree > HUB_EDGES))
             moved = F.sum(F.abs(score - F.col("before")))
@@ -49,6 +46,26 @@ def page_rank(
         return materialize(scores.select("source", normalized).toDF("node", "score"))
 
 
+def _first_guess(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Each node as a `source` with its outgoing `total` weight and `degree`, and a first `score`.
+
+    Where weights count observed moves, the weight that enters a node is close to its rank already.
+    """
+    entering = edges.select(F.col("target").alias("source"), F.col("weight").alias("entering"))
+    all_weight = F.coalesce(edges.agg(F.sum("weight")).scalar(), F.lit(1))
+    even_share = (1 - damping) * all_weight / max(nodes.count(), 1)
+    return (
+        stack(nodes.toDF("source"), edges, entering)
+        .groupBy("source")
+        .agg(
+            F.sum("weight").alias("total"),
+            F.count("weight").alias("degree"),
+            F.sum("entering").alias("entering"),
+        )
+        .withColumn("score", even_share + damping * F.coalesce("entering", F.lit(0)))
+    )
+
+
 def _one_pass(scores: DataFrame, flows: DataFrame, even_share: float, has_hub: bool) -> DataFrame:
     """The scores some steps later, beside what they were `before`."""
     score = even_share + F.coalesce("inflow", F.lit(0.0))

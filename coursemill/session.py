@@ -17,11 +17,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # A small cached batch gets few partitions, like any other small result.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Some streams remember every event id, which must not have to fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Settings that only take effect when the session starts.

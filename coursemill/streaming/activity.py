@@ -1,73 +1,63 @@
 """Streams over readers' events whose results are revised when late events arrive."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemill.functions.clock import hour_start, interval, micros, period_number, week_start
+from coursemill.functions.clock import hour_start, interval, micros, period_number
 from coursemill.functions.text import normalize_term
 from coursemill.operators.courses import resolve_course
 from coursemill.operators.events import (
     CLICK_WINDOW,
+    EVENT_ORDER,
     IDLE_LIMIT,
     SEARCH,
     SELECT_ASSIGNMENT,
     SELECT_COURSE,
     is_kind,
     placed,
-    session_timeline,
 )
 from coursemill.operators.traffic import course_clicks
 from coursemill.plans.joins import lookup, stack
-from coursemill.plans.timeline import latest
+from coursemill.plans.timeline import Timeline, latest
 from coursemill.sources.versions import publish_tables
+from coursemill.streaming.event_log import EventLog
 from coursemill.streaming.feeds import drain
-from coursemill.streaming.sinks import AppendTable, KeyedTable, held
+from coursemill.streaming.sinks import KeyedTable
 
-HOURLY_SCHEMA = """
-    hour_start timestamp_ntz, course_id string, course_pos bigint, found boolean, n_clicks bigint
-"""
+HOURLY_SCHEMA = "hour_start timestamp_ntz, course_pos bigint, n_clicks bigint, n_fallback bigint"
 VISIT_SCHEMA = """
     session_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_events bigint,
     n_course_clicks bigint, n_searches bigint
 """
-SEARCH_LOG_SCHEMA = """
-    event_id bigint, session_id bigint, ts timestamp_ntz, kind string, arg string, period bigint,
-    week date
-"""
 CREDIT_SCHEMA = """
     event_id bigint, session_id bigint, assignment_id string, search_event_id bigint, term string,
     delay_micros bigint
 """
 
+# Credits are revised for this much of a session at a time.
+STRETCH = timedelta(minutes=20)
+
 _VISIT_COUNTS = ("n_events", "n_course_clicks", "n_searches")
 
 
 def count_hourly_clicks(events: DataFrame, courses: DataFrame, root: str) -> DataFrame:
-    """Keep course clicks per clock hour current, and how many of them fell back.
+    """Keep course clicks per clock hour current, and how many of them named no course."""
+    spark, key = events.sparkSession, ["hour_start", "course_pos"]
+    log = EventLog(spark, f"{root}/log", "course_id string")
+    hourly = KeyedTable(spark, f"{root}/hourly", HOURLY_SCHEMA, key)
+
+    def add_clicks(batch: DataFrame, batch_id: int) -> None:
+        counts = (
+            resolve_course(log.add(batch, batch_id), courses)
+            .groupBy(hour_start(F.col("ts")).alias("hour_start"), "course_pos")
+            .agg(F.count("*").alias("n_clicks"), F.count_if(~F.col("found")).alias("n_fallback"))
+        )
+        hourly.add(counts, batch_id)
 
-    Counts are kept by the id that was asked for, so only counts, never clicks, meet the catalog.
-    """
-    key = ["hour_start", "course_id"]
-    hourly = KeyedTable(events.sparkSession, f"{root}/hourly", HOURLY_SCHEMA, key)
-    counts = (
-        course_clicks(events)
-        .select("event_id", hour_start(F.col("ts")).alias("hour_start"), "course_id")
-        .dropDuplicates(["event_id"])
-        .groupBy(*key)
-        .agg(F.count("*").alias("n_clicks"))
-    )
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        with held(changed, now=True):
-            hourly.upsert(resolve_course(changed, courses), batch_id)
-
-    drain(counts, root, store, mode="update")
-    n_fallback = F.sum(F.when(F.col("found"), 0).otherwise(F.col("n_clicks")))
-    return (
-        hourly.read()
-        .groupBy("hour_start", "course_pos")
-        .agg(F.sum("n_clicks").alias("n_clicks"), n_fallback.alias("n_fallback"))
-    )
+    drain(course_clicks(events).drop("session_id"), root, add_clicks)
+    return hourly.read()
 
 
 def _visit_pieces(events: DataFrame) -> DataFrame:
@@ -107,35 +97,40 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
 
 def track_visits(events: DataFrame, root: str) -> DataFrame:
     """Keep each session's visits current. A late event can extend a visit or join two."""
+    log = EventLog(events.sparkSession, f"{root}/log", "session_id bigint, kind string")
     visits = KeyedTable(events.sparkSession, f"{root}/visits", VISIT_SCHEMA, ["session_id"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with held(_visit_pieces(batch), now=True) as pieces:
-            visits.upsert(_join_pieces(stack(visits.rows_for(pieces), pieces)), batch_id)
+        new = log.add(batch, batch_id)
+        visits.upsert(_join_pieces(stack(visits.rows_for(new), _visit_pieces(new))), batch_id)
 
-    needed = placed(events).select("event_id", "session_id", "ts", "kind")
-    drain(needed.dropDuplicates(["event_id"]), root, revise)
+    drain(placed(events).select("event_id", "session_id", "ts", "kind"), root, revise)
     return visits.read()
 
 
-def _credits(log: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The credit of every logged click that the newly arrived events can have affected.
+def _with_stretch(events: DataFrame) -> DataFrame:
+    """Label each event with its session's `stretch` of time.
 
-    Time is divided into periods as long as the click window. An arrival can change clicks in its
-    own period and the next, and those can look back into the period before.
+    A search near the end of a stretch is repeated in the next, so each stretch holds everything
+    that its clicks can be credited to.
     """
-    nearby = (
-        arrived.select("session_id", "period", F.explode(F.lit([-1, 0, 1])).alias("shift"))
-        .groupBy("session_id", (F.col("period") + F.col("shift")).alias("period"))
-        .agg((F.max("shift") >= 0).alias("is_affected"))
-    )
-    timeline = session_timeline(log, "kind", "arg", "period")
-    context = timeline.distinct(lookup(timeline.rows, nearby, ["session_id", "period"], "inner"))
+    ts = F.col("ts")
+    reach = F.when(is_kind(SEARCH), ts + interval(CLICK_WINDOW)).otherwise(ts)
+    periods = F.sequence(period_number(ts, STRETCH), period_number(reach, STRETCH))
+    labelled = events.withColumn("stretch", F.explode(periods))
+    return labelled.withColumn("stretch", F.concat_ws(" ", "session_id", "stretch"))
+
+
+def _credits(log: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The credit of every logged click in a stretch that the newly arrived events touch."""
+    timeline = Timeline(_with_stretch(log), "stretch", EVENT_ORDER)
+    touched = _with_stretch(arrived).select("stretch").distinct()
+    context = lookup(timeline.rows, touched, "stretch", "left_semi")
     last_search = latest(F.when(is_kind(SEARCH), F.struct("event_id", "ts", "arg")))
     delay = F.col("ts") - F.col("search.ts")
     return (
         timeline.scan(context, search=last_search)
-        .where(is_kind(SELECT_ASSIGNMENT) & F.col("is_affected"))
+        .where(is_kind(SELECT_ASSIGNMENT))
         .withColumn("search", F.when(delay <= interval(CLICK_WINDOW), F.col("search")))
         .select(
             "event_id",
@@ -154,17 +149,13 @@ def credit_clicks(events: DataFrame, root: str) -> DataFrame:
     A late search can take over a click, so credits stay open to revision while input remains.
     Once it is worked off, every click is published once with the credit that it ended up with.
     """
-    spark, ts, window = events.sparkSession, F.col("ts"), interval(CLICK_WINDOW)
-    log = AppendTable(spark, f"{root}/log", SEARCH_LOG_SCHEMA, ["week"])
-    credits = KeyedTable(spark, f"{root}/credits", CREDIT_SCHEMA, ["event_id"])
+    spark = events.sparkSession
+    log = EventLog(spark, f"{root}/log", "session_id bigint, kind string, arg string")
+    credited = KeyedTable(spark, f"{root}/credits", CREDIT_SCHEMA, ["event_id"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        ends = F.array(week_start(ts - window), week_start(ts + window))
-        weeks = batch.select(F.explode(ends).alias("week")).agg(F.collect_set("week")).first()[0]
-        credits.upsert(_credits(log.read().where(F.col("week").isin(weeks)), batch), batch_id)
-
-    relevant = placed(events, SEARCH, SELECT_ASSIGNMENT).drop("received_at")
-    times = {"period": period_number(ts, CLICK_WINDOW), "week": week_start(ts)}
-    drain(relevant.withColumns(times), root, revise)
-    return publish_tables(f"{root}/published", clicks=credits.read())["clicks"]
+        new = log.add(batch, batch_id)
+        credited.upsert(_credits(log.around(new, STRETCH + CLICK_WINDOW), new), batch_id)
+
+    drain(placed(events, SEARCH, SELECT_ASSIGNMENT).drop("received_at"), root, revise)
+    return publish_tables(f"{root}/published", clicks=credited.read())["clicks"]

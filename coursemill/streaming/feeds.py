@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,30 +80,12 @@ def arrivals_in_order(events: DataFrame, root: str) -> Iterator[DataFrame]:
         yield stream.where(is_due)
 
 
-def drain(
-    stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
+def drain(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass each available batch and its number to `handle`, resuming from the checkpoint."""
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(handle)
+    (
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
-    with _sized_for_one_machine(stream.sparkSession):
-        query = writer.start()
-    query.awaitTermination()
-
-
-@contextmanager
-def _sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
-    """Start a local stream with a state store per core, not 200, unless the session says."""
-    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    applies = context.master.startswith("local") and spark.conf.get(setting, None) is None
-    if applies:
-        spark.conf.set(setting, context.defaultParallelism)
-    try:
-        yield
-    finally:
-        if applies:
-            spark.conf.unset(setting)

@@ -40,9 +40,9 @@ def ingest_events(events: DataFrame, root: str) -> DataFrame:
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        days = batch.agg(F.collect_set("received_day")).first()[0]
+        day = F.unix_date("received_day")
         stored = stack(accepted.read(before=batch_id), quarantine.read(before=batch_id))
-        seen = stored.where(F.col("received_day").isin(days))
+        seen = stored.where(day.isin(batch.agg(F.collect_set(day)).first()[0]))
         unseen = batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
         with held(unseen.withColumn("outcome", outcome)) as fresh:
             is_good = F.col("outcome") == ACCEPTED

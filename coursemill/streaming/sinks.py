@@ -20,22 +20,16 @@ _SNAPSHOT = "snapshot"
 
 
 @contextmanager
-def held(rows: DataFrame, now: bool = False) -> Iterator[DataFrame]:
-    """Cache rows that one batch uses twice. Lost blocks are recomputed from the batch's files.
-
-    Compute a stateful stream's batch `now`: its state must advance even if its write is skipped.
-    """
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that one batch uses twice. Lost blocks are recomputed from the batch's files."""
     try:
-        rows.persist()
-        if now:
-            rows.count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
 
 
 class AppendTable:
-    """A table that grows by one committed folder per batch."""
+    """A table that grows by one committed folder per batch. Batch n is version n + 1."""
 
     def __init__(
         self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()
@@ -59,6 +53,10 @@ class AppendTable:
         """The table as it is now, or as it was before a batch."""
         return self.scan(self.folders(before)).drop(VERSION_COLUMN)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self.scan([self._versions.committed()[batch_id + 1]]).drop(VERSION_COLUMN)
+
     def folders(self, before: int | None = None) -> list[str]:
         """The committed folders, oldest first; all, or those of the batches before one."""
         committed = self._versions.committed()

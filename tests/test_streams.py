@@ -1,5 +1,6 @@
 """Streams give the batch result, also when they are stopped in the middle of a batch."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -54,7 +55,8 @@ def test_a_late_event_joins_two_visits(spark, tmp_path):
 
 
 def test_a_late_search_takes_over_a_click_across_the_end_of_a_week(spark, tmp_path):
-    log, midnight = GrowingLog(spark, tmp_path), 22 * 3600 + 600
+    # The log counts weeks from 1 January 1970, so they begin on Thursdays.
+    log, midnight = GrowingLog(spark, tmp_path), (datetime(2026, 3, 12) - at(0)).total_seconds()
     early = (1, midnight - 20, "search", "old"), (2, midnight + 5, "select_assignment", "a")
     assert log.run(streams.search_click_stream, *early).first().term == "old"
     revised = log.run(streams.search_click_stream, (3, midnight - 1, "search", " New "))
