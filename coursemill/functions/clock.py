@@ -18,11 +18,10 @@ def micros(elapsed: Column) -> Column:
     return (elapsed.cast("decimal(20,6)") * MICROS_PER_SECOND).cast("bigint")
 
 
-def period_number(ts: Column, width: timedelta) -> Column:
-    """Which of the consecutive periods of length `width` the timestamp falls in."""
-    day = F.unix_date(ts.cast("date")).cast("bigint")
-    seconds = (day * 24 + F.hour(ts)) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    return F.floor(seconds / width.total_seconds())
+def period_number(ts: Column, width: timedelta, shift: timedelta = timedelta()) -> Column:
+    """Which period of length `width` holds the timestamp plus `shift`. Weeks start on Monday."""
+    seconds = (ts - F.lit("0001-01-01").cast("timestamp_ntz")).cast("bigint")
+    return F.floor((seconds + shift.total_seconds()) / width.total_seconds())
 
 
 def week_start(ts: Column) -> Column:

@@ -5,7 +5,8 @@ SELECT * FROM (
         if(name IS NULL, 'missing_name', NULL),
         if(summary IS NULL, 'missing_summary', NULL),
         if(assignments IS NULL, 'missing_assignments', NULL),
-        if(id IS NOT NULL AND course_pos > min(course_pos) OVER (PARTITION BY id), 'shadowed_id', NULL),
+        if(id IS NOT NULL AND course_pos > min(course_pos) OVER (PARTITION BY id), 'shadowed_id',
+            NULL),
         if(accent != '' AND NOT regexp_full_match(accent, '#?([[:xdigit:]]{3}|[[:xdigit:]]{6})'),
             'bad_accent', NULL)
     ]) AS rule

@@ -7,4 +7,5 @@ WITH RECURSIVE links AS (
     UNION
     SELECT course_pos, target FROM reached JOIN links ON source = relative
 )
-SELECT course_pos, min(relative) AS family_pos, count(*) AS family_size FROM reached GROUP BY course_pos
+SELECT course_pos, min(relative) AS family_pos, count(*) AS family_size FROM reached
+GROUP BY course_pos

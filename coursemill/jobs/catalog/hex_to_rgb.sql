@@ -8,7 +8,8 @@ WITH paired AS (
 ), decoded AS (
     SELECT *, list_transform(pairs, lambda pair: CASE
         WHEN lower(pair) = '0x' THEN NULL
-        WHEN pair[1] = '-' THEN -try_cast('0x' || regexp_extract(pair[2], '^[[:xdigit:]]') AS INTEGER)
+        WHEN pair[1] = '-' THEN -try_cast('0x'
+            || regexp_extract(pair[2], '^[[:xdigit:]]') AS INTEGER)
         WHEN contains($blanks || '+', pair[1])
             THEN try_cast('0x' || regexp_extract(pair[2], '^[[:xdigit:]]') AS INTEGER)
         ELSE try_cast('0x' || regexp_extract(pair, '^[[:xdigit:]]+') AS INTEGER)

@@ -6,7 +6,8 @@ sides AS (
         SELECT true, * FROM (WITH courses AS (FROM merged) FROM $entries)
     )
     WHERE assignment_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY is_new, course_pos, assignment_id ORDER BY assignment_pos) = 1
+    QUALIFY row_number() OVER (PARTITION BY is_new, course_pos, assignment_id
+        ORDER BY assignment_pos) = 1
 ), compared AS (
     SELECT course_pos, assignment_id, a.assignment_pos AS old_pos, b.assignment_pos AS new_pos,
         concat_ws(',',

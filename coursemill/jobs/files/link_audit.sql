@@ -1,11 +1,13 @@
 WITH probed AS (
     SELECT *,
-        EXISTS (SELECT 1 FROM site_files AS stored WHERE starts_with(stored.path, named.path || '/'))
+        EXISTS (SELECT 1 FROM site_files AS stored
+            WHERE starts_with(stored.path, named.path || '/'))
             AS is_folder,
         (SELECT min(path) FROM site_files AS stored
             WHERE nfc_normalize(stored.path) = nfc_normalize(named.path)) AS same_form,
         (SELECT min(path) FROM site_files AS stored
-            WHERE lower(nfc_normalize(stored.path)) = lower(nfc_normalize(named.path))) AS same_letters
+            WHERE lower(nfc_normalize(stored.path)) = lower(nfc_normalize(named.path)))
+                AS same_letters
     FROM $references AS named
 ), judged AS (
     SELECT *, CASE

@@ -7,7 +7,8 @@ WITH RECURSIVE walks AS (
     )
     WHERE regexp_matches(pieces[place], '(href|src)=$')
     UNION ALL
-    SELECT path, CASE rest[1] WHEN '.' THEN trail WHEN '..' THEN trail[:-2] ELSE trail || [rest[1]] END,
+    SELECT path, CASE rest[1] WHEN '.' THEN trail WHEN '..' THEN trail[:-2] ELSE trail
+        || [rest[1]] END,
         rest[2:]
     FROM walks WHERE rest != [] AND NOT (rest[1] = '..' AND trail = [])
 ), links AS (

@@ -1,7 +1,8 @@
 SELECT *, CASE
     WHEN EXISTS (SELECT 1 FROM site_files WHERE starts_with(path, target || '/')) THEN 'ok'
     WHEN EXISTS (
-        SELECT 1 FROM site_files WHERE starts_with(nfc_normalize(path), nfc_normalize(target) || '/')
+        SELECT 1 FROM site_files WHERE starts_with(nfc_normalize(path), nfc_normalize(target)
+            || '/')
     ) THEN 'form_mismatch'
     ELSE 'missing'
 END AS status

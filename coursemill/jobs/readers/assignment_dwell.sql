@@ -1,7 +1,8 @@
 WITH screens AS (
     SELECT session_id, course_pos, shown_pos AS assignment_pos,
         epoch_us(lead(ts) OVER in_time) - epoch_us(ts) AS lasted,
-        lag([course_pos, shown_pos]) OVER in_time IS DISTINCT FROM [course_pos, shown_pos] AS is_view
+        lag([course_pos, shown_pos]) OVER in_time IS DISTINCT
+        FROM [course_pos, shown_pos] AS is_view
     FROM $session_trace JOIN $distinct_events USING (event_id, session_id)
     WINDOW in_time AS (PARTITION BY session_id ORDER BY step)
 )

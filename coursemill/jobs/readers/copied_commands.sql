@@ -7,7 +7,8 @@ WITH screens AS (
     FROM $distinct_events LEFT JOIN $session_trace USING (event_id, session_id)
     WHERE session_id IS NOT NULL AND ts IS NOT NULL
 )
-SELECT course_pos, assignment_pos, command, count(*) AS n_copies, count(DISTINCT session_id) AS n_sessions
+SELECT course_pos, assignment_pos, command, count(*) AS n_copies,
+    count(DISTINCT session_id) AS n_sessions
 FROM screens JOIN (SELECT DISTINCT course_pos, assignment_pos, command FROM $run_commands)
     ON course_pos = shown[1] AND assignment_pos = shown[2] AND command = arg
 WHERE kind = 'copy_command' AND arg != ''

@@ -1,6 +1,7 @@
 -- A stay is spelt as one letter per event, and each stage is a pattern over that word.
 SELECT course_pos, count(*) AS n_stays, count(*) FILTER (story LIKE '%s%') AS n_searched,
-    count(*) FILTER (story LIKE '%s%p%') AS n_picked, count(*) FILTER (story LIKE '%s%p%u%') AS n_used
+    count(*) FILTER (story LIKE '%s%p%') AS n_picked,
+    count(*) FILTER (story LIKE '%s%p%u%') AS n_used
 FROM (
     SELECT first(opened_pos ORDER BY ts, event_id) AS course_pos, string_agg(CASE
         WHEN kind = 'search' AND trim(arg, $blanks) != '' THEN 's'

@@ -5,7 +5,8 @@ WITH RECURSIVE boxes AS (
             (SELECT min(course_pos) FROM courses)
         ) AS course_pos,
         coalesce(last_value(
-            CASE kind WHEN 'select_course' THEN '' WHEN 'search' THEN trim(coalesce(arg, ''), $blanks) END
+            CASE kind WHEN 'select_course' THEN '' WHEN 'search'
+                THEN trim(coalesce(arg, ''), $blanks) END
             IGNORE NULLS
         ) OVER so_far, '') AS term
     FROM $distinct_events
@@ -33,12 +34,14 @@ WITH RECURSIVE boxes AS (
         WHEN ids = [] OR list_contains(ids, stored_id) THEN stored_id
         ELSE ids[1]
     END
-    FROM selections JOIN menus ON menus.session_id = selections.session_id AND menus.step = selections.step + 1
+    FROM selections JOIN menus ON menus.session_id = selections.session_id
+        AND menus.step = selections.step + 1
     WHERE kind != 'select_course'
 )
 SELECT event_id, session_id, step, course_pos, term, stored_id,
     positions[if(list_contains(ids, stored_id), list_position(ids, stored_id), 1)] AS shown_pos,
-    CASE WHEN len(ids) > 0 THEN 'ok' WHEN term != '' THEN 'no_results' ELSE 'no_assignments' END AS status,
+    CASE WHEN len(ids) > 0 THEN 'ok' WHEN term != '' THEN 'no_results'
+        ELSE 'no_assignments' END AS status,
     len(ids) AS n_matches,
     kind = 'select_assignment' AND NOT coalesce(list_contains(ids, arg), false) AS ignored
 FROM menus JOIN selections USING (session_id, step)

@@ -9,10 +9,12 @@ WITH marked AS (
     WINDOW in_time AS (PARTITION BY session_id ORDER BY ts, event_id)
 )
 SELECT last(event_id ORDER BY ts, event_id) AS event_id, session_id, min(ts) AS started_at,
-    count(*) AS n_inputs, lower(trim(coalesce(last(arg ORDER BY ts, event_id), ''), $blanks)) AS term,
+    count(*) AS n_inputs, lower(trim(coalesce(last(arg ORDER BY ts, event_id), ''), $blanks))
+        AS term,
     last(is_clicked ORDER BY ts, event_id) AS clicked
 FROM (
-    SELECT *, count(*) FILTER (NOT continues) OVER (PARTITION BY session_id ORDER BY ts, event_id) AS burst
+    SELECT *, count(*) FILTER (NOT continues)
+        OVER (PARTITION BY session_id ORDER BY ts, event_id) AS burst
     FROM marked WHERE kind = 'search'
 )
 GROUP BY session_id, burst

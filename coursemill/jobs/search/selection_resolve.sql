@@ -7,5 +7,6 @@ SELECT request_id, assignment_pos, course_pos,
 FROM $asked JOIN $entries USING (course_pos)
 WHERE $is_match
 WINDOW preferred AS (
-    PARTITION BY request_id ORDER BY coalesce(assignment_id = selected_id, false) DESC, assignment_pos
+    PARTITION BY request_id ORDER BY coalesce(assignment_id = selected_id, false) DESC,
+    assignment_pos
 )

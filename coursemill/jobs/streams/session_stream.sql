@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT *, max([epoch_us(ts), event_id]) OVER (PARTITION BY session_id ORDER BY received_at, event_id)
+    SELECT *, max([epoch_us(ts), event_id])
+        OVER (PARTITION BY session_id ORDER BY received_at, event_id)
         > [epoch_us(ts), event_id] AS is_late
     FROM (SELECT DISTINCT * FROM interactions)
     WHERE session_id IS NOT NULL AND ts IS NOT NULL
@@ -7,4 +8,5 @@ WITH judged AS (
 )
 SELECT *
 FROM (WITH interactions AS (FROM judged WHERE NOT is_late) FROM $session_replay)
-JOIN (SELECT session_id, count(*) FILTER (is_late) AS n_late FROM judged GROUP BY ALL) USING (session_id)
+JOIN (SELECT session_id, count(*) FILTER (is_late) AS n_late FROM judged GROUP BY ALL)
+    USING (session_id)

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -124,6 +124,7 @@ class Timeline:
 
     The key must not be null, and rows that tie on the order must be copies of each other.
     Building a timeline runs a count and, on large input, a sample of the key and order columns.
+    Scans take its `rows`, or any frame made from them that keeps the `group` and `order` columns.
     """
 
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
@@ -133,9 +134,9 @@ class Timeline:
         self._cuts = _choose_cuts(places, key)
         self.is_cut = bool(self._cuts)
         self.group = [key, SLICE] if self.is_cut else [key]
+        self.has_cut_key = F.col(key).isin(sorted({cut.key for cut in self._cuts}))
         self.rows = rows
         if self.is_cut:
-            self.has_cut_key = F.col(key).isin(sorted({cut.key for cut in self._cuts}))
             cuts_json = F.lit(f"[{','.join(cut.place for cut in self._cuts)}]")
             cuts = F.from_json(cuts_json, ArrayType(places.schema), _EXACT_TIMES)
             number = _count_up_to(cuts, len(self._cuts), F.struct(key, *order))
@@ -197,7 +198,7 @@ class Timeline:
         return Window.partitionBy(*self.group).orderBy(*self.order)
 
 
-def _choose_cuts(places: DataFrame, key: str) -> list:
+def _choose_cuts(places: DataFrame, key: str) -> list[Row]:
     """Sorted places, as JSON with their key, at which oversized keys begin a new slice."""
     spark = places.sparkSession
     total = places.count()

@@ -31,8 +31,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files beneath a folder, apart from the marker that Spark writes there."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getFileCount()
+    has_marker = system.exists(location.suffix("/_SUCCESS"))
+    return system.getContentSummary(location).getFileCount() - has_marker
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -92,7 +94,7 @@ class Scratch:
     def __enter__(self) -> "Scratch":
         return self
 
-    def __exit__(self, *failure) -> None:
+    def __exit__(self, *_) -> None:
         self.remove()
 
 

@@ -6,12 +6,18 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from coursemill.sources.folders import list_names, unique_name, write_table, write_text
 
+# Folders are named like partitions of this column, so a read of several can tell them apart.
 VERSION_COLUMN = "written_as"
 
 
+def with_version_column(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(VERSION_COLUMN, StringType())])
+
+
 class Versions:
     """Numbered, write-once folders under `root`.
 
@@ -24,10 +30,13 @@ class Versions:
         self.spark = spark
         self.root = root
 
+    def names(self) -> list[str]:
+        """The names of the complete versions, oldest first."""
+        return list_names(self.spark, f"{self.root}/_commits")
+
     def committed(self) -> dict[int, str]:
-        """The folder of each complete version, oldest first."""
-        names = list_names(self.spark, f"{self.root}/_commits")
-        return {int(name.split("-")[0]): self._folder(name) for name in names}
+        """The folder of each complete version by its number, oldest first."""
+        return {int(name.split("-")[0]): self._folder(name) for name in self.names()}
 
     def latest(self) -> str | None:
         """The folder of the current version, if there is one."""

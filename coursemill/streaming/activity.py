@@ -114,10 +114,10 @@ def _with_stretch(events: DataFrame) -> DataFrame:
     A search near the end of a stretch is repeated in the next, so each stretch holds everything
     that its clicks can be credited to.
     """
-    ts = F.col("ts")
-    reach = F.when(is_kind(SEARCH), ts + interval(CLICK_WINDOW)).otherwise(ts)
-    periods = F.sequence(period_number(ts, STRETCH), period_number(reach, STRETCH))
-    labelled = events.withColumn("stretch", F.explode(periods))
+    own, reached = F.col("stretch"), period_number(F.col("ts"), STRETCH, CLICK_WINDOW)
+    labelled = events.withColumn("stretch", period_number(F.col("ts"), STRETCH)).withColumn(
+        "stretch", F.explode(F.sequence(own, F.when(is_kind(SEARCH), reached).otherwise(own)))
+    )
     return labelled.withColumn("stretch", F.concat_ws(" ", "session_id", "stretch"))
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.functions.clock import interval, period_number
+from coursemill.functions.clock import period_number
 from coursemill.streaming.sinks import AppendTable
 
 WEEK = timedelta(weeks=1)
@@ -34,7 +34,6 @@ class EventLog:
 
     def around(self, events: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
         """The logged events of every week that comes within a short `margin` of some event."""
-        ts, reach = F.col("ts"), interval(margin)
-        ends = F.array(period_number(ts - reach, WEEK), period_number(ts + reach, WEEK))
+        ends = F.array(*(period_number(F.col("ts"), WEEK, shift) for shift in {-margin, margin}))
         weeks = events.select(F.explode(ends).alias("week")).agg(F.collect_set("week")).first()[0]
         return self._table.read().where(F.col("week").isin(weeks)).drop("week")

@@ -3,51 +3,52 @@
 import math
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coursemill.session import parallelism
 from coursemill.sources import schemas
-from coursemill.sources.folders import count_files, is_folder, make_folder
+from coursemill.sources.folders import count_files, is_folder
 from coursemill.sources.site import Site
-from coursemill.sources.versions import Versions
+from coursemill.sources.versions import VERSION_COLUMN, Versions, with_version_column
 
-# A backlog is worked off in at least this many batches, of at most so many files each.
+# A backlog is worked off in this many batches, or in more if they would have too many files.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 MIN_ROWS_PER_FILE = 100_000
 
 
-def read_stream(
-    spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, under the declared schema of `table`."""
-    reader = spark.readStream.schema(schemas.TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def table_stream(site: Site, table: str, root: str) -> DataFrame:
     """One of a site's tables as a stream of several batches, in no particular order.
 
-    A folder is read in place. A single file cannot be divided into batches, so it is split once
-    into a folder under `root`.
+    A folder is read in place, and a later run picks up the files that it has gained. A single file
+    cannot be divided into batches, so it is split once into a folder under `root`.
     """
     spark, folder = site.spark, site.path(table)
     if not is_folder(spark, folder):
-        copies = Versions(spark, f"{root}/feed")
-        if not copies.latest():
-            rows = site.read(table)
-            batch_rows = math.ceil(rows.count() / BACKLOG_BATCHES)
-            batch_files = min(parallelism(spark), batch_rows // MIN_ROWS_PER_FILE + 1)
-            with copies.write() as copy:
-                writer = rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files))
-                writer.parquet(copy)
-        folder = copies.latest()
-    files_per_batch = max(1, count_files(spark, folder) // BACKLOG_BATCHES)
-    return read_stream(spark, table, folder, min(files_per_batch, MAX_FILES_PER_BATCH))
+        folder = _split_once(site.read(table), f"{root}/feed")
+    n_files = count_files(spark, folder)
+    # Rounding up must not leave the last batch empty.
+    share = min(math.ceil(n_files / BACKLOG_BATCHES), (n_files - 1) // (BACKLOG_BATCHES - 1))
+    return (
+        spark.readStream.schema(schemas.TABLES[table])
+        .option("maxFilesPerTrigger", min(max(share, 1), MAX_FILES_PER_BATCH))
+        .parquet(folder)
+    )
+
+
+def _split_once(rows: DataFrame, root: str) -> str:
+    """A folder with `rows` in enough files for every batch, written only on the first call."""
+    copies = Versions(rows.sparkSession, root)
+    if not copies.latest():
+        batch_rows = math.ceil(rows.count() / BACKLOG_BATCHES)
+        tasks = min(parallelism(rows.sparkSession), batch_rows // MIN_ROWS_PER_FILE + 1)
+        file_rows = math.ceil(batch_rows / tasks)
+        with copies.write() as copy:
+            rows.coalesce(tasks).write.option("maxRecordsPerFile", file_rows).parquet(copy)
+    return copies.latest()
 
 
 def arrivals_in_order(events: DataFrame, root: str) -> Iterator[DataFrame]:
@@ -59,12 +60,6 @@ def arrivals_in_order(events: DataFrame, root: str) -> Iterator[DataFrame]:
     """
     spark, arrival = events.sparkSession, F.col("received_at")
     deliveries = Versions(spark, f"{root}/feed")
-    make_folder(spark, deliveries.root)
-    stream = (
-        spark.readStream.schema(schemas.INTERACTIONS)
-        .option("recursiveFileLookup", True)
-        .parquet(deliveries.root)
-    )
     if delivered := deliveries.committed().values():
         newest = spark.read.schema(events.schema).parquet(*delivered).agg(F.max(arrival)).scalar()
         events = events.where(F.coalesce(arrival >= newest, F.lit(True)))
@@ -76,8 +71,17 @@ def arrivals_in_order(events: DataFrame, root: str) -> Iterator[DataFrame]:
         with deliveries.write() as delivery:
             events.where(is_due).write.parquet(delivery)
         events = events.where(~is_due)
-        # Files left by a stopped run may reach past this range; their events will come again.
-        yield stream.where(is_due)
+        yield _complete_deliveries(deliveries, events.schema)
+
+
+def _complete_deliveries(deliveries: Versions, schema: StructType) -> DataFrame:
+    """The delivered rows as a stream, without any that a stopped run left half written."""
+    return (
+        deliveries.spark.readStream.schema(with_version_column(schema))
+        .parquet(deliveries.root)
+        .where(F.col(VERSION_COLUMN).isin(deliveries.names()))
+        .drop(VERSION_COLUMN)
+    )
 
 
 def drain(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:

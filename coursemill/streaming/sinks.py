@@ -5,10 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from coursemill.plans.joins import lookup, stack
-from coursemill.sources.versions import VERSION_COLUMN, Versions
+from coursemill.sources.versions import VERSION_COLUMN, Versions, with_version_column
 
 # After this many batches of changes, a keyed table is written out whole.
 BATCHES_PER_SNAPSHOT = 24
@@ -40,8 +40,11 @@ class AppendTable:
         self._versions = Versions(spark, root)
 
     def has(self, batch_id: int) -> bool:
-        """Whether the batch has been written."""
-        return batch_id + 1 in self._versions.committed()
+        """Whether the batch has been written. A stream can only ever repeat its last batch."""
+        committed = self._versions.committed()
+        if batch_id != BEFORE_FIRST_BATCH and batch_id + 2 in committed:
+            raise RuntimeError(f"{self._versions.root} is ahead of its stream's checkpoint.")
+        return batch_id + 1 in committed
 
     def append(self, rows: DataFrame, batch_id: int, label: str = "batch") -> None:
         """Write the rows of a batch, unless an earlier attempt at it already did."""
@@ -64,7 +67,7 @@ class AppendTable:
 
     def scan(self, folders: list[str]) -> DataFrame:
         """The rows in some of the folders, each with the version that it was written as."""
-        schema = StructType([*self.schema.fields, StructField(VERSION_COLUMN, StringType())])
+        schema = with_version_column(self.schema)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self._versions.root)

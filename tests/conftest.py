@@ -2,11 +2,9 @@ import os
 
 import pytest
 
-from coursemill.plans.substrings import BROADCAST_CHARS_SETTING
-from coursemill.plans.timeline import SLICE_ROWS_SETTING
 from coursemill.session import build_session
 from tests.odd_site import OddSite
-from tests.support import settings, write_site
+from tests.support import AS_IF_LARGE, settings, write_site
 
 # Short tests finish before the JVM's optimising compiler would pay off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -15,7 +13,7 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
@@ -46,11 +44,5 @@ def odd_site(tmp_path_factory, odd_tables) -> str:
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small tables take the paths of large ones: keys are cut and nothing is broadcast."""
-    forced = {
-        SLICE_ROWS_SETTING: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_CHARS_SETTING: "0",
-    }
-    with settings(spark, forced):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -15,8 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from coursemill.plans.substrings import BROADCAST_CHARS_SETTING
+from coursemill.plans.timeline import SLICE_ROWS_SETTING
 from coursemill.sources.schemas import TABLES
 
+# These make small tables take the paths of large ones: keys are cut and nothing is broadcast.
+AS_IF_LARGE = {
+    SLICE_ROWS_SETTING: "3",
+    BROADCAST_CHARS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 # Ten minutes before clocks in the test session's time zone skip an hour.
 EPOCH = datetime(2026, 3, 8, 1, 50)
 

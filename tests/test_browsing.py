@@ -11,6 +11,7 @@ from coursemill.operators.selection import carry_selection
 from coursemill.operators.serving import request_menus
 from coursemill.operators.sessions import session_replay, session_trace
 from coursemill.plans.timeline import Timeline
+from coursemill.sources.folders import materialize
 from tests.support import at, frame, rows_of, settings
 
 ALPHA = [
@@ -43,7 +44,7 @@ def courses(spark):
 
 def session(spark, steps: list[tuple]):
     rows = [(n, 1, at(n), at(n), kind, arg) for n, (kind, arg, *_) in enumerate(steps)]
-    return frame(spark, "interactions", rows)
+    return materialize(frame(spark, "interactions", rows))
 
 
 def test_menus_hold_the_literal_matches(spark, courses):
@@ -84,7 +85,7 @@ def test_one_session_step_by_step(spark, courses):
     assert rows_of(session_replay(events, courses)) == [final]
 
 
-def test_selection_is_carried_through_slices_that_hold_nothing_but_searches(spark, at_scale):
+def test_selection_is_carried_through_slices_of_nothing_but_searches(spark, at_scale):
     # Each letter is missing from one title only, so a selection outlives many slices.
     letters = "abcdefghijklmnopqrstuvwxyz"
     entries = [{"id": letter, "title": letters.replace(letter, "")} for letter in letters]

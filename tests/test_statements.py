@@ -1,12 +1,14 @@
 """Every job that has an SQL statement returns exactly the statement's rows."""
 
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 
 import pytest
 
 from coursemill.cli import all_jobs
 from coursemill.jobs.statements import job_statements
-from tests.support import assert_same_rows, run_sql, write_site
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings, write_site
 
 JOBS = all_jobs()
 STATEMENTS = job_statements()
@@ -33,20 +35,44 @@ def stated(name: str, data_dir: str):
     return run_sql(STATEMENTS[name], data_dir)
 
 
-@pytest.mark.parametrize("site", ["odd_site", "sample_site"])
+def compare_all(spark, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """Compare several jobs at a time, since one small job leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_same_rows(JOBS[name](spark, data_dir), stated(name, data_dir))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module", params=["odd_site", "sample_site"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir):
+    return compare_all(spark, data_dir, reversed(STATEMENTS))
+
+
+@pytest.fixture(scope="module")
+def comparisons_at_scale(spark, odd_site):
+    with settings(spark, AS_IF_LARGE):
+        return compare_all(spark, odd_site, JOBS_WITH_A_LARGE_PATH)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, request, name, site):
-    data_dir = request.getfixturevalue(site)
+def test_job_matches_its_statement(comparisons, data_dir, name):
     assert len(stated(name, data_dir)) > 0
-    assert_same_rows(JOBS[name](spark, data_dir), stated(name, data_dir))
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_A_LARGE_PATH)
-def test_cutting_hot_keys_changes_nothing(spark, odd_site, at_scale, name):
-    assert_same_rows(JOBS[name](spark, odd_site), stated(name, odd_site))
+def test_cutting_hot_keys_changes_nothing(comparisons_at_scale, name):
+    comparisons_at_scale[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_FALL_BACK)
 def test_empty_catalog_has_no_course_to_fall_back_on(spark, odd_tables, tmp_path, name):
-    data_dir = write_site(tmp_path, **(odd_tables | {"courses": []}))
-    assert_same_rows(JOBS[name](spark, data_dir), stated(name, data_dir))
+    bare_site = write_site(tmp_path, **(odd_tables | {"courses": []}))
+    assert_same_rows(JOBS[name](spark, bare_site), stated(name, bare_site))

@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from coursemill.jobs import streams
 from coursemill.jobs.statements import job_statements
+from coursemill.sources.versions import VERSION_COLUMN
 from coursemill.streaming import sinks
 from coursemill.streaming.sinks import AppendTable, KeyedTable
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql, write_rows
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql, write_rows, write_site
 
 STATEMENTS = job_statements()
 STREAMS = [name for name in STATEMENTS if name.endswith("_stream")]
@@ -32,6 +33,15 @@ def test_resumes_after_a_stop_before_the_commit(spark, odd_site, tmp_path, monke
     assert_same_rows(job(spark, odd_site, str(tmp_path)), run_sql(STATEMENTS[name], odd_site))
 
 
+def test_a_half_written_delivery_is_ignored(spark, tmp_path):
+    events = [(n, 1, at(n), at(n // 2), "search", str(n)) for n in range(3)]
+    data_dir, root = write_site(tmp_path / "site", interactions=events), tmp_path / "out"
+    leftover = root / "feed" / f"{VERSION_COLUMN}=0000000001-stopped" / "part.parquet"
+    write_rows(leftover, "interactions", events[-1:])
+    state = streams.session_stream(spark, data_dir, str(root))
+    assert rows_of(state.select("term", "n_events", "n_late")) == [("2", 3, 0)]
+
+
 class GrowingLog:
     """A site whose interactions are a folder that gains one file per delivery."""
 
@@ -55,8 +65,7 @@ def test_a_late_event_joins_two_visits(spark, tmp_path):
 
 
 def test_a_late_search_takes_over_a_click_across_the_end_of_a_week(spark, tmp_path):
-    # The log counts weeks from 1 January 1970, so they begin on Thursdays.
-    log, midnight = GrowingLog(spark, tmp_path), (datetime(2026, 3, 12) - at(0)).total_seconds()
+    log, midnight = GrowingLog(spark, tmp_path), (datetime(2026, 3, 9) - at(0)).total_seconds()
     early = (1, midnight - 20, "search", "old"), (2, midnight + 5, "select_assignment", "a")
     assert log.run(streams.search_click_stream, *early).first().term == "old"
     revised = log.run(streams.search_click_stream, (3, midnight - 1, "search", " New "))
@@ -71,3 +80,5 @@ def test_keyed_table_skips_repeated_batches_and_takes_snapshots(spark, tmp_path,
         table.add(frame(spark, schema, [(None, 1), (f"only {batch_id}", 5)]), batch_id)
     assert rows_of(table.read(), "key") == [(None, 4), *((f"only {n}", 5) for n in range(4))]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    with pytest.raises(RuntimeError, match="ahead of its stream's checkpoint"):
+        table.upsert(frame(spark, schema, []), 0)
