@@ -9,7 +9,7 @@ WITH probed AS (
             WHERE lower(nfc_normalize(stored.path)) = lower(nfc_normalize(named.path)))
                 AS same_letters
     FROM $references AS named
-), judged AS (
+), classified AS (
     SELECT *, CASE
         WHEN coalesce(path, '') = '' THEN 'no_path'
         WHEN regexp_matches(path, '^https?://') THEN 'external'
@@ -25,4 +25,4 @@ SELECT course_pos, assignment_pos, source, file_pos, path, status,
     CASE status WHEN 'form_mismatch' THEN same_form WHEN 'case_mismatch' THEN same_letters END
         AS suggestion,
     coalesce(contains(path, '#') OR contains(path, '?'), false) AS link_cut
-FROM judged
+FROM classified

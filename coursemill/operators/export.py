@@ -149,7 +149,9 @@ def _course_pages(themed: DataFrame) -> DataFrame:
 
 def _assignment_pages(themed: DataFrame, files: DataFrame, files_url: str) -> DataFrame:
     def address(path: Column) -> Column:
-        local = F.concat(F.lit(files_url), paths.encode_segments(path))
+        # A leading '/' would turn the link into the address of another host.
+        relative = F.regexp_replace(paths.encode_segments(path), r"\A/", "%2F")
+        local = F.concat(F.lit(files_url), relative)
         return F.when(paths.is_external(path), path).otherwise(local)
 
     def attachment(file: Column) -> Column:

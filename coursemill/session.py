@@ -13,8 +13,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     # Paths and catalog text take twenty times their Parquet size in memory.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
-    # A side whose partitions all measure small is hashed, which spares the large side its sort.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # A small cached batch gets few partitions, like any other small result.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
