@@ -25,6 +25,12 @@ SEARCH_FIELDS = ("title", "summary", "tags")
 # fields, and this letter composes with no accent, so it also survives Unicode normalisation.
 FIELD_SEPARATOR = "Q"
 
+# Searches in a long course cost far more than their size tells Spark. Such a course is replicated,
+# once per so many assignments, and its searches are salted over the replicas.
+ASSIGNMENTS_PER_REPLICA = 100
+MAX_REPLICAS = 32
+REPLICA_KEY = ["course_pos", "replica"]
+
 
 def search_texts() -> Column:
     """For each of a course's assignments, its searched fields as one lower-cased text."""
@@ -55,14 +61,37 @@ def menu_status() -> Column:
     )
 
 
+def _replica_count() -> Column:
+    wanted = F.floor(assignment_count() / ASSIGNMENTS_PER_REPLICA) + 1
+    return F.least(wanted, F.lit(MAX_REPLICAS)).alias("n_replicas")
+
+
+def route_searches(searches: DataFrame, courses: DataFrame) -> DataFrame:
+    """Add the `course_pos` that each `course_id` opens, and the `replica` to run `term` on."""
+    return (
+        resolve_course(searches, courses, _replica_count())
+        .withColumn("replica", F.pmod(F.xxhash64("term"), F.col("n_replicas")))
+        .drop("found", "n_replicas")
+    )
+
+
+def course_replicas(courses: DataFrame, *columns: Column) -> DataFrame:
+    """Some columns of each course, once per `replica`."""
+    return (
+        courses.select("course_pos", _replica_count(), *columns)
+        .withColumn("replica", F.explode(F.sequence(F.lit(0), F.col("n_replicas") - 1)))
+        .drop("n_replicas")
+    )
+
+
 def search_courses(searches: DataFrame, courses: DataFrame) -> DataFrame:
-    """Run each row's normalised `term` in its `course_pos`.
+    """Run the normalised `term` of each routed search in its course.
 
     Adds `n_matches` and the parallel lists `menu_positions`, `menu_ids` and `menu_titles`.
     Every row pays for a search, so group equal rows first.
     """
-    searchable = courses.select(
-        "course_pos",
+    searchable = course_replicas(
+        courses,
         search_texts().alias("_texts"),
         F.col("assignments.id").alias("_ids"),
         F.col("assignments.title").alias("_titles"),
@@ -73,7 +102,7 @@ def search_courses(searches: DataFrame, courses: DataFrame) -> DataFrame:
 
     n_matches = entry_count("menu_positions")
     return (
-        lookup(searches, searchable, "course_pos")
+        lookup(searches, searchable, REPLICA_KEY)
         .withColumn("menu_positions", matching_positions("_texts", F.col("term")))
         .select(
             *searches.columns,
@@ -88,7 +117,7 @@ def search_courses(searches: DataFrame, courses: DataFrame) -> DataFrame:
 def menus_for(rows: DataFrame, courses: DataFrame) -> DataFrame:
     """For each distinct `course_id` and search `box`: `course_pos`, `term` and the menu."""
     asked = rows.select(*MENU_KEY).distinct().withColumn("term", normalize_term("box"))
-    return search_courses(resolve_course(asked, courses).drop("found"), courses)
+    return search_courses(route_searches(asked, courses), courses)
 
 
 def with_menu(rows: DataFrame, courses: DataFrame) -> DataFrame:

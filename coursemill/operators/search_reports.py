@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from coursemill.functions.lists import entry_count
 from coursemill.functions.text import nfc, normalize_term
 from coursemill.operators import flatten
-from coursemill.operators.menus import matching_positions, search_texts
+from coursemill.operators.menus import (
+    REPLICA_KEY,
+    course_replicas,
+    matching_positions,
+    search_texts,
+)
 from coursemill.operators.serving import distinct_searches, resolve_requests
 from coursemill.plans.joins import lookup
 from coursemill.plans.ranking import top_per_group
@@ -48,13 +53,13 @@ def search_completions(requests: DataFrame, courses: DataFrame, limit: int = 3)
 def unicode_misses(requests: DataFrame, courses: DataFrame) -> DataFrame:
     """Requests that would match more if composed and decomposed text compared equal."""
     asked = resolve_requests(requests, courses).where("term != ''")
-    texts = courses.select("course_pos", search_texts().alias("texts"))
+    texts = course_replicas(courses, search_texts().alias("texts"))
     texts = texts.withColumn("composed_texts", F.transform("texts", nfc))
-    terms = asked.select("course_pos", "term").distinct()
+    terms = asked.select(*REPLICA_KEY, "term").distinct()
     terms = terms.withColumn("composed_term", nfc(F.col("term")))
     composed_matches = matching_positions("composed_texts", F.col("composed_term"))
     losses = (
-        lookup(terms, texts, "course_pos")
+        lookup(terms, texts, REPLICA_KEY)
         .select(
             "course_pos",
             "term",

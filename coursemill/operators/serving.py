@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from coursemill.functions.text import normalize_term, trim_term
 from coursemill.operators import flatten
-from coursemill.operators.courses import resolve_course
 from coursemill.operators.menus import (
+    REPLICA_KEY,
     menu_status,
     place_in_menu,
+    route_searches,
     search_courses,
     shown_place,
     with_menu,
@@ -52,13 +53,13 @@ def serve_requests(requests: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def resolve_requests(requests: DataFrame, courses: DataFrame) -> DataFrame:
-    """The requests with their `course_pos` and their `term` normalised."""
-    return resolve_course(requests.withColumn("term", normalize_term("term")), courses)
+    """The requests with their `term` normalised, routed to a `course_pos` and `replica`."""
+    return route_searches(requests.withColumn("term", normalize_term("term")), courses)
 
 
 def distinct_searches(requests: DataFrame, courses: DataFrame) -> DataFrame:
     """Each `course_pos` and `term` that was asked for, with `n_requests` and the outcome."""
-    asked = resolve_requests(requests, courses).groupBy("course_pos", "term")
+    asked = resolve_requests(requests, courses).groupBy(*REPLICA_KEY, "term")
     counted = asked.agg(F.count("*").alias("n_requests"))
     return search_courses(counted, courses).select(*counted.columns, "n_matches", menu_status())
 

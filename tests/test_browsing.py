@@ -6,9 +6,9 @@ import unicodedata
 import pytest
 
 from coursemill.operators.courses import course_cards
-from coursemill.operators.menus import assignment_search
+from coursemill.operators.menus import assignment_search, route_searches
 from coursemill.operators.selection import carry_selection
-from coursemill.operators.serving import request_menus
+from coursemill.operators.serving import request_menus, serve_requests
 from coursemill.operators.sessions import session_replay, session_trace
 from coursemill.plans.timeline import Timeline
 from coursemill.sources.folders import materialize
@@ -54,6 +54,16 @@ def test_menus_hold_the_literal_matches(spark, courses):
         assert [row.assignment_id for row in entries if row.request_id == number] == list(ids), term
 
 
+def test_searches_in_a_long_course_are_spread_over_its_replicas(spark):
+    entries = [{"id": str(n), "title": f"week {n}."} for n in range(450)]
+    courses = frame(spark, "courses", [{"course_pos": 0, "id": "long", "assignments": entries}])
+    asked = [(n, "long" if n % 2 else "unknown", f"k {n}.") for n in range(450)]
+    requests = frame(spark, "menu_requests", asked)
+    assert route_searches(requests, courses).select("replica").distinct().count() == 5
+    served = serve_requests(requests, courses).select("request_id", "n_matches", "shown_pos")
+    assert rows_of(served, "request_id") == [(n, 1, n) for n in range(450)]
+
+
 @pytest.mark.parametrize("course_id, ids", [(None, "abc"), ("empty", ""), ("unknown", "abc")])
 def test_search_can_be_held_to_the_course_that_an_id_opens(courses, course_id, ids):
     found = assignment_search(courses, " ", course_id).orderBy("assignment_pos").collect()
