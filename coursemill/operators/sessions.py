@@ -31,14 +31,8 @@ from coursemill.operators.events import (
 from coursemill.operators.menus import MENU_KEY, menu_status, menus_for, place_in_menu
 from coursemill.operators.selection import carry_selection
 from coursemill.plans.joins import lookup
-from coursemill.plans.timeline import (
-    Measure,
-    Timeline,
-    following,
-    latest,
-    overall_max,
-    running_count,
-)
+from coursemill.plans.timeline import Measure, Timeline, following, latest, running_count
+from coursemill.sources.folders import checkpoint
 
 PAGE_COLUMNS = ["course_pos", "term", "stored_id", "shown_pos", "status"]
 
@@ -133,45 +127,37 @@ def page_states(
     return _with_page(timeline, boxes, courses, start, *keep, *measures)
 
 
-def final_pages(
-    timeline: Timeline, events: DataFrame, courses: DataFrame, start: PageStart, **measures: Measure
-) -> DataFrame:
-    """Each session's page after its last event, with `accent`, `course_id` and `measures`.
+def final_pages(events: DataFrame, courses: DataFrame, start: PageStart) -> DataFrame:
+    """Each session's page after the last of its placed events, with `accent` and `course_id`.
 
     A course click resets everything but the accent, so only the events from the last click on are
-    searched and replayed.
+    sorted, searched and replayed.
     """
-    ending = {
-        "reset": overall_max(F.when(is_kind(SELECT_COURSE), timeline.place)),
-        "goes_on": following(F.lit(True)),
-    }
     tail = (
-        with_search_box(timeline, timeline.distinct(events), start, **ending, **measures)
-        .where(F.isnull("reset") | (timeline.place >= F.col("reset")))
-        .withColumns({"start_accent": start.accent, "is_reset_later": F.lit(False)})
-    )
-    kept = ("course_id", "start_accent", "goes_on", *measures)
-    pages = (
-        _with_page(timeline, tail, courses, start, *kept)
-        .where(F.isnull("goes_on"))
-        .join(_last_accents(events, courses), "session_id", "left")
-        .withColumn("accent", F.coalesce("accent", "start_accent"))
+        lookup(events, _last_clicks(events, courses), "session_id")
+        .where(F.isnull("reset") | (F.struct(*EVENT_ORDER) >= F.col("reset")))
+        .withColumn("accent", F.coalesce("accent", start.accent))
+        .drop("reset")
     )
-    return with_rgb(pages, "accent").select(
-        "session_id", *PAGE_COLUMNS, "accent_rgb", "accent", "course_id", *measures
+    timeline = Timeline(checkpoint(tail), "session_id", EVENT_ORDER)
+    boxes = with_search_box(timeline, timeline.distinct(), start, goes_on=following(F.lit(True)))
+    boxes = boxes.withColumn("is_reset_later", F.lit(False))
+    pages = _with_page(timeline, boxes, courses, start, "course_id", "accent", "goes_on")
+    return with_rgb(pages.where(F.isnull("goes_on")), "accent").select(
+        "session_id", *PAGE_COLUMNS, "accent_rgb", "accent", "course_id"
     )
 
 
-def _last_accents(events: DataFrame, courses: DataFrame) -> DataFrame:
-    """The last usable `accent` among the courses that each session clicked."""
+def _last_clicks(events: DataFrame, courses: DataFrame) -> DataFrame:
+    """Each session's last course click as `reset`, and the last usable `accent` that it opened."""
     clicks = events.where(is_kind(SELECT_COURSE)).select(
-        "session_id", *EVENT_ORDER, F.col("arg").alias("course_id")
+        "session_id", F.struct(*EVENT_ORDER).alias("place"), F.col("arg").alias("course_id")
     )
+    place_if_usable = F.when(F.col("accent").isNotNull(), F.col("place"))
     return (
         resolve_course(clicks, courses, _usable_accent())
-        .where(F.col("accent").isNotNull())
         .groupBy("session_id")
-        .agg(F.max_by("accent", F.struct(*EVENT_ORDER)).alias("accent"))
+        .agg(F.max("place").alias("reset"), F.max_by("accent", place_if_usable).alias("accent"))
     )
 
 
@@ -185,7 +171,7 @@ def session_trace(events: DataFrame, courses: DataFrame) -> DataFrame:
 
 def session_replay(events: DataFrame, courses: DataFrame) -> DataFrame:
     """What each session was finally looking at, and how many events led there."""
-    timeline = session_timeline(placed(events, *PAGE_KINDS), "kind", "arg")
-    start = PageStart.on_load(courses)
-    pages = final_pages(timeline, timeline.rows, courses, start, n_events=running_count())
-    return pages.drop("accent", "course_id")
+    usable = placed(events, *PAGE_KINDS).select("session_id", *EVENT_ORDER, "kind", "arg")
+    counts = usable.groupBy("session_id").agg(F.countDistinct("event_id").alias("n_events"))
+    pages = final_pages(usable, courses, PageStart.on_load(courses))
+    return pages.drop("accent", "course_id").join(counts, "session_id")

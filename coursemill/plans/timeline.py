@@ -100,25 +100,16 @@ def running_count(condition: Column | None = None) -> Measure:
     )
 
 
-def _maximum(value: Column, frame: Callable[[WindowSpec], WindowSpec]) -> Measure:
+def earlier_max(value: Column) -> Measure:
+    """The greatest value among the rows before this one."""
     return Measure(
-        within=lambda window: F.max(value).over(frame(window)),
+        within=lambda window: F.max(value).over(_before(window)),
         summary=lambda place: F.max(value),
-        across=lambda column, window: F.max(column).over(frame(window)),
+        across=lambda column, window: F.max(column).over(_before(window)),
         combine=F.greatest,
     )
 
 
-def earlier_max(value: Column) -> Measure:
-    """The greatest value among the rows before this one."""
-    return _maximum(value, _before)
-
-
-def overall_max(value: Column) -> Measure:
-    """The greatest value among all rows of the key."""
-    return _maximum(value, _whole)
-
-
 class Timeline:
     """Rows in order within each key.
 

@@ -24,9 +24,10 @@ STATE_SCHEMA = """
 """
 
 
-def _new_events(timeline: Timeline, states: DataFrame) -> DataFrame:
+def _new_events(batch: DataFrame, states: DataFrame) -> DataFrame:
     """Events not seen before, with their session's `state`. Late ones lose their kind."""
     event, arrival = F.struct(*EVENT_ORDER), F.struct(*ARRIVAL_ORDER)
+    timeline = Timeline(batch, "session_id", ARRIVAL_ORDER)
     known = states.select("session_id", F.struct(*states.columns).alias("state"))
     # A redelivered event keeps its first arrival, so one mark per session recognises them all.
     unseen = lookup(timeline.rows, known, "session_id").where(
@@ -74,10 +75,9 @@ def track_sessions(events: DataFrame, courses: DataFrame, root: str) -> DataFram
     start = _resumed(PageStart.on_load(courses))
 
     def apply_events(batch: DataFrame, batch_id: int) -> None:
-        timeline = Timeline(batch, "session_id", ARRIVAL_ORDER)
         with Scratch(spark, "sessions") as scratch:
-            new = scratch.keep(_new_events(timeline, states.rows_for(batch)))
-            pages = final_pages(timeline, new, courses, start)
+            new = scratch.keep(_new_events(batch, states.rows_for(batch)))
+            pages = final_pages(new, courses, start)
             states.upsert(pages.join(_progress(new), "session_id"), batch_id)
 
     drain(placed(events, *PAGE_KINDS), root, apply_events)

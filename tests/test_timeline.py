@@ -41,7 +41,6 @@ def test_measures_equal_plain_windows(spark, at_scale, n_times):
         following=measures.following(number),
         count=measures.running_count(number % 2 == 0),
         earlier=measures.earlier_max(value),
-        overall=measures.overall_max(value),
     )
     ordered = Window.partitionBy("key").orderBy("ts", "id")
     expected = frame(spark, SCHEMA, rows).select(
@@ -51,7 +50,6 @@ def test_measures_equal_plain_windows(spark, at_scale, n_times):
         F.lead(number).over(ordered).alias("following"),
         F.count_if(number % 2 == 0).over(ordered).alias("count"),
         F.max(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-        F.max(value).over(Window.partitionBy("key")).alias("overall"),
     )
     assert_same_rows(scanned.select(expected.columns), expected.toArrow())
     largest = timeline.rows.groupBy(timeline.group).count().agg(F.max("count")).first()[0]
