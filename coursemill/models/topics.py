@@ -29,8 +29,10 @@ def assignment_topics(courses: DataFrame, n_topics: int = 16, passes: int = 10)
             F.concat(*counted).alias("words"),
         )
     )
+    # A word that occurs only once can group nothing, however small the catalog.
+    fewest_uses = max(2, MIN_WORD_SHARE * entries.count())
     vocabulary = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE
+        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=fewest_uses
     ).fit(entries.where("has_text"))
     if vocabulary.vocabulary:
         counts = vocabulary.transform(entries)
