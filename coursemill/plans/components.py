@@ -22,16 +22,21 @@ EDGES_IN_MEMORY = 1_000_000
 _ENDS = ("source", "target")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the edges between bigint `source` and `target`, with a `component` label."""
-    labels = edges.limit(0).select(*_ENDS).toDF("node", "component")
+def connected_components(edges: DataFrame, last_pass_edges: int = 100_000) -> DataFrame:
+    """Each `node` of the edges between bigint `source` and `target`, with a `component` label.
+
+    The label is one of the component's nodes. Once the graph is counted to have shrunk to
+    `last_pass_edges` edges, one task finishes it.
+    """
+    last_pass_edges = min(last_pass_edges, EDGES_IN_MEMORY)
     with Scratch(edges.sparkSession, "components") as scratch:
         merges = []
-        while not (edges := scratch.keep(_simplified(edges))).isEmpty():
+        while (edges := scratch.keep(_simplified(edges))).count() > last_pass_edges:
             merges.append(scratch.keep(_merge_targets(edges, salt=len(merges))))
             for end in _ENDS:
                 moved = lookup(edges, merges[-1].toDF(end, "into"), end)
                 edges = moved.drop(end).withColumnRenamed("into", end)
+        labels = _merge_targets(edges.coalesce(1), salt=len(merges)).toDF("node", "component")
         # A node that a later pass does not mention has swallowed its whole component.
         for merge in reversed(merges):
             labels = lookup(merge, labels.toDF("into", "component"), "into").select(

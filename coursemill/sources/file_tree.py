@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.paths import parent_folders
 from coursemill.plans.joins import stack
 from coursemill.session import parallelism
-from coursemill.sources.folders import as_uri, make_folder, materialize
+from coursemill.sources.folders import as_uri, make_folder, materialize, open_folder
 
 MAX_NAME_BYTES = 255
 
@@ -94,13 +94,6 @@ def _share_out(listing: DataFrame, n_paths: int, n_bytes: int = 0) -> DataFrame:
     return listing.select("path").repartition(math.ceil(max(worthwhile, needed)), "path")
 
 
-def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of an address, and the root's path in it with a closing '/'."""
-    scheme, _, rest = uri.partition(":")
-    system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-    return system, base.rstrip("/") + "/"
-
-
 def _paths(batches: Batches) -> Iterator[str]:
     for batch in batches:
         yield from batch["path"].to_pylist()
@@ -122,7 +115,7 @@ def _in_batches(rows: Iterable[tuple], name: str, kind: pa.DataType) -> Batches:
 
 
 def _write_files(uri: str, batches: Batches) -> Batches:
-    system, base = _open_root(uri)
+    system, base = open_folder(uri)
     made = ""
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
@@ -137,7 +130,7 @@ def _write_files(uri: str, batches: Batches) -> Batches:
 
 def _list_folders(uri: str, budget: int, batches: Batches) -> Batches:
     """Walk down from the given folders. Those left unlisted come back with a null size."""
-    system, base = _open_root(uri)
+    system, base = open_folder(uri)
 
     def found() -> Iterator[tuple]:
         folders = deque(_paths(batches))
@@ -156,7 +149,7 @@ def _list_folders(uri: str, budget: int, batches: Batches) -> Batches:
 
 
 def _read_files(uri: str, batches: Batches) -> Batches:
-    system, base = _open_root(uri)
+    system, base = open_folder(uri)
 
     def contents() -> Iterator[tuple]:
         for path in _paths(batches):

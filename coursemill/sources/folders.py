@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,6 +21,13 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """For use inside tasks: the file system of an address, and its path with a closing '/'."""
+    scheme, _, rest = uri.partition(":")
+    system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+    return system, base.rstrip("/") + "/"
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isDirectory(location)
