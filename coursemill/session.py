@@ -1,24 +1,16 @@
-"""Spark session settings that the jobs rely on."""
+"""Starting a session that suits the jobs. No job changes the settings of a session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RUNTIME_DEFAULTS = {
-    # Adaptive execution splits joins on a hot key, even where that costs a shuffle. It steps in
-    # early, because a short row such as a search term can stand for a lot of work.
+# None of these depends on the size of the data. Partition and broadcast sizes are the caller's.
+SETTINGS = {
+    # Adaptive execution splits joins on a hot key, even where that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
-    # Paths and catalog text take twenty times their Parquet size in memory.
-    "spark.sql.autoBroadcastJoinThreshold": "2m",
     # A small cached batch gets few partitions, like any other small result.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
-
-# Settings that only take effect when the session starts.
-STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,14 +19,6 @@ STARTUP_SETTINGS = {
 }
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Apply the runtime defaults, leaving alone any setting that the session already has."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -42,8 +26,7 @@ def build_session(
     builder = SparkSession.builder.appName("coursemill")
     if master:
         builder = builder.master(master)
-    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return apply_defaults(builder.getOrCreate())
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -28,6 +28,11 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + "/"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isDirectory(location)
@@ -63,6 +68,29 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """A file's modification time in milliseconds."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def set_modified_at(spark: SparkSession, path: str, millis: int) -> None:
+    system, location = _locate(spark, path)
+    system.setTimes(location, millis, -1)
+    if modified_at(spark, path) != millis:
+        raise RuntimeError(f"The storage of {path} does not let modification times be set.")
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 
@@ -75,7 +103,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coursemill-"))
+    system, location = _locate(spark, tempfile.mkdtemp(prefix="coursemill-"))
+    system.deleteOnExit(location)
+    context.setCheckpointDir(location.toString())
     return context.getCheckpointDir()
 
 

@@ -1,21 +1,35 @@
 """Readers for the site's tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursemill.session import apply_defaults
 from coursemill.sources import schemas
+from coursemill.sources.folders import exists
+
+CATALOG_FORMATS = ("parquet", "orc", "json")
 
 
 def read_catalog(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Load a nested catalog from Parquet, ORC or JSON lines. A broken JSON line is an error."""
-    return spark.read.schema(schemas.COURSES).load(path, file_format, mode="FAILFAST")
+    """Load a nested catalog from Parquet, ORC or JSON lines.
+
+    In a delivery as ORC or JSON, a broken record or one without `course_pos` is an error. The job
+    `catalog_import` sets such records aside instead.
+    """
+    courses = spark.read.schema(schemas.COURSES).load(path, file_format, mode="FAILFAST")
+    if file_format == "parquet":
+        return courses
+    missing = F.raise_error(F.lit(f"A course in {path} has no course_pos."))
+    return courses.where(F.when(F.isnull("course_pos"), missing).otherwise(True))
 
 
 class Site:
-    """The tables of one site, each a Parquet file or folder `<data_dir>/<table>.parquet`."""
+    """The tables of one site, each a Parquet file or folder `<data_dir>/<table>.parquet`.
+
+    The catalog may be `courses.orc` or `courses.json` instead.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.data_dir = data_dir
 
     def path(self, table: str) -> str:
@@ -26,7 +40,10 @@ class Site:
 
     @property
     def courses(self) -> DataFrame:
-        return self.read("courses")
+        stem = f"{self.data_dir}/courses"
+        stored = (name for name in CATALOG_FORMATS if exists(self.spark, f"{stem}.{name}"))
+        file_format = next(stored, CATALOG_FORMATS[0])
+        return read_catalog(self.spark, f"{stem}.{file_format}", file_format)
 
     @property
     def edits(self) -> DataFrame:
