@@ -8,7 +8,7 @@ from coursemill.functions.lists import entry_count, or_empty
 from coursemill.functions.text import decode_text, or_default
 from coursemill.operators import flatten
 from coursemill.operators.flatten import ASSIGNMENT_KEY
-from coursemill.plans.joins import lookup
+from coursemill.plans.joins import lookup, stack
 
 PREVIEW_COLUMNS = ["preview_type", "preview_label", "preview_link"]
 
@@ -85,8 +85,10 @@ def with_loaded_preview(assignments: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.col("preview_text").isNull(), "load_failed")
         .otherwise("ok")
     )
-    previews = with_preview(assignments).withColumn("_path", F.col("preview.path"))
-    return lookup(previews, texts, "_path").drop("_path").withColumn("preview_status", status)
+    previews, is_code = with_preview(assignments), F.col("preview_type").eqNullSafe(paths.CODE)
+    code = previews.where(is_code).withColumn("_path", F.col("preview.path"))
+    loaded = lookup(code, texts, "_path").drop("_path")
+    return stack(loaded, previews.where(~is_code)).withColumn("preview_status", status)
 
 
 def preview_resolve(courses: DataFrame) -> DataFrame:

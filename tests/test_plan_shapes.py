@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from coursemill.cli import all_jobs
 from coursemill.operators.courses import resolve_course
+from coursemill.operators.details import assignment_pages
 from coursemill.operators.serving import serve_requests
 from coursemill.sources.site import Site
-from tests.support import plan_of, settings
+from tests.support import frame, plan_of, settings, shuffled_bytes
 
 JOBS = all_jobs()
 
@@ -54,6 +55,15 @@ def test_scans_skip_unused_nested_fields(spark, odd_site, name):
     assert read and not read & set(UNREAD_FIELDS[name])
 
 
+def test_assignments_without_a_code_preview_are_not_shuffled(spark):
+    previews = [None, {"path": "a.pdf"}]
+    entries = [{"title": str(n), "preview": previews[n % 2]} for n in range(5000)]
+    courses = frame(spark, "courses", [{"course_pos": 0, "assignments": entries}])
+    pages = assignment_pages(courses, frame(spark, "site_files", [("a.py", b"")]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_bytes(spark, pages.toArrow) < 1000
+
+
 @pytest.mark.parametrize("operator", [resolve_course, serve_requests])
 def test_a_hot_course_is_split_across_tasks(spark, sample_site, operator):
     number = F.col("request_id")
