@@ -25,7 +25,6 @@ from coursemill.operators.events import (
 from coursemill.operators.flatten import ASSIGNMENT_KEY
 from coursemill.operators.menus import with_menu
 from coursemill.operators.sessions import (
-    PageStart,
     clicked_place,
     last_course_click,
     page_states,
@@ -127,7 +126,7 @@ def menu_rank_clicks(events: DataFrame, courses: DataFrame) -> DataFrame:
     """How often each place in the menu was on offer and was clicked, with and without a search."""
     timeline = session_timeline(placed(events, *PAGE_KINDS), "kind", "arg")
     clicks = (
-        with_search_box(timeline, timeline.distinct(), PageStart.on_load(courses))
+        with_search_box(timeline)
         .where(is_kind(SELECT_ASSIGNMENT))
         .groupBy("course_id", "box", "kind", "arg")
         .count()

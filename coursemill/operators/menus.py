@@ -31,6 +31,8 @@ ASSIGNMENTS_PER_REPLICA = 100
 MAX_REPLICAS = 32
 REPLICA_KEY = ["course_pos", "replica"]
 
+_PREPARED = "search_texts"
+
 
 def search_texts() -> Column:
     """For each of a course's assignments, its searched fields as one lower-cased text."""
@@ -42,6 +44,19 @@ def search_texts() -> Column:
     return F.transform(or_empty(flatten.entries(*SEARCH_FIELDS)), joined)
 
 
+def prepared_for_search(courses: DataFrame) -> DataFrame:
+    """What menus and pages need of a catalog, with the search texts ready. Store it to reuse it."""
+    entries = F.arrays_zip(*(F.col(f"assignments.{name}").alias(name) for name in ("id", "title")))
+    return courses.select(
+        "course_pos", "id", "accent", entries.alias("assignments"), search_texts().alias(_PREPARED)
+    )
+
+
+def texts_of(courses: DataFrame) -> Column:
+    """The search texts of a catalog, whether or not it has been prepared."""
+    return F.col(_PREPARED) if _PREPARED in courses.columns else search_texts()
+
+
 def matching_positions(texts: Column | str, term: Column) -> Column:
     """The positions of the search texts that hold a normalised term."""
 
@@ -92,7 +107,7 @@ def search_courses(searches: DataFrame, courses: DataFrame) -> DataFrame:
     """
     searchable = course_replicas(
         courses,
-        search_texts().alias("_texts"),
+        texts_of(courses).alias("_texts"),
         F.col("assignments.id").alias("_ids"),
         F.col("assignments.title").alias("_titles"),
     )

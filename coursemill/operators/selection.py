@@ -1,132 +1,147 @@
-"""Carrying the selected assignment through a session's events.
+"""Carrying the selected assignment through runs of searches.
 
-This is the one part of the page's state that no window function can give: a search displaces the
-selection only if it is missing from the new menu, so each step depends on the step before. Spark
-reduces every event to two values, and a single streaming pass applies them:
+This is the one part of the page's state that no window function can give: a search with several
+matches displaces the selection only if that is not among them, so each depends on the one before.
+Such a run lies within one course. Its searches are sent to a task that gets the course's texts
+once, and there each search tests the one selected entry. No menu travels with them.
 
-- `survivors`: the ids that stay selected through the event; null if all do.
-- `replacement_id`: what is selected otherwise.
-
-Such steps compose. Where a hot session has been cut, each slice is first reduced to one mapping,
-the mappings give every slice its starting selection, and then all slices run in parallel.
+Steps compose. Where a run spans slices of a hot session, each piece is first reduced to one
+mapping, the mappings give every piece its starting selection, and then all run in parallel.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from coursemill.plans.timeline import SLICE, STARTS_SLICE, Timeline
+from coursemill.operators.events import EVENT_ORDER
+from coursemill.operators.menus import texts_of
+from coursemill.plans.arrow_rows import Batches, batches_of, rows_in
+from coursemill.plans.joins import lookup, stack
+from coursemill.plans.timeline import SLICE
 
-Batches = Iterator[pa.RecordBatch]
+# The runs of a much-searched course are hashed into lanes of about this many searches.
+SEARCHES_PER_LANE = 200_000
 
-_STEP_COLUMNS = ["initial_id", "survivors", "replacement_id"]
-_SLICE_KEY = {"session_id": pa.int64(), SLICE: pa.int32()}
-_SLICE_MAPPING = pa.schema(
+_RUN = ["session_id", "run"]
+_PIECE = [*_RUN, SLICE]
+_SELECTIONS = pa.schema({"event_id": pa.int64(), "id": pa.string(), "pos": pa.int32()})
+_MAPPINGS = pa.schema(
     {
-        **_SLICE_KEY,
-        "initial_id": pa.string(),
+        **dict(zip(_PIECE, (pa.int64(), pa.int64(), pa.int32()))),
+        "start_id": pa.string(),
         "origins": pa.list_(pa.string()),
         "outcomes": pa.list_(pa.string()),
-        "otherwise": pa.string(),
     }
 )
 
 
-def carry_selection(timeline: Timeline, steps: DataFrame) -> DataFrame:
-    """Replace each step's inputs with `stored_id` and, if that survived, its `kept_place`.
+def fold_searches(searches: DataFrame, courses: DataFrame) -> DataFrame:
+    """The `id` and `pos` of the assignment that is shown after each search, by its `event_id`.
 
-    A session begins with its `initial_id`. Steps marked `is_reset_later` are known to have no
-    bearing on how their slice ends.
+    A search has its session, order and, if sessions are cut, its slice; its `run` with the
+    `start_id` selected before that; and its `course_pos`, normalised `term`, and the `first_id`
+    and `first_pos` of its first match.
     """
-    if timeline.is_cut:
-        initial = F.when(F.isnull("start"), F.col("initial_id")).otherwise(F.col("start.id"))
-        started = steps.join(_slice_starts(timeline, steps), timeline.group, "left")
-        steps = started.withColumn("initial_id", initial).drop("start")
-    steps = steps.drop("is_reset_later")
-    added = StructType.fromDDL("stored_id string, kept_place int")
-    schema = StructType(steps.drop(*_STEP_COLUMNS).schema.fields + added.fields)
-    return timeline.in_order(steps).mapInArrow(_apply_steps, schema)
-
-
-def _slice_starts(timeline: Timeline, steps: DataFrame) -> DataFrame:
-    """The selection with which each slice of a cut session starts."""
-    cut_steps = steps.where(timeline.has_cut_key & ~F.col("is_reset_later")).select(
-        *timeline.group, *timeline.order, *_STEP_COLUMNS
+    if SLICE in searches.columns:
+        start_id = F.when(F.isnull("handed"), F.col("start_id")).otherwise(F.col("handed.id"))
+        started = lookup(searches, _handovers(searches, courses), _PIECE)
+        searches = started.withColumn("start_id", start_id).drop("handed")
+    else:
+        searches = searches.withColumn(SLICE, F.lit(0))
+    return _after_course(searches, courses).mapInArrow(
+        lambda rows: batches_of(_selections(rows), _SELECTIONS), from_arrow_schema(_SELECTIONS)
+    )
+
+
+def _after_course(searches: DataFrame, courses: DataFrame) -> DataFrame:
+    """Each lane of searches in order, behind one row with its course's `ids` and `texts`."""
+    lanes = searches.groupBy("course_pos").agg(F.ceil(F.count("*") / SEARCHES_PER_LANE).alias("n"))
+    catalog = courses.join(lanes, "course_pos").select(
+        "course_pos",
+        F.col("assignments.id").alias("ids"),
+        texts_of(courses).alias("texts"),
+        F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("lane"),
     )
+    lane = F.pmod(F.xxhash64(*_PIECE), "n")
+    laned = lookup(searches, lanes, "course_pos").withColumn("lane", lane)
+    return (
+        stack(catalog, laned.drop("n"))
+        .repartition("course_pos", "lane")
+        .sortWithinPartitions("course_pos", "lane", *_PIECE, *EVENT_ORDER)
+    )
+
+
+def _handovers(searches: DataFrame, courses: DataFrame) -> DataFrame:
+    """The selection that is `handed` to each piece of the runs that span slices."""
+    spanning = searches.groupBy(*_RUN).agg((F.min(SLICE) < F.max(SLICE)).alias("spans"))
     return (
-        timeline.in_order(cut_steps)
-        .mapInArrow(_reduce_slices, from_arrow_schema(_SLICE_MAPPING))
-        .groupBy("session_id")
-        .applyInArrow(_chain_slices, f"session_id bigint, {SLICE} int, id string")
-        .select(*timeline.group, F.struct("id").alias("start"))
+        _after_course(lookup(searches, spanning.where("spans"), _RUN, "left_semi"), courses)
+        .mapInArrow(_mappings, from_arrow_schema(_MAPPINGS))
+        .groupBy(*_RUN)
+        .applyInArrow(_chain, f"session_id bigint, run bigint, {SLICE} int, id string")
+        .select(*_PIECE, F.struct("id").alias("handed"))
     )
 
 
-def _values(column: pa.Array) -> list:
-    return column.to_numpy(zero_copy_only=False).tolist()
-
-
-def _steps(batch: pa.RecordBatch, *leading: str) -> Iterator[tuple]:
-    """Each row's `leading` columns, then its initial id, survivors and replacement id."""
-    lists = batch["survivors"]
-    ids = _values(lists.values)
-    bounds = zip(pairwise(_values(lists.offsets)), _values(lists.is_valid()))
-    survivors = (ids[start:stop] if is_valid else None for (start, stop), is_valid in bounds)
-    columns = (_values(batch[name]) for name in (*leading, "initial_id"))
-    return zip(*columns, survivors, _values(batch["replacement_id"]))
-
-
-def _apply_steps(batches: Batches) -> Batches:
-    selected = None
-    for batch in batches:
-        stored, places = [], []
-        for starts_slice, initial, survivors, replacement in _steps(batch, STARTS_SLICE):
-            if starts_slice:
-                selected = initial
-            # A null id equals nothing, so it never survives.
-            survives = survivors and selected is not None and selected in survivors
-            if survivors is not None and not survives:
-                selected = replacement
-            stored.append(selected)
-            places.append(survivors.index(selected) if survives else None)
-        yield (
-            batch.drop_columns([*_STEP_COLUMNS, STARTS_SLICE])
-            .append_column("stored_id", pa.array(stored, pa.string()))
-            .append_column("kept_place", pa.array(places, pa.int32()))
-        )
-
-
-def _reduce_slices(batches: Batches) -> Batches:
-    """Per slice, where a starting selection ends up: `otherwise`, unless it is among `origins`."""
-    rows = chain.from_iterable(_steps(batch, *_SLICE_KEY) for batch in batches)
-    for (session, number, initial), steps in groupby(rows, itemgetter(0, 1, 2)):
-        ends = otherwise = None
-        for *_, survivors, replacement in steps:
-            if survivors is None:
+class _Course:
+    """A course's search texts by assignment id. A null id equals nothing, so it has none."""
+
+    def __init__(self, ids: list[str | None], texts: list[str]):
+        self.entries = defaultdict(list)
+        for position, (assignment_id, text) in enumerate(zip(ids, texts)):
+            self.entries[assignment_id].append((position, text))
+        self.entries[None] = []
+
+    def first_match(self, assignment_id: str | None, term: str) -> int | None:
+        return next((at for at, text in self.entries.get(assignment_id, ()) if term in text), None)
+
+
+def _pieces(batches: Batches) -> Iterator[tuple[_Course, list, str | None, Iterator[tuple]]]:
+    """Each piece's course, key and starting selection, and its searches."""
+    search = ("event_id", "term", "first_id", "first_pos")
+    rows = rows_in(batches, *_PIECE, "start_id", *search, "ids", "texts")
+    for (*piece, start_id), own in groupby(rows, itemgetter(0, 1, 2, 3)):
+        if piece[0] is None:
+            course = _Course(*next(own)[-2:])
+        else:
+            yield course, piece, start_id, (row[4:-2] for row in own)
+
+
+def _selections(batches: Batches) -> Iterator[tuple]:
+    for course, _, selected, searches in _pieces(batches):
+        for event_id, term, first_id, first_pos in searches:
+            if (position := course.first_match(selected, term)) is None:
+                selected, position = first_id, first_pos
+            yield event_id, selected, position
+
+
+def _mappings(batches: Batches) -> Batches:
+    """Per piece, the outcome of every selection that it could start with."""
+    for course, piece, start_id, searches in _pieces(batches):
+        origins_of, harmless = {origin: [origin] for origin in course.entries}, set()
+        for _, term, first_id, _ in searches:
+            if term in harmless:
                 continue
-            menu = set(survivors) - {None}
-            if ends is None:
-                ends = {origin: origin for origin in menu}
-            otherwise = otherwise if otherwise in menu else replacement
-            moved = ((origin, end if end in menu else replacement) for origin, end in ends.items())
-            ends = {origin: end for origin, end in moved if end != otherwise}
-        origins, outcomes = (None, None) if ends is None else (list(ends), list(ends.values()))
-        row = (session, number, initial, origins, outcomes, otherwise)
-        yield pa.record_batch([[value] for value in row], _SLICE_MAPPING)
-
-
-def _chain_slices(slices: pa.Table) -> pa.Table:
-    """Pass a session's selection through its slices, of which the timeline allows only so many."""
-    slices = slices.sort_by(SLICE)
-    selected, starts = slices["initial_id"][0].as_py(), []
-    for row in slices.to_pylist():
-        starts.append(selected)
-        if row["origins"] is not None:
-            selected = dict(zip(row["origins"], row["outcomes"])).get(selected, row["otherwise"])
-    return slices.select(list(_SLICE_KEY)).append_column("id", pa.array(starts, pa.string()))
+            for selected in [s for s in origins_of if course.first_match(s, term) is None]:
+                displaced = origins_of.pop(selected)
+                origins_of.setdefault(first_id, []).extend(displaced)
+                harmless.clear()
+            harmless.add(term)
+        pairs = [(origin, end) for end, origins in origins_of.items() for origin in origins]
+        yield from batches_of([(*piece, start_id, *zip(*pairs))], _MAPPINGS)
+
+
+def _chain(pieces: pa.Table) -> pa.Table:
+    """Pass a run's selection through its pieces, of which a timeline allows only so many."""
+    pieces = pieces.sort_by(SLICE)
+    starts = [pieces["start_id"][0].as_py()]
+    for origins, outcomes in zip(pieces["origins"], pieces["outcomes"]):
+        ends = dict(zip(origins.as_py(), outcomes.as_py()))
+        starts.append(ends.get(starts[-1], ends[None]))
+    return pieces.select(_PIECE).append_column("id", pa.array(starts[:-1], pa.string()))

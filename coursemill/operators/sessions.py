@@ -10,6 +10,7 @@
 A search without matches shows nothing but keeps the selection. Other kinds change nothing.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,13 +30,17 @@ from coursemill.operators.events import (
     session_timeline,
 )
 from coursemill.operators.menus import MENU_KEY, menu_status, menus_for, place_in_menu
-from coursemill.operators.selection import carry_selection
+from coursemill.operators.selection import fold_searches
 from coursemill.plans.joins import lookup
 from coursemill.plans.timeline import Measure, Timeline, following, latest, running_count
 from coursemill.sources.folders import checkpoint
 
 PAGE_COLUMNS = ["course_pos", "term", "stored_id", "shown_pos", "status"]
 
+# A course click that has this struct restores a stored page: its `term`, `stored_id`, `shown_pos`
+# and `accent`. The column is optional.
+RESUMED = "resumed"
+
 
 def _usable_accent() -> Column:
     """A course's accent, or null if it cannot be decoded and leaves the one before in place."""
@@ -45,10 +50,8 @@ def _usable_accent() -> Column:
 
 @dataclass(frozen=True)
 class PageStart:
-    """The state of a session's page before the first event at hand."""
+    """What the first course selects, and its accent, when the page loads."""
 
-    course_id: Column
-    term: Column
     stored_id: Column
     accent: Column
 
@@ -57,8 +60,13 @@ class PageStart:
         first_course = courses.orderBy("course_pos").limit(1)
         found = first_course.select(F.get("assignments.id", 0), _usable_accent()).first()
         stored_id, accent = found or (None, None)
-        values = (None, "", stored_id, accent or colors.DEFAULT_ACCENT)
-        return cls(*(F.lit(value).cast("string") for value in values))
+        return cls(F.lit(stored_id).cast("string"), F.lit(accent or colors.DEFAULT_ACCENT))
+
+
+def _unless_resumed(events: DataFrame, value: Column, field: str) -> Column:
+    if RESUMED not in events.columns:
+        return value
+    return F.when(F.isnull(RESUMED), value).otherwise(F.col(RESUMED)[field])
 
 
 def last_course_click() -> Measure:
@@ -66,15 +74,13 @@ def last_course_click() -> Measure:
     return latest(F.when(is_kind(SELECT_COURSE), F.struct("event_id", "arg")))
 
 
-def with_search_box(
-    timeline: Timeline, events: DataFrame, start: PageStart, **measures: Measure
-) -> DataFrame:
-    """Add the `course_id` last asked for, the trimmed text of the search `box`, and `measures`."""
+def with_search_box(timeline: Timeline, **measures: Measure) -> DataFrame:
+    """Distinct events with the `course_id` last asked for, the trimmed `box`, and `measures`."""
     typed = F.when(is_kind(SELECT_COURSE), "").when(is_kind(SEARCH), trim_term("arg"))
-    course_id = F.when(F.isnull("click"), start.course_id).otherwise(F.col("click.arg"))
+    box = latest(_unless_resumed(timeline.rows, typed, "term"))
     return (
-        timeline.scan(events, click=last_course_click(), box=latest(typed), **measures)
-        .withColumns({"course_id": course_id, "box": F.coalesce("box", start.term)})
+        timeline.scan(timeline.distinct(), click=last_course_click(), box=box, **measures)
+        .withColumns({"course_id": F.col("click.arg"), "box": F.coalesce("box", F.lit(""))})
         .drop("click")
     )
 
@@ -84,17 +90,16 @@ def clicked_place() -> Column:
     return F.when(is_kind(SELECT_ASSIGNMENT), place_in_menu(F.col("arg")))
 
 
-def _with_page(
-    timeline: Timeline, boxes: DataFrame, courses: DataFrame, start: PageStart, *keep: str
-) -> DataFrame:
-    """Complete the page's state from the search boxes, keeping the columns in `keep`."""
-    boxes = timeline.pin(boxes)
-    menus = timeline.pin(menus_for(boxes, courses).drop("term", "menu_titles"))
-    place = F.coalesce("clicked", F.lit(0))
-    resets = is_kind(SELECT_COURSE).eqNullSafe(True) | F.col("clicked").isNotNull()
-    survivors = F.when(resets, F.array()).when(F.col("n_matches") > 0, F.col("menu_ids"))
-    steps = (
-        lookup(boxes, menus, MENU_KEY)
+def _steps(timeline: Timeline, boxes: DataFrame, courses: DataFrame, *keep: str) -> DataFrame:
+    """Each event with the few values that it needs of its menu, which itself goes no further.
+
+    A course click, a visible pick and a search with one match each `settle` the selection on their
+    `first_id`, whatever it was. Only after a search with several matches is it `open`.
+    """
+    boxes, place = timeline.pin(boxes), F.coalesce("clicked", F.lit(0))
+    n_found = F.when(is_kind(SEARCH), F.col("n_matches")).otherwise(0)
+    return (
+        lookup(boxes, menus_for(boxes, courses).drop("term", "menu_titles"), MENU_KEY)
         .withColumn("clicked", clicked_place())
         .select(
             *timeline.group,
@@ -104,30 +109,64 @@ def _with_page(
             F.col("box").alias("term"),
             "n_matches",
             (is_kind(SELECT_ASSIGNMENT) & F.isnull("clicked")).alias("ignored"),
-            "is_reset_later",
-            start.stored_id.alias("initial_id"),
-            survivors.alias("survivors"),
-            F.when(~resets, F.col("menu_positions")).alias("survivor_positions"),
-            F.get("menu_ids", place).alias("replacement_id"),
-            F.get("menu_positions", place).alias("replacement_pos"),
+            (is_kind(SELECT_COURSE) | F.isnotnull("clicked") | (n_found == 1)).alias("settles"),
+            (n_found > 1).alias("is_open"),
+            _unless_resumed(boxes, F.get("menu_ids", place), "stored_id").alias("first_id"),
+            _unless_resumed(boxes, F.get("menu_positions", place), "shown_pos").alias("first_pos"),
         )
     )
-    shown_pos = F.coalesce(F.get("survivor_positions", "kept_place"), "replacement_pos")
-    return carry_selection(timeline, steps).select("*", shown_pos.alias("shown_pos"), menu_status())
+
+
+def _with_selection(
+    timeline: Timeline, steps: DataFrame, courses: DataFrame, start: PageStart, wanted: Column
+) -> DataFrame:
+    """The `wanted` steps with `stored_id`, `shown_pos` and `status`.
+
+    A step shows what its `turn` chose: the latest event that settled the selection or left it open.
+    """
+    settles, is_open = F.col("settles"), F.col("is_open")
+    scanned = timeline.scan(
+        timeline.pin(steps),
+        settled=latest(F.when(settles, F.struct("event_id", "first_id", "first_pos"))),
+        turn=latest(F.when(settles | is_open, F.col("event_id"))),
+    )
+    on_load = F.isnull("settled")
+    before = {
+        "run": F.col("settled.event_id"),
+        "start_id": F.when(on_load, start.stored_id).otherwise(F.col("settled.first_id")),
+        "start_pos": F.when(on_load, 0).otherwise(F.col("settled.first_pos")),
+        "turn": F.coalesce("turn", "event_id"),
+    }
+    stored = timeline.store(scanned.where(wanted | is_open).withColumns(before).drop("settled"))
+    searches = stored.where(is_open).select(
+        *timeline.group,
+        *timeline.order,
+        *("run", "start_id", "course_pos", "first_id", "first_pos"),
+        F.lower("term").alias("term"),
+    )
+    folded = fold_searches(searches, courses).withColumnRenamed("event_id", "turn")
+    return stored.where(wanted).join(folded, "turn", "left").select(
+        "*",
+        F.when(F.isnull("pos"), F.col("start_id")).otherwise(F.col("id")).alias("stored_id"),
+        F.when(F.col("n_matches") > 0, F.coalesce("pos", "start_pos")).alias("shown_pos"),
+        menu_status(),
+    )
 
 
 def page_states(
     timeline: Timeline, courses: DataFrame, *keep: str, **measures: Measure
 ) -> DataFrame:
     """The page after each event of a session timeline, plus `keep` columns and `measures`."""
-    start = PageStart.on_load(courses)
-    last_reset = timeline.slice_max(F.when(is_kind(SELECT_COURSE), F.col("ts")))
-    boxes = with_search_box(timeline, timeline.distinct(), start, **measures)
-    boxes = boxes.withColumn("is_reset_later", (F.col("ts") < last_reset).eqNullSafe(True))
-    return _with_page(timeline, boxes, courses, start, *keep, *measures)
+    steps = _steps(timeline, with_search_box(timeline, **measures), courses, *keep, *measures)
+    return _with_selection(timeline, steps, courses, PageStart.on_load(courses), F.lit(True))
 
 
-def final_pages(events: DataFrame, courses: DataFrame, start: PageStart) -> DataFrame:
+def final_pages(
+    events: DataFrame,
+    courses: DataFrame,
+    start: PageStart,
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
     """Each session's page after the last of its placed events, with `accent` and `course_id`.
 
     A course click resets everything but the accent, so only the events from the last click on are
@@ -139,25 +178,24 @@ def final_pages(events: DataFrame, courses: DataFrame, start: PageStart) -> Data
         .withColumn("accent", F.coalesce("accent", start.accent))
         .drop("reset")
     )
-    timeline = Timeline(checkpoint(tail), "session_id", EVENT_ORDER)
-    boxes = with_search_box(timeline, timeline.distinct(), start, goes_on=following(F.lit(True)))
-    boxes = boxes.withColumn("is_reset_later", F.lit(False))
-    pages = _with_page(timeline, boxes, courses, start, "course_id", "accent", "goes_on")
-    return with_rgb(pages.where(F.isnull("goes_on")), "accent").select(
+    timeline = Timeline(store(tail), "session_id", EVENT_ORDER, store)
+    boxes = with_search_box(timeline, goes_on=following(F.lit(True)))
+    steps = _steps(timeline, boxes, courses, "course_id", "accent", "goes_on")
+    pages = _with_selection(timeline, steps, courses, start, F.isnull("goes_on"))
+    return with_rgb(pages, "accent").select(
         "session_id", *PAGE_COLUMNS, "accent_rgb", "accent", "course_id"
     )
 
 
 def _last_clicks(events: DataFrame, courses: DataFrame) -> DataFrame:
     """Each session's last course click as `reset`, and the last usable `accent` that it opened."""
-    clicks = events.where(is_kind(SELECT_COURSE)).select(
-        "session_id", F.struct(*EVENT_ORDER).alias("place"), F.col("arg").alias("course_id")
-    )
-    place_if_usable = F.when(F.col("accent").isNotNull(), F.col("place"))
+    clicks = events.where(is_kind(SELECT_COURSE)).withColumnRenamed("arg", "course_id")
+    place, accent = F.struct(*EVENT_ORDER), _unless_resumed(events, F.col("accent"), "accent")
+    last_usable = F.max_by(accent, F.when(accent.isNotNull(), place))
     return (
         resolve_course(clicks, courses, _usable_accent())
         .groupBy("session_id")
-        .agg(F.max("place").alias("reset"), F.max_by("accent", place_if_usable).alias("accent"))
+        .agg(F.max(place).alias("reset"), last_usable.alias("accent"))
     )
 
 

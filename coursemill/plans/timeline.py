@@ -19,7 +19,6 @@ from coursemill.session import parallelism
 from coursemill.sources.folders import checkpoint
 
 SLICE = "_slice"
-STARTS_SLICE = "_starts_slice"
 
 # Slices are never planned smaller than this setting.
 SLICE_ROWS_SETTING = "spark.coursemill.minSliceRows"
@@ -43,10 +42,6 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 @dataclass(frozen=True)
 class Measure:
     """A window function in the parts needed to compute it slice by slice.
@@ -116,22 +111,35 @@ class Timeline:
     The key must not be null, and rows that tie on the order must be copies of each other.
     Building a timeline runs a count and, on large input, a sample of the key and order columns.
     Scans take its `rows`, or any frame made from them that keeps the `group` and `order` columns.
+    `store` computes a frame once, on shared storage.
     """
 
-    def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        store: Callable[[DataFrame], DataFrame] = checkpoint,
+    ):
         self.key = key
         self.order = list(order)
+        self.store = store
         places = rows.select(key, *order)
+        self._place_type = places.schema
         self._cuts = _choose_cuts(places, key)
         self.is_cut = bool(self._cuts)
         self.group = [key, SLICE] if self.is_cut else [key]
         self.has_cut_key = F.col(key).isin(sorted({cut.key for cut in self._cuts}))
-        self.rows = rows
-        if self.is_cut:
-            cuts_json = F.lit(f"[{','.join(cut.place for cut in self._cuts)}]")
-            cuts = F.from_json(cuts_json, ArrayType(places.schema), _EXACT_TIMES)
-            number = _count_up_to(cuts, len(self._cuts), F.struct(key, *order))
-            self.rows = rows.withColumn(SLICE, F.when(self.has_cut_key, number).otherwise(0))
+        self.rows = self.sliced(rows)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Any rows with the key and order columns, assigned to this timeline's slices."""
+        if not self.is_cut:
+            return rows
+        cuts_json = F.lit(f"[{','.join(cut.place for cut in self._cuts)}]")
+        cuts = F.from_json(cuts_json, ArrayType(self._place_type), _EXACT_TIMES)
+        number = _count_up_to(cuts, len(self._cuts), F.struct(self.key, *self.order))
+        return rows.withColumn(SLICE, F.when(self.has_cut_key, number).otherwise(0))
 
     @property
     def place(self) -> Column:
@@ -169,21 +177,9 @@ class Timeline:
         }
         return scanned.join(carried, self.group, "left").withColumns(combined).drop("_carried")
 
-    def slice_max(self, value: Column) -> Column:
-        """The greatest value in a row's own slice."""
-        return F.max(value).over(_whole(self._window()))
-
     def pin(self, rows: DataFrame) -> DataFrame:
         """Store costly `rows` if keys are cut, since each later scan then reads them twice."""
-        return checkpoint(rows) if self.is_cut else rows
-
-    def in_order(self, rows: DataFrame) -> DataFrame:
-        """`rows` with each slice consecutive and sorted in one partition, and `STARTS_SLICE` set.
-
-        It takes a window to hold Spark to this layout. A plain repartition is dropped after a join
-        on the same keys, whose partitioning adaptive execution is then free to change.
-        """
-        return rows.withColumn(STARTS_SLICE, F.row_number().over(self._window()) == 1)
+        return self.store(rows) if self.is_cut else rows
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(*self.order)

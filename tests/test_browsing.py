@@ -5,14 +5,13 @@ import unicodedata
 
 import pytest
 
+from coursemill.operators import selection, sessions
 from coursemill.operators.courses import course_cards
 from coursemill.operators.menus import assignment_search, route_searches
-from coursemill.operators.selection import carry_selection
 from coursemill.operators.serving import request_menus, serve_requests
 from coursemill.operators.sessions import session_replay, session_trace
-from coursemill.plans.timeline import Timeline
 from coursemill.sources.folders import materialize
-from tests.support import at, frame, rows_of, settings
+from tests.support import at, frame, rows_of, settings, shuffled_bytes
 
 ALPHA = [
     {"id": "a", "title": "Intro", "summary": "Uses an API", "tags": ["ab", "cd"]},
@@ -95,7 +94,18 @@ def test_one_session_step_by_step(spark, courses):
     assert rows_of(session_replay(events, courses)) == [final]
 
 
-def test_selection_is_carried_through_slices_of_nothing_but_searches(spark, at_scale):
+@pytest.fixture(params=["-1", "10m"], ids=["shuffled joins", "joins broadcast at run time"])
+def small_lanes(request, spark, at_scale, monkeypatch):
+    monkeypatch.setattr(selection, "SEARCHES_PER_LANE", 100)
+    changed = {
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": request.param,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, changed):
+        yield
+
+
+def test_selection_is_carried_through_slices_of_nothing_but_searches(spark, small_lanes):
     # Each letter is missing from one title only, so a selection outlives many slices.
     letters = "abcdefghijklmnopqrstuvwxyz"
     entries = [{"id": letter, "title": letters.replace(letter, "")} for letter in letters]
@@ -114,17 +124,28 @@ def test_selection_is_carried_through_slices_of_nothing_but_searches(spark, at_s
     assert session_replay(events, courses).first().stored_id == expected[-1]
 
 
-def test_steps_stay_in_order_when_a_join_becomes_a_broadcast_at_run_time(spark, at_scale):
-    schema = """
-        session_id bigint, n bigint, is_reset_later boolean, initial_id string,
-        survivors array<string>, replacement_id string
-    """
-    rows = [(1, n, False, None, None if n % 10 else [], str(n)) for n in range(1000)]
-    timeline = Timeline(frame(spark, schema, rows).repartition(5), "session_id", ["n"])
-    late_broadcast = {
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, late_broadcast):
-        stored = dict(rows_of(carry_selection(timeline, timeline.rows).select("n", "stored_id")))
-    assert stored == {n: str(n - n % 10) for n in range(1000)}
+def test_only_searches_with_several_matches_are_folded(spark, courses, monkeypatch):
+    folded = []
+
+    def recording(searches, catalog):
+        folded.extend(row.event_id for row in searches.collect())
+        return selection.fold_searches(searches, catalog)
+
+    monkeypatch.setattr(sessions, "fold_searches", recording)
+    steps = [("search", "pdf"), ("search", "%"), ("search", "zzz"), ("select_assignment", "a")]
+    session_trace(session(spark, [*steps, ("select_course", "alpha"), ("search", "api")]), courses)
+    assert sorted(folded) == [0, 5]
+
+
+def test_a_long_course_does_not_make_events_heavier(spark):
+    terms = ("week", "week 1", "e", "")
+    rows = [(n, n // 20, at(n), at(n), "search", terms[n * n % 7 % 4]) for n in range(20_000)]
+    events = materialize(frame(spark, "interactions", rows))
+
+    def shuffled(n_entries: int) -> int:
+        entries = [{"id": f"entry-{n}", "title": f"week {n + 9}"} for n in range(n_entries)]
+        catalog = frame(spark, "courses", [{"course_pos": 0, "assignments": entries}])
+        return shuffled_bytes(spark, lambda: session_trace(events, catalog).toArrow())
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled(3000) < 3 * shuffled(5)
