@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursemill.operators.events import PAGE_KINDS, placed
 from coursemill.sources.folders import output_folder
 from coursemill.sources.site import Site
 from coursemill.streaming import activity, catalog, ingest, sessions
@@ -11,9 +12,8 @@ from coursemill.streaming.feeds import arrivals_in_order, table_stream
 def session_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each session's course, term and selection current as its events arrive."""
     site, root = Site(spark, data_dir), output_folder(spark, output_dir)
-    for arrivals in arrivals_in_order(site.events, root):
-        states = sessions.track_sessions(arrivals, site.courses, root)
-    return states
+    arrivals = arrivals_in_order(placed(site.events, *PAGE_KINDS), root)
+    return sessions.track_sessions(arrivals, site.courses, root)
 
 
 def catalog_republish_stream(

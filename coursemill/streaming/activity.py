@@ -21,19 +21,18 @@ from coursemill.operators.events import (
 from coursemill.operators.traffic import course_clicks
 from coursemill.plans.joins import lookup, stack
 from coursemill.plans.timeline import Timeline, latest
-from coursemill.sources.versions import publish_tables
 from coursemill.streaming.event_log import EventLog
 from coursemill.streaming.feeds import drain
-from coursemill.streaming.sinks import KeyedTable
+from coursemill.streaming.sinks import AppendTable, KeyedTable, by_day
 
 HOURLY_SCHEMA = "hour_start timestamp_ntz, course_pos bigint, n_clicks bigint, n_fallback bigint"
 VISIT_SCHEMA = """
-    session_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_events bigint,
-    n_course_clicks bigint, n_searches bigint
+    session_id bigint, date date, started_at timestamp_ntz, ended_at timestamp_ntz,
+    n_events bigint, n_course_clicks bigint, n_searches bigint
 """
 CREDIT_SCHEMA = """
     event_id bigint, session_id bigint, assignment_id string, search_event_id bigint, term string,
-    delay_micros bigint
+    delay_micros bigint, ts timestamp_ntz
 """
 
 # Credits are revised for this much of a session at a time.
@@ -46,7 +45,7 @@ def count_hourly_clicks(events: DataFrame, courses: DataFrame, root: str) -> Dat
     """Keep course clicks per clock hour current, and how many of them named no course."""
     spark, key = events.sparkSession, ["hour_start", "course_pos"]
     log = EventLog(spark, f"{root}/log", "course_id string")
-    hourly = KeyedTable(spark, f"{root}/hourly", HOURLY_SCHEMA, key)
+    hourly = KeyedTable(spark, f"{root}/hourly", HOURLY_SCHEMA, key, by_day("hour_start"))
 
     def add_clicks(batch: DataFrame, batch_id: int) -> None:
         counts = (
@@ -63,7 +62,7 @@ def count_hourly_clicks(events: DataFrame, courses: DataFrame, root: str) -> Dat
 def _visit_pieces(events: DataFrame) -> DataFrame:
     """Distinct events summed per session and period of the idle limit, which no gap can split."""
     return (
-        events.groupBy("session_id", period_number(F.col("ts"), IDLE_LIMIT).alias("period"))
+        events.groupBy("session_id", "date", period_number(F.col("ts"), IDLE_LIMIT).alias("period"))
         .agg(
             F.min("ts").alias("started_at"),
             F.max("ts").alias("ended_at"),
@@ -75,17 +74,14 @@ def _visit_pieces(events: DataFrame) -> DataFrame:
     )
 
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Merge spans of a session that overlap or lie within the idle limit of each other.
-
-    However many events a session has, it has at most two spans per half hour of the calendar.
-    """
-    in_time = Window.partitionBy("session_id").orderBy("started_at")
+def _join_pieces(pieces: DataFrame, *key: str) -> DataFrame:
+    """Merge the spans of each key that overlap or lie within the idle limit of each other."""
+    in_time = Window.partitionBy(*key).orderBy("started_at")
     quiet_since = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("is_return", F.col("started_at") - quiet_since > interval(IDLE_LIMIT))
         .withColumn("visit", F.count_if("is_return").over(in_time))
-        .groupBy("session_id", "visit")
+        .groupBy(*key, "visit")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
@@ -96,16 +92,26 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def track_visits(events: DataFrame, root: str) -> DataFrame:
-    """Keep each session's visits current. A late event can extend a visit or join two."""
-    log = EventLog(events.sparkSession, f"{root}/log", "session_id bigint, kind string")
-    visits = KeyedTable(events.sparkSession, f"{root}/visits", VISIT_SCHEMA, ["session_id"])
+    """Keep each session's visits current. A late event can extend a visit or join two.
+
+    Visits are stored by session and day, so a batch revises only the days that it touches, and
+    even a session that never ends has at most 48 spans in each. They are joined across midnight
+    when they are read.
+    """
+    spark, key = events.sparkSession, ["session_id", "date"]
+    log = EventLog(spark, f"{root}/log", "session_id bigint, kind string")
+    visits = KeyedTable(spark, f"{root}/visits", VISIT_SCHEMA, key, by_day("date"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        new = log.add(batch, batch_id)
-        visits.upsert(_join_pieces(stack(visits.rows_for(new), _visit_pieces(new))), batch_id)
+        new = log.add(batch, batch_id).withColumn("date", F.col("ts").cast("date"))
+        visits.upsert(_join_pieces(stack(visits.rows_for(new), _visit_pieces(new)), *key), batch_id)
 
     drain(placed(events).select("event_id", "session_id", "ts", "kind"), root, revise)
-    return visits.read()
+    spans, day = visits.read().drop("date"), timedelta(days=1)
+    reached_from = period_number(F.col("started_at"), day, -IDLE_LIMIT)
+    near_midnight = reached_from != period_number(F.col("ended_at"), day, IDLE_LIMIT)
+    overnight = _join_pieces(spans.where(near_midnight), "session_id")
+    return stack(spans.where(~near_midnight), overnight)
 
 
 def _with_stretch(events: DataFrame) -> DataFrame:
@@ -139,6 +145,7 @@ def _credits(log: DataFrame, arrived: DataFrame) -> DataFrame:
             F.col("search.event_id").alias("search_event_id"),
             F.when(F.col("search").isNotNull(), normalize_term("search.arg")).alias("term"),
             micros(delay).alias("delay_micros"),
+            "ts",
         )
     )
 
@@ -147,15 +154,19 @@ def credit_clicks(events: DataFrame, root: str) -> DataFrame:
     """Credit each assignment click to the search just before it.
 
     A late search can take over a click, so credits stay open to revision while input remains.
-    Once it is worked off, every click is published once with the credit that it ended up with.
+    Once it is worked off, the days that changed are published, each click once with the credit
+    that it ended up with.
     """
     spark = events.sparkSession
     log = EventLog(spark, f"{root}/log", "session_id bigint, kind string, arg string")
-    credited = KeyedTable(spark, f"{root}/credits", CREDIT_SCHEMA, ["event_id"])
+    credited = KeyedTable(spark, f"{root}/credits", CREDIT_SCHEMA, ["event_id"], by_day("ts"))
+    published = AppendTable(spark, f"{root}/published", CREDIT_SCHEMA, by_day("ts"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         new = log.add(batch, batch_id)
         credited.upsert(_credits(log.around(new, STRETCH + CLICK_WINDOW), new), batch_id)
 
     drain(placed(events, SEARCH, SELECT_ASSIGNMENT).drop("received_at"), root, revise)
-    return publish_tables(f"{root}/published", clicks=credited.read())["clicks"]
+    if days := credited.changed_since(published.last_batch()):
+        published.append(credited.read(days), credited.last_batch(), days)
+    return published.read().drop("ts")

@@ -13,9 +13,10 @@ from coursemill.operators.edits import (
     rejected_edits,
     unedited_versions,
 )
+from coursemill.operators.menus import prepared_for_search
 from coursemill.operators.serving import tally_requests
 from coursemill.plans.joins import lookup
-from coursemill.sources.folders import materialize
+from coursemill.sources.folders import Scratch
 from coursemill.streaming.feeds import drain
 from coursemill.streaming.sinks import BEFORE_FIRST_BATCH, KeyedTable, held
 
@@ -65,7 +66,8 @@ def republish_assignments(edits: DataFrame, courses: DataFrame, root: str) -> Da
 def track_preview_uploads(uploads: DataFrame, courses: DataFrame, root: str) -> DataFrame:
     """Count per course the code previews whose file has arrived. Each path arrives once."""
     status = KeyedTable(courses.sparkSession, f"{root}/status", PREVIEW_SCHEMA, ["course_pos"])
-    wanted = materialize(
+    whole_run = Scratch(courses.sparkSession, "previews")
+    wanted = whole_run.keep(
         flatten.assignments(courses, "preview")
         .where(paths.preview_type("preview.path") == paths.CODE)
         .select("course_pos", "preview.path")
@@ -84,7 +86,9 @@ def track_preview_uploads(uploads: DataFrame, courses: DataFrame, root: str) ->
         status.add(loaded, batch_id)
 
     code_files = uploads.where(paths.preview_type("path") == paths.CODE)
-    drain(code_files.select("path", F.octet_length("content").alias("n_bytes")), root, add_uploads)
+    sizes = code_files.select("path", F.octet_length("content").alias("n_bytes"))
+    with whole_run:
+        drain(sizes, root, add_uploads)
     n_failed = (F.col("n_previews") - F.col("n_loaded")).alias("n_failed")
     return status.read().select("course_pos", "n_previews", "n_loaded", n_failed, "loaded_bytes")
 
@@ -93,9 +97,11 @@ def tally_menu_requests(requests: DataFrame, courses: DataFrame, root: str) -> D
     """Answer a stream of menu requests and keep each course's tally of outcomes."""
     key = ["course_pos", "status"]
     tally = KeyedTable(courses.sparkSession, f"{root}/tally", TALLY_SCHEMA, key)
+    with Scratch(courses.sparkSession, "catalog") as whole_run:
+        catalog = whole_run.keep(prepared_for_search(courses))
 
-    def add_requests(batch: DataFrame, batch_id: int) -> None:
-        tally.add(tally_requests(batch, courses), batch_id)
+        def add_requests(batch: DataFrame, batch_id: int) -> None:
+            tally.add(tally_requests(batch, catalog), batch_id)
 
-    drain(requests.select("course_id", "term"), root, add_requests)
+        drain(requests.select("course_id", "term"), root, add_requests)
     return tally.read()

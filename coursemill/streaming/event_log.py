@@ -5,35 +5,31 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.functions.clock import period_number
-from coursemill.streaming.sinks import AppendTable
-
-WEEK = timedelta(weeks=1)
+from coursemill.functions.clock import interval
+from coursemill.streaming.sinks import AppendTable, by_day
 
 
 class EventLog:
-    """Each event once, in a table partitioned by the week of its non-null `ts`.
+    """Each event once, in a table partitioned by the day of its non-null `ts`.
 
     Redeliveries must be recognised however late they come, so no watermark could ever clear a
     state store. A table can grow instead: a copy has the time of its original, and a batch reads
-    only the weeks that it touches.
+    only the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str, payload_schema: str):
-        schema = f"event_id bigint, ts timestamp_ntz, {payload_schema}, week bigint"
-        self._table = AppendTable(spark, root, schema, ["week"])
+        schema = f"event_id bigint, ts timestamp_ntz, {payload_schema}"
+        self._table = AppendTable(spark, root, schema, by_day("ts"))
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log the events that are new in this batch, and return them."""
         if not self._table.has(batch_id):
-            seen = self.around(batch)
+            seen = self._table.read(self._table.touched_by(batch))
             unseen = batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
-            week = period_number(F.col("ts"), WEEK)
-            self._table.append(unseen.withColumn("week", week), batch_id)
-        return self._table.read_batch(batch_id).drop("week")
-
-    def around(self, events: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
-        """The logged events of every week that comes within a short `margin` of some event."""
-        ends = F.array(*(period_number(F.col("ts"), WEEK, shift) for shift in {-margin, margin}))
-        weeks = events.select(F.explode(ends).alias("week")).agg(F.collect_set("week")).first()[0]
-        return self._table.read().where(F.col("week").isin(weeks)).drop("week")
+            self._table.append(unseen, batch_id)
+        return self._table.read_batch(batch_id)
+
+    def around(self, events: DataFrame, margin: timedelta) -> DataFrame:
+        """The logged events of every day that comes within a short `margin` of some event."""
+        ends = F.array(F.try_subtract("ts", interval(margin)), F.try_add("ts", interval(margin)))
+        return self._table.read(self._table.touched_by(events.select(F.explode(ends).alias("ts"))))

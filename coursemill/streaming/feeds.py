@@ -1,23 +1,28 @@
 """Reading stored tables as streams, and running a stream to the end of its input."""
 
 import math
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemill.session import parallelism
-from coursemill.sources import schemas
-from coursemill.sources.folders import count_files, is_folder
+from coursemill.sources import folders, schemas
 from coursemill.sources.site import Site
 from coursemill.sources.versions import VERSION_COLUMN, Versions, with_version_column
 
-# A backlog is worked off in this many batches, or in more if they would have too many files.
+# A backlog is worked off in this many batches, or in as many more as its size asks for.
 BACKLOG_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
+MAX_FILES_PER_TASK = 2
 
 MIN_ROWS_PER_FILE = 100_000
+MAX_ROWS_PER_FILE = 1_000_000
+
+# By default the file source ignores a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+_SOURCES = "_sources"
 
 
 def table_stream(site: Site, table: str, root: str) -> DataFrame:
@@ -27,16 +32,17 @@ def table_stream(site: Site, table: str, root: str) -> DataFrame:
     cannot be divided into batches, so it is split once into a folder under `root`.
     """
     spark, folder = site.spark, site.path(table)
-    if not is_folder(spark, folder):
+    if not folders.is_folder(spark, folder):
         folder = _split_once(site.read(table), f"{root}/feed")
-    n_files = count_files(spark, folder)
+    return _file_stream(spark, folder, schemas.TABLES[table], folders.count_files(spark, folder))
+
+
+def _file_stream(spark: SparkSession, folder: str, schema: StructType, n_files: int) -> DataFrame:
     # Rounding up must not leave the last batch empty.
     share = min(math.ceil(n_files / BACKLOG_BATCHES), (n_files - 1) // (BACKLOG_BATCHES - 1))
-    return (
-        spark.readStream.schema(schemas.TABLES[table])
-        .option("maxFilesPerTrigger", min(max(share, 1), MAX_FILES_PER_BATCH))
-        .parquet(folder)
-    )
+    batch_files = min(max(share, 1), MAX_FILES_PER_TASK * parallelism(spark))
+    reader = spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge=_ANY_AGE)
+    return reader.schema(schema).parquet(folder)
 
 
 def _split_once(rows: DataFrame, root: str) -> str:
@@ -51,37 +57,56 @@ def _split_once(rows: DataFrame, root: str) -> str:
     return copies.latest()
 
 
-def arrivals_in_order(events: DataFrame, root: str) -> Iterator[DataFrame]:
-    """Deliver stored events to a folder under `root` in consecutive ranges of `received_at`.
+def arrivals_in_order(events: DataFrame, root: str) -> DataFrame:
+    """Stored events as one stream in the order of `received_at` and `event_id`, each event once.
 
-    The stream is yielded after each delivery and must be drained before the next, since the file
-    source knows no order among the files that it finds together. A second run on the same folder
-    continues after the last complete delivery.
+    `events` is a file scan, with or without a filter. Files may hold any times in any order, so the
+    rows of those that are new since the last run are sorted into a folder under `root`. The file
+    source goes by modification time, which that storage must therefore allow to be set.
     """
-    spark, arrival = events.sparkSession, F.col("received_at")
-    deliveries = Versions(spark, f"{root}/feed")
-    if delivered := deliveries.committed().values():
-        newest = spark.read.schema(events.schema).parquet(*delivered).agg(F.max(arrival)).scalar()
-        events = events.where(F.coalesce(arrival >= newest, F.lit(True)))
-    shares = [step / BACKLOG_BATCHES for step in range(1, BACKLOG_BATCHES)]
-    quantiles = F.array_distinct(F.percentile_approx(arrival, shares, 100)).cast("array<string>")
-    bounds = events.agg(quantiles).first()[0] or []
-    for bound in [*bounds, None]:
-        is_due = F.lit(True) if bound is None else arrival <= F.lit(bound).cast("timestamp_ntz")
-        with deliveries.write() as delivery:
-            events.where(is_due).write.parquet(delivery)
-        events = events.where(~is_due)
-        yield _complete_deliveries(deliveries, events.schema)
-
-
-def _complete_deliveries(deliveries: Versions, schema: StructType) -> DataFrame:
-    """The delivered rows as a stream, without any that a stopped run left half written."""
-    return (
-        deliveries.spark.readStream.schema(with_version_column(schema))
-        .parquet(deliveries.root)
-        .where(F.col(VERSION_COLUMN).isin(deliveries.names()))
-        .drop(VERSION_COLUMN)
+    spark = events.sparkSession
+    feed = Versions(spark, f"{root}/feed")
+    previous = feed.latest()
+    known = folders.read_text(spark, f"{previous}/{_SOURCES}").splitlines() if previous else []
+    file = events.metadataColumn("_metadata")
+    stamp = F.concat_ws(
+        " ", file["file_path"], file["file_size"], F.unix_millis(file["file_modification_time"])
     )
+    fresh = events.where(~stamp.isin(known))
+    span = (extreme("received_at").cast("string") for extreme in (F.min, F.max))
+    stamps, n_rows, *bounds = fresh.agg(F.collect_set(stamp), F.count("*"), *span).first()
+    if stamps or not previous:
+        if previous:
+            earlier = spark.read.schema(events.schema).parquet(*feed.committed().values())
+            earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+            overlap = F.col("received_at").between(earliest, latest)
+            fresh = fresh.join(earlier.where(overlap), "event_id", "left_anti")
+        with feed.write() as delivery:
+            _write_in_order(fresh, n_rows, delivery, previous)
+            folders.write_text(spark, f"{delivery}/{_SOURCES}", "\n".join(known + stamps))
+    n_files = len(_parts(spark, feed.latest()))
+    stream = _file_stream(spark, feed.root, with_version_column(events.schema), n_files)
+    # A stopped run may have left a delivery half written.
+    return stream.where(F.col(VERSION_COLUMN).isin(feed.names())).drop(VERSION_COLUMN)
+
+
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    names = folders.list_names(spark, folder)
+    parts = [name for name in names if name.startswith("part-")]
+    return [f"{folder}/{name}" for name in sorted(parts, key=lambda name: int(name.split("-")[1]))]
+
+
+def _write_in_order(events: DataFrame, n_rows: int, folder: str, previous: str | None) -> None:
+    """Write ranges of the arrival order as files, dated in that order and after `previous`."""
+    spark, batch_rows = events.sparkSession, n_rows // BACKLOG_BATCHES
+    tasks = min(parallelism(spark), batch_rows // MIN_ROWS_PER_FILE + 1)
+    n_files = max(BACKLOG_BATCHES * tasks, math.ceil(n_rows / MAX_ROWS_PER_FILE))
+    events.distinct().repartitionByRange(n_files, "received_at", "event_id").write.parquet(folder)
+    first_time = int(time.time() * 1000)
+    if previous:
+        first_time = max(first_time, folders.modified_at(spark, _parts(spark, previous)[-1]) + 1)
+    for millis, part in enumerate(_parts(spark, folder), first_time):
+        folders.set_modified_at(spark, part, millis)
 
 
 def drain(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from coursemill.functions.clock import interval
 from coursemill.operators.events import KNOWN_KINDS, is_kind
 from coursemill.plans.joins import stack
-from coursemill.session import parallelism
 from coursemill.streaming.feeds import drain
-from coursemill.streaming.sinks import AppendTable, held
+from coursemill.streaming.sinks import AppendTable, by_day, held
 
 ACCEPTED = "accepted"
 
@@ -30,8 +29,9 @@ def ingest_events(events: DataFrame, root: str) -> DataFrame:
     `received_at`, so a batch only has to check the ids of the days that it touches.
     """
     spark = events.sparkSession
-    accepted = AppendTable(spark, f"{root}/events", EVENT_SCHEMA, ["received_day"])
-    quarantine = AppendTable(spark, f"{root}/quarantine", f"{EVENT_SCHEMA}, outcome string")
+    days = by_day("received_day")
+    accepted = AppendTable(spark, f"{root}/events", EVENT_SCHEMA, days)
+    quarantine = AppendTable(spark, f"{root}/quarantine", f"{EVENT_SCHEMA}, outcome string", days)
     outcome = (
         F.when(F.isnull("session_id"), "no_session")
         .when(F.isnull("ts"), "no_time")
@@ -40,16 +40,13 @@ def ingest_events(events: DataFrame, root: str) -> DataFrame:
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        day = F.unix_date("received_day")
-        stored = stack(accepted.read(before=batch_id), quarantine.read(before=batch_id))
-        seen = stored.where(day.isin(batch.agg(F.collect_set(day)).first()[0]))
+        tables = (accepted, quarantine)
+        seen = stack(*(table.read(table.touched_by(batch), before=batch_id) for table in tables))
         unseen = batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
         with held(unseen.withColumn("outcome", outcome)) as fresh:
             is_good = F.col("outcome") == ACCEPTED
-            quarantine.append(fresh.where(~is_good).hint("rebalance"), batch_id)
-            # Ranges give a quiet day one file and a busy day many.
-            good, tasks = fresh.where(is_good), parallelism(spark)
-            accepted.append(good.repartitionByRange(tasks, "received_day", "event_id"), batch_id)
+            quarantine.append(fresh.where(~is_good), batch_id)
+            accepted.append(fresh.where(is_good), batch_id)
 
     drain(events.withColumn("received_day", F.col("received_at").cast("date")), root, land)
     is_delayed = F.col("received_at") - F.col("ts") > interval(DELAY_LIMIT)

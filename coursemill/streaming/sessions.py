@@ -1,16 +1,23 @@
 """Keeping every session's page state current as events arrive.
 
 A search does not name its course, so menus can only be joined once the state is known. Each batch
-therefore runs the batch replay, started from the stored state of the sessions that it touches.
+therefore runs the batch replay, with one row in front of each known session that restores its page.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.operators.events import ARRIVAL_ORDER, EVENT_ORDER, PAGE_KINDS, placed
-from coursemill.operators.sessions import PAGE_COLUMNS, PageStart, final_pages
-from coursemill.plans.joins import lookup
-from coursemill.plans.timeline import Timeline, earlier_max
+from coursemill.operators.events import (
+    ARRIVAL_ORDER,
+    EVENT_ORDER,
+    PAGE_KINDS,
+    SELECT_COURSE,
+    placed,
+)
+from coursemill.operators.menus import prepared_for_search
+from coursemill.operators.sessions import PAGE_COLUMNS, RESUMED, PageStart, final_pages
+from coursemill.plans.joins import stack
+from coursemill.plans.timeline import Timeline, earlier_max, latest
 from coursemill.sources.folders import Scratch
 from coursemill.streaming.feeds import drain
 from coursemill.streaming.sinks import KeyedTable
@@ -24,20 +31,28 @@ STATE_SCHEMA = """
 """
 
 
-def _new_events(batch: DataFrame, states: DataFrame) -> DataFrame:
-    """Events not seen before, with their session's `state`. Late ones lose their kind."""
-    event, arrival = F.struct(*EVENT_ORDER), F.struct(*ARRIVAL_ORDER)
+def _after_seeds(batch: DataFrame, states: DataFrame) -> DataFrame:
+    """One seed row per known session, then the batch's distinct events, each marked `is_late`."""
+    seeds = states.select(
+        "session_id",
+        "newest_event.*",
+        F.lit(SELECT_COURSE).alias("kind"),
+        F.col("course_id").alias("arg"),
+        F.struct("*").alias(RESUMED),
+    )
+    event = F.struct(*EVENT_ORDER)
     timeline = Timeline(batch, "session_id", ARRIVAL_ORDER)
-    known = states.select("session_id", F.struct(*states.columns).alias("state"))
-    # A redelivered event keeps its first arrival, so one mark per session recognises them all.
-    unseen = lookup(timeline.rows, known, "session_id").where(
-        F.isnull("state") | (arrival > F.col("state.last_arrival"))
+    # A seed has no arrival time, so it sorts first.
+    scanned = timeline.scan(
+        timeline.distinct(timeline.sliced(stack(batch, seeds))),
+        newest=earlier_max(event),
+        last_id=latest(F.col(f"{RESUMED}.last_arrival.event_id")),
     )
-    is_late = F.greatest("newest", "state.newest_event") > event
+    is_copy = F.col("newest").eqNullSafe(event) | F.col("last_id").eqNullSafe(F.col("event_id"))
     return (
-        timeline.scan(timeline.distinct(unseen), newest=earlier_max(event))
-        .withColumn("kind", F.when(is_late, None).otherwise(F.col("kind")))
-        .drop("newest")
+        scanned.where(F.col(RESUMED).isNotNull() | ~is_copy)
+        .withColumn("is_late", (F.col("newest") > event).eqNullSafe(True))
+        .select(*batch.columns, RESUMED, "is_late")
     )
 
 
@@ -45,40 +60,34 @@ def _progress(events: DataFrame) -> DataFrame:
     """Each session's counts and marks once its new events are added."""
 
     def total(name: str, counts: Column) -> Column:
-        return (F.coalesce(F.max(f"state.{name}"), F.lit(0)) + F.count_if(counts)).alias(name)
+        return F.sum(F.coalesce(f"{RESUMED}.{name}", counts.cast("int"))).alias(name)
 
+    arrival = F.coalesce(f"{RESUMED}.last_arrival", F.struct(*ARRIVAL_ORDER))
     return events.groupBy("session_id").agg(
-        total("n_events", F.col("kind").isNotNull()),
-        total("n_late", F.col("kind").isNull()),
-        F.max(F.greatest(F.struct(*EVENT_ORDER), "state.newest_event")).alias("newest_event"),
-        F.max(F.struct(*ARRIVAL_ORDER)).alias("last_arrival"),
+        total("n_events", ~F.col("is_late")),
+        total("n_late", F.col("is_late")),
+        F.max(F.struct(*EVENT_ORDER)).alias("newest_event"),
+        F.max(arrival).alias("last_arrival"),
     )
 
 
-def _resumed(on_load: PageStart) -> PageStart:
-    """The stored page of a known session, or else the page on load."""
-    fields = {
-        name: F.when(F.isnull("state"), fresh).otherwise(F.col("state")[name])
-        for name, fresh in vars(on_load).items()
-    }
-    return PageStart(**fields)
-
-
 def track_sessions(events: DataFrame, courses: DataFrame, root: str) -> DataFrame:
     """Apply events that arrive in (`received_at`, `event_id`) order; return the state table.
 
     An event is late if a later one of its session has already arrived. It changes nothing and is
-    counted in `n_late`. Sessions never expire.
+    counted in `n_late`. Sessions never expire. In that order a copy follows its original, and is
+    dropped. An event that comes out of order is never lost: it too is applied or counted as late.
     """
     spark = courses.sparkSession
     states = KeyedTable(spark, f"{root}/state", STATE_SCHEMA, ["session_id"])
-    start = _resumed(PageStart.on_load(courses))
+    with Scratch(spark, "catalog") as whole_run:
+        catalog, start = whole_run.keep(prepared_for_search(courses)), PageStart.on_load(courses)
 
-    def apply_events(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(spark, "sessions") as scratch:
-            new = scratch.keep(_new_events(batch, states.rows_for(batch)))
-            pages = final_pages(new, courses, start)
-            states.upsert(pages.join(_progress(new), "session_id"), batch_id)
+        def apply_events(batch: DataFrame, batch_id: int) -> None:
+            with Scratch(spark, "sessions") as scratch:
+                new = scratch.keep(_after_seeds(batch, states.rows_for(batch)))
+                pages = final_pages(new.where("NOT is_late"), catalog, start, scratch.keep)
+                states.upsert(pages.join(_progress(new), "session_id"), batch_id)
 
-    drain(placed(events, *PAGE_KINDS), root, apply_events)
+        drain(placed(events, *PAGE_KINDS), root, apply_events)
     return states.read().select("session_id", *PAGE_COLUMNS, "accent_rgb", "n_events", "n_late")

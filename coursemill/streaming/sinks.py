@@ -1,22 +1,52 @@
-"""Parquet tables that a stream can write to exactly once per batch."""
+"""Partitioned Parquet tables that a stream can write to exactly once per batch.
 
-from collections.abc import Iterator, Sequence
+A batch reads and writes only the partitions that its rows touch, so its cost follows its own size
+and not the length of the history.
+"""
+
+import json
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemill.plans.joins import lookup, stack
-from coursemill.sources.versions import VERSION_COLUMN, Versions, with_version_column
+from coursemill.sources.folders import list_names, make_folder, read_text, write_text
+from coursemill.sources.versions import Versions
+
+# A partition that this many batches have added to is rewritten as one folder.
+FOLDERS_PER_PARTITION = 16
 
-# After this many batches of changes, a keyed table is written out whole.
-BATCHES_PER_SNAPSHOT = 24
+# How many buckets a new hashed table gets; by default one per core of the cluster.
+BUCKETS_SETTING = "spark.coursemill.stateBuckets"
 
 # The batch number under which a table's starting rows are written.
 BEFORE_FIRST_BATCH = -1
 
-_SNAPSHOT = "snapshot"
+_BATCH = "_batch"
+_INDEX = "_partitions.json"
+
+
+class Partitioning(NamedTuple):
+    name: str
+    value: Column
+
+
+def by_day(time: str) -> Partitioning:
+    return Partitioning("day", F.col(time).cast("date").cast("string"))
+
+
+def by_hash(spark: SparkSession, root: str, *key: str) -> Partitioning:
+    """Buckets of a key. Their number is fixed when the table at `root` is first used."""
+    record = f"{root}/_buckets"
+    if not list_names(spark, record):
+        wanted = spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))
+        make_folder(spark, f"{record}/{wanted}")
+    n_buckets = int(list_names(spark, record)[0])
+    return Partitioning("bucket", F.pmod(F.xxhash64(*key), n_buckets).cast("string"))
 
 
 @contextmanager
@@ -29,16 +59,21 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class AppendTable:
-    """A table that grows by one committed folder per batch. Batch n is version n + 1."""
+    """A table that grows by one committed folder per batch. Batch n is version n + 1.
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()
-    ):
+    Each version lists the folders that hold each partition, so no read has to look into others.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, partitioning: Partitioning):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self.partition_by = list(partition_by)
+        self._stored_schema = f"{schema}, {_BATCH} bigint"
+        self._partitioning = partitioning
         self._versions = Versions(spark, root)
 
+    def last_batch(self) -> int | None:
+        return max((number - 1 for number in self._versions.committed()), default=None)
+
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been written. A stream can only ever repeat its last batch."""
         committed = self._versions.committed()
@@ -46,75 +81,102 @@ class AppendTable:
             raise RuntimeError(f"{self._versions.root} is ahead of its stream's checkpoint.")
         return batch_id + 1 in committed
 
-    def append(self, rows: DataFrame, batch_id: int, label: str = "batch") -> None:
-        """Write the rows of a batch, unless an earlier attempt at it already did."""
-        if not self.has(batch_id):
-            with self._versions.write(batch_id + 1, label) as folder:
-                rows.to(self.schema).write.partitionBy(self.partition_by).parquet(folder)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        return self.scan(self.folders(before)).drop(VERSION_COLUMN)
+    def append(self, rows: DataFrame, batch_id: int, replacing: Collection[str] = ()) -> None:
+        """Write the rows of a batch, unless an earlier attempt at it already did.
+
+        The partitions in `replacing` lose their earlier rows.
+        """
+        if self.has(batch_id):
+            return
+        name, value = self._partitioning
+        index = {part: batches for part, batches in self._index().items() if part not in replacing}
+        rows = rows.to(self.schema).withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        if crowded := [part for part in index if len(index[part]) >= FOLDERS_PER_PARTITION]:
+            earlier = self._scan({part: index.pop(part) for part in crowded})
+            rows = stack(self._current(earlier), rows)
+        with self._versions.write(batch_id + 1, "batch") as folder:
+            gathered = rows.withColumn(name, value).hint("rebalance", name)
+            gathered.write.parquet(folder, partitionBy=name)
+            for entry in list_names(self.spark, folder):
+                if entry.startswith(f"{name}="):
+                    index.setdefault(entry.partition("=")[2], []).append(batch_id)
+            write_text(self.spark, f"{folder}/{_INDEX}", json.dumps(index))
+
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The stored partitions into which some of `rows` would go."""
+        stored = set(self._index())
+        return stored and stored & set(rows.agg(F.collect_set(self._partitioning.value)).first()[0])
+
+    def changed_since(self, batch_id: int | None) -> set[str]:
+        """The partitions that later batches have written to; all of them for None."""
+        index = self._index()
+        return {part for part in index if batch_id is None or index[part][-1] > batch_id}
+
+    def read(self, partitions: set[str] | None = None, before: int | None = None) -> DataFrame:
+        """All or some partitions, as they are now or as they were before a batch."""
+        index = self._index(before)
+        wanted = index.keys() if partitions is None else index.keys() & partitions
+        return self._current(self._scan({part: index[part] for part in wanted})).drop(_BATCH)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self.scan([self._versions.committed()[batch_id + 1]]).drop(VERSION_COLUMN)
+        """The rows that the last batch added."""
+        stored = self._scan(dict.fromkeys(self.changed_since(batch_id - 1), [batch_id]))
+        return stored.where(F.col(_BATCH) == batch_id).drop(_BATCH)
 
-    def folders(self, before: int | None = None) -> list[str]:
-        """The committed folders, oldest first; all, or those of the batches before one."""
+    def _index(self, before: int | None = None) -> dict[str, list[int]]:
+        """The batches in whose folders each partition lies, oldest first."""
         committed = self._versions.committed()
-        return [path for number, path in committed.items() if before is None or number <= before]
-
-    def scan(self, folders: list[str]) -> DataFrame:
-        """The rows in some of the folders, each with the version that it was written as."""
-        schema = with_version_column(self.schema)
+        numbers = [number for number in committed if before is None or number <= before]
+        if not numbers:
+            return {}
+        return json.loads(read_text(self.spark, f"{committed[numbers[-1]]}/{_INDEX}"))
+
+    def _scan(self, index: dict[str, list[int]]) -> DataFrame:
+        committed, name = self._versions.committed(), self._partitioning.name
+        folders = [f"{committed[n + 1]}/{name}={part}" for part in index for n in index[part]]
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._versions.root)
-        return reader.parquet(*folders).select(schema.names)
+            return self.spark.createDataFrame([], self._stored_schema).limit(0)
+        return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return stored
 
-class KeyedTable:
+
+class KeyedTable(AppendTable):
     """A table in which a batch's rows replace all earlier rows with the same key.
 
     A batch writes only the keys that it changes, and reads resolve each key to its newest batch.
-    Regular snapshots keep the number of folders to read small.
+    A key must always fall into the same partition; by default that is a bucket of its hash.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: Sequence[str],
+        partitioning: Partitioning | None = None,
+    ):
+        super().__init__(spark, root, schema, partitioning or by_hash(spark, root, *key))
         self.key = list(key)
-        self._log = AppendTable(spark, root, schema)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._newest(self._log.scan(self._live_folders()))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `keys`."""
-        stored = self._log.scan(self._live_folders())
-        wanted = keys.select(*self.key).distinct()
-        return self._newest(lookup(stored, wanted, self.key, "left_semi"))
+        index, wanted = self._index(), keys.select(*self.key).distinct()
+        stored = self._scan({part: index[part] for part in self.touched_by(keys)})
+        return self._current(lookup(stored, wanted, self.key, "left_semi")).drop(_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the rows of these keys, unless an earlier attempt at the batch already did."""
-        if len(self._live_folders()) < BATCHES_PER_SNAPSHOT:
-            self._log.append(rows, batch_id)
-        else:
-            others = lookup(self.read(), rows.select(*self.key).distinct(), self.key, "left_anti")
-            self._log.append(stack(others, rows), batch_id, _SNAPSHOT)
+        self.append(rows, batch_id)
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
         """Upsert each key's stored numbers plus its `amounts`."""
-        sums = [F.sum(name).alias(name) for name in self._log.schema.names if name not in self.key]
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
         with held(amounts):
             totals = stack(self.rows_for(amounts), amounts).groupBy(*self.key).agg(*sums)
             self.upsert(totals, batch_id)
 
-    def _live_folders(self) -> list[str]:
-        folders = self._log.folders()
-        snapshots = [i for i, path in enumerate(folders) if _SNAPSHOT in path.rpartition("/")[2]]
-        return folders[max(snapshots, default=0) :]
-
-    def _newest(self, stored: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(VERSION_COLUMN)))
-        return stored.withColumn("_age", age).where("_age = 1").drop("_age", VERSION_COLUMN)
+    def _current(self, stored: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
+        return stored.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -1,5 +1,6 @@
 """Streams give the batch result, also when they are stopped in the middle of a batch."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -8,10 +9,22 @@ from pyspark.errors import StreamingQueryException
 
 from coursemill.jobs import streams
 from coursemill.jobs.statements import job_statements
+from coursemill.operators.events import PAGE_KINDS
+from coursemill.sources.folders import shared_root
+from coursemill.sources.site import Site
 from coursemill.sources.versions import VERSION_COLUMN
-from coursemill.streaming import sinks
+from coursemill.streaming import feeds, sinks
 from coursemill.streaming.sinks import AppendTable, KeyedTable
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql, write_rows, write_site
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    rows_of,
+    run_sql,
+    settings,
+    write_rows,
+    write_site,
+)
 
 STATEMENTS = job_statements()
 STREAMS = [name for name in STATEMENTS if name.endswith("_stream")]
@@ -72,13 +85,68 @@ def test_a_late_search_takes_over_a_click_across_the_end_of_a_week(spark, tmp_pa
     assert rows_of(revised) == [(2, 1, "a", 3, "new", 6_000_000)]
 
 
-def test_keyed_table_skips_repeated_batches_and_takes_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
+def test_an_older_file_is_applied_or_counted_and_its_copies_are_not(spark, tmp_path):
+    def deliver(name: str, *events: tuple) -> list[tuple]:
+        rows = [(n, tab, at(ts), at(got), "search", f"t{n}") for n, tab, ts, got in events]
+        write_rows(tmp_path / "interactions.parquet" / name, "interactions", rows)
+        state = streams.session_stream(spark, str(tmp_path), str(tmp_path / "out"))
+        return rows_of(state.select("session_id", "term", "n_events", "n_late"), "session_id")
+
+    write_rows(tmp_path / "courses.parquet", "courses", [(0,)])
+    scratch = Path(shared_root(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    assert deliver("a", (1, 1, 50, 100)) == [(1, "t1", 1, 0)]
+    older = (1, 1, 50, 100), (2, 1, 40, 98), (3, 2, 60, 99)
+    assert deliver("b", *older) == [(1, "t1", 1, 1), (2, "t3", 1, 0)]
+    assert set(scratch.iterdir()) <= before
+
+
+def test_a_larger_backlog_takes_more_batches_in_arrival_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "MAX_ROWS_PER_FILE", 10)
+    monkeypatch.setattr(feeds, "parallelism", lambda _: 1)
+    events = [(n, 1, at(0), at(n // 3)) for n in random.Random(0).sample(range(120), 120)]
+    site, root = Site(spark, write_site(tmp_path / "site", interactions=events)), f"{tmp_path}/out"
+    batches = []
+    feeds.drain(
+        feeds.arrivals_in_order(site.events, root),
+        root,
+        lambda batch, _: batches.append(sorted(row.event_id for row in batch.collect())),
+    )
+    assert len(batches) == 6 and sum(batches, []) == list(range(120))
+
+
+@pytest.mark.parametrize(
+    "job", [streams.visits_stream, streams.search_click_stream, streams.course_clicks_hourly_stream]
+)
+def test_a_few_new_events_touch_only_their_own_day(spark, tmp_path, job):
+    write_rows(tmp_path / "courses.parquet", "courses", [(0,)])
+    log, out, kinds = GrowingLog(spark, tmp_path), tmp_path / "out", PAGE_KINDS
+    log.run(job, *((n, n // 3 * 86_400 + n, kinds[n % 3], "x") for n in range(30)))
+    history = {path: path.read_bytes() for path in out.rglob("*.parquet")}
+    assert len({path.parent.name for path in history}) == 10
+
+    # Deliberately corrupt all other days, so that reading one would fail the run.
+    for path in history:
+        if path.parent.name != "day=2026-03-08":
+            path.write_bytes(b"unreadable")
+    log.run(job, *((100 + n, 5 + n, kind, "y") for n, kind in enumerate(kinds)))
+    written = set(out.rglob("*.parquet")) - set(history)
+    assert {path.parent.name for path in written} == {"day=2026-03-08"}
+    for path, content in history.items():
+        path.write_bytes(content)
+    result = job(spark, str(tmp_path), str(out))
+    assert len(result.collect()) == (11 if job is streams.search_click_stream else 10)
+
+
+def test_keyed_table_skips_repeated_batches_and_compacts_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLDERS_PER_PARTITION", 2)
     schema = "key string, n bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
     for batch_id in (0, 1, 1, 2, 2, 3):
+        with settings(spark, {sinks.BUCKETS_SETTING: str(1000 + batch_id)}):
+            table = KeyedTable(spark, str(tmp_path), schema, ["key"])
         table.add(frame(spark, schema, [(None, 1), (f"only {batch_id}", 5)]), batch_id)
     assert rows_of(table.read(), "key") == [(None, 4), *((f"only {n}", 5) for n in range(4))]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    read = {Path(file).parent for file in table.rows_for(frame(spark, schema, [()])).inputFiles()}
+    assert len(read) == 2 and len({folder.name for folder in read}) == 1
     with pytest.raises(RuntimeError, match="ahead of its stream's checkpoint"):
         table.upsert(frame(spark, schema, []), 0)
