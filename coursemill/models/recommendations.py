@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.models.rules import SCALE, learn_rules
+from coursemill.models.rules import learn_rules
 from coursemill.operators.courses import resolve_course
 from coursemill.operators.events import placed, session_timeline
 from coursemill.operators.traffic import course_clicks
 from coursemill.plans.joins import lookup, stack
 from coursemill.plans.ranking import number_rows, top_per_group
 from coursemill.plans.timeline import following, previous, running_count
-from coursemill.sources.folders import materialize
+from coursemill.sources.folders import Scratch
 
 # A session with at least this many courses has its last one kept out of training.
 MIN_COURSES_TO_HOLD_OUT = 3
 
+# A list of rules that has not yet given enough new courses is read this many times as deep.
+DEEPENING = 4
+
 
 def course_sequences(events: DataFrame, courses: DataFrame) -> DataFrame:
     """Each session's distinct courses by first click: `step`, the one `before`, and `held_out`."""
@@ -50,33 +53,59 @@ def _popular_candidates(known: DataFrame, courses: DataFrame, limit: int) -> Dat
     return lookup(wanted, chart, "place", "inner").select("session_id", "course_pos", "place")
 
 
+def _ranked(rules: DataFrame) -> DataFrame:
+    """The rules with their `place` in their cue's list, which may be as long as the catalog."""
+    order = ["cue", "weakness", "item"]
+    numbered = number_rows(rules.withColumn("weakness", -F.col("strength")), order, "place")
+    before = numbered.groupBy("cue").agg((F.min("place") - 1).alias("before"))
+    place = (F.col("place") - F.col("before")).alias("place")
+    return lookup(numbered, before, "cue").select("cue", place, "item", "strength")
+
+
+def _suggestions(known: DataFrame, rules: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
+    """For each course of a session, its strongest rules until `limit` lead to new courses."""
+    own = known.select("session_id", F.col("course_pos").alias("item"), F.lit(0).alias("is_new"))
+    reading = known.select("session_id", F.col("course_pos").alias("cue"), F.lit(0).alias("n_new"))
+    found, depth = [], 0
+    while not found or not reading.isEmpty():
+        deeper = DEEPENING * depth or 2 * limit
+        wanted = reading.withColumn("place", F.explode(F.sequence(F.lit(depth + 1), F.lit(deeper))))
+        read = lookup(wanted, rules, ["cue", "place"], "inner")
+        marked = read.join(own, ["session_id", "item"], "left").fillna(1, "is_new")
+        found.append(scratch.keep(marked))
+        reading = (
+            found[-1]
+            .groupBy("session_id", "cue")
+            .agg((F.max("n_new") + F.sum("is_new")).alias("n_new"), F.max("place").alias("place"))
+            .where((F.col("n_new") < limit) & (F.col("place") == deeper))
+        )
+        depth = deeper
+    new = stack(*found).where("is_new = 1")
+    return new.select("session_id", F.col("item").alias("course_pos"), "strength")
+
+
 def recommend_courses(
-    events: DataFrame,
-    courses: DataFrame,
-    limit: int = 5,
-    min_confidence: float = 0.02,
-    doubt: float = 2.0,
+    events: DataFrame, courses: DataFrame, limit: int = 5, doubt: float = 2.0
 ) -> DataFrame:
     """For each session, the `limit` courses that it has not opened and most likely will.
 
-    A course suggests those that readers opened right before or after it, and a session's courses
-    add up their suggestions. Popularity breaks ties and fills any places left open.
+    A course suggests those that readers opened right before or after it, and the strongest
+    suggestion counts. Popular courses fill any places left open, with scores below zero.
     """
-    known = materialize(course_sequences(events, courses).where("NOT held_out"))
+    scratch = Scratch(events.sparkSession, "recommendations")
+    known = scratch.keep(course_sequences(events, courses).where("NOT held_out"))
     both_ways = F.stack(F.lit(2), "before", "course_pos", "course_pos", "before")
     neighbours = known.where(F.col("before").isNotNull()).select(both_ways.alias("cue", "item"))
-    rules = learn_rules(neighbours, neighbours, min_confidence, doubt)
-    suggested = lookup(known.withColumnRenamed("course_pos", "cue"), rules, "cue", "inner").select(
-        "session_id", F.col("item").alias("course_pos"), "strength"
+    rules = scratch.keep(_ranked(learn_rules(neighbours, neighbours, doubt)))
+    fillers = (
+        _popular_candidates(known, courses, limit)
+        .join(known, ["session_id", "course_pos"], "left_anti")
+        .select("session_id", "course_pos", (-F.col("place")).alias("strength"))
     )
-    own = known.select("session_id", "course_pos", F.lit(True).alias("is_known"))
-    evidence = F.coalesce(F.sum("strength"), F.lit(0))
-    fame = F.coalesce(1 / (F.min("place") + 1), F.lit(0))
     scores = (
-        stack(suggested, _popular_candidates(known, courses, limit), own)
+        stack(_suggestions(known, rules, limit, scratch), fillers)
         .groupBy("session_id", "course_pos")
-        .agg(((evidence + fame) / SCALE).alias("score"), F.max("is_known").alias("is_known"))
-        .where(F.isnull("is_known"))
+        .agg(F.max("strength").alias("score"))
     )
     sizes = known.groupBy("session_id").agg(F.count("*").alias("n_known"))
     return (

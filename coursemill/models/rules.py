@@ -1,28 +1,24 @@
-"""Association rules "cue, therefore item", learned and applied with joins and counts."""
+"""Association rules "cue, therefore item", learned and applied with joins and counts.
+
+Every pair that was ever seen is a rule. An item scores the strength of the strongest rule that
+leads to it. The best k items for some cues are then certain to be among the best k of each cue, so
+a model reads only the head of each cue's list and still ranks exactly as if it had read them all.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.plans.joins import lookup
 
-# Strengths are whole numbers on this scale, so that their sums do not depend on row order.
-SCALE = 1_000_000
-
 
-def learn_rules(
-    together: DataFrame, occurrences: DataFrame, min_confidence: float, doubt: float
-) -> DataFrame:
-    """The rules of each `cue` as `item` and `strength`, the scaled confidence.
+def learn_rules(together: DataFrame, occurrences: DataFrame, doubt: float) -> DataFrame:
+    """The rules of each `cue` as `item` and `strength`, a confidence between 0 and 1.
 
     `together` has a row for each time that a cue came with an item, and `occurrences` a row for
     each time that the cue came at all. `doubt` adds that many occurrences without any item, which
-    weakens rules that rest on little evidence. What falls short of `min_confidence` is taken for
-    chance and is no rule, so even the commonest cue can have only a few.
+    weakens rules that rest on little evidence.
     """
     seen = occurrences.groupBy("cue").agg(F.count("*").alias("n_seen"))
-    confidence = F.col("count") / (F.col("n_seen") + doubt)
-    return (
-        lookup(together.groupBy("cue", "item").count(), seen, "cue", "inner")
-        .where(confidence >= min_confidence)
-        .select("cue", "item", F.floor(confidence * SCALE).alias("strength"))
-    )
+    strength = (F.col("count") / (F.col("n_seen") + doubt)).alias("strength")
+    counted = together.groupBy("cue", "item").count()
+    return lookup(counted, seen, "cue", "inner").select("cue", "item", strength)

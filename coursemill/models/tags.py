@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.text import tag_set, words
-from coursemill.models.rules import SCALE, learn_rules
+from coursemill.models.rules import learn_rules
 from coursemill.operators import flatten
 from coursemill.operators.flatten import ASSIGNMENT_KEY
 from coursemill.plans.joins import lookup, stack
@@ -15,13 +15,11 @@ from coursemill.sources.folders import materialize
 HOLD_OUT_EVERY = 5
 
 
-def suggest_tags(
-    courses: DataFrame, limit: int = 3, min_confidence: float = 0.1, doubt: float = 3.0
-) -> DataFrame:
+def suggest_tags(courses: DataFrame, limit: int = 3, doubt: float = 3.0) -> DataFrame:
     """The `limit` likeliest training tags of every assignment.
 
-    Each word votes for the tags that it predicts, with its confidence squared, so that one telling
-    word outweighs many vague ones. The commonest tags fill any places that the words leave open.
+    A tag scores the confidence of the word that predicts it best, so one telling word outweighs
+    many vague ones. The commonest tags fill any places left open, with scores below zero.
     """
     entries = materialize(
         flatten.assignments(courses, "title", "summary", "tags").select(
@@ -31,20 +29,20 @@ def suggest_tags(
     held_out = F.col("course_pos") % HOLD_OUT_EVERY == 0
     training = entries.where(~held_out & (F.size("tags") > 0))
     cues = training.select(F.explode("words").alias("cue"), "tags")
-    rules = learn_rules(cues.withColumn("item", F.explode("tags")), cues, min_confidence, doubt)
-    vote = F.floor(F.col("strength") ** 2 / SCALE)
-    votes = lookup(entries.withColumn("cue", F.explode("words")), rules, "cue", "inner").select(
-        *ASSIGNMENT_KEY, F.col("item").alias("tag"), vote.alias("vote")
+    rules = learn_rules(cues.withColumn("item", F.explode("tags")), cues, doubt)
+    heads = top_per_group(rules, ["cue"], [F.desc("strength"), "item"], limit)
+    predicted = lookup(entries.withColumn("cue", F.explode("words")), heads, "cue", "inner").select(
+        *ASSIGNMENT_KEY, F.col("item").alias("tag"), "strength"
     )
 
     usage = training.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    commonest = usage.orderBy(F.desc("count"), "tag").limit(limit)
-    rising = commonest.agg(F.sort_array(F.collect_list(F.struct("count", "tag")))["tag"]).scalar()
-    fillers = entries.withColumn("common", rising).select(
-        *ASSIGNMENT_KEY, F.posexplode("common").alias("vote", "tag")
+    filler = F.struct("tag", (-1 / F.col("count")).alias("strength"))
+    commonest = usage.orderBy(F.desc("count"), "tag").limit(limit).agg(F.collect_list(filler))
+    fillers = entries.withColumn("common", commonest.scalar()).select(
+        *ASSIGNMENT_KEY, F.inline("common")
     )
-    score = (F.sum("vote") / SCALE).alias("score")
-    scores = stack(votes, fillers).groupBy(*ASSIGNMENT_KEY, "tag").agg(score)
+    score = F.max("strength").alias("score")
+    scores = stack(predicted, fillers).groupBy(*ASSIGNMENT_KEY, "tag").agg(score)
     return top_per_group(scores, ASSIGNMENT_KEY, [F.desc("score"), "tag"], limit).select(
         *ASSIGNMENT_KEY, "rank", held_out.alias("held_out"), "tag", "score"
     )

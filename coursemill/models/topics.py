@@ -1,48 +1,80 @@
-"""Grouping assignments into topics by their text."""
+"""Grouping assignments into topics by their text.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.sql import DataFrame
+Short texts on one subject share few words, which leaves k-means nothing to go by. So each text is
+first given a dense vector by power iteration (Lin and Cohen, 2010): words start at random, a text
+takes the weighted sum of its words, a word the mean of its texts, and so on. Texts then lie close
+if their words keep the same company. Every word takes part, and there is no vocabulary to hold.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.text import words
+from coursemill.models.k_means import with_clusters
 from coursemill.operators import flatten
 from coursemill.operators.flatten import ASSIGNMENT_KEY
-from coursemill.sources.folders import materialize
+from coursemill.plans.joins import lookup
+from coursemill.sources.folders import Scratch, materialize
 
 # How often each field's words count. Titles and tags name the subject; summaries add stock phrases.
 FIELD_WEIGHTS = {"title": 2, "summary": 1, "tags": 2}
 
-# The model knows this many words at most, each from at least this share of the assignments.
-VOCABULARY_SIZE = 4096
-MIN_WORD_SHARE = 0.002
+_AXES = [f"axis{number}" for number in range(24)]
 
 
-def assignment_topics(courses: DataFrame, n_topics: int = 16, passes: int = 10) -> DataFrame:
-    """Each assignment's `topic`, null if it has no text: k-means over unit TF-IDF vectors."""
+def assignment_topics(
+    courses: DataFrame, n_topics: int = 16, smoothing: int = 3, passes: int = 3
+) -> DataFrame:
+    """Each assignment's `topic`, null if it has no text. Texts without any word share one."""
     counted = [words(field) for field, weight in FIELD_WEIGHTS.items() for _ in range(weight)]
-    entries = materialize(
-        flatten.assignments(courses, *FIELD_WEIGHTS).select(
-            *ASSIGNMENT_KEY,
-            (F.concat_ws("", *FIELD_WEIGHTS) != "").alias("has_text"),
-            F.concat(*counted).alias("words"),
+    has_text = F.concat_ws("", *FIELD_WEIGHTS) != ""
+    text = F.when(has_text, F.array_join(F.concat(*counted), " "))
+    with Scratch(courses.sparkSession, "topics") as scratch:
+        entries = scratch.keep(
+            flatten.assignments(courses, *FIELD_WEIGHTS).select(*ASSIGNMENT_KEY, text.alias("text"))
+        ).withColumn("text_key", F.unhex(F.md5("text")))
+        uses = scratch.keep(_weighted_uses(entries.select("text_key", "text").dropna().distinct()))
+        topics = with_clusters(_embed(uses, smoothing, scratch), _AXES, n_topics, passes, "topic")
+        return materialize(
+            lookup(entries, topics, "text_key").select(
+                *ASSIGNMENT_KEY, F.isnotnull("text_key").alias("has_text"), "topic"
+            )
         )
-    )
-    # A word that occurs only once can group nothing, however small the catalog.
-    fewest_uses = max(2, MIN_WORD_SHARE * entries.count())
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=fewest_uses
-    ).fit(entries.where("has_text"))
-    if vocabulary.vocabulary:
-        counts = vocabulary.transform(entries)
-        stages = [
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=n_topics, maxIter=passes, seed=1, predictionCol="topic"),
-        ]
-        clustered = Pipeline(stages=stages).fit(counts.where("has_text")).transform(counts)
-    else:
-        clustered = entries.withColumn("topic", F.lit(0))
-    topic = F.when(F.col("has_text"), F.col("topic")).alias("topic")
-    return clustered.select(*ASSIGNMENT_KEY, "has_text", topic)
+
+
+def _weighted_uses(texts: DataFrame) -> DataFrame:
+    """Each `word` of each distinct text, with its TF-IDF `weight`."""
+    found = texts.select("text_key", F.explode(F.split("text", " ")).alias("word"))
+    uses = found.groupBy("text_key", "word").count()
+    spread = uses.groupBy("word").agg(F.count("*").alias("n_texts"))
+    rarity = F.log((texts.count() + 1) / F.col("n_texts"))
+    weight = (F.col("count") * rarity).alias("weight")
+    return lookup(uses, spread, "word").select("text_key", "word", weight)
+
+
+def _each_axis(value: Callable[[str], Column]) -> list[Column]:
+    return [value(axis).alias(axis) for axis in _AXES]
+
+
+def _embed(uses: DataFrame, smoothing: int, scratch: Scratch) -> DataFrame:
+    """A unit vector for each text, after `smoothing` trips from texts to words and back."""
+
+    def text_vectors(with_word_vectors: DataFrame) -> DataFrame:
+        sums = with_word_vectors.groupBy("text_key").agg(
+            *_each_axis(lambda axis: F.sum(F.col(axis) * F.col("weight")))
+        )
+        length = F.sqrt(sum(F.col(axis) ** 2 for axis in _AXES)) + 1e-12
+        unit = _each_axis(lambda axis: F.col(axis) / F.col("length"))
+        return scratch.keep(sums.withColumn("length", length).select("text_key", *unit))
+
+    at_random = _each_axis(lambda axis: F.signum(F.xxhash64("word", F.lit(axis))))
+    texts = text_vectors(uses.select("*", *at_random))
+    for _ in range(smoothing):
+        # Without their common direction, stock words come out near zero and texts stay apart.
+        centre = texts.agg(*_each_axis(F.avg)).first()
+        by_word = uses.join(texts, "text_key").groupBy("word")
+        word_vectors = by_word.agg(*_each_axis(lambda axis, at=centre: F.avg(axis) - at[axis]))
+        texts = text_vectors(lookup(uses, word_vectors, "word"))
+    return texts

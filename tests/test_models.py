@@ -1,6 +1,8 @@
 """Models beat simple baselines on held-out data, and never learn from that data."""
 
+import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 from statistics import mean
 
 import pytest
@@ -13,7 +15,7 @@ from coursemill.models.recommendations import recommend_courses
 from coursemill.models.tags import suggest_tags
 from coursemill.models.topics import assignment_topics
 from coursemill.sources.site import Site
-from tests.support import clicks_by_session, frame, read_rows, rows_of
+from tests.support import at, clicks_by_session, frame, read_rows, rows_of
 
 
 def entries_of(data_dir: str) -> dict[tuple, dict]:
@@ -75,6 +77,51 @@ def test_neighbouring_assignments_share_topics(spark, sample_site):
     assert agreement > by_chance + 0.3
 
 
+def test_subjects_with_large_separate_vocabularies_get_their_own_topics(spark):
+    draw = random.Random(0)
+
+    def entry(subject: int) -> dict:
+        return {"title": " ".join(f"s{subject}w{draw.randrange(1000)}" for _ in range(5))}
+
+    courses = [
+        {"course_pos": position, "assignments": [entry(position % 8) for _ in range(10)]}
+        for position in range(2000)
+    ]
+    subjects = defaultdict(Counter)
+    for row in assignment_topics(frame(spark, "courses", courses)).collect():
+        subjects[row.topic][row.course_pos % 8] += 1
+    assert sum(max(own.values()) for own in subjects.values()) > 0.95 * 20_000
+
+
+def test_thinly_spread_evidence_still_counts(spark):
+    entries = [{"title": "spread", "tags": [f"rare {n:02}"]} for n in range(40)]
+    entries += [{"title": "other", "tags": ["common", "usual", "plain"]}] * 5
+    courses = [{"course_pos": 1, "assignments": entries}]
+    suggested = suggest_tags(frame(spark, "courses", courses)).where("assignment_pos = 0")
+    assert sorted(row.tag for row in suggested.collect()) == ["rare 00", "rare 01", "rare 02"]
+
+
+def test_recommendations_rank_as_if_every_rule_were_read(spark):
+    # Readers of course 0 spread evenly over 60 others. The last session knows most of those.
+    sessions = [[0, n] for n in range(1, 61)] + [[70]] * 5 + [[0], [0, *range(1, 57), 79]]
+    clicks = [(session, course) for session, own in enumerate(sessions) for course in own]
+    events = [(n, s, at(n), at(n), "select_course", str(c)) for n, (s, c) in enumerate(clicks)]
+    courses = frame(spark, "courses", [(n, str(n)) for n in range(80)])
+    recommended = recommend_courses(frame(spark, "interactions", events), courses)
+    result = recommended.orderBy("rank").collect()
+    sessions[-1].pop()
+    pairs = Counter(pair for own in sessions for pair in [*pairwise(own), *pairwise(own[::-1])])
+    seen = Counter(cue for cue, _ in pairs.elements())
+    for session in (len(sessions) - 2, len(sessions) - 1):
+        best = defaultdict(float)
+        for (cue, item), count in pairs.items():
+            if cue in sessions[session] and item not in sessions[session]:
+                best[item] = max(best[item], count / (seen[cue] + 2))
+        expected = sorted(best.items(), key=lambda pair: (-pair[1], pair[0]))[:5]
+        found = [(row.course_pos, row.score) for row in result if row.session_id == session]
+        assert len(found) == 5 and found[: len(expected)] == expected
+
+
 @pytest.mark.parametrize("titles", [["Star Map", "star map", "Clay"], ["?", "?", " "]])
 def test_every_entry_with_text_gets_a_topic(spark, titles):
     entries = [{"title": title} for title in titles] + [None, {"summary": "", "tags": [None, ""]}]
