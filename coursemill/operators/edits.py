@@ -6,12 +6,12 @@ greatest (`committed_at`, `edit_id`) wins, whatever the order of arrival.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from coursemill.functions.lists import entry_count
 from coursemill.operators.courses import assignment_count
 from coursemill.plans.joins import stack
 from coursemill.plans.ranking import top_per_group
+from coursemill.sources.documents import with_document
 from coursemill.sources.folders import Scratch
 from coursemill.sources.schemas import COURSE_DOCUMENT, COURSES
 from coursemill.sources.versions import Versions, publish_tables
@@ -24,38 +24,20 @@ EDIT_ORDER = ["committed_at", "edit_id"]
 # The site cannot show a course that lacks one of these.
 REQUIRED_FIELDS = ("id", "code", "name", "summary", "assignments")
 
-_ENVELOPE = StructType().add("course", COURSE_DOCUMENT).add("corrupt", StringType())
-_STRICT_JSON = {
-    "columnNameOfCorruptRecord": "corrupt",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-
 
 def parse_edits(edits: DataFrame) -> DataFrame:
-    """Give each edit a `status`, with the typed `course` if accepted or the raw `body` if not.
-
-    Spark's parser ignores whatever follows the first JSON value. A body therefore has to parse
-    both as a member of an object and as the only entry of a list, which no trailing text can.
-    """
-    body = F.col("body")
-    envelope = F.from_json(F.concat(F.lit('{"course":'), body, F.lit("}")), _ENVELOPE, _STRICT_JSON)
-    n_values = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
-    # Later filters cannot be pushed below a generator, so each body is parsed only once.
-    parse_once = F.inline(F.array(F.struct(envelope.alias("parsed"), n_values.alias("n_values"))))
-
-    course = F.col("parsed.course")
-    is_object = (F.col("n_values") == 1) & F.isnull("parsed.corrupt") & course.isNotNull()
+    """Give each edit a `status`, with the typed `course` if accepted or the raw `body` if not."""
+    body, course = F.col("body"), F.col("course")
     is_complete = F.least(*(course[field].isNotNull() for field in REQUIRED_FIELDS))
     status = (
         F.when(F.col("op") == DELETE, DELETE)
         .when(~F.col("op").eqNullSafe(UPSERT), "bad_op")
-        .when(is_object & is_complete, UPSERT)
-        .when(is_object, "incomplete")
-        .otherwise("malformed")
+        .when(course.isNull(), "malformed")
+        .when(is_complete, UPSERT)
+        .otherwise("incomplete")
     )
     return (
-        edits.select("*", parse_once)
+        with_document(edits, body, COURSE_DOCUMENT, "course")
         .withColumn("status", status)
         .select(
             "edit_id",

@@ -19,6 +19,9 @@ STATUS_BY_BODY = {
     document(extra={"tags": 1}, corrupt="no"): "upsert",
     document(assignments=[None, {"tags": [1, None], "preview": None}]): "upsert",
     '{"id": null, ' + GOOD[1:]: "upsert",
+    '{"tags": 5, "tags": ["a"], ' + GOOD[1:]: "upsert",
+    GOOD.replace("[]", '[{"run": {}, "run": [{"commands": 1, "commands": []}]}]'): "upsert",
+    '{"tags": ["a"], "tags": 5, ' + GOOD[1:]: "malformed",
     GOOD[:-1] + ', "id": null}': "incomplete",
     "{}": "incomplete",
     document(assignments=None): "incomplete",
@@ -52,6 +55,14 @@ def test_other_values_in_place_of_text_read_as_json(spark, tmp_path):
     assert rows_of(load_edits(edits, str(tmp_path)).select("code", "name")) == [("7", "[true]")]
 
 
+def test_numbers_in_place_of_text_keep_their_spelling(spark, tmp_path):
+    numbers = ["1.10", "20260001.0", "12345678901234567890.5", "1e999", "-0", "[1.50,2E3]"]
+    codes = {**dict(zip(numbers, numbers)), '{"a": 1, "a": "한"}': '{"a":"한"}', '"x:1.0"': "x:1.0"}
+    edits = [(n, at(0), 0, "upsert", GOOD.replace('"01"', code)) for n, code in enumerate(codes)]
+    report = load_edits(frame(spark, "course_edits", edits), str(tmp_path))
+    assert [row.code for row in report.orderBy("edit_id").collect()] == list(codes.values())
+
+
 def test_merges_continue_from_the_stored_catalog(spark, tmp_path):
     courses = frame(spark, "courses", [{"course_pos": pos, "name": "old"} for pos in (0, 1, 2)])
 
