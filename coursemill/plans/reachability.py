@@ -1,86 +1,85 @@
-"""Shortest hop counts from many starting nodes.
+"""Shortest hop counts from many starting nodes, by a search that moves only its frontier.
 
-Edges are partitioned by ranges of their source, so nodes with similar names, such as the files of
-a folder, share a task. In each pass a task walks from the nodes whose count has just improved, as
-far as its own edges lead. A further pass is needed only where a way leaves its partition; how the
-edges are partitioned never changes the result.
+The edges, and each set of newly reached nodes, are partitioned once and then stay in place. A pass
+joins the frontier to them in the JVM. Lost partitions are rebuilt from stored tables.
+
+A long chain would take one pass per link. So once a search has gone on for a while, each pass also
+adds shortcuts of twice the length through nodes that hardly branch. Shortcuts are real ways, and a
+node is taken up again if a shorter way reaches it later, so they change only the number of passes.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import chain, groupby
-from operator import itemgetter
+from contextlib import ExitStack
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.plans.joins import lookup, stack
+from coursemill.session import parallelism
 from coursemill.sources.folders import Scratch, materialize
 
-# A task holds about this many edges at a time.
-EDGES_IN_MEMORY = 500_000
-
-_OFFERS = pa.schema({"node": pa.string(), "offer": pa.int32()})
+PASSES_BEFORE_SHORTCUTS = 4
+MAX_SHORTCUT_BRANCHES = 4
+MIN_EDGES_PER_TASK = 50_000
 
 
 def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` that the distinct nodes in `starts` lead to, with its least number of `hops`.
+    """Each `node` that the distinct rows of `starts` lead to, with its least number of `hops`.
 
-    `edges` has the string columns `source` and `target`.
+    `edges` has `source` and `target`. Any other columns of `starts` name separate searches.
     """
-    starts = materialize(starts.select("node", F.lit(0).alias("hops")))
-    with Scratch(edges.sparkSession, "hops") as scratch:
-        edges = scratch.keep(lookup(edges, starts.toDF("target", "hops"), "target", "left_anti"))
-        sources = edges.select(F.col("source").alias("node")).distinct()
-        reached, improved = starts.limit(0), starts.join(sources, "node", "left_semi")
-        while True:
-            merged = scratch.keep(
-                stack(reached, _offers(edges, improved))
-                .groupBy("node")
-                .agg(F.min(F.least("hops", "offer")).alias("hops"), F.min("hops").alias("before"))
-            )
-            reached, improved = merged.drop("before"), merged.where("hops IS DISTINCT FROM before")
-            if improved.isEmpty():
-                return stack(starts, materialize(reached))
+    spark, key = edges.sparkSession, starts.columns
+    with Scratch(spark, "hops") as scratch, ExitStack() as cached:
+        longest = scratch.keep(edges.select("source", "target").distinct())
+        n_edges, length = longest.count(), 1
+        n_tasks = min(parallelism(spark), n_edges // MIN_EDGES_PER_TASK + 2)
 
+        def in_place(rows: DataFrame, *by: str) -> DataFrame:
+            rows = rows.repartition(n_tasks, *by).sortWithinPartitions(*by).persist()
+            cached.callback(rows.unpersist)
+            rows.count()
+            return rows
 
-def _offers(edges: DataFrame, improved: DataFrame) -> DataFrame:
-    """Each `node` that a task can walk to, with the hops that it can `offer`."""
-    return (
-        stack(edges, improved.withColumnRenamed("node", "source"))
-        .select("source", "target", "hops")
-        .repartitionByRange("source")
-        .sortWithinPartitions("source")
-        .mapInArrow(_walk_partition, "node string, offer int")
-    )
+        ways = in_place(longest.withColumn("length", F.lit(length)), "source")
+        found = [scratch.keep(starts.withColumn("hops", F.lit(0)))]
+        # Only the starts that have edges need to take part in the passes.
+        leading_on = longest.select(F.col("source").alias("node")).distinct()
+        frontier = scratch.keep(lookup(found[0], leading_on, "node", "left_semi"))
+        reached = in_place(frontier, *key)
+        for number in count(1):
+            frontier = scratch.keep(_improvements(frontier, ways, reached, n_tasks))
+            if frontier.isEmpty():
+                break
+            found.append(frontier)
+            reached = reached.union(in_place(frontier, *key))
+            if number >= PASSES_BEFORE_SHORTCUTS and 2 * length <= n_edges:
+                longest, length = scratch.keep(_doubled(longest)), 2 * length
+                ways = ways.union(in_place(longest.withColumn("length", F.lit(length)), "source"))
+        return materialize(stack(*found).groupBy(*key).agg(F.min("hops").alias("hops")))
 
 
-def _walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk a partition in bounded pieces, each of which holds all the rows of its sources."""
-    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    piece = []
-    for _, source_rows in groupby(rows, itemgetter(0)):
-        piece.extend(source_rows)
-        if len(piece) >= EDGES_IN_MEMORY:
-            yield _walk(piece)
-            piece = []
-    yield _walk(piece)
+def _improvements(
+    frontier: DataFrame, ways: DataFrame, reached: DataFrame, n_tasks: int
+) -> DataFrame:
+    """The nodes to which the frontier offers fewer hops than they have been reached in."""
+    key = frontier.drop("hops").columns
+    sources = frontier.select(F.col("node").alias("source")).distinct()
+    leaving = ways.join(sources.repartition(n_tasks, "source"), "source", "left_semi")
+    offers = (
+        lookup(frontier, leaving.withColumnRenamed("source", "node"), "node", "inner")
+        .withColumn("node", F.col("target"))
+        .groupBy(*key)
+        .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+        .repartition(n_tasks, *key)
+    )
+    known = reached.toDF(*(f"known_{name}" for name in reached.columns))
+    same = [F.col(name) == F.col(f"known_{name}") for name in key]
+    return offers.join(known, [*same, F.col("known_hops") <= F.col("hops")], "left_anti")
 
 
-def _walk(rows: list[tuple]) -> pa.RecordBatch:
-    """The shortest ways along some edges, from the rows that have hops in place of a target."""
-    targets, queue, offers = defaultdict(list), [], {}
-    for source, target, hops in rows:
-        if target is None:
-            heapq.heappush(queue, (hops, source))
-        else:
-            targets[source].append(target)
-    while queue:
-        hops, source = heapq.heappop(queue)
-        for target in targets.pop(source, ()):
-            if target not in offers:
-                offers[target] = hops + 1
-                heapq.heappush(queue, (hops + 1, target))
-    return pa.record_batch([list(offers), list(offers.values())], _OFFERS)
+def _doubled(ways: DataFrame) -> DataFrame:
+    """Two ways in a row, from and through nodes that only a few ways leave."""
+    narrow = ways.groupBy("source").count().where(F.col("count") <= MAX_SHORTCUT_BRANCHES)
+    ways = lookup(ways, narrow, "source", "left_semi")
+    both = lookup(ways.toDF("source", "via"), ways.toDF("via", "target"), "via", "inner")
+    return both.where("source != target").select("source", "target").distinct()

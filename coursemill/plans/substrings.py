@@ -1,25 +1,33 @@
-"""Substring matching between a table of terms and a table of texts, without trying every pair."""
+"""Substring matching between a table of terms and a table of texts, without trying every pair.
 
-from collections import Counter
-from collections.abc import Iterator
+One pass over a text with an Aho-Corasick automaton finds all of the automaton's terms. While the
+terms measure small, every task builds one automaton of them all. Beyond that they are hashed into
+shards of bounded size, and each task builds that of one shard and scans one lane of the texts.
+"""
+
+import math
+from collections.abc import Iterable
 from functools import partial
-from operator import itemgetter
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.plans.joins import lookup, stack
+from coursemill.plans.arrow_rows import Batches
+from coursemill.plans.joins import stack
+from coursemill.session import parallelism
 
 # Terms are sent to every task only while their total length stays under this setting.
 BROADCAST_CHARS_SETTING = "spark.coursemill.maxBroadcastTermChars"
-DEFAULT_BROADCAST_CHARS = 2_000_000
+CHARS_PER_AUTOMATON = 2_000_000
 
-# In a join, each place in a text is represented by up to this many characters from there on.
-WINDOW = 16
-ANCHOR_SIZES = (1, 2, WINDOW)
+# The hits in about this much text are held at a time.
+CHARS_PER_SCAN = 250_000
 
 _TALLY = "term string, n_texts bigint, n_owners bigint, first_owner bigint, first_text bigint"
 
@@ -30,88 +38,88 @@ def tally_substrings(owners: DataFrame, terms: DataFrame) -> DataFrame:
     `owners` has a unique bigint `owner` and its list of non-null `texts`. `terms` should be a
     stored table of distinct, non-empty terms. Neither texts nor terms have a length limit.
     """
-    limit = int(terms.sparkSession.conf.get(BROADCAST_CHARS_SETTING, str(DEFAULT_BROADCAST_CHARS)))
-    total_chars = terms.agg(F.sum(F.length("term"))).first()[0]
-    tally = _tally_by_automaton if total_chars and total_chars <= limit else _tally_by_join
-    return (
-        tally(owners, terms.select("term"))
-        .groupBy("term")
-        .agg(
-            F.sum("n_texts").alias("n_texts"),
-            F.sum("n_owners").alias("n_owners"),
-            F.min("first_owner").alias("first_owner"),
-            F.min_by("first_text", "first_owner").cast("int").alias("first_text"),
-        )
+    spark, terms = terms.sparkSession, terms.select("term")
+    total_chars = terms.agg(F.sum(F.length("term"))).first()[0] or 0
+    if total_chars <= int(spark.conf.get(BROADCAST_CHARS_SETTING, str(CHARS_PER_AUTOMATON))):
+        shared = spark.sparkContext.broadcast(terms.toArrow()["term"].to_pylist())
+        tallies = owners.mapInArrow(partial(_scan_for_all, shared), _TALLY)
+    else:
+        n_shards = math.ceil(total_chars / CHARS_PER_AUTOMATON)
+        tallies = _in_grid(owners, terms, n_shards).mapInArrow(_scan_for_shard, _TALLY)
+    return tallies.groupBy("term").agg(
+        F.sum("n_texts").alias("n_texts"),
+        F.sum("n_owners").alias("n_owners"),
+        F.min("first_owner").alias("first_owner"),
+        F.min_by("first_text", "first_owner").cast("int").alias("first_text"),
     )
 
 
-def _tally_by_automaton(owners: DataFrame, terms: DataFrame) -> DataFrame:
-    """Partial tallies from one pass over the texts with an Aho-Corasick automaton of all terms."""
-    shared = terms.sparkSession.sparkContext.broadcast(terms.toArrow()["term"].to_pylist())
-    return owners.mapInArrow(partial(_scan_partition, shared), _TALLY)
+def _in_grid(owners: DataFrame, terms: DataFrame, n_shards: int) -> DataFrame:
+    """One partition per shard and lane, with the shard's terms ahead of the lane's owners."""
+    n_lanes = math.ceil(parallelism(terms.sparkSession) / n_shards)
 
+    def dealt(rows: DataFrame, key: str, own: str, n_own: int, other: str, n_other: int):
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
+        return rows.withColumn(own, F.pmod(F.hash(key), n_own)).withColumn(other, every_other)
 
-def _scan_partition(
-    terms: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    automaton = ahocorasick.Automaton()
-    for term in terms.value:
-        automaton.add_word(term, term)
-    automaton.make_automaton()
-    n_texts, n_owners, firsts = Counter(), Counter(), {}
-    for batch in batches:
-        for owner, texts in zip(batch["owner"].to_pylist(), batch["texts"].to_pylist()):
-            places = {}
-            for position, text in reversed(list(enumerate(texts))):
-                found = dict.fromkeys(map(itemgetter(1), automaton.iter(text)), (owner, position))
-                n_texts.update(found.keys())
-                places |= found
-            n_owners.update(places.keys())
-            firsts |= {term: at for term, at in places.items() if at <= firsts.get(term, at)}
-    if firsts:
-        rows = ((term, n_texts[term], n_owners[term], *first) for term, first in firsts.items())
-        names = ["term", "n_texts", "n_owners", "first_owner", "first_text"]
-        yield pa.record_batch(list(map(list, zip(*rows))), names)
-
-
-def _tally_by_join(owners: DataFrame, terms: DataFrame) -> DataFrame:
-    """Partial tallies from equi-joins alone, for any number of terms.
-
-    A term's anchor is its first few characters. Wherever an anchor occurs, the text is cut to each
-    length that a term with that anchor has, and the cuts are joined to the terms. Work per place
-    thus depends on the number of such lengths, not on the number of terms. Terms longer than the
-    window go back to the whole text for their cut.
-    """
-    identity = ["owner", "position"]
-    texts = owners.select("owner", F.posexplode("texts").alias("position", "text"))
-    size = F.length("term")
-    anchors = terms.groupBy(F.left("term", _anchor_size(size)).alias("anchor")).agg(
-        F.collect_set(size).alias("sizes")
+    both = stack(
+        dealt(terms, "term", "shard", n_shards, "lane", n_lanes),
+        dealt(owners, "owner", "lane", n_lanes, "shard", n_shards),
     )
-    windows = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{WINDOW}}}))."), 1)
-    places = (
-        texts.select(*identity, F.posexplode(windows).alias("offset", "window"))
-        .withColumn("anchor_size", F.explode(F.lit(list(ANCHOR_SIZES))))
-        .where(F.col("anchor_size") <= F.length("window"))
-        .withColumn("anchor", F.left("window", "anchor_size"))
-    )
-    cuts = lookup(places, anchors, "anchor", "inner").withColumn("size", F.explode("sizes"))
-    short = cuts.where(F.col("anchor_size") < WINDOW).select(
-        *identity, F.left("window", "size").alias("term")
-    )
-    long = lookup(cuts.where(F.col("anchor_size") == WINDOW), texts, identity, "inner").select(
-        *identity, F.substr("text", F.col("offset") + 1, "size").alias("term")
-    )
-    return (
-        lookup(stack(short, long), terms, "term", "left_semi")
-        .groupBy("term", F.col("owner").alias("first_owner"))
-        .agg(
-            F.countDistinct("position").alias("n_texts"),
-            F.lit(1).alias("n_owners"),
-            F.min("position").alias("first_text"),
-        )
+    cell = F.col("shard") * n_lanes + F.col("lane")
+    return both.repartitionById(n_shards * n_lanes, cell).sortWithinPartitions(F.isnull("term"))
+
+
+def _scan_for_all(terms: Broadcast, batches: Batches) -> Batches:
+    return _tally(terms.value, batches)
+
+
+def _scan_for_shard(batches: Batches) -> Batches:
+    terms = []
+    for batch in batches:
+        terms += batch["term"].drop_null().to_pylist()
+        if batch["term"].null_count:
+            yield from _tally(terms, chain([batch.filter(batch["term"].is_null())], batches))
+
+
+def _tally(terms: list[str], batches: Iterable[pa.RecordBatch]) -> Batches:
+    if not terms:
+        return
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, term in enumerate(terms):
+        automaton.add_word(term, number)
+    automaton.make_automaton()
+    lengths = np.array(list(map(len, terms)))
+    n_texts, n_owners, first_owner, first_text = np.zeros((4, len(terms)), np.int64)
+    for some in chain.from_iterable(map(_scan_sized, batches)):
+        term, owner, position = _hits(automaton, lengths, some.sort_by("owner"))
+        new_term = np.diff(term, prepend=-1) != 0
+        new_owner = new_term | (owner != np.roll(owner, 1))
+        first = new_term & ((n_texts[term] == 0) | (owner < first_owner[term]))
+        first_owner[term[first]], first_text[term[first]] = owner[first], position[first]
+        np.add.at(n_texts, term, 1)
+        np.add.at(n_owners, term[new_owner], 1)
+    names = [field.split()[0] for field in _TALLY.split(",")]
+    yield pa.record_batch([terms, n_texts, n_owners, first_owner, first_text], names).filter(
+        n_texts > 0
     )
 
 
-def _anchor_size(term_size: Column) -> Column:
-    return F.greatest(*(F.when(term_size >= size, size) for size in ANCHOR_SIZES))
+def _scan_sized(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    joined = pc.binary_join(batch["texts"].cast(pa.list_(pa.string())), "")
+    sizes = pc.utf8_length(joined).to_numpy()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHARS_PER_SCAN, prepend=-1))
+    return [batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)])]
+
+
+def _hits(automaton: ahocorasick.Automaton, lengths: np.ndarray, owners: pa.RecordBatch) -> tuple:
+    """The term number, owner and text position of each distinct hit, sorted by term and text."""
+    texts, rows = owners["texts"].flatten(), pc.list_parent_indices(owners["texts"]).to_numpy()
+    bounds = np.append(0, np.cumsum(pc.utf8_length(texts).to_numpy()))
+    found = chain.from_iterable(automaton.iter("".join(texts.to_pylist())))
+    last, term = np.fromiter(found, np.int64).reshape(-1, 2).T
+    text = np.searchsorted(bounds, last, "right") - 1
+    within_one = last - lengths[term] + 1 >= bounds[text]
+    pairs = np.sort((term * len(bounds) + text)[within_one])
+    term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(bounds))
+    return term, owners["owner"].to_numpy()[rows[text]], text - np.searchsorted(rows, rows[text])

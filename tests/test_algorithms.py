@@ -5,17 +5,16 @@ import random
 import numpy as np
 import pytest
 
-from coursemill.plans import components, page_rank, reachability
+from coursemill.plans import components, page_rank, reachability, substrings
 from coursemill.plans.intervals import least_open_value, value_as_of
 from coursemill.plans.substrings import BROADCAST_CHARS_SETTING, tally_substrings
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of, settings, shuffled_bytes
 
 
 @pytest.fixture
 def scattered(spark, monkeypatch):
     """Keep small graphs spread over many tasks, so that no task sees enough to finish alone."""
-    for module in (components, reachability):
-        monkeypatch.setattr(module, "EDGES_IN_MEMORY", 100)
+    monkeypatch.setattr(components, "EDGES_IN_MEMORY", 100)
     spread = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "60",
@@ -46,6 +45,16 @@ def test_hops_along_a_long_chain_with_cycles_and_a_late_shortcut(spark, scattere
     assert dict(rows_of(hops)) == expected | {"via": 1}
 
 
+def test_further_passes_do_not_shuffle_the_edges_again(spark, at_scale):
+    def shuffled(depth: int) -> int:
+        chain = spark.range(depth).selectExpr("id AS source", "id + 1 AS target")
+        elsewhere = spark.range(100, 50_000).selectExpr("xxhash64(id)", "xxhash64(-id)")
+        start, edges = spark.range(1).toDF("node"), chain.union(elsewhere)
+        return shuffled_bytes(spark, lambda: reachability.hop_counts(start, edges))
+
+    assert shuffled(3) < 1.05 * shuffled(0)
+
+
 @pytest.mark.parametrize("hub_edges", [page_rank.HUB_EDGES, 3])
 def test_page_rank_solves_its_equations(spark, monkeypatch, hub_edges):
     monkeypatch.setattr(page_rank, "HUB_EDGES", hub_edges)
@@ -85,8 +94,10 @@ def test_least_value_among_many_overlapping_spans(spark, at_scale):
     assert [row.value for row in found] == [least(*moment) for moment in moments]
 
 
-@pytest.mark.parametrize("broadcast_chars", ["0", "100000"], ids=["join", "automaton"])
-def test_substrings_of_every_length(spark, broadcast_chars):
+@pytest.mark.parametrize("broadcast_chars", ["0", "100000"], ids=["shards", "broadcast"])
+def test_substrings_of_every_length(spark, monkeypatch, broadcast_chars):
+    monkeypatch.setattr(substrings, "CHARS_PER_AUTOMATON", 2500)
+    monkeypatch.setattr(substrings, "CHARS_PER_SCAN", 100)
     draw = random.Random(0)
     owners = [
         (owner, ["".join(draw.choices("a한🌱\n.", k=draw.randrange(60))) for _ in range(owner % 4)])
