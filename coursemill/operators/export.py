@@ -26,7 +26,7 @@ from coursemill.plans.joins import stack
 from coursemill.plans.ranking import number_rows
 from coursemill.sources.file_tree import storable, write_tree
 from coursemill.sources.folders import write_text
-from coursemill.sources.versions import Versions
+from coursemill.sources.in_place import replacing
 
 CARDS_PER_PAGE = 100
 GROUP_SIZE = 1000
@@ -46,6 +46,7 @@ _DOCUMENT = (
     '<title>{}</title><link rel="stylesheet" href="{}style.css"></head>\n<body>{}</body></html>\n'
 )
 _REDIRECT = '<!doctype html>\n<meta http-equiv="refresh" content="0; url={}">\n'
+_GONE = '<!doctype html>\n<meta charset="utf-8"><meta name="robots" content="noindex">삭제된 페이지\n'
 
 
 def _html(template: str, *texts: Column | str) -> Column:
@@ -203,11 +204,12 @@ def render_pages(courses: DataFrame, files: DataFrame, files_url: str) -> DataFr
 def export_site(
     courses: DataFrame, files: DataFrame, root: str, files_url: str = "/"
 ) -> DataFrame:
-    """Write the site as a new version of `root`, and return the list of its pages.
+    """Write the site into `root`, and return the list of its pages.
 
-    `root/index.html` is pointed at the new version only once that is complete, so readers never
-    see a mix of two exports. Links lead to the stored files hosted at `files_url`; if that is
-    empty, the files are copied into the export instead.
+    A page keeps its address from one export to the next. What an earlier export wrote and this one
+    lacks is overwritten with a notice that it is gone. Links lead to the stored files hosted at
+    `files_url`; if that is empty, the files are copied into the export instead, and any that the
+    storage cannot hold are listed too, with their `problem`.
     """
     spark = courses.sparkSession
     pages = render_pages(courses, files, files_url or "../../../files/")
@@ -215,10 +217,8 @@ def export_site(
         bundled = storable(files).withColumn("path", labels.fill("files/{}", F.col("path")))
         pages = stack(pages, bundled)
     pages = pages.withColumn("n_bytes", F.octet_length("content").cast("bigint"))
-    with Versions(spark, root).write() as folder:
-        written = write_tree(pages, folder)
-        write_text(spark, f"{folder}/style.css", _STYLE)
-        write_text(spark, f"{folder}/index.html", _REDIRECT.format(FRONT_PAGE))
-    version = folder.rpartition("/")[2]
-    write_text(spark, f"{root}/index.html", _REDIRECT.format(f"{version}/{FRONT_PAGE}"))
-    return written.where(F.col("kind").isNotNull())
+    with replacing(root, pages, _GONE.encode()):
+        written = write_tree(pages, root)
+        write_text(spark, f"{root}/style.css", _STYLE)
+        write_text(spark, f"{root}/index.html", _REDIRECT.format(FRONT_PAGE))
+    return written.where(F.isnotnull("kind") | F.isnotnull("problem"))

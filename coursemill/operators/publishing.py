@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from coursemill.operators import flatten
 from coursemill.plans.joins import stack
-from coursemill.sources.versions import publish_tables
 
 # The published child tables, and the column that reports each one's rows.
 COUNT_COLUMNS = {
@@ -15,20 +14,19 @@ COUNT_COLUMNS = {
     "run_groups": "n_run_groups",
     "commands": "n_commands",
 }
+TABLE_NAMES = ("courses", *COUNT_COLUMNS)
 
 
-def publish_catalog(courses: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Write six flat tables as one new version of `root`, and read them back."""
-    fields = ("id", "title", "date", "summary", "preview")
-    return publish_tables(
-        root,
-        courses=courses.drop("assignments"),
-        assignments=flatten.assignments(courses, *fields),
-        assignment_tags=flatten.tags(courses),
-        attachments=flatten.attachments(courses),
-        run_groups=flatten.run_groups(courses).drop("commands"),
-        commands=flatten.commands(courses),
-    )
+def flat_tables(courses: DataFrame) -> dict[str, DataFrame]:
+    """The six tables that are published, by name."""
+    return {
+        "courses": courses.drop("assignments"),
+        "assignments": flatten.assignments(courses, "id", "title", "date", "summary", "preview"),
+        "assignment_tags": flatten.tags(courses),
+        "attachments": flatten.attachments(courses),
+        "run_groups": flatten.run_groups(courses).drop("commands"),
+        "commands": flatten.commands(courses),
+    }
 
 
 def published_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,7 +1,7 @@
 """A folder tree as a table of `path` and `content`, read and written by the executors.
 
 Spark's own file sources skip empty files and names that start with '_' or '.', all of which a web
-server delivers. Tasks here use Arrow's file systems instead, so the root must be on storage that
+server delivers. Tasks here open the files themselves instead, so the root must be on storage that
 every executor reaches: HDFS, S3, GCS, Azure or a shared mount.
 """
 
@@ -11,20 +11,18 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.paths import parent_folders
+from coursemill.plans.arrow_rows import Batches, rows_in
 from coursemill.plans.joins import stack
 from coursemill.session import parallelism
-from coursemill.sources.folders import as_uri, make_folder, materialize, open_folder
+from coursemill.sources.folders import as_uri, make_folder, materialize
+from coursemill.sources.stores import ImpossiblePath, open_store
 
 MAX_NAME_BYTES = 255
 
-# File systems on which folders need not be made.
-OBJECT_STORES = ("s3", "gcs")
-
 # How many folders one task lists before it hands the rest back to be shared out. The first pass
 # has a single task, so it stops early.
 FIRST_PASS_FOLDERS = 64
@@ -36,8 +34,6 @@ BYTES_PER_TASK = 128 << 20
 ROWS_PER_BATCH = 4096
 BYTES_PER_BATCH = 16 << 20
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def storable(files: DataFrame) -> DataFrame:
     """The files whose paths a folder tree can hold. None of them can leave the root."""
@@ -55,13 +51,15 @@ def storable(files: DataFrame) -> DataFrame:
 def write_tree(files: DataFrame, root: str) -> DataFrame:
     """Write each `content` to its storable `path` under `root`; return the rest of each row.
 
+    A file that this store cannot hold is set aside, with the reason in the added column `problem`.
     A repeated task writes the same bytes to the same paths, so retries are harmless.
     """
     spark = files.sparkSession
     make_folder(spark, root)
     spread = files.repartition("path").sortWithinPartitions("path")
     write = partial(_write_files, as_uri(spark, root))
-    return materialize(spread.mapInArrow(write, files.drop("content").schema))
+    outcome = files.drop("content").withColumn("problem", F.lit(None).cast("string"))
+    return materialize(spread.mapInArrow(write, outcome.schema))
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -115,45 +113,45 @@ def _in_batches(rows: Iterable[tuple], name: str, kind: pa.DataType) -> Batches:
 
 
 def _write_files(uri: str, batches: Batches) -> Batches:
-    system, base = open_folder(uri)
-    made = ""
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-            folder = path.rpartition("/")[0]
-            if folder != made and system.type_name not in OBJECT_STORES:
-                system.create_dir(base + folder)
-                made = folder
-            with system.open_output_stream(base + path, compression=None) as stream:
+    store = open_store(uri)
+
+    def write(path: str, content: bytes) -> str | None:
+        try:
+            with store.create(path) as stream:
                 stream.write(content)
-        yield batch.drop_columns("content")
+        except ImpossiblePath as reason:
+            return str(reason)
+        return None
+
+    for batch in batches:
+        files = rows_in([batch], "path", "content")
+        problems = pa.array([write(path, content) for path, content in files], pa.string())
+        yield batch.drop_columns("content").append_column("problem", problems)
 
 
 def _list_folders(uri: str, budget: int, batches: Batches) -> Batches:
     """Walk down from the given folders. Those left unlisted come back with a null size."""
-    system, base = open_folder(uri)
+    store = open_store(uri)
 
     def found() -> Iterator[tuple]:
-        folders = deque(_paths(batches))
-        remaining = len(folders) + budget
-        while folders and remaining:
-            remaining -= 1
-            for entry in system.get_file_info(fs.FileSelector(base + folders.popleft())):
-                if entry.type == fs.FileType.Directory:
-                    folders.append(entry.path.removeprefix(base))
-                elif entry.is_file:
-                    yield entry.path.removeprefix(base), entry.size, 0
-        for folder in folders:
-            yield folder, None, 0
+        folders, remaining = deque(_paths(batches)), budget
+        while folders:
+            for path, size in store.entries(folders.popleft()):
+                if size is None and remaining:
+                    folders.append(path)
+                    remaining -= 1
+                else:
+                    yield path, size, 0
 
     return _in_batches(found(), "n_bytes", pa.int64())
 
 
 def _read_files(uri: str, batches: Batches) -> Batches:
-    system, base = open_folder(uri)
+    store = open_store(uri)
 
     def contents() -> Iterator[tuple]:
         for path in _paths(batches):
-            with system.open_input_file(base + path) as stream:
+            with store.open(path) as stream:
                 content = stream.read()
             yield path, content, len(content)
 

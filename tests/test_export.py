@@ -35,7 +35,7 @@ def crawl(root: Path) -> dict[str, Page]:
             inner = (link for link in pages[path].links if not link.startswith(("/", "http")))
             waiting += [path.parent / link for link in inner if link.endswith(".html")]
     del pages[root / "index.html"]
-    return {"/".join(path.relative_to(root).parts[1:]): page for path, page in pages.items()}
+    return {path.relative_to(root).as_posix(): page for path, page in pages.items()}
 
 
 def test_every_course_and_assignment_has_a_reachable_page(spark, odd_site, tmp_path, monkeypatch):
@@ -66,8 +66,23 @@ def test_bundled_export_escapes_text_and_a_rerun_replaces_it(spark, tmp_path):
     detail = pages["courses/0/7/0.html"]
     assert hostile in detail.text and "print('<script>')" in detail.text
     assert not any(urlsplit(link).scheme for link in detail.links)
-    (folder,) = root.glob("*/courses/0/7")
+    folder = root / "courses/0/7"
     assert (folder / unquote(urlsplit(detail.links[-1]).path)).read_bytes() == b"print('<script>')"
 
     static_site_export(spark, write_site(tmp_path / "empty"), str(root))
     assert list(crawl(root)) == [export.FRONT_PAGE]
+
+
+def test_a_removed_course_leaves_no_text_and_other_addresses_stay(spark, tmp_path):
+    def course(position: int, name: str) -> dict:
+        return {"course_pos": position, "name": name, "assignments": [{"title": f"{name} one"}]}
+
+    root, kept = tmp_path / "site", course(1, "Staying")
+    both = write_site(tmp_path / "both", courses=[kept, course(2, "Withdrawn")])
+    before = static_site_export(spark, both, str(root)).collect()
+    (root / "courses" / "own.txt").write_text("put here by hand")
+    after = static_site_export(spark, write_site(tmp_path / "one", courses=[kept]), str(root))
+    assert {row.path for row in after.collect()} == {r.path for r in before if r.course_pos != 2}
+    assert not any(b"Withdrawn" in path.read_bytes() for path in root.rglob("*") if path.is_file())
+    assert "Staying one" in crawl(root)["courses/0/1/0.html"].text
+    assert (root / "courses" / "own.txt").read_text() == "put here by hand"

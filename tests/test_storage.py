@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from coursemill import cli
 from coursemill.jobs import catalog
+from coursemill.jobs.files import content_scan
 from coursemill.sources import file_tree
 from coursemill.sources.folders import Scratch, shared_root
+from coursemill.sources.in_place import publish_in_place
 from coursemill.sources.site import Site
 from coursemill.sources.versions import Versions, publish_tables
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, frame, read_rows, rows_of, write_site
 
 
 @pytest.mark.parametrize("file_format", ["json", "orc"])
@@ -21,6 +23,45 @@ def test_catalog_survives_a_round_trip(spark, odd_site, tmp_path, file_format):
     Site(spark, odd_site).courses.write.save(f"{tmp_path}/courses.{file_format}", file_format)
     loaded = catalog.catalog_scan(spark, str(tmp_path), file_format)
     assert_same_rows(loaded, read_rows(odd_site, "courses"))
+    landing = catalog.landing_page
+    assert rows_of(landing(spark, str(tmp_path))) == rows_of(landing(spark, odd_site))
+
+
+def test_a_delivered_course_must_have_a_position(spark, tmp_path):
+    (tmp_path / "courses.json").write_text('{"id": "a"}')
+    with pytest.raises(PySparkException, match="has no course_pos"):
+        catalog.catalog_totals(spark, str(tmp_path)).collect()
+
+
+def test_jobs_leave_the_settings_of_their_session_alone(spark, odd_site):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = session.conf.getAll
+    catalog.landing_page(session, odd_site).collect()
+    assert session.conf.getAll == before
+
+
+def test_published_tables_are_replaced_at_fixed_paths(spark, tmp_path):
+    for n_rows in (30, 1):
+        publish_in_place(str(tmp_path), {"numbers": spark.range(0, n_rows, 1, min(n_rows, 3))})
+        assert len(read_rows(str(tmp_path), "numbers")) == n_rows
+    spark.range(1).write.parquet(f"{tmp_path}/foreign.parquet")
+    with pytest.raises(FileExistsError):
+        publish_in_place(str(tmp_path), {"foreign": spark.range(2)})
+
+
+def test_a_path_of_5000_bytes_comes_back_unchanged(spark, tmp_path):
+    stored = {"/".join(["n" * 200] * 25): "far", "near": "by"}
+    site = write_site(tmp_path / "site", site_files=[(p, t.encode()) for p, t in stored.items()])
+    scanned = content_scan(spark, site, str(tmp_path / "out"))
+    assert dict(rows_of(scanned.select("path", "text"))) == stored
+
+
+def test_a_file_that_the_store_cannot_hold_is_set_aside(spark, tmp_path):
+    (tmp_path / "taken").mkdir()
+    stored = frame(spark, "site_files", [("taken", b"1"), ("free", b"2")])
+    problems = dict(rows_of(file_tree.write_tree(stored, str(tmp_path))))
+    assert problems["taken"] and not problems["free"]
 
 
 def test_publishing_twice_leaves_the_same_counts(spark, odd_site, tmp_path):
