@@ -1,19 +1,25 @@
 """The catalog: its pages, flat listings, checks and summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursemill.operators import (
     courses,
+    data_module,
     details,
     export,
     facets,
     families,
     flatten,
+    importing,
     publishing,
     quality,
 )
+from coursemill.plans.joins import stack
 from coursemill.sources.folders import output_folder
+from coursemill.sources.in_place import publish_in_place
 from coursemill.sources.site import Site, read_catalog
+from coursemill.sources.versions import Versions, publish_tables
 
 
 def catalog_scan(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
@@ -135,10 +141,45 @@ def course_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the catalog as six flat tables, and count each course's rows in them."""
-    root = output_folder(spark, output_dir)
-    tables = publishing.publish_catalog(Site(spark, data_dir).courses, root)
-    return publishing.published_counts(tables)
+    """Publish the catalog as six flat tables, and count each course's rows in them.
+
+    In `output_dir`, each table is always at `<table>.parquet`.
+    """
+    tables = publishing.flat_tables(Site(spark, data_dir).courses)
+    if output_dir:
+        return publishing.published_counts(publish_in_place(output_dir, tables))
+    return publishing.published_counts(publish_tables(output_folder(spark, None), **tables))
+
+
+def catalog_import(
+    spark: SparkSession, data_dir: str, delivery: str | None = None, file_format: str = "json"
+) -> DataFrame:
+    """Make a delivery the site's catalog, quarantine its bad records, and count both by position.
+
+    By default the delivery is `courses.<file_format>` in the site's folder.
+    """
+    location = delivery or f"{data_dir}/courses.{file_format}"
+    tables = importing.import_catalog(spark, location, file_format, data_dir)
+    taken = tables["courses"].select(F.lit(importing.OK).alias("status"), "course_pos")
+    records = stack(taken, tables["quarantine"]).groupBy("status", "course_pos")
+    return records.agg(F.count("*").alias("n_records"))
+
+
+def catalog_module_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    published_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild the catalog from its published tables as the data module that the page loads.
+
+    Without `published_dir`, the site's catalog is published first.
+    """
+    if published_dir is None:
+        published_dir = output_folder(spark, None)
+        publish_tables(published_dir, **publishing.flat_tables(Site(spark, data_dir).courses))
+    tables = {name: Versions(spark, published_dir).read(name) for name in publishing.TABLE_NAMES}
+    return data_module.export_module(tables, output_folder(spark, output_dir))
 
 
 def static_site_export(

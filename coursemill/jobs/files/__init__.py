@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemill.operators import files
+from coursemill.operators import archives, files, repair
 from coursemill.sources.file_tree import read_tree, storable, write_tree
 from coursemill.sources.folders import output_folder
 from coursemill.sources.site import Site
@@ -14,11 +14,14 @@ def content_scan(
 ) -> DataFrame:
     """Read every file of a folder tree whole, as text.
 
-    Without `tree_dir`, the site's stored files are first laid out as such a tree.
+    Without `tree_dir`, the site's stored files are first laid out as such a tree. Any that the
+    storage cannot hold are listed beside it, with the reason, in the table `set_aside`.
     """
     if tree_dir is None:
-        with Versions(spark, output_folder(spark, output_dir)).write() as tree_dir:
-            write_tree(storable(Site(spark, data_dir).files), tree_dir)
+        with Versions(spark, output_folder(spark, output_dir)).write() as version:
+            tree_dir = f"{version}/tree"
+            outcomes = write_tree(storable(Site(spark, data_dir).files), tree_dir)
+            outcomes.dropna().write.parquet(f"{version}/set_aside")
     return files.file_texts(read_tree(spark, tree_dir))
 
 
@@ -61,6 +64,20 @@ def reachable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.reachable_files(site.files, site.courses)
 
 
+def catalog_link_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a copy of the catalog with misspelt paths and run folders corrected, and a log."""
+    site = Site(spark, data_dir)
+    return repair.repair_catalog(site.courses, site.files, output_folder(spark, output_dir))
+
+
+def course_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pack each course and all the files that it needs into a ZIP archive, and list them."""
+    site = Site(spark, data_dir)
+    return archives.archive_courses(site.courses, site.files, output_folder(spark, output_dir))
+
+
 def file_open_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the traffic per opened link, and show the dead links that readers hit."""
     site = Site(spark, data_dir)

@@ -8,7 +8,7 @@ from coursemill.functions.text import decode_text, nfc
 from coursemill.operators import flatten
 from coursemill.operators.events import OPEN_FILE, is_kind
 from coursemill.operators.flatten import ASSIGNMENT_KEY
-from coursemill.plans.joins import lookup
+from coursemill.plans.joins import lookup, stack
 from coursemill.plans.reachability import hop_counts
 
 
@@ -120,6 +120,11 @@ def link_audit(courses: DataFrame, files: DataFrame) -> DataFrame:
 
 def run_folder_audit(courses: DataFrame, files: DataFrame) -> DataFrame:
     """Whether the folder of each `cd` command exists, taken literally from the site's root."""
+    return run_folders(courses, files).drop("command", "nearest")
+
+
+def run_folders(courses: DataFrame, files: DataFrame) -> DataFrame:
+    """Each `cd` command's `target` and `status`, and the `nearest` folder in any Unicode form."""
     argument = F.trim(F.substr("command", F.lit(len("cd ") + 1)))
     unquoted = F.regexp_replace(argument, r'(?s)\A"(.*)"\z', "$1")
     targets = (
@@ -129,11 +134,14 @@ def run_folder_audit(courses: DataFrame, files: DataFrame) -> DataFrame:
         .withColumn("composed", nfc(F.col("target")))
     )
     folders = _folders(files).select(F.col("folder").alias("target")).distinct()
-    composed = folders.select(nfc(F.col("target")).alias("composed")).distinct()
+    composed = folders.withColumn("composed", nfc(F.col("target")))
+    nearest = composed.groupBy("composed").agg(F.min("target").alias("nearest"))
     targets = lookup(targets, folders.withColumn("exact", F.lit("ok")), "target")
-    targets = lookup(targets, composed.withColumn("similar", F.lit("form_mismatch")), "composed")
-    status = F.coalesce("exact", "similar", F.lit("missing")).alias("status")
-    return targets.select(*ASSIGNMENT_KEY, "group_pos", "command_pos", "target", status)
+    inexact = F.when(F.isnull("nearest"), "missing").otherwise("form_mismatch")
+    status = F.coalesce("exact", inexact).alias("status")
+    return lookup(targets, nearest, "composed").select(
+        *ASSIGNMENT_KEY, "group_pos", "command_pos", "command", "target", status, "nearest"
+    )
 
 
 def _with_named(files: DataFrame, courses: DataFrame) -> DataFrame:
@@ -163,19 +171,37 @@ def orphan_files(files: DataFrame, courses: DataFrame) -> DataFrame:
     )
 
 
-def reachable_files(files: DataFrame, courses: DataFrame) -> DataFrame:
-    """Files that the catalog names, and those that its HTML pages lead to, with the fewest hops."""
+def _page_links(files: DataFrame) -> DataFrame:
+    """The `source` and `target` of every link in an HTML page that stays within the root."""
     path = F.col("path")
     pages = files.where(F.lower(path).endswith(".html") | F.lower(path).endswith(".htm"))
     values = F.array_distinct(markup.link_values(decode_text(F.col("content"))))
     links = pages.select("path", F.explode(values).alias("value")).select(
         path.alias("source"), paths.resolve_relative(path, F.col("value")).alias("target")
     )
+    return links.dropna()
+
+
+def reachable_files(files: DataFrame, courses: DataFrame) -> DataFrame:
+    """Files that the catalog names, and those that its HTML pages lead to, with the fewest hops."""
     named = _with_named(files.select("path"), courses).where("is_named")
-    reached = hop_counts(named.select(path.alias("node")), links.dropna())
+    reached = hop_counts(named.select(F.col("path").alias("node")), _page_links(files))
     return reached.toDF("path", "hops").join(files.select("path", _size()), "path")
 
 
+def course_files(files: DataFrame, courses: DataFrame) -> DataFrame:
+    """Each `course_pos` with each `path` that it leads to. Targets of dead links are among them."""
+    named = flatten.references(courses).where("path != ''").select("course_pos", "path").distinct()
+    stored = files.select("path", paths.folder_prefix("path").alias("prefix"))
+    covered = lookup(named.toDF("course_pos", "folder"), _folders(files), "folder", "inner")
+    starts = stack(
+        lookup(named, stored, "path", "left_semi"),
+        lookup(stored, covered.select("course_pos", "prefix").distinct(), "prefix", "inner"),
+    )
+    starts = starts.select("course_pos", F.col("path").alias("node")).distinct()
+    return hop_counts(starts, _page_links(files)).select("course_pos", F.col("node").alias("path"))
+
+
 def file_open_counts(events: DataFrame, files: DataFrame) -> DataFrame:
     """Traffic per opened link, traced to its file. A null `path` marks a dead link."""
     opens = (
