@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,32 +13,32 @@ from coursemill.session import build_session
 JOB_MODULES = (catalog, search, edits, files, readers, streams, learning, exercises)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made job by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="coursemill", description="Run a job on a site.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="coursemill", description="Run a job on stored tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder that holds the site's tables")
+        command.add_argument("data_dir", help="folder that holds the tables")
         command.add_argument("--save", help="new folder for the result; without it, rows are shown")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(_parser(modules).parse_args(argv))
     job, destination = options.pop("job"), options.pop("save")
     result = job(build_session(), **options)
     if destination:
