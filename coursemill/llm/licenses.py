@@ -139,5 +139,7 @@ def _scanner(templates: list[tuple[str, str]]) -> Kernel:
         covered = {place for start, n, *_ in matches for place in range(start, start + n)}
         return len(words), len(covered) / max(len(words), 1), matches
 
-    result = pa.struct({"n_words": pa.int64(), "coverage": pa.float64(), "matches": pa.list_(_MATCH)})
+    result = pa.struct(
+        {"n_words": pa.int64(), "coverage": pa.float64(), "matches": pa.list_(_MATCH)}
+    )
     return lambda texts: pa.array(map(scan, texts.cast(pa.binary()).to_pylist()), result)

@@ -163,7 +163,8 @@ class _Linker:
         shortlist = self._shortlist(self._remaining_tiles(self._scratch.keep(crowd)))
         if shortlist.isEmpty():
             return components
-        return connected_components(components.toDF(*links.columns).union(self._confirmed(shortlist)))
+        known = components.toDF(*links.columns)
+        return connected_components(known.union(self._confirmed(shortlist)))
 
     def _n_tiles(self, seats: Column) -> Column:
         return F.ceil(seats / self._tile_size)
@@ -185,7 +186,7 @@ class _Linker:
         )
         seated = lookup(members, large, "leader").withColumn("column", F.explode(tiles))
         return seated.withColumns(
-            {"row": F.lit(0), "component": F.col("node"), "asks": F.lit(True), "answers": F.lit(True)}
+            dict(row=F.lit(0), component=F.col("node"), asks=F.lit(True), answers=F.lit(True))
         )
 
     def _remaining_tiles(self, crowd: DataFrame) -> DataFrame:

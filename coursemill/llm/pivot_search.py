@@ -121,5 +121,5 @@ class _Pivots:
             scores[some] = (queries.points[who[some]] * group.points[what[some]]).sum(axis=1)
         if scores.dtype.kind == "i":
             rough = rough[who, what]
-            scores = np.select([rough >= _LARGEST, rough <= -_LARGEST], [_LARGEST, -_LARGEST], scores)
+            scores[rough >= _LARGEST], scores[rough <= -_LARGEST] = _LARGEST, -_LARGEST
         return who, what, -scores

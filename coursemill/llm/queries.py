@@ -1,22 +1,24 @@
-"""Ready-made jobs: each operator with its production settings, over a whole corpus folder.
+"""Ready-made jobs: each operator with its production settings, over a whole corpus folder."""
 
-The folder holds the Parquet tables `documents` (doc_id, text, lang, source, n_chars), `embeddings`
-(vec_id, embedding), `pages` (page_id, url) and `labels` (doc_id, quality, toxic).
-"""
-
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.llm import bpe
-from coursemill.llm.columns import constant_array
+from coursemill.llm.corpus import (
+    BYTE_TOKENIZER,
+    MIX,
+    WORD_TOKENIZER,
+    read_table,
+    rotating_weights,
+    token_digests,
+    tokenizer_path,
+)
 from coursemill.llm.hilbert_shards import write_shards
 from coursemill.llm.language_id import identify_languages, learn_languages
 from coursemill.llm.license_templates import NAMES, NOTICES
 from coursemill.llm.licenses import scan_licenses
 from coursemill.llm.minhash import Similarity
-from coursemill.llm.mixing import Recipe, mix_report
+from coursemill.llm.mixing import mix_report
 from coursemill.llm.near_duplicates import near_duplicate_groups
 from coursemill.llm.pivot_search import build_pivot_index, top_inner_products
 from coursemill.llm.projection_search import build_projection_index, nearest_neighbours
@@ -25,9 +27,6 @@ from coursemill.llm.url_rules import host_of, judge_urls, mine_rules, path_of
 from coursemill.plans.joins import lookup
 from coursemill.sources.folders import output_folder
 
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-WORD_TOKENIZER = "word_bpe_49k.json"
-
 # Decisions made by hand, which no mined rule overrules.
 URL_OVERRIDES = {
     "org/": "allow",
@@ -40,36 +39,6 @@ URL_OVERRIDES = {
 # Words that label a host as unwanted for the rule miner, whether or not anyone read its pages.
 UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
 
-# Sources in order of name take these weights in turn.
-SOURCE_WEIGHTS = (5, 2, 1)
-MIX = Recipe(budget=1.5, max_epochs=2)
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
-def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
-    """A vocabulary file in the given folder, or else in the one that TOKENIZER_DIR names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
-def rotating_weights(docs: DataFrame) -> DataFrame:
-    """Give the sources SOURCE_WEIGHTS in turn, by code point and with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SOURCE_WEIGHTS)
-    weight = F.get(constant_array(SOURCE_WEIGHTS), turn)
-    return docs.select("source").distinct().withColumn("weight", weight)
-
-
-def token_digests() -> list[Column]:
-    """Fingerprints of a round trip, by which two tokenizers can be compared."""
-    decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return [
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(decimal_ids, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    ]
-
 
 def quantised_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 highest inner products of every twentieth embedding, on a grid of 1/64."""
@@ -108,17 +77,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write eight shards clustered by source, language and length, and list what they hold."""
+    """Write eight shards clustered by source, language and length, and list what they hold.
+
+    A null text is listed with the size and checksum of an empty one.
+    """
     shards = write_shards(
         read_table(spark, data_dir, "documents"),
         f"{output_folder(spark, output_dir)}/shards",
         dimensions=("source", "lang", "n_chars"),
         n_shards=8,
     )
+    content = F.coalesce("text", F.lit("")).cast("binary")
     return shards.select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.octet_length(content).cast("bigint") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -134,7 +107,8 @@ def stored_tokens(
 ) -> DataFrame:
     """Write all documents as token files, then read each one's place and checksum back."""
     folder = f"{output_folder(spark, output_dir)}/tokens"
-    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    docs = read_table(spark, data_dir, "documents")
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(docs, folder, tokenizer, end_id=1, by_word=True)
     return read_documents(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32")

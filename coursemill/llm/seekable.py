@@ -54,7 +54,9 @@ class FrameReader:
         self._file = file
         self._decompressor = zstandard.ZstdDecompressor()
         table_end = file.size() - calcsize(FOOTER)
-        footer = file.read_at(calcsize(FOOTER), table_end) if table_end >= 0 else bytes(calcsize(FOOTER))
+        if table_end < 0:
+            raise CorruptFile("The file is too short to hold a seek table.")
+        footer = file.read_at(calcsize(FOOTER), table_end)
         n_frames, flags, magic = unpack(FOOTER, footer)
         table_size = n_frames * calcsize(ENTRY)
         if (magic, flags) != (FOOTER_MAGIC, HAS_CHECKSUMS) or not 0 < table_size <= table_end:

@@ -29,7 +29,8 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     The ranges of a source are disjoint and cover its quota. Block counts of shards are at most one
     apart for each SOURCES_PER_TREE sources.
     """
-    whole = F.struct("source_no", F.lit(0).cast("bigint").alias("first"), F.col("quota").alias("count"))
+    first = F.lit(0).cast("bigint").alias("first")
+    whole = F.struct("source_no", first, F.col("quota").alias("count"))
     nodes = (
         quotas.groupBy(quotient(F.col("source_no"), SOURCES_PER_TREE).alias("tree"))
         .agg(F.sort_array(F.collect_list(whole)).alias("ranges"))
@@ -80,7 +81,9 @@ def _children() -> Column:
     leaf, n_leaves = F.col("leaf"), F.col("n_leaves")
     half = quotient(n_leaves, 2)
     left = child(leaf, half, lambda blocks, n: part(blocks, F.lit(0), n))
-    right = child(leaf + half, n_leaves - half, lambda blocks, n: part(blocks, n, blocks["count"] - n))
+    right = child(
+        leaf + half, n_leaves - half, lambda blocks, n: part(blocks, n, blocks["count"] - n)
+    )
     return F.inline(F.array(left, right))
 
 

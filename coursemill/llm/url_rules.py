@@ -68,7 +68,8 @@ def mine_rules(
     unwanted if more than half its labels say so. Too few labels give no rules.
     """
     verdicts = (
-        labelled.select(F.col(url_column).alias("url"), F.col(label_column).cast("int").alias("bad"))
+        labelled.select(F.col(url_column), F.col(label_column).cast("int"))
+        .toDF("url", "bad")
         .dropna()
         .groupBy("url")
         .agg((F.avg("bad") > 0.5).alias("bad"))
@@ -149,7 +150,8 @@ def _baskets(verdicts: DataFrame) -> DataFrame:
         starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - stride, F.lit(1)), F.lit(stride))
         return F.transform(starts, lambda start: F.slice(tokens, start, TOKENS_PER_BASKET))
 
-    baskets = verdicts.select("bad", F.explode(let(url_tokens(F.col("url")), windows)).alias("items"))
+    items = F.explode(let(url_tokens(F.col("url")), windows))
+    baskets = verdicts.select("bad", items.alias("items"))
     marked = F.when(F.col("bad"), F.array_append("items", _UNWANTED)).otherwise(F.col("items"))
     return baskets.select(marked.alias("items"))
 

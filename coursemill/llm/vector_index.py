@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.llm.batches import Batches, as_lists, offsets_of
+from coursemill.llm.batches import Batches, as_lists
 from coursemill.llm.columns import below, constant_array, hash_bucket
 from coursemill.plans.ranking import top_per_group
 from coursemill.session import parallelism
@@ -156,8 +156,10 @@ class VectorIndex:
         n_meetings = int(lanes @ visited)
         n_tasks = max(1, n_meetings // 4, min(2 * n_meetings, parallelism(queries.sparkSession)))
         meeting = ("cell", "part", "lane")
-        sides = [side.repartition(n_tasks, *meeting).groupBy(*meeting) for side in (visits, entries)]
-        return sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: work(left, right), schema)
+        left, right = (
+            side.repartition(n_tasks, *meeting).groupBy(*meeting) for side in (visits, entries)
+        )
+        return left.cogroup(right).applyInArrow(lambda asked, stored: work(asked, stored), schema)
 
 
 def _by_cell(table: pa.Table, name: str) -> np.ndarray:

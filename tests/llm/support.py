@@ -23,7 +23,8 @@ ODD_TEXTS = [
 
 def made_up_words(count: int, seed: int = 0) -> list[str]:
     rng = random.Random(seed)
-    return ["".join(rng.choices("abcdefghiklmnoprstuvé", k=rng.randint(2, 9))) for _ in range(count)]
+    letters = "abcdefghiklmnoprstuvé"
+    return ["".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(count)]
 
 
 def texts_frame(spark: SparkSession, texts: list[str | None]) -> DataFrame:

@@ -4,14 +4,14 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from coursemill.llm import batches, bpe, queries, word_cache
+from coursemill.llm import batches, bpe, corpus, queries, word_cache
 from tests.llm.support import ODD_TEXTS, made_up_words, texts_frame, with_clashes
 from tests.support import frame, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
 def vocabulary() -> str:
-    return queries.tokenizer_path(queries.BYTE_TOKENIZER)
+    return corpus.tokenizer_path(corpus.BYTE_TOKENIZER)
 
 
 @pytest.fixture(scope="module")
@@ -77,4 +77,4 @@ def test_clashing_columns_and_empty_tables(spark, vocabulary):
 
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        bpe.encode(texts_frame(spark, []), queries.tokenizer_path(queries.WORD_TOKENIZER))
+        bpe.encode(texts_frame(spark, []), corpus.tokenizer_path(corpus.WORD_TOKENIZER))

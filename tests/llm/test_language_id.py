@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from coursemill.llm import language_id, queries
+from coursemill.llm import corpus, language_id, queries
 from coursemill.llm.language_id import (
     LanguageModel,
     identify_languages,
@@ -19,7 +19,7 @@ GERMAN = "das Wetter im Norden ist kalt und die Leute dort bleiben gern für sic
 
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
-    rows = [(ENGLISH, "en"), (ENGLISH, "en"), (GERMAN, "de"), (None, "fr"), ("1", "es"), ("x", None)]
+    rows = [(ENGLISH, "en")] * 2 + [(GERMAN, "de"), (None, "fr"), ("1", "es"), ("x", None)]
     return learn_languages(with_clashes(frame(spark, "text string, lang string", rows), "draw"))
 
 
@@ -39,11 +39,11 @@ def test_held_out_documents_are_identified_without_their_labels(
     spark, tmp_path, sample_corpus, sample_documents
 ):
     rows = sorted(queries.document_languages(spark, sample_corpus).collect())
-    right = [row.lang_pred == doc["lang"] for row, doc in zip(rows, sample_documents) if row.held_out]
+    right = [r.lang_pred == doc["lang"] for r, doc in zip(rows, sample_documents) if r.held_out]
     assert len(right) > len(rows) / 4 and sum(right) > 0.97 * len(right)
 
     held_out = F.col("doc_id").isin([row.doc_id for row in rows if row.held_out])
-    queries.read_table(spark, sample_corpus, "documents").withColumn(
+    corpus.read_table(spark, sample_corpus, "documents").withColumn(
         "lang", F.when(held_out, "xx").otherwise(F.col("lang"))
     ).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(queries.document_languages(spark, str(tmp_path)).collect()) == rows

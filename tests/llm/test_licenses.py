@@ -29,7 +29,10 @@ def named_licenses(text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
     phrases = [(label, name.lower().split()) for label, name in NAMES]
     places = [
-        (at, label) for at in range(len(words)) for label, p in phrases if words[at : at + len(p)] == p
+        (at, label)
+        for at in range(len(words))
+        for label, phrase in phrases
+        if words[at : at + len(phrase)] == phrase
     ]
     first, last = (places[0][0], places[-1][0]) if places else (None, None)
     return len(words), len(places), first, last, ",".join(sorted({label for _, label in places}))
@@ -37,7 +40,8 @@ def named_licenses(text: str | None) -> tuple:
 
 def test_names_are_found_wherever_brute_force_finds_them(spark, tmp_path, sample_documents):
     texts = [doc["text"] for doc in sample_documents] + ODD_TEXTS
-    texts += ["CC-BY cc by cc_cc BY mit\nLICENSE", "émit license, apache\u00a0license, mit licenses"]
+    texts += ["CC-BY cc by cc_cc BY mit\nLICENSE"]
+    texts += ["émit license, apache\u00a0license, mit licenses"]
     texts += ["word " * 300_000 + "GNU general public license"]
     texts_frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     result = queries.license_labels(spark, str(tmp_path))

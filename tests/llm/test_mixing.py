@@ -17,7 +17,8 @@ def reshared_targets(sizes: dict, weights: dict, budget: float, epochs: float) -
     full = {}
     while open_weights := {s: w for s, w in weights.items() if s not in full}:
         level = (budget * sum(sizes.values()) - sum(full.values())) / sum(open_weights.values())
-        over = {s: epochs * sizes[s] for s, w in open_weights.items() if level * w > epochs * sizes[s]}
+        limits = {source: epochs * sizes[source] for source in open_weights}
+        over = {s: limit for s, limit in limits.items() if level * weights[s] > limit}
         if not over:
             return full | {source: level * weight for source, weight in open_weights.items()}
         full |= over
@@ -76,7 +77,7 @@ def test_the_tree_meets_quotas_exactly_in_equal_shards(spark, monkeypatch):
     quotas = [5_000_000_000, 0, 1, 70_001, 13]
     table = frame(spark, "source_no int, quota bigint", enumerate(quotas))
     ends, totals = [0] * len(quotas), Counter()
-    for shard, source, first, count in sorted(rows_of(split_quotas(table, 7, 0)), key=lambda r: r[2]):
+    for shard, source, first, count in rows_of(split_quotas(table, 7, 0), "first"):
         assert first == ends[source]
         ends[source] += count
         totals[shard] += count

@@ -2,7 +2,7 @@ import hashlib
 from collections import Counter
 
 import corpus_pipeline
-from coursemill.llm.queries import read_table
+from coursemill.llm.corpus import read_table
 from coursemill.sources.folders import materialize
 from tests.llm.support import ODD_TEXTS, with_clashes
 from tests.llm.test_near_duplicates import brute_force
@@ -14,7 +14,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_documents):
     clean = [doc for doc in sample_documents if doc["n_chars"] > 200]
     # Made-up rows: odd texts, a language that the corpus lacks, and a very long text.
-    texts = [*ODD_TEXTS, "погода на севере холодная " * 9, " ".join(d["text"] for d in clean[:200:4])]
+    long_text = " ".join(doc["text"] for doc in clean[:200:4])
+    texts = [*ODD_TEXTS, "погода на севере холодная " * 9, long_text]
     added = [{"doc_id": -n, "text": text} for n, text in enumerate(texts, 1)]
     docs = with_clashes(frame(spark, DOCUMENTS, sample_documents + added + clean[:3]), "score")
     results = [docs]

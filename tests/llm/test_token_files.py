@@ -7,7 +7,7 @@ import zstandard
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from coursemill.llm import queries
+from coursemill.llm import corpus, queries
 from coursemill.llm.token_files import read_documents, write_token_files
 from tests.llm.support import ODD_TEXTS, made_up_words, texts_frame, with_clashes
 from tests.support import frame, rows_of
@@ -15,12 +15,13 @@ from tests.support import frame, rows_of
 
 @pytest.fixture(scope="module")
 def vocabulary() -> str:
-    return queries.tokenizer_path(queries.WORD_TOKENIZER)
+    return corpus.tokenizer_path(corpus.WORD_TOKENIZER)
 
 
 def expected_documents(vocabulary: str, docs: list[tuple], end_id: int = 1) -> list[tuple]:
     library = Tokenizer.from_file(vocabulary)
-    lists = [[*library.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in docs]
+    encoded = (library.encode(text or "", add_special_tokens=False) for _, text in docs)
+    lists = [[*encoding.ids, end_id] for encoding in encoded]
     starts = accumulate(map(len, lists), initial=0)
     return [
         (doc_id, start, len(ids), np.array(ids, "<u4").tobytes())
@@ -42,7 +43,7 @@ def test_sample_corpus_reads_back_in_id_order(spark, sample_corpus, sample_docum
 @pytest.mark.parametrize(("by_word", "end_id"), [(True, 1), (False, 70_000)])
 def test_odd_rows_make_the_round_trip(spark, tmp_path, vocabulary, by_word, end_id):
     long_text = " ".join(made_up_words(50_000))
-    docs = [(None, "no id"), *enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (2**62, long_text)]
+    docs = [(None, "no id"), *enumerate(ODD_TEXTS), *[(50, "twice")] * 2, (2**62, long_text)]
     rows = with_clashes(frame(spark, "doc_id bigint, text string", docs[::-1]), "number", "frame")
     manifest = write_token_files(
         rows, str(tmp_path), vocabulary, end_id, by_word=by_word, documents_per_file=4

@@ -22,7 +22,7 @@ def examples() -> list[tuple[list[str], bool]]:
 
 @pytest.fixture(scope="module")
 def rules(spark, examples):
-    rows = [(f"http://a.test/{'/'.join(words)}/{n}", bad) for n, (words, bad) in enumerate(examples)]
+    rows = [(f"http://a.test/{'/'.join(path)}/{n}", bad) for n, (path, bad) in enumerate(examples)]
     rows += [(None, True), ("http://a.test/news", None), *rows[:50]]
     return mine_rules(with_clashes(frame(spark, LABELLED, rows), "items", "bad"))
 
@@ -43,7 +43,7 @@ def test_rules_are_the_minimal_confident_combinations(rules, examples):
 def test_overrides_decide_first_and_mined_rules_decide_the_rest(spark, rules):
     long_path = "/" + "/".join(made_up_words(20_000)) + "/spins"
     cases = [
-        ("https://WWW.Example.ORG/es/1?x#y", "www.example.org", "/es/1", "example.org/es/", "block"),
+        ("ftp://WWW.Example.ORG/es/1?x#y", "www.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/17", "example.org", "/en/17", "example.org/en/1", "block"),
         ("http://example.org/ES/spins", "example.org", "/ES/spins", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
@@ -84,4 +84,5 @@ def test_every_sample_page_is_judged(spark, sample_corpus):
     pages = read_rows(sample_corpus, "pages")
     assert sorted(row.page_id for row in rows) == sorted(page["page_id"] for page in pages)
     for row in rows:
-        assert row.verdict == queries.URL_OVERRIDES.get(row.rule, "block" if row.mined_rule else "allow")
+        mined_verdict = "block" if row.mined_rule else "allow"
+        assert row.verdict == queries.URL_OVERRIDES.get(row.rule, mined_verdict)

@@ -30,7 +30,8 @@ ODD_VECTORS = [
 
 
 def vectors_frame(spark, points: np.ndarray):
-    return spark.createDataFrame(pa.table({"vec_id": range(len(points)), "embedding": list(points)}))
+    table = pa.table({"vec_id": range(len(points)), "embedding": list(points)})
+    return spark.createDataFrame(table)
 
 
 def sample_points(corpus: str) -> np.ndarray:
@@ -98,7 +99,7 @@ def test_top_products_stay_exact_over_parts_lanes_and_ties(spark, small_tasks):
 
 def test_integer_scores_are_exact_beyond_doubles_and_stop_at_64_bits(spark):
     big = 2**31 + 1
-    rows = frame(spark, "vec_id int, embedding array<bigint>", [(0, [big]), (1, [big]), (2, [2**62])])
+    rows = frame(spark, "vec_id int, embedding array<bigint>", enumerate([[big], [big], [2**62]]))
     found = top_inner_products(build_pivot_index(rows), rows.where("vec_id = 0"), 5)
     assert sorted(rows_of(found)) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, big * big)]
 
@@ -110,7 +111,8 @@ def test_sample_neighbours_have_high_recall(spark, sample_corpus):
 
 @pytest.mark.parametrize("clustered", [True, False])
 def test_neighbours_have_high_recall_over_parts_and_lanes(spark, small_tasks, clustered):
-    points = clustered_points(5000) if clustered else np.random.default_rng(0).normal(size=(5000, 48))
+    scattered = np.random.default_rng(0).normal(size=(5000, 48))
+    points = clustered_points(5000) if clustered else scattered
     rows = vectors_frame(spark, points)
     found = nearest_neighbours(build_projection_index(rows), rows.where("vec_id % 50 = 0"), 10)
     assert_high_recall(sorted(rows_of(found)), points, 50, 10)
