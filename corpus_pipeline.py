@@ -13,10 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.llm import bpe
-from coursemill.llm.language_id import keep_identified, learn_languages
-from coursemill.llm.mixing import mix_sources
-from coursemill.llm.near_duplicates import drop_near_duplicates
-from coursemill.llm.queries import (
+from coursemill.llm.corpus import (
     BYTE_TOKENIZER,
     MIX,
     read_table,
@@ -24,6 +21,9 @@ from coursemill.llm.queries import (
     token_digests,
     tokenizer_path,
 )
+from coursemill.llm.language_id import keep_identified, learn_languages
+from coursemill.llm.mixing import mix_sources
+from coursemill.llm.near_duplicates import drop_near_duplicates
 from coursemill.session import build_session
 from coursemill.sources.folders import Scratch
 
@@ -71,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. A stage's table goes once the next is written."""
+    """Apply all stages to the folder's `documents`, keeping only the newest stage's table."""
     docs, earlier = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         scratch = Scratch(spark, name)
