@@ -1,4 +1,6 @@
-"""The catalog's rule for lists: a null list is an empty one."""
+"""List expressions. In the catalog, a null list is an empty one."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +14,8 @@ def or_empty(items: Column | str) -> Column:
 def entry_count(items: Column | str) -> Column:
     """The number of entries as a bigint, null entries included."""
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often the body refers to it."""
+    return F.transform(F.array(value), body)[0]

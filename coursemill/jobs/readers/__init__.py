@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemill.operators import attention, sessions, traffic
+from coursemill.operators import attention, replay, sessions, traffic
 from coursemill.sources.site import Site
 
 
 def session_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each session to find what it was finally looking at."""
     site = Site(spark, data_dir)
-    return sessions.session_replay(site.events, site.courses)
+    return replay.session_replay(site.events, site.courses)
 
 
 def session_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from coursemill.operators import flatten
 from coursemill.operators.courses import assignment_count, first_position, resolve_course
 from coursemill.operators.flatten import ASSIGNMENT_KEY
 from coursemill.plans.joins import lookup
+from coursemill.session import parallelism
 
 OK = "ok"
 NO_RESULTS = "no_results"
@@ -45,18 +46,13 @@ def search_texts() -> Column:
 
 
 def prepared_for_search(courses: DataFrame) -> DataFrame:
-    """What menus and pages need of a catalog, with the search texts ready. Store it to reuse it."""
+    """What menus need of a catalog, with the search texts ready. Store it to reuse it."""
     entries = F.arrays_zip(*(F.col(f"assignments.{name}").alias(name) for name in ("id", "title")))
     return courses.select(
-        "course_pos", "id", "accent", entries.alias("assignments"), search_texts().alias(_PREPARED)
+        "course_pos", "id", entries.alias("assignments"), search_texts().alias(_PREPARED)
     )
 
 
-def texts_of(courses: DataFrame) -> Column:
-    """The search texts of a catalog, whether or not it has been prepared."""
-    return F.col(_PREPARED) if _PREPARED in courses.columns else search_texts()
-
-
 def matching_positions(texts: Column | str, term: Column) -> Column:
     """The positions of the search texts that hold a normalised term."""
 
@@ -66,10 +62,10 @@ def matching_positions(texts: Column | str, term: Column) -> Column:
     return F.array_remove(F.transform(texts, position_if_hit), -1)
 
 
-def menu_status() -> Column:
-    """The status for `n_matches` and `term`. A search is blamed even in an empty course."""
+def menu_status(has_matches: Column | None = None) -> Column:
+    """By `term` and, by default, `n_matches`. A search is blamed even in an empty course."""
     return (
-        F.when(F.col("n_matches") > 0, OK)
+        F.when(F.col("n_matches") > 0 if has_matches is None else has_matches, OK)
         .when(F.col("term") != "", NO_RESULTS)
         .otherwise(NO_ASSIGNMENTS)
         .alias("status")
@@ -107,7 +103,7 @@ def search_courses(searches: DataFrame, courses: DataFrame) -> DataFrame:
     """
     searchable = course_replicas(
         courses,
-        texts_of(courses).alias("_texts"),
+        (F.col(_PREPARED) if _PREPARED in courses.columns else search_texts()).alias("_texts"),
         F.col("assignments.id").alias("_ids"),
         F.col("assignments.title").alias("_titles"),
     )
@@ -132,6 +128,8 @@ def search_courses(searches: DataFrame, courses: DataFrame) -> DataFrame:
 def menus_for(rows: DataFrame, courses: DataFrame) -> DataFrame:
     """For each distinct `course_id` and search `box`: `course_pos`, `term` and the menu."""
     asked = rows.select(*MENU_KEY).distinct().withColumn("term", normalize_term("box"))
+    # A search is far more work than its few bytes suggest, so Spark must not merge these tasks.
+    asked = asked.repartition(parallelism(rows.sparkSession), "term", "course_id")
     return search_courses(route_searches(asked, courses), courses)
 
 

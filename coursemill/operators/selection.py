@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from coursemill.operators.events import EVENT_ORDER
-from coursemill.operators.menus import texts_of
+from coursemill.operators.menus import search_texts
 from coursemill.plans.arrow_rows import Batches, batches_of, rows_in
 from coursemill.plans.joins import lookup, stack
 from coursemill.plans.timeline import SLICE
@@ -65,7 +65,7 @@ def _after_course(searches: DataFrame, courses: DataFrame) -> DataFrame:
     catalog = courses.join(lanes, "course_pos").select(
         "course_pos",
         F.col("assignments.id").alias("ids"),
-        texts_of(courses).alias("texts"),
+        search_texts().alias("texts"),
         F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("lane"),
     )
     lane = F.pmod(F.xxhash64(*_PIECE), "n")

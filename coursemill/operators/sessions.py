@@ -10,7 +10,6 @@
 A search without matches shows nothing but keeps the selection. Other kinds change nothing.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +17,7 @@ from pyspark.sql import functions as F
 
 from coursemill.functions import colors
 from coursemill.functions.text import trim_term
-from coursemill.operators.courses import resolve_course, with_rgb
 from coursemill.operators.events import (
-    EVENT_ORDER,
     PAGE_KINDS,
     SEARCH,
     SELECT_ASSIGNMENT,
@@ -33,7 +30,6 @@ from coursemill.operators.menus import MENU_KEY, menu_status, menus_for, place_i
 from coursemill.operators.selection import fold_searches
 from coursemill.plans.joins import lookup
 from coursemill.plans.timeline import Measure, Timeline, following, latest, running_count
-from coursemill.sources.folders import checkpoint
 
 PAGE_COLUMNS = ["course_pos", "term", "stored_id", "shown_pos", "status"]
 
@@ -42,7 +38,7 @@ PAGE_COLUMNS = ["course_pos", "term", "stored_id", "shown_pos", "status"]
 RESUMED = "resumed"
 
 
-def _usable_accent() -> Column:
+def usable_accent() -> Column:
     """A course's accent, or null if it cannot be decoded and leaves the one before in place."""
     accent = colors.accent_or_default(F.col("accent"))
     return F.when(colors.six_digits(accent).isNotNull(), accent).alias("accent")
@@ -50,7 +46,7 @@ def _usable_accent() -> Column:
 
 @dataclass(frozen=True)
 class PageStart:
-    """What the first course selects, and its accent, when the page loads."""
+    """What the first course selects, and its accent if that is usable, when the page loads."""
 
     stored_id: Column
     accent: Column
@@ -58,12 +54,12 @@ class PageStart:
     @classmethod
     def on_load(cls, courses: DataFrame) -> "PageStart":
         first_course = courses.orderBy("course_pos").limit(1)
-        found = first_course.select(F.get("assignments.id", 0), _usable_accent()).first()
-        stored_id, accent = found or (None, None)
-        return cls(F.lit(stored_id).cast("string"), F.lit(accent or colors.DEFAULT_ACCENT))
+        found = first_course.select(F.get("assignments.id", 0), usable_accent()).first()
+        return cls(*(F.lit(value).cast("string") for value in found or (None, None)))
 
 
-def _unless_resumed(events: DataFrame, value: Column, field: str) -> Column:
+def unless_resumed(events: DataFrame, value: Column, field: str) -> Column:
+    """The value, or the stored page's `field` in a row that restores one."""
     if RESUMED not in events.columns:
         return value
     return F.when(F.isnull(RESUMED), value).otherwise(F.col(RESUMED)[field])
@@ -77,7 +73,7 @@ def last_course_click() -> Measure:
 def with_search_box(timeline: Timeline, **measures: Measure) -> DataFrame:
     """Distinct events with the `course_id` last asked for, the trimmed `box`, and `measures`."""
     typed = F.when(is_kind(SELECT_COURSE), "").when(is_kind(SEARCH), trim_term("arg"))
-    box = latest(_unless_resumed(timeline.rows, typed, "term"))
+    box = latest(unless_resumed(timeline.rows, typed, "term"))
     return (
         timeline.scan(timeline.distinct(), click=last_course_click(), box=box, **measures)
         .withColumns({"course_id": F.col("click.arg"), "box": F.coalesce("box", F.lit(""))})
@@ -111,8 +107,8 @@ def _steps(timeline: Timeline, boxes: DataFrame, courses: DataFrame, *keep: str)
             (is_kind(SELECT_ASSIGNMENT) & F.isnull("clicked")).alias("ignored"),
             (is_kind(SELECT_COURSE) | F.isnotnull("clicked") | (n_found == 1)).alias("settles"),
             (n_found > 1).alias("is_open"),
-            _unless_resumed(boxes, F.get("menu_ids", place), "stored_id").alias("first_id"),
-            _unless_resumed(boxes, F.get("menu_positions", place), "shown_pos").alias("first_pos"),
+            unless_resumed(boxes, F.get("menu_ids", place), "stored_id").alias("first_id"),
+            unless_resumed(boxes, F.get("menu_positions", place), "shown_pos").alias("first_pos"),
         )
     )
 
@@ -161,42 +157,11 @@ def page_states(
     return _with_selection(timeline, steps, courses, PageStart.on_load(courses), F.lit(True))
 
 
-def final_pages(
-    events: DataFrame,
-    courses: DataFrame,
-    start: PageStart,
-    store: Callable[[DataFrame], DataFrame] = checkpoint,
-) -> DataFrame:
-    """Each session's page after the last of its placed events, with `accent` and `course_id`.
-
-    A course click resets everything but the accent, so only the events from the last click on are
-    sorted, searched and replayed.
-    """
-    tail = (
-        lookup(events, _last_clicks(events, courses), "session_id")
-        .where(F.isnull("reset") | (F.struct(*EVENT_ORDER) >= F.col("reset")))
-        .withColumn("accent", F.coalesce("accent", start.accent))
-        .drop("reset")
-    )
-    timeline = Timeline(store(tail), "session_id", EVENT_ORDER, store)
+def last_states(timeline: Timeline, courses: DataFrame, start: PageStart) -> DataFrame:
+    """The page after the last event of each session of a timeline."""
     boxes = with_search_box(timeline, goes_on=following(F.lit(True)))
-    steps = _steps(timeline, boxes, courses, "course_id", "accent", "goes_on")
-    pages = _with_selection(timeline, steps, courses, start, F.isnull("goes_on"))
-    return with_rgb(pages, "accent").select(
-        "session_id", *PAGE_COLUMNS, "accent_rgb", "accent", "course_id"
-    )
-
-
-def _last_clicks(events: DataFrame, courses: DataFrame) -> DataFrame:
-    """Each session's last course click as `reset`, and the last usable `accent` that it opened."""
-    clicks = events.where(is_kind(SELECT_COURSE)).withColumnRenamed("arg", "course_id")
-    place, accent = F.struct(*EVENT_ORDER), _unless_resumed(events, F.col("accent"), "accent")
-    last_usable = F.max_by(accent, F.when(accent.isNotNull(), place))
-    return (
-        resolve_course(clicks, courses, _usable_accent())
-        .groupBy("session_id")
-        .agg(F.max(place).alias("reset"), last_usable.alias("accent"))
-    )
+    steps = _steps(timeline, boxes, courses, "goes_on")
+    return _with_selection(timeline, steps, courses, start, F.isnull("goes_on"))
 
 
 def session_trace(events: DataFrame, courses: DataFrame) -> DataFrame:
@@ -205,11 +170,3 @@ def session_trace(events: DataFrame, courses: DataFrame) -> DataFrame:
     return page_states(timeline, courses, step=running_count()).select(
         "event_id", "session_id", "step", *PAGE_COLUMNS, "n_matches", "ignored"
     )
-
-
-def session_replay(events: DataFrame, courses: DataFrame) -> DataFrame:
-    """What each session was finally looking at, and how many events led there."""
-    usable = placed(events, *PAGE_KINDS).select("session_id", *EVENT_ORDER, "kind", "arg")
-    counts = usable.groupBy("session_id").agg(F.countDistinct("event_id").alias("n_events"))
-    pages = final_pages(usable, courses, PageStart.on_load(courses))
-    return pages.drop("accent", "course_id").join(counts, "session_id")

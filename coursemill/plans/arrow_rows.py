@@ -1,7 +1,7 @@
 """Between Arrow batches and plain rows, for the few steps that must go row by row."""
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import islice
 
 import pyarrow as pa
 
@@ -11,9 +11,19 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def rows_in(batches: Batches, *columns: str) -> Iterator[tuple]:
-    return chain.from_iterable(
-        zip(*(batch[name].to_pylist() for name in columns)) for batch in batches
-    )
+    for batch in batches:
+        yield from zip(*(_values(batch[name]) for name in columns))
+
+
+def _values(column: pa.Array) -> list:
+    """As `to_pylist`, but many times faster where the values are plain or mostly null."""
+    present = column.drop_null()
+    if pa.types.is_nested(column.type):
+        values = iter(present.to_pylist())
+    else:
+        values = iter(present.to_numpy(zero_copy_only=False).tolist())
+    is_valid = column.is_valid().to_numpy(zero_copy_only=False).tolist()
+    return [next(values) if valid else None for valid in is_valid]
 
 
 def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Batches:

@@ -31,6 +31,9 @@ SLICES_PER_TASK = 16
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
+# Scans are more work than their bytes suggest, so their tasks are sized by rows.
+MIN_ROWS_PER_TASK = 8000
+
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -42,6 +45,10 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 @dataclass(frozen=True)
 class Measure:
     """A window function in the parts needed to compute it slice by slice.
@@ -105,6 +112,16 @@ def earlier_max(value: Column) -> Measure:
     )
 
 
+def overall(aggregate: Callable[[Column], Column], value: Column) -> Measure:
+    """The sum, minimum or maximum of a value over all rows of the key."""
+    return Measure(
+        within=lambda window: aggregate(value).over(_whole(window)),
+        summary=lambda place: aggregate(value),
+        across=lambda column, window: aggregate(column).over(_whole(window)),
+        combine=lambda here, everywhere: F.coalesce(everywhere, here),
+    )
+
+
 class Timeline:
     """Rows in order within each key.
 
@@ -126,7 +143,9 @@ class Timeline:
         self.store = store
         places = rows.select(key, *order)
         self._place_type = places.schema
-        self._cuts = _choose_cuts(places, key)
+        total = places.count()
+        self._n_tasks = min(parallelism(rows.sparkSession), total // MIN_ROWS_PER_TASK + 1)
+        self._cuts = _choose_cuts(places, key, total)
         self.is_cut = bool(self._cuts)
         self.group = [key, SLICE] if self.is_cut else [key]
         self.has_cut_key = F.col(key).isin(sorted({cut.key for cut in self._cuts}))
@@ -156,7 +175,8 @@ class Timeline:
         if len(set(self._cuts)) < len(self._cuts):
             return rows.distinct()
         is_copy = F.lag(self.place).over(self._window()).eqNullSafe(self.place)
-        return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+        spread = rows.repartition(self._n_tasks, *self.group)
+        return spread.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to `rows`, which derive from this timeline's rows."""
@@ -185,10 +205,9 @@ class Timeline:
         return Window.partitionBy(*self.group).orderBy(*self.order)
 
 
-def _choose_cuts(places: DataFrame, key: str) -> list[Row]:
+def _choose_cuts(places: DataFrame, key: str, total: int) -> list[Row]:
     """Sorted places, as JSON with their key, at which oversized keys begin a new slice."""
     spark = places.sparkSession
-    total = places.count()
     slices = min(MAX_SLICES, SLICES_PER_TASK * parallelism(spark))
     fewest_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     slice_rows = max(fewest_rows, math.ceil(total / slices))

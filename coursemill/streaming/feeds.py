@@ -58,11 +58,12 @@ def _split_once(rows: DataFrame, root: str) -> str:
 
 
 def arrivals_in_order(events: DataFrame, root: str) -> DataFrame:
-    """Stored events as one stream in the order of `received_at` and `event_id`, each event once.
+    """Stored events as one stream in the order of `received_at` and `event_id`.
 
     `events` is a file scan, with or without a filter. Files may hold any times in any order, so the
     rows of those that are new since the last run are sorted into a folder under `root`. The file
     source goes by modification time, which that storage must therefore allow to be set.
+    Copies of an event share a file, and those of an event from an earlier run are left out.
     """
     spark = events.sparkSession
     feed = Versions(spark, f"{root}/feed")
@@ -101,7 +102,7 @@ def _write_in_order(events: DataFrame, n_rows: int, folder: str, previous: str |
     spark, batch_rows = events.sparkSession, n_rows // BACKLOG_BATCHES
     tasks = min(parallelism(spark), batch_rows // MIN_ROWS_PER_FILE + 1)
     n_files = max(BACKLOG_BATCHES * tasks, math.ceil(n_rows / MAX_ROWS_PER_FILE))
-    events.distinct().repartitionByRange(n_files, "received_at", "event_id").write.parquet(folder)
+    events.repartitionByRange(n_files, "received_at", "event_id").write.parquet(folder)
     first_time = int(time.time() * 1000)
     if previous:
         first_time = max(first_time, folders.modified_at(spark, _parts(spark, previous)[-1]) + 1)

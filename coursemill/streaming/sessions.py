@@ -14,8 +14,8 @@ from coursemill.operators.events import (
     SELECT_COURSE,
     placed,
 )
-from coursemill.operators.menus import prepared_for_search
-from coursemill.operators.sessions import PAGE_COLUMNS, RESUMED, PageStart, final_pages
+from coursemill.operators.replay import Replayer, course_openings
+from coursemill.operators.sessions import PAGE_COLUMNS, RESUMED
 from coursemill.plans.joins import stack
 from coursemill.plans.timeline import Timeline, earlier_max, latest
 from coursemill.sources.folders import Scratch
@@ -31,44 +31,42 @@ STATE_SCHEMA = """
 """
 
 
-def _after_seeds(batch: DataFrame, states: DataFrame) -> DataFrame:
-    """One seed row per known session, then the batch's distinct events, each marked `is_late`."""
-    seeds = states.select(
+def _seeds(states: DataFrame) -> DataFrame:
+    """One row per session that restores its page. It has no arrival time, so it sorts first."""
+    return states.select(
         "session_id",
         "newest_event.*",
         F.lit(SELECT_COURSE).alias("kind"),
         F.col("course_id").alias("arg"),
         F.struct("*").alias(RESUMED),
     )
+
+
+def _with_lateness(timeline: Timeline, rows: DataFrame) -> DataFrame:
+    """The seeds and the events that are not copies, each marked `is_late`."""
     event = F.struct(*EVENT_ORDER)
-    timeline = Timeline(batch, "session_id", ARRIVAL_ORDER)
-    # A seed has no arrival time, so it sorts first.
     scanned = timeline.scan(
-        timeline.distinct(timeline.sliced(stack(batch, seeds))),
+        timeline.distinct(timeline.sliced(rows)),
         newest=earlier_max(event),
         last_id=latest(F.col(f"{RESUMED}.last_arrival.event_id")),
     )
     is_copy = F.col("newest").eqNullSafe(event) | F.col("last_id").eqNullSafe(F.col("event_id"))
-    return (
-        scanned.where(F.col(RESUMED).isNotNull() | ~is_copy)
-        .withColumn("is_late", (F.col("newest") > event).eqNullSafe(True))
-        .select(*batch.columns, RESUMED, "is_late")
-    )
+    unseen = scanned.where(F.isnotnull(RESUMED) | ~is_copy)
+    return timeline.pin(unseen.withColumn("is_late", (F.col("newest") > event).eqNullSafe(True)))
 
 
-def _progress(events: DataFrame) -> DataFrame:
-    """Each session's counts and marks once its new events are added."""
+def _progress() -> dict[str, Column]:
+    """Aggregates for a session's counts and marks once its new events are added."""
 
     def total(name: str, counts: Column) -> Column:
-        return F.sum(F.coalesce(f"{RESUMED}.{name}", counts.cast("int"))).alias(name)
-
-    arrival = F.coalesce(f"{RESUMED}.last_arrival", F.struct(*ARRIVAL_ORDER))
-    return events.groupBy("session_id").agg(
-        total("n_events", ~F.col("is_late")),
-        total("n_late", F.col("is_late")),
-        F.max(F.struct(*EVENT_ORDER)).alias("newest_event"),
-        F.max(arrival).alias("last_arrival"),
-    )
+        return F.sum(F.coalesce(f"{RESUMED}.{name}", counts.cast("int")))
+
+    return {
+        "n_events": total("n_events", ~F.col("is_late")),
+        "n_late": total("n_late", F.col("is_late")),
+        "newest_event": F.max(F.struct(*EVENT_ORDER)),
+        "last_arrival": F.max(F.coalesce(f"{RESUMED}.last_arrival", F.struct(*ARRIVAL_ORDER))),
+    }
 
 
 def track_sessions(events: DataFrame, courses: DataFrame, root: str) -> DataFrame:
@@ -81,13 +79,15 @@ def track_sessions(events: DataFrame, courses: DataFrame, root: str) -> DataFram
     spark = courses.sparkSession
     states = KeyedTable(spark, f"{root}/state", STATE_SCHEMA, ["session_id"])
     with Scratch(spark, "catalog") as whole_run:
-        catalog, start = whole_run.keep(prepared_for_search(courses)), PageStart.on_load(courses)
+        replayer = Replayer(courses, whole_run.keep(course_openings(courses)))
+        progress = _progress()
 
         def apply_events(batch: DataFrame, batch_id: int) -> None:
             with Scratch(spark, "sessions") as scratch:
-                new = scratch.keep(_after_seeds(batch, states.rows_for(batch)))
-                pages = final_pages(new.where("NOT is_late"), catalog, start, scratch.keep)
-                states.upsert(pages.join(_progress(new), "session_id"), batch_id)
+                timeline = Timeline(batch, "session_id", ARRIVAL_ORDER, scratch.keep)
+                rows = replayer.with_accents(stack(batch, _seeds(states.rows_for(batch))))
+                new, on_time = _with_lateness(timeline, rows), ~F.col("is_late")
+                states.upsert(replayer.final_pages(timeline, new, on_time, **progress), batch_id)
 
         drain(placed(events, *PAGE_KINDS), root, apply_events)
     return states.read().select("session_id", *PAGE_COLUMNS, "accent_rgb", "n_events", "n_late")

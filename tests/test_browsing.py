@@ -5,11 +5,12 @@ import unicodedata
 
 import pytest
 
-from coursemill.operators import selection, sessions
+from coursemill.operators import replay, selection, sessions
 from coursemill.operators.courses import course_cards
 from coursemill.operators.menus import assignment_search, route_searches
+from coursemill.operators.replay import session_replay
 from coursemill.operators.serving import request_menus, serve_requests
-from coursemill.operators.sessions import session_replay, session_trace
+from coursemill.operators.sessions import session_trace
 from coursemill.sources.folders import materialize
 from tests.support import at, frame, rows_of, settings, shuffled_bytes
 
@@ -97,6 +98,7 @@ def test_one_session_step_by_step(spark, courses):
 @pytest.fixture(params=["-1", "10m"], ids=["shuffled joins", "joins broadcast at run time"])
 def small_lanes(request, spark, at_scale, monkeypatch):
     monkeypatch.setattr(selection, "SEARCHES_PER_LANE", 100)
+    monkeypatch.setattr(replay, "MAX_EVENTS_PER_ROW", 100 if request.param == "-1" else 2000)
     changed = {
         "spark.sql.adaptive.autoBroadcastJoinThreshold": request.param,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -8,6 +8,7 @@ import pytest
 
 from coursemill.cli import all_jobs
 from coursemill.jobs.statements import job_statements
+from coursemill.operators import replay
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings, write_site
 
 JOBS = all_jobs()
@@ -57,7 +58,8 @@ def comparisons(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def comparisons_at_scale(spark, odd_site):
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replay, "MAX_EVENTS_PER_ROW", 3)
         return compare_all(spark, odd_site, JOBS_WITH_A_LARGE_PATH)
 
 
