@@ -5,10 +5,11 @@ into the longest phrases that occur in that text. A phrase costs the bits that n
 length there, which evens out references of different sizes. The cheapest language wins.
 
 The automata are dense tables, through which thousands of segments step side by side in numpy.
-Texts are parsed where they are read; only the training passages are shuffled.
+Texts are parsed where they are read; only the training passages are shuffled and broadcast.
 """
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -107,15 +108,8 @@ def keep_identified(
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
-    parsers = {lang: parser_of(text) for lang, text in sorted(model.references.items())}
-    bits = np.log2([len(model.references[lang]) for lang in parsers]) + LENGTH_BITS
-    predict = kernel_udf(
-        docs.sparkSession,
-        "struct<lang_pred: string, score: double>",
-        _predictor,
-        parsers,
-        bits / bits.max(initial=1),
-    )
+    result_type = "struct<lang_pred: string, score: double>"
+    predict = kernel_udf(docs.sparkSession, result_type, _predictor, model.references)
     return predict(text_or_empty(text_column))
 
 
@@ -165,9 +159,9 @@ def parser_of(reference: bytes) -> tuple[np.ndarray, np.ndarray]:
     symbol_of[_PADDING], symbol_of[alphabet] = 0, np.arange(2, width)
 
     moves = _suffix_automaton(symbol_of[data].tolist())
-    states, symbols, targets = np.array(
-        [(state, *move) for state, own in enumerate(moves) for move in own.items()]
-    ).T
+    states = np.repeat(np.arange(len(moves)), list(map(len, moves)))
+    symbols = np.fromiter(chain.from_iterable(moves), np.int32)
+    targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32)
     table = np.tile(np.arange(width, dtype=np.int32), (width + len(moves), 1))
     table[width + states, symbols] = width + targets
     table[2:width] = table[table[width, 2:]]
@@ -191,8 +185,10 @@ def count_phrases(texts: list[bytes], parsers: list[tuple[np.ndarray, np.ndarray
     return np.add.reduceat(counts, offsets_of(n_segments)[:-1], axis=1, dtype=np.int64).T
 
 
-def _predictor(parsers: dict[str, tuple], weights: np.ndarray) -> Kernel:
-    names = pa.array([*parsers, UNDETERMINED], pa.string())
+def _predictor(references: dict[str, bytes]) -> Kernel:
+    parsers = {lang: parser_of(text) for lang, text in sorted(references.items())}
+    bits = np.log2([len(references[lang]) for lang in parsers]) + LENGTH_BITS
+    names, weights = pa.array([*parsers, UNDETERMINED], pa.string()), bits / bits.max(initial=1)
 
     def predict(texts: pa.Array) -> pa.Array:
         winners, scores = np.full(len(texts), len(parsers)), np.zeros(len(texts))
