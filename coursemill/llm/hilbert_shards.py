@@ -6,7 +6,6 @@ box of the metadata space, and a filter on any of the dimensions can skip most f
 The cuts are worked out from the metadata alone. Whole rows are shuffled once, to their file.
 """
 
-import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -18,6 +17,9 @@ from coursemill.llm.ordering import file_count, split_evenly
 
 MAX_DIMENSIONS = 6
 
+# The bytes that a row is taken to have besides its stated size.
+ROW_OVERHEAD = 256
+
 
 def write_shards(
     rows: DataFrame,
@@ -26,29 +28,35 @@ def write_shards(
     n_shards: int,
     *,
     bits: int = 8,
-    rows_per_file: int = 100_000,
+    size_column: str | None = None,
+    file_size: int = 256 << 20,
     id_column: str = "doc_id",
 ) -> DataFrame:
     """Write rows as Parquet to `<folder>/shard=<n>`, and return the written table.
 
     Each dimension is cut into up to 2**`bits` cells at its exact quantiles. A shard is one run of
     the curve, and its rows are numbered from 0 in `slot`. Row counts of shards are at most one
-    apart, even if one cell holds most rows. A large shard is written by many tasks.
+    apart, even if one cell holds most rows. It is written by many tasks, as files of about
+    `file_size` bytes at most by the estimates in `size_column`, so long rows that the curve brings
+    together do not overload one of them.
 
     Nulls sort first. Ties on the curve go by `id_column`; rows that tie there too, repeated rows
     included, get consecutive places. Other columns are carried whole, whatever they hold, except
     that `shard` and `slot` are replaced. An empty table gives no shards.
     """
-    spark, n_rows = rows.sparkSession, rows.count()
+    spark, stated = rows.sparkSession, F.col(size_column) if size_column else F.lit(0)
+    size = F.greatest(stated.cast("double"), F.lit(0)) + ROW_OVERHEAD
+    n_rows, total_size = rows.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(1))).first()
+    n_files = file_count(spark, n_rows, total_size / file_size)
     curve = hilbert_index([_cell(rows, name, n_rows, bits) for name in dimensions], bits)
     keyed = rows.select(
         F.struct("*").dropFields("shard", "slot").alias("row"),
         curve.alias("curve"),
         F.col(id_column).alias("tie"),
+        (size * n_files / total_size).alias("load"),
     )
     key = [F.col("curve"), F.col("tie")]
-    files_per_shard = math.ceil(file_count(spark, n_rows, rows_per_file) / n_shards)
-    runs = split_evenly(keyed, key, n_rows, n_shards * files_per_shard)
+    runs = split_evenly(keyed, key, n_rows, n_shards, F.col("load"))
 
     in_run = F.row_number().over(Window.partitionBy("run").orderBy(*key)) - 1
     place = F.get(constant_array(runs.rows_before, "bigint"), "run") + in_run

@@ -1,7 +1,7 @@
 """Positions in a global order, found without sorting a table in one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -19,26 +19,28 @@ MIN_ROWS_PER_FILE = 200
 MAX_FILES = 1_000_000
 
 
-def running_total(
-    rows: DataFrame, order: Sequence[str], amount: str, name: str, scratch: Scratch
+def running_totals(
+    rows: DataFrame, order: Sequence[str], amounts: Mapping[str, str], scratch: Scratch
 ) -> DataFrame:
-    """Add the column `name`: the sum of `amount` over all rows that come earlier in `order`.
+    """Add, under each name in `amounts`, the sum of its column over all earlier rows in `order`.
 
-    Sums run within the ranges of a distributed sort. Only the ranges' totals, one per partition,
-    meet in one task and are broadcast.
+    Sums run within the ranges of a distributed sort. Only the ranges' totals, one row per
+    partition, meet in one task and are broadcast.
     """
 
-    def earlier(window: WindowSpec) -> Column:
+    def earlier(amount: str, window: WindowSpec) -> Column:
         frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum(amount).over(frame) - F.col(amount)
 
     ranged = scratch.keep(
         rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
-    totals = ranged.groupBy("_range").agg(F.sum(amount).alias(amount))
-    offsets = totals.select("_range", earlier(Window.orderBy("_range")).alias("_offset"))
-    total = F.col("_offset") + earlier(Window.partitionBy("_range").orderBy(*order))
-    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, total.alias(name))
+    totals = ranged.groupBy("_range").agg(*(F.sum(of).alias(of) for of in amounts.values()))
+    across, within = Window.orderBy("_range"), Window.partitionBy("_range").orderBy(*order)
+    offset = F.struct(*(earlier(of, across).alias(of) for of in amounts.values()))
+    offsets = totals.select("_range", offset.alias("_offset"))
+    sums = [(F.col("_offset")[of] + earlier(of, within)).alias(to) for to, of in amounts.items()]
+    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, *sums)
 
 
 def _as_key(columns: Sequence[Column]) -> Column:
@@ -69,19 +71,24 @@ class Intervals:
         return let(_as_key(columns), search)
 
 
-def split_evenly(rows: DataFrame, key: Sequence[Column], n_rows: int, wanted: int) -> Intervals:
+def split_evenly(
+    rows: DataFrame, key: Sequence[Column], n_rows: int, wanted: int, load: Column | None = None
+) -> Intervals:
     """Cut the `n_rows` rows into at most `wanted` intervals of `key`, at exact quantiles.
 
+    If rows have a `load`, a further cut falls wherever its running sum passes a whole number.
     Equal keys stay together, and are counted before they are shuffled.
     """
-    if n_rows == 0 or wanted == 1:
+    if n_rows == 0 or (wanted == 1 and load is None):
         key_type = rows.select(_as_key(key)).schema[0].dataType
         return Intervals(F.array().cast(ArrayType(key_type)), [0])
-    counts = rows.groupBy(_as_key(key).alias("key")).count()
+    counts = rows.groupBy(_as_key(key).alias("key")).agg(
+        F.count("*").alias("count"), F.sum(F.lit(0) if load is None else load).alias("load")
+    )
     with Scratch(rows.sparkSession, "quantiles") as scratch:
         starts, rows_before = (
-            running_total(counts, ["key"], "count", "before", scratch)
-            .groupBy(quotient(F.col("before") * wanted, n_rows))
+            running_totals(counts, ["key"], {"before": "count", "load_before": "load"}, scratch)
+            .groupBy(quotient(F.col("before") * wanted, n_rows), F.floor("load_before"))
             .agg(F.min(F.struct("before", "key")).alias("start"))
             .agg(F.sort_array(F.collect_list("start")).alias("starts"))
             .select(F.to_json("starts.key"), "starts.before")
@@ -91,7 +98,7 @@ def split_evenly(rows: DataFrame, key: Sequence[Column], n_rows: int, wanted: in
     return Intervals(starts, rows_before)
 
 
-def file_count(spark: SparkSession, n_rows: int, rows_per_file: int) -> int:
-    """Enough files to keep to `rows_per_file` and to busy the cluster, but no tiny ones."""
+def file_count(spark: SparkSession, n_rows: int, needed: float) -> int:
+    """The `needed` number of files, or more if that busies the cluster and none gets tiny."""
     worthwhile = min(parallelism(spark), n_rows / MIN_ROWS_PER_FILE)
-    return min(MAX_FILES, math.ceil(max(1, worthwhile, n_rows / rows_per_file)))
+    return min(MAX_FILES, math.ceil(max(1, worthwhile, needed)))

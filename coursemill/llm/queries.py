@@ -86,6 +86,7 @@ def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
         f"{output_folder(spark, output_dir)}/shards",
         dimensions=("source", "lang", "n_chars"),
         n_shards=8,
+        size_column="n_chars",
     )
     content = F.coalesce("text", F.lit("")).cast("binary")
     return shards.select(

@@ -60,7 +60,8 @@ def write_token_files(
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
     width = 2 if max(end_id, *Tokenizer.from_str(spec).get_vocab().values()) < 1 << 16 else 4
     doc_id, n_rows = F.col(id_column).cast("bigint"), docs.count()
-    files = split_evenly(docs, [doc_id], n_rows, file_count(spark, n_rows, documents_per_file))
+    n_files = file_count(spark, n_rows, n_rows / documents_per_file)
+    files = split_evenly(docs, [doc_id], n_rows, n_files)
 
     # Documents are compressed where they are read, so the one shuffle moves only frames.
     compress = kernel_udf(spark, _FRAME, _compressor, spec, end_id, width, by_word)

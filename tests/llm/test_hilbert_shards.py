@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemill.llm import queries
-from coursemill.llm.hilbert_shards import file_bounds, hilbert_index, write_shards
+from coursemill.llm.hilbert_shards import ROW_OVERHEAD, file_bounds, hilbert_index, write_shards
 from tests.llm.support import with_clashes
 from tests.support import frame, rows_of
 
@@ -42,13 +42,21 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     points = spark.range(4096).selectExpr(
         "id AS doc_id", "exp(id % 64) AS x", "format_string('%02d', id div 64) AS y"
     )
-    shards = write_shards(points, f"{tmp_path}/s", ["x", "y"], 4, rows_per_file=256)
+    shards = write_shards(points, f"{tmp_path}/s", ["x", "y"], 4, file_size=256 * ROW_OVERHEAD)
     files = file_bounds(shards, ["x", "y"]).collect()
     assert [file.n_rows for file in files] == [256] * 16
     assert sum(file.x.low <= 1 <= file.x.high for file in files) == 4
     assert sum(file.y.low <= "40" <= file.y.high for file in files) == 4
 
 
+def test_long_rows_that_lie_together_get_more_files(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id AS doc_id", "if(id % 20 = 0, 1000000, NULL) AS size")
+    shards = write_shards(rows, f"{tmp_path}/s", ["size"], 2, size_column="size", file_size=2 << 20)
+    assert_even_and_gapless(shards.collect(), 2)
+    long_rows = shards.where("size > 0").groupBy("_metadata.file_path").count()
+    assert max(row["count"] for row in long_rows.collect()) <= 3
+
+
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark, tmp_path):
     rows = [(7, "same", 1.0, "a")] * 20 + [(None, None, None, None)] * 3
     rows += [(1, "", float("inf"), "b"), (2, "x" * 2_000_000, -1.0, None)]
