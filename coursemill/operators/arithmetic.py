@@ -79,24 +79,27 @@ def _conversions() -> list[Column]:
     ]
 
 
-def convert_pairs(pairs: DataFrame) -> DataFrame:
-    """Each mixed pair converted both ways, with lines that name the types before and after."""
+def _type_lines() -> list[Column]:
+    """For an accepted mixed pair, the lines that name its types before and after conversion."""
 
-    def types_line(x: str, y: str) -> Column:
-        line = labels.fill(labels.TYPES_LINE, F.typeof(x), F.typeof(y))
-        return F.when(F.col("status") == OK, line)
+    def line(x: Column, y: Column) -> Column:
+        text = labels.fill(labels.TYPES_LINE, F.typeof(x), F.typeof(y))
+        return F.when((F.col("status") == OK) & (F.col("mode") == MIXED), text)
 
-    return (
-        parse_pairs(pairs.where(F.col("mode") == MIXED))
-        .select("pair_id", "status", "x", F.col("y_float").alias("y"), *_conversions())
-        .withColumn("types_before", types_line("x", "y"))
-        .withColumn("types_after", types_line("x_float", "y_int"))
+    before, after = line(F.col("x"), F.col("y_float")), line(*_conversions())
+    return [before.alias("types_before"), after.alias("types_after")]
+
+
+def convert_pairs(pairs: DataFrame) -> DataFrame:
+    """Each mixed pair converted both ways, with lines that name the types before and after."""
+    return parse_pairs(pairs.where(F.col("mode") == MIXED)).select(
+        "pair_id", "status", "x", F.col("y_float").alias("y"), *_conversions(), *_type_lines()
     )
 
 
 def report_lines(pairs: DataFrame) -> DataFrame:
     """One row per line that either exercise prints for an accepted pair."""
-    lines = F.array_compact(F.array("difference_line", "sum_line", "product_line"))
+    lines = F.array_compact(F.array("difference_line", "sum_line", *_type_lines(), "product_line"))
     return with_lines(with_results(parse_pairs(pairs))).select(
         "pair_id", "mode", F.posexplode(lines).alias("line_pos", "line")
     )

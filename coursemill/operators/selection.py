@@ -41,7 +41,7 @@ _MAPPINGS = pa.schema(
 )
 
 
-def fold_searches(searches: DataFrame, courses: DataFrame) -> DataFrame:
+def fold_searches(searches: DataFrame, courses: DataFrame, n_tasks: int) -> DataFrame:
     """The `id` and `pos` of the assignment that is shown after each search, by its `event_id`.
 
     A search has its session, order and, if sessions are cut, its slice; its `run` with the
@@ -50,19 +50,19 @@ def fold_searches(searches: DataFrame, courses: DataFrame) -> DataFrame:
     """
     if SLICE in searches.columns:
         start_id = F.when(F.isnull("handed"), F.col("start_id")).otherwise(F.col("handed.id"))
-        started = lookup(searches, _handovers(searches, courses), _PIECE)
+        started = lookup(searches, _handovers(searches, courses, n_tasks), _PIECE)
         searches = started.withColumn("start_id", start_id).drop("handed")
     else:
         searches = searches.withColumn(SLICE, F.lit(0))
-    return _after_course(searches, courses).mapInArrow(
+    return _after_course(searches, courses, n_tasks).mapInArrow(
         lambda rows: batches_of(_selections(rows), _SELECTIONS), from_arrow_schema(_SELECTIONS)
     )
 
 
-def _after_course(searches: DataFrame, courses: DataFrame) -> DataFrame:
+def _after_course(searches: DataFrame, courses: DataFrame, n_tasks: int) -> DataFrame:
     """Each lane of searches in order, behind one row with its course's `ids` and `texts`."""
     lanes = searches.groupBy("course_pos").agg(F.ceil(F.count("*") / SEARCHES_PER_LANE).alias("n"))
-    catalog = courses.join(lanes, "course_pos").select(
+    catalog = lookup(courses, lanes, "course_pos", "inner").select(
         "course_pos",
         F.col("assignments.id").alias("ids"),
         search_texts().alias("texts"),
@@ -72,16 +72,17 @@ def _after_course(searches: DataFrame, courses: DataFrame) -> DataFrame:
     laned = lookup(searches, lanes, "course_pos").withColumn("lane", lane)
     return (
         stack(catalog, laned.drop("n"))
-        .repartition("course_pos", "lane")
+        .repartition(n_tasks, "course_pos", "lane")
         .sortWithinPartitions("course_pos", "lane", *_PIECE, *EVENT_ORDER)
     )
 
 
-def _handovers(searches: DataFrame, courses: DataFrame) -> DataFrame:
+def _handovers(searches: DataFrame, courses: DataFrame, n_tasks: int) -> DataFrame:
     """The selection that is `handed` to each piece of the runs that span slices."""
     spanning = searches.groupBy(*_RUN).agg((F.min(SLICE) < F.max(SLICE)).alias("spans"))
+    in_pieces = lookup(searches, spanning.where("spans"), _RUN, "left_semi")
     return (
-        _after_course(lookup(searches, spanning.where("spans"), _RUN, "left_semi"), courses)
+        _after_course(in_pieces, courses, n_tasks)
         .mapInArrow(_mappings, from_arrow_schema(_MAPPINGS))
         .groupBy(*_RUN)
         .applyInArrow(_chain, f"session_id bigint, run bigint, {SLICE} int, id string")

@@ -140,7 +140,7 @@ def _with_selection(
         *("run", "start_id", "course_pos", "first_id", "first_pos"),
         F.lower("term").alias("term"),
     )
-    folded = fold_searches(searches, courses).withColumnRenamed("event_id", "turn")
+    folded = fold_searches(searches, courses, timeline.n_tasks).toDF("turn", "id", "pos")
     return stored.where(wanted).join(folded, "turn", "left").select(
         "*",
         F.when(F.isnull("pos"), F.col("start_id")).otherwise(F.col("id")).alias("stored_id"),

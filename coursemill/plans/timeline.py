@@ -144,7 +144,7 @@ class Timeline:
         places = rows.select(key, *order)
         self._place_type = places.schema
         total = places.count()
-        self._n_tasks = min(parallelism(rows.sparkSession), total // MIN_ROWS_PER_TASK + 1)
+        self.n_tasks = min(parallelism(rows.sparkSession), total // MIN_ROWS_PER_TASK + 1)
         self._cuts = _choose_cuts(places, key, total)
         self.is_cut = bool(self._cuts)
         self.group = [key, SLICE] if self.is_cut else [key]
@@ -175,7 +175,7 @@ class Timeline:
         if len(set(self._cuts)) < len(self._cuts):
             return rows.distinct()
         is_copy = F.lag(self.place).over(self._window()).eqNullSafe(self.place)
-        spread = rows.repartition(self._n_tasks, *self.group)
+        spread = rows.repartition(self.n_tasks, *self.group)
         return spread.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:

@@ -62,6 +62,7 @@ class AppendTable:
     """A table that grows by one committed folder per batch. Batch n is version n + 1.
 
     Each version lists the folders that hold each partition, so no read has to look into others.
+    The versions are listed once, since a table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, partitioning: Partitioning):
@@ -70,16 +71,16 @@ class AppendTable:
         self._stored_schema = f"{schema}, {_BATCH} bigint"
         self._partitioning = partitioning
         self._versions = Versions(spark, root)
+        self._folders = {n - 1: folder for n, folder in self._versions.committed().items()}
 
     def last_batch(self) -> int | None:
-        return max((number - 1 for number in self._versions.committed()), default=None)
+        return max(self._folders, default=None)
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been written. A stream can only ever repeat its last batch."""
-        committed = self._versions.committed()
-        if batch_id != BEFORE_FIRST_BATCH and batch_id + 2 in committed:
+        if batch_id != BEFORE_FIRST_BATCH and batch_id + 1 in self._folders:
             raise RuntimeError(f"{self._versions.root} is ahead of its stream's checkpoint.")
-        return batch_id + 1 in committed
+        return batch_id in self._folders
 
     def append(self, rows: DataFrame, batch_id: int, replacing: Collection[str] = ()) -> None:
         """Write the rows of a batch, unless an earlier attempt at it already did.
@@ -101,6 +102,7 @@ class AppendTable:
                 if entry.startswith(f"{name}="):
                     index.setdefault(entry.partition("=")[2], []).append(batch_id)
             write_text(self.spark, f"{folder}/{_INDEX}", json.dumps(index))
+        self._folders[batch_id] = folder
 
     def touched_by(self, rows: DataFrame) -> set[str]:
         """The stored partitions into which some of `rows` would go."""
@@ -125,15 +127,14 @@ class AppendTable:
 
     def _index(self, before: int | None = None) -> dict[str, list[int]]:
         """The batches in whose folders each partition lies, oldest first."""
-        committed = self._versions.committed()
-        numbers = [number for number in committed if before is None or number <= before]
-        if not numbers:
+        newest = max((n for n in self._folders if before is None or n < before), default=None)
+        if newest is None:
             return {}
-        return json.loads(read_text(self.spark, f"{committed[numbers[-1]]}/{_INDEX}"))
+        return json.loads(read_text(self.spark, f"{self._folders[newest]}/{_INDEX}"))
 
     def _scan(self, index: dict[str, list[int]]) -> DataFrame:
-        committed, name = self._versions.committed(), self._partitioning.name
-        folders = [f"{committed[n + 1]}/{name}={part}" for part in index for n in index[part]]
+        name = self._partitioning.name
+        folders = [f"{self._folders[n]}/{name}={part}" for part in index for n in index[part]]
         if not folders:
             return self.spark.createDataFrame([], self._stored_schema).limit(0)
         return self.spark.read.schema(self._stored_schema).parquet(*folders)

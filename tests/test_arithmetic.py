@@ -71,10 +71,16 @@ def test_results(spark, solved, job, mode):
 
 def test_report_lines(spark, solved):
     data_dir, pairs = solved
+    types = ["x의 자료형은 bigint, y의 자료형은 double", "x의 자료형은 double, y의 자료형은 bigint"]
+
+    def printed(pair: dict) -> list[str]:
+        lines = [pair[name] for name in pair if name.endswith("line")]
+        return [lines[0], *types, lines[1]] if "sum_line" in pair else lines
+
     expected = [
         pair | {"line_pos": position, "line": line}
         for pair in pairs
-        for position, line in enumerate(pair[name] for name in pair if name.endswith("line"))
+        for position, line in enumerate(printed(pair))
     ]
     assert_columns_match(exercises.numeric_report(spark, data_dir), expected)
 

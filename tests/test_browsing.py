@@ -129,9 +129,9 @@ def test_selection_is_carried_through_slices_of_nothing_but_searches(spark, smal
 def test_only_searches_with_several_matches_are_folded(spark, courses, monkeypatch):
     folded = []
 
-    def recording(searches, catalog):
+    def recording(searches, *rest):
         folded.extend(row.event_id for row in searches.collect())
-        return selection.fold_searches(searches, catalog)
+        return selection.fold_searches(searches, *rest)
 
     monkeypatch.setattr(sessions, "fold_searches", recording)
     steps = [("search", "pdf"), ("search", "%"), ("search", "zzz"), ("select_assignment", "a")]
