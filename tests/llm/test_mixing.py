@@ -8,7 +8,7 @@ from coursemill.llm import queries, splitting_tree
 from coursemill.llm.mixing import Recipe, mix_report, mix_sources, weight_table
 from coursemill.llm.splitting_tree import hypergeometric, split_quotas
 from tests.llm.support import runs_python, with_clashes
-from tests.support import frame, rows_of, settings
+from tests.support import frame, plan_of, rows_of, settings
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -67,6 +67,8 @@ def test_odd_rows_and_a_budget_that_cannot_be_met(spark, at_scale):
     weights = weight_table(spark, {None: 1, "s": 2, "blank": 1, "zero": 0, "absent": 9})
     mixed = mix_sources(docs, weights, Recipe(budget=10, max_epochs=3, n_shards=2))
     assert mixed.columns == docs.columns
+    assert plan_of(mixed).count("hashpartitioning(origin") == 2
+    assert "hashpartitioning(cast(origin" not in plan_of(mixed)
     assert Counter(rows_of(mixed.select("doc_id", "text", "source"))) == Counter(drawn * 3)
     assert mix_report(docs.limit(0), weights).isEmpty()
 
