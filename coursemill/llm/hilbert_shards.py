@@ -12,7 +12,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemill.llm.columns import constant_array, let, quotient
+from coursemill.functions.lists import let
+from coursemill.llm.columns import constant_array, quotient
 from coursemill.llm.ordering import file_count, split_evenly
 
 MAX_DIMENSIONS = 6

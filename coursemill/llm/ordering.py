@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from coursemill.llm.columns import constant_array, let, quotient
+from coursemill.functions.lists import let
+from coursemill.llm.columns import constant_array, quotient
 from coursemill.session import parallelism
 from coursemill.sources.folders import Scratch
 

@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.llm.columns import hash_bucket, let, quotient
+from coursemill.functions.lists import let
+from coursemill.llm.columns import hash_bucket, quotient
 from coursemill.session import parallelism
 
 # A node holds the counts of this many sources at most. Further sources get trees of their own.
