@@ -72,7 +72,7 @@ def _load(tokenizer_file: str) -> str:
         *(model.get(option) for option in model_options),
         *(
             token["single_word"] or token["lstrip"] or token["rstrip"]
-            or any(map(str.isspace, token["content"]))
+            or any(mark.isspace() or mark in ".," for mark in token["content"])
             for token in spec["added_tokens"]
         ),
     ]
@@ -174,9 +174,9 @@ class _Codec:
             done = at + len(token)
         return pieces + [piece for piece, _ in self._split(word[done:])]
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         pieces, first_pieces = [], [0]
-        for word in words:
+        for word in words.to_pylist():
             pieces += self._pieces(word)
             first_pieces.append(len(pieces))
         added = {place: piece for place, piece in enumerate(pieces) if isinstance(piece, int)}

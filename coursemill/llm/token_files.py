@@ -9,6 +9,7 @@ reach. Every attempt of a task writes under a name of its own, and the manifest
 that Spark accepted. A lost executor therefore cannot leave a half-written file in use.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -17,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,9 +30,13 @@ from coursemill.llm.seekable import FrameReader, FrameWriter, checksum
 from coursemill.llm.word_cache import WordCache
 from coursemill.sources.folders import as_uri, make_folder, open_folder
 
-WORDS_PER_CALL = 1000
+WORDS_PER_CALL = 500
 BYTES_PER_BATCH = 4 << 20
 
+# Such words keep their ids when they are joined by the separator, whose id then marks their ends.
+_PLAIN_WORD = r"^[ \n][^,\pZ\pC]+$"
+_SEPARATOR = " ,"
+
 _FILES = "number int, name string, first_id bigint, n_documents bigint, n_tokens bigint"
 _FRAME = "struct<data: binary, content_size: bigint, checksum: bigint>"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_bytes binary"
@@ -50,7 +56,7 @@ def write_token_files(
     """Tokenize whole texts, end each with `end_id`, and write them in id order to a new folder.
 
     Returns the manifest. `by_word` tokenizes each distinct word once, which is several times
-    faster. It suits tokenizers that split at white space and add no prefix to a text.
+    faster. It suits tokenizers that split at white space and punctuation, and add no prefix.
 
     A null or empty text is stored as the end id alone. Every row is stored: null ids come first,
     and rows that share an id follow the order of their frames' bytes. Other columns are ignored.
@@ -104,26 +110,44 @@ def read_documents(spark: SparkSession, folder: str, wanted: DataFrame | None =
     return spread.mapInArrow(partial(_read_files, as_uri(spark, folder)), _DOCUMENTS)
 
 
+class _Encoder:
+    """Arrow kernels around one tokenizer."""
+
+    def __init__(self, spec: str):
+        # Spark runs one task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(spec)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._separator_ids = self._ids(_SEPARATOR)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def texts(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
+
+    def words(self, words: pa.Array) -> pa.ListArray:
+        """As `texts`, but plain words go through the tokenizer many at a time."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        starts = range(0, len(plain), WORDS_PER_CALL)
+        parts = [self._together(plain[start : start + WORDS_PER_CALL]) for start in starts]
+        ids = pa.concat_arrays([self.texts(words.filter(~is_plain)), *parts])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _together(self, words: pa.Array) -> pa.ListArray:
+        joined = _SEPARATOR.join(words.to_numpy(zero_copy_only=False)) + _SEPARATOR
+        ids = np.fromiter(self._ids(joined), np.int32)
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(ends) != len(words):
+            return self.texts(words)
+        return as_lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+
 def _compressor(spec: str, end_id: int, width: int, by_word: bool) -> Kernel:
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    zstd = zstandard.ZstdCompressor()
-
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def encode_words(words: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return as_lists(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
-
-    encode = WordCache(encode_words) if by_word else encode_texts
+    encoder, zstd = _Encoder(spec), zstandard.ZstdCompressor(level=1)
+    encode = WordCache(encoder.words) if by_word else encoder.texts
 
     def compress(texts: pa.Array) -> pa.Array:
         id_lists = encode(texts)

@@ -1,7 +1,8 @@
 """Tokenizing each distinct word once.
 
-Texts are cut in front of every run of white space. Tokenizers that split by a word pattern never
-look across such a cut, so a text's ids are the ids of its words, one after the other.
+Texts are cut in front of every run of white space, and between a letter and a full stop or comma.
+Tokenizers that split by a word pattern never look across such a cut, so a text's ids are the ids
+of its words, one after the other.
 """
 
 from collections.abc import Callable
@@ -14,12 +15,13 @@ from coursemill.llm.batches import as_lists, value_offsets
 
 # A full cache stays as it is: the frequent words are among the first to turn up.
 CACHE_BYTES = 40 << 20
+NEW_WORDS_AT_A_TIME = 30_000
 
 
 class WordCache:
     """Maps texts to lists of ids, and calls `encode_words` only for words that it has not seen."""
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._encode_words = encode_words
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -37,7 +39,9 @@ class WordCache:
         is_new = np.ones(len(words), bool)
         is_new[in_batch[cached]] = False
         new_words = words.filter(is_new)
-        new_ids = self._encode_words(new_words.to_pylist()) if is_new.any() else self._ids[:0]
+        starts = range(0, len(new_words), NEW_WORDS_AT_A_TIME)
+        parts = (new_words[start : start + NEW_WORDS_AT_A_TIME] for start in starts)
+        new_ids = pa.concat_arrays([self._ids[:0], *map(self._encode_words, parts)])
         ids = pa.concat_arrays([self._ids.take(cached), new_ids])
         held = (self._words, self._ids, new_words, new_ids)
         if sum(array.nbytes for array in held) <= CACHE_BYTES:
@@ -52,8 +56,9 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    letter, stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
     cut = np.zeros(len(data) + 3, bool)
-    cut[1 : len(data)] = blank[1:] & ~blank[:-1]
+    cut[1 : len(data)] = (blank[1:] & ~blank[:-1]) | (stop[1:] & letter[:-1])
     # White space beyond ASCII starts with one of these bytes. Not to cut is always safe.
     cut[np.flatnonzero(data == 0xC2) + 2] = False
     cut[np.flatnonzero((data >= 0xE1) & (data <= 0xE3)) + 3] = False

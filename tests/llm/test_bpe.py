@@ -54,7 +54,7 @@ def test_ids_do_not_depend_on_slices_or_the_cache(
     monkeypatch.setattr(word_cache, "CACHE_BYTES", cache_bytes)
     monkeypatch.setattr(batches, "SLICE_SIZE", 500)
     rng = random.Random(cache_bytes)
-    pieces = [*"  \n\t'stlda1.é\u00a0\u2003\x85—", "the", "<|endoftext|>"]
+    pieces = [*"  \n\t'stlda1.,é\u00a0\u2003\x85—", "the", "<|endoftext|>"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(1500)]
     result = bpe.encode(texts_frame(spark, texts).coalesce(1), vocabulary).drop("text")
     assert sorted(rows_of(result)) == [(n, ids_of(library, t)) for n, t in enumerate(texts)]

@@ -1,3 +1,4 @@
+import random
 import zlib
 from itertools import accumulate
 
@@ -53,6 +54,16 @@ def test_odd_rows_make_the_round_trip(spark, tmp_path, vocabulary, by_word, end_
     assert found == expected_documents(vocabulary, docs, end_id)
 
 
+@pytest.mark.parametrize("name", [corpus.WORD_TOKENIZER, corpus.BYTE_TOKENIZER])
+def test_tokenizing_by_word_changes_no_id(spark, tmp_path, name):
+    rng, path = random.Random(0), corpus.tokenizer_path(name)
+    pieces = [*"    \n\t'stlaaΣ1..,,!é\u0301\u00a0\u2003\x85—", "the", "<|endoftext|>"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3000)]
+    write_token_files(texts_frame(spark, texts).coalesce(1), str(tmp_path), path, 1, by_word=True)
+    found = in_file_order(read_documents(spark, str(tmp_path)))
+    assert found == expected_documents(path, list(enumerate(texts)))
+
+
 def test_only_requested_frames_are_read_and_damage_is_noticed(spark, tmp_path, vocabulary):
     texts = [" ".join(made_up_words(40, seed)) for seed in range(12)]
     folder, expected = str(tmp_path), expected_documents(vocabulary, list(enumerate(texts)))
