@@ -10,6 +10,7 @@ result column is replaced. An empty table gives an empty table.
 """
 
 import json
+import re
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,9 @@ from coursemill.llm.word_cache import WordCache
 # the characters from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+# A word of Latin letters, which need not be sent through the splitter.
+_ONE_PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -154,6 +158,7 @@ class _Codec:
 
         hidden = sorted(set(range(256)) - set(PRINTABLE_BYTES))
         byte_of = {byte: byte for byte in PRINTABLE_BYTES} | dict(enumerate(hidden, 0x100))
+        self._written_as = {byte: point for point, byte in byte_of.items()}
         self._symbol_of = np.zeros(max(byte_of) + 1, np.int32)
         self._symbol_of[list(byte_of)] = [vocabulary[chr(point)] for point in byte_of]
 
@@ -165,6 +170,8 @@ class _Codec:
 
     def _pieces(self, word: str) -> list[str | int]:
         """The stretches within which symbols merge, and the ids of added tokens between them."""
+        if _ONE_PIECE.fullmatch(word) and not any(token in word for token in self._added):
+            return [word.encode().decode("latin-1").translate(self._written_as)]
         pieces, done = [], 0
         while found := [
             (at, -len(token), token) for token in self._added if (at := word.find(token, done)) >= 0
