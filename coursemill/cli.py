@@ -28,7 +28,8 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs(modules).items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the tables")
         command.add_argument("--save", help="new folder for the result; without it, rows are shown")
