@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from coursemill.cli import all_jobs
+from coursemill.cli import all_jobs, main
 from coursemill.llm import queries
 from tests.llm.support import with_clashes
 from tests.support import frame
@@ -48,3 +48,9 @@ def results(request, spark, tmp_path_factory):
 def test_every_row_that_takes_part_is_accounted_for(results, name):
     is_odd, rows = results
     assert len(rows[name].result()) == (ROWS_OUT[name] if is_odd else 0)
+
+
+def test_the_command_line_lists_every_job(capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"], [queries])
+    assert set(JOBS) <= set(capsys.readouterr().out.split())
