@@ -7,6 +7,8 @@ cell whose box may hold something better, and the cells' answers are merged.
 
 Large cells are hashed into parts, and their queries into lanes, so a task holds a bounded number
 of both even if a third of all vectors are equal. Only the method and the directory are broadcast.
+Copies cost little: equal queries are searched once, and a task scores only as many equal entries as
+one answer can hold, since ties go to the smaller id.
 
 Rows with a null id, or with a vector that is null or has a null or non-finite component, take no
 part. Of rows that share an id the least vector counts, once. Shorter vectors are padded with
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from coursemill.llm.batches import Batches, as_lists
 from coursemill.llm.columns import below, constant_array, hash_bucket
+from coursemill.plans.joins import lookup
 from coursemill.plans.ranking import top_per_group
 from coursemill.session import parallelism
 from coursemill.sources.folders import materialize
@@ -124,7 +127,23 @@ class VectorIndex:
 
     def search(self, queries: DataFrame, k: int, skip_own: bool) -> DataFrame:
         """`query_id`, `id`, `cost` and `rank` of the `k` best entries, ties to the smaller id."""
-        task = _Search(self.method, self.width, self.directory, k, skip_own)
+        queries = materialize(queries)
+        distinct = queries.groupBy("vector").agg(F.min("id").alias("id"))
+        # Equal queries differ in the entry that they skip, so their shared answer has one to spare.
+        answers = (
+            self._ranked(distinct, k + skip_own)
+            .groupBy(F.col("query_id").alias("id"))
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "id", "cost"))).alias("best"))
+        )
+        best = F.filter("best", lambda hit: hit["id"] != F.col("id")) if skip_own else "best"
+        return (
+            lookup(queries, distinct.join(answers, "id").drop("id"), "vector", "inner")
+            .select(F.col("id").alias("query_id"), F.posexplode(F.slice(best, 1, k)))
+            .select("query_id", "col.id", "col.cost", (F.col("pos") + 1).alias("rank"))
+        )
+
+    def _ranked(self, queries: DataFrame, k: int) -> DataFrame:
+        task = _Search(self.method, self.width, self.directory, k)
         at_home = _located(queries, self.method, self.width).select(
             "id", "vector", "keys", F.lit(math.inf).alias("limit"), F.array("cell").alias("cells")
         )
@@ -221,7 +240,6 @@ class _Search:
     width: int
     directory: Boxes
     k: int
-    skip_own: bool
 
     def route(self, queries: pa.Table, entries: pa.Table) -> pa.Table:
         """The queries, each with the cost to beat and the cells that may beat it."""
@@ -249,8 +267,9 @@ class _Search:
         if not len(queries) or not len(entries):
             return best
         entries = entries.sort_by("id")
-        query_ids, ids = queries["id"].to_numpy(), entries["id"].to_numpy()
         stored = self._vectors(entries, asked.points.shape[1])
+        contenders = _first_copies(stored.points, self.k)
+        ids, stored = entries["id"].to_numpy()[contenders], stored.take(contenders)
         groups = self.method.group(stored.keys)
         boxes = Boxes(
             np.full(len(groups), entries["cell"][0].as_py()),
@@ -266,12 +285,17 @@ class _Search:
                     who, what, costs = self.method.examine(
                         asked.take(visitors), best.limits[visitors], stored.take(rows)
                     )
-                    who, found = visitors[who], ids[rows[what]]
-                    others = (found != query_ids[who]) | (not self.skip_own)
-                    best.offer(who[others], found[others], costs[others])
+                    best.offer(visitors[who], ids[rows[what]], costs)
         return best
 
 
+def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
+    """The rows that have fewer than `k` equal rows before them."""
+    rows = points.view(f"V{points.itemsize * points.shape[1]}").ravel()
+    order = np.argsort(rows, kind="stable")
+    return np.delete(np.arange(len(rows)), order[k:][rows[order[k:]] == rows[order[:-k]]])
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Between all rows of two matrices. Quick, but only as precise as the rows' squared norms."""
     squares = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1)

@@ -97,6 +97,22 @@ def test_top_products_stay_exact_over_parts_lanes_and_ties(spark, small_tasks):
     assert (index.method.least_costs(asked, index.directory) > last_costs).mean() > 0.3
 
 
+@pytest.mark.parametrize("skip_own", [True, False])
+@pytest.mark.parametrize(
+    ("build", "search"),
+    [(build_pivot_index, top_inner_products), (build_projection_index, nearest_neighbours)],
+)
+def test_each_of_many_equal_queries_gets_the_least_ids(spark, build, search, skip_own):
+    # Scored pair by pair, these copies would make 1.6 billion ties.
+    rows = vectors_frame(spark, np.ones((40_000, 4)))
+    found = search(build(rows), rows, 2, skip_own=skip_own).select("query_id", "rank", "vec_id")
+    assert sorted(rows_of(found)) == [
+        (query, rank, other)
+        for query in range(40_000)
+        for rank, other in zip((1, 2), (n for n in range(3) if n != query or not skip_own))
+    ]
+
+
 def test_integer_scores_are_exact_beyond_doubles_and_stop_at_64_bits(spark):
     big = 2**31 + 1
     rows = frame(spark, "vec_id int, embedding array<bigint>", enumerate([[big], [big], [2**62]]))
