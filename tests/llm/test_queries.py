@@ -2,12 +2,14 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import pytest
 
 from coursemill.cli import all_jobs, main
 from coursemill.llm import queries
+from coursemill.llm.statements import statement_of
 from tests.llm.support import with_clashes
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 JOBS = all_jobs([queries])
 TABLES = {
@@ -50,6 +52,15 @@ def test_every_row_that_takes_part_is_accounted_for(results, name):
     assert len(rows[name].result()) == (ROWS_OUT[name] if is_odd else 0)
 
 
+@pytest.mark.parametrize("name", ["quantised_top_products", "duplicate_groups"])
+def test_exact_jobs_equal_their_statements(spark, sample_corpus, name):
+    with duckdb.connect() as connection:
+        for table in TABLES:
+            connection.read_parquet(f"{sample_corpus}/{table}.parquet").create_view(table)
+        expected = connection.sql(statement_of(name)).to_arrow_table()
+    assert_same_rows(JOBS[name](spark, sample_corpus), expected)
+
+
 def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"], [queries])
