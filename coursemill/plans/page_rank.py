@@ -3,17 +3,19 @@
 A node's score is an even share, which every node gets from teleports and dead ends, plus its inflow
 along edges. The even share is measured once per pass of several steps. That spares each step a
 global sum and leaves the fixed point where it is.
+
+The edges are partitioned by source once. After that only scores are shuffled, to meet them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.plans.joins import lookup, stack
-from coursemill.sources.folders import Scratch, materialize
+from coursemill.sources.folders import Scratch, held, materialize
 
 STEPS_PER_PASS = 8
 
-# A node with more outgoing edges than this is a hub, whose edges must be spread over tasks.
+# A node with more outgoing edges than this is a hub. Its edges are hashed into lanes of this size.
 HUB_EDGES = 100_000
 
 
@@ -31,17 +33,17 @@ def page_rank(
         n_nodes, mass, leaked, degree = scores.agg(
             F.count("*"), F.sum(score), leaked_score, F.max("degree")
         ).first()
-        share = (damping * F.col("weight") / total).alias("share")
-        flows = scratch.keep(lookup(edges, scores, "source").select("source", "target", share))
+        key = ["source", "lane"] if (degree or 0) > HUB_EDGES else ["source"]
 
         # Each pass shrinks the error at least this much, so its change bounds what is left.
         shrink = damping**STEPS_PER_PASS
-        error = 1.0 if degree else 0.0
-        while error > tolerance:
-            scores = scratch.keep(_one_pass(scores, flows, leaked / n_nodes, degree > HUB_EDGES))
-            moved = F.sum(F.abs(score - F.col("before")))
-            mass, leaked, change = scores.agg(F.sum(score), leaked_score, moved).first()
-            error = change / mass * shrink / (1 - shrink)
+        with held(_partitioned(scratch.keep(_flows(edges, scores, damping)), key)) as flows:
+            error = 1.0 if flows.count() else 0.0
+            while error > tolerance:
+                scores = scratch.keep(_one_pass(scores, flows, key, leaked / n_nodes))
+                moved = F.sum(F.abs(score - F.col("before")))
+                mass, leaked, change = scores.agg(F.sum(score), leaked_score, moved).first()
+                error = change / mass * shrink / (1 - shrink)
         normalized = F.try_divide(score, F.lit(mass))
         return materialize(scores.select("source", normalized).toDF("node", "score"))
 
@@ -66,17 +68,39 @@ def _first_guess(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFram
     )
 
 
-def _one_pass(scores: DataFrame, flows: DataFrame, even_share: float, has_hub: bool) -> DataFrame:
+def _lane_count() -> Column:
+    return F.greatest(F.ceil(F.col("degree") / HUB_EDGES), F.lit(1)).alias("n_lanes")
+
+
+def _flows(edges: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    """Each edge with its `lane`, its `share` of the source's score and the target's `n_lanes`."""
+    flows = lookup(edges, scores, "source").select(
+        "source",
+        F.pmod(F.xxhash64("target"), _lane_count()).alias("lane"),
+        "target",
+        (damping * F.col("weight") / F.col("total")).alias("share"),
+    )
+    hubs = scores.select(F.col("source").alias("target"), _lane_count()).where("n_lanes > 1")
+    return lookup(flows, hubs, "target").fillna({"n_lanes": 1})
+
+
+def _partitioned(flows: DataFrame, key: list[str]) -> DataFrame:
+    """Partitioned as an aggregate on `key` is, so that a join of the two moves neither."""
+    return flows.repartition(int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def _one_pass(scores: DataFrame, flows: DataFrame, key: list[str], even_share: float) -> DataFrame:
     """The scores some steps later, beside what they were `before`."""
     score = even_share + F.coalesce("inflow", F.lit(0.0))
-    inflow = scores.select("source", (F.col("score") - even_share).alias("inflow"))
+    inflow = scores.select("source", _lane_count(), F.col("score") - even_share)
     for _ in range(STEPS_PER_PASS):
-        # A plain join reuses the partitioning of the step before, but cannot be split.
-        held = inflow.hint("shuffle_hash")
-        loaded = lookup(flows, held, "source") if has_hub else flows.join(held, "source", "left")
-        inflow = loaded.groupBy(F.col("target").alias("source")).agg(
-            F.sum(score * F.col("share")).alias("inflow")
-        )
+        inflow = inflow.toDF("source", "own_lanes", "inflow")
+        if "lane" in key:
+            lanes = F.sequence(F.lit(0), F.col("own_lanes") - 1)
+            inflow = inflow.withColumn("lane", F.explode(lanes))
+        loaded = flows.join(inflow.hint("shuffle_hash"), key, "left")
+        inflow = loaded.groupBy("target").agg(F.max("n_lanes"), F.sum(score * F.col("share")))
+    inflow = inflow.toDF("source", "own_lanes", "inflow")
     return scores.join(inflow.hint("shuffle_hash"), "source", "left").select(
-        "source", "total", score.alias("score"), F.col("score").alias("before")
+        "source", "total", "degree", score.alias("score"), F.col("score").alias("before")
     )

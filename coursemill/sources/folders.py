@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -159,6 +161,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. Lost blocks are recomputed from the rows' files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's output, or else a scratch folder."""
     return chosen or Scratch(spark, "output").path

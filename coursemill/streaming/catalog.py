@@ -16,9 +16,9 @@ from coursemill.operators.edits import (
 from coursemill.operators.menus import prepared_for_search
 from coursemill.operators.serving import tally_requests
 from coursemill.plans.joins import lookup
-from coursemill.sources.folders import Scratch
+from coursemill.sources.folders import Scratch, held
 from coursemill.streaming.feeds import drain
-from coursemill.streaming.sinks import BEFORE_FIRST_BATCH, KeyedTable, held
+from coursemill.streaming.sinks import BEFORE_FIRST_BATCH, KeyedTable
 
 PUBLISHED_SCHEMA = """
     course_pos bigint, assignment_pos int, course_id string, assignment_id string, title string,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from coursemill.functions.clock import interval
 from coursemill.operators.events import KNOWN_KINDS, is_kind
 from coursemill.plans.joins import stack
+from coursemill.sources.folders import held
 from coursemill.streaming.feeds import drain
-from coursemill.streaming.sinks import AppendTable, by_day, held
+from coursemill.streaming.sinks import AppendTable, by_day
 
 ACCEPTED = "accepted"
 

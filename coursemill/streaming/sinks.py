@@ -5,8 +5,7 @@ and not the length of the history.
 """
 
 import json
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemill.plans.joins import lookup, stack
-from coursemill.sources.folders import list_names, make_folder, read_text, write_text
+from coursemill.sources.folders import held, list_names, make_folder, read_text, write_text
 from coursemill.sources.versions import Versions
 
 # A partition that this many batches have added to is rewritten as one folder.
@@ -49,15 +48,6 @@ def by_hash(spark: SparkSession, root: str, *key: str) -> Partitioning:
     return Partitioning("bucket", F.pmod(F.xxhash64(*key), n_buckets).cast("string"))
 
 
-@contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that one batch uses twice. Lost blocks are recomputed from the batch's files."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class AppendTable:
     """A table that grows by one committed folder per batch. Batch n is version n + 1.
 

@@ -71,6 +71,21 @@ def test_page_rank_solves_its_equations(spark, monkeypatch, hub_edges):
     assert [score for _, score in rows_of(scores, "node")] == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize("hub_edges", [page_rank.HUB_EDGES, 300])
+def test_further_page_rank_steps_shuffle_no_edges(spark, at_scale, monkeypatch, hub_edges):
+    monkeypatch.setattr(page_rank, "HUB_EDGES", hub_edges)
+    monkeypatch.setattr(page_rank, "STEPS_PER_PASS", 1)
+    ends = "id div 400 AS source", "id % 400 AS target", "1 + pmod(hash(id), 999) AS weight"
+    nodes, edges = spark.range(400).toDF("node"), spark.range(400 * 400).selectExpr(*ends)
+
+    def one_pass() -> int:
+        return shuffled_bytes(spark, lambda: page_rank.page_rank(nodes, edges, tolerance=0.9))
+
+    with_one_step = one_pass()
+    monkeypatch.setattr(page_rank, "STEPS_PER_PASS", 5)
+    assert with_one_step < one_pass() < 1.1 * with_one_step
+
+
 def test_least_value_among_many_overlapping_spans(spark, at_scale):
     draw = random.Random(0)
     spans = []
