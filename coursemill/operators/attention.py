@@ -23,13 +23,8 @@ from coursemill.operators.events import (
     session_timeline,
 )
 from coursemill.operators.flatten import ASSIGNMENT_KEY
-from coursemill.operators.menus import with_menu
-from coursemill.operators.sessions import (
-    clicked_place,
-    last_course_click,
-    page_states,
-    with_search_box,
-)
+from coursemill.operators.menus import with_menu_entry
+from coursemill.operators.sessions import last_course_click, page_states, with_search_box
 from coursemill.plans.timeline import following, latest, previous, running_count
 
 # Keystrokes at most this far apart belong to one search.
@@ -128,17 +123,16 @@ def menu_rank_clicks(events: DataFrame, courses: DataFrame) -> DataFrame:
     clicks = (
         with_search_box(timeline)
         .where(is_kind(SELECT_ASSIGNMENT))
-        .groupBy("course_id", "box", "kind", "arg")
+        .groupBy("course_id", "box", "arg")
         .count()
     )
     # Each click is tallied twice: at the rank where its menu ends, and at the rank it hit.
     n, none = F.col("count"), F.lit(0).cast("bigint")
-    last_rank, clicked_rank = F.col("n_matches").cast("int"), F.col("place") + 1
+    last_rank, clicked_rank = F.col("n_matches").cast("int"), F.col("chosen.place") + 1
     tallies = F.stack(F.lit(2), last_rank, n, none, clicked_rank, none, n)
     histogram = (
-        with_menu(timeline.pin(clicks), courses)
-        .withColumn("place", clicked_place())
-        .where(F.col("place").isNotNull())
+        with_menu_entry(timeline.pin(clicks), courses, F.col("arg"))
+        .where(F.col("chosen").isNotNull())
         .select((F.col("term") != "").alias("filtered"), tallies.alias("mark", "ending", "clicked"))
         .groupBy("filtered", "mark")
         .agg(F.sum("ending").alias("ending"), F.sum("clicked").alias("clicked"))

@@ -7,7 +7,7 @@ title, summary or any single tag. There are no wildcards and no Unicode normalis
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.functions.lists import entry_count, or_empty
+from coursemill.functions.lists import entry_count, let, or_empty
 from coursemill.functions.text import normalize_term
 from coursemill.operators import flatten
 from coursemill.operators.courses import assignment_count, first_position, resolve_course
@@ -32,6 +32,10 @@ ASSIGNMENTS_PER_REPLICA = 100
 MAX_REPLICAS = 32
 REPLICA_KEY = ["course_pos", "replica"]
 
+# A row that asks for one id of a menu meets only the entries in that id's hash bucket. The
+# buckets that are asked for are gathered as the bits of one number.
+ID_BUCKETS = 64
+
 _PREPARED = "search_texts"
 
 
@@ -125,27 +129,56 @@ def search_courses(searches: DataFrame, courses: DataFrame) -> DataFrame:
     )
 
 
-def menus_for(rows: DataFrame, courses: DataFrame) -> DataFrame:
-    """For each distinct `course_id` and search `box`: `course_pos`, `term` and the menu."""
-    asked = rows.select(*MENU_KEY).distinct().withColumn("term", normalize_term("box"))
+def _menus(asked: DataFrame, courses: DataFrame) -> DataFrame:
+    """Add `course_pos`, `term` and the menu to distinct pairs of `course_id` and search `box`."""
+    asked = asked.withColumn("term", normalize_term("box"))
     # A search is far more work than its few bytes suggest, so Spark must not merge these tasks.
-    asked = asked.repartition(parallelism(rows.sparkSession), "term", "course_id")
+    asked = asked.repartition(parallelism(asked.sparkSession), "term", "course_id")
     return search_courses(route_searches(asked, courses), courses)
 
 
 def with_menu(rows: DataFrame, courses: DataFrame) -> DataFrame:
-    """Add each row's menu. It is worked out once, however many rows ask for it."""
-    return lookup(rows, menus_for(rows, courses), MENU_KEY)
+    """Add each row's whole menu. It is worked out once, however many rows ask for it."""
+    return lookup(rows, _menus(rows.select(*MENU_KEY).distinct(), courses), MENU_KEY)
+
+
+def with_menu_entry(rows: DataFrame, courses: DataFrame, assignment_id: Column) -> DataFrame:
+    """Add `course_pos`, `term`, `n_matches` and two entries of each row's menu, but not the menu.
+
+    `first` heads the menu, and `chosen` is its first entry with the row's `assignment_id`. Each is
+    null or has its `place` in the menu, its `pos` in the course, its `id` and its `title`.
+    """
 
+    def bucket_of(some_id: Column) -> Column:
+        return F.pmod(F.hash(some_id), ID_BUCKETS).alias("bucket")
 
-def place_in_menu(assignment_id: Column) -> Column:
-    """The zero-based place of the first menu entry with this id, or null."""
-    return F.nullif(F.array_position("menu_ids", assignment_id), F.lit(0)).cast("int") - 1
+    def entry(position: Column, place: Column) -> Column:
+        own_id, title = F.get("menu_ids", place), F.get("menu_titles", place)
+        fields = {"place": place, "pos": position, "id": own_id, "title": title}
+        return F.struct(*(value.alias(name) for name, value in fields.items()), bucket_of(own_id))
+
+    def buckets(entries: Column) -> Column:
+        def filled(bucket: Column) -> Column:
+            own = F.filter(entries, lambda other: other["bucket"] == bucket).alias("_entries")
+            return F.struct(bucket.alias("_bucket"), F.get(entries, 0).alias("first"), own)
+
+        numbers = F.sequence(F.lit(0), F.lit(ID_BUCKETS - 1))
+        return F.transform(F.filter(numbers, lambda n: F.getbit("_buckets", n) == 1), filled)
+
+    rows = rows.withColumn("_bucket", bucket_of(assignment_id))
+    asked = rows.groupBy(*MENU_KEY).agg(F.expr("bit_or(shiftleft(1L, _bucket)) AS _buckets"))
+    asked_buckets = F.inline(let(F.transform("menu_positions", entry), buckets))
+    table = _menus(asked, courses).select(
+        *MENU_KEY, "course_pos", "term", "n_matches", asked_buckets
+    )
+    chosen = F.get("_entries", F.array_position("_entries.id", assignment_id).cast("int") - 1)
+    found = lookup(rows, table, [*MENU_KEY, "_bucket"]).withColumn("chosen", chosen)
+    return found.drop("_bucket", "_entries")
 
 
-def shown_place(assignment_id: Column) -> Column:
-    """The place of the entry on screen: the selected one if it is in the menu, else the first."""
-    return F.coalesce(place_in_menu(assignment_id), F.lit(0))
+def shown_entry() -> Column:
+    """The entry on screen: the chosen one if it is in the menu, else the first."""
+    return F.coalesce("chosen", "first")
 
 
 def assignment_search(courses: DataFrame, term: str, course_id: str | None = None) -> DataFrame:

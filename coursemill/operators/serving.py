@@ -8,11 +8,11 @@ from coursemill.operators import flatten
 from coursemill.operators.menus import (
     REPLICA_KEY,
     menu_status,
-    place_in_menu,
     route_searches,
     search_courses,
-    shown_place,
+    shown_entry,
     with_menu,
+    with_menu_entry,
 )
 from coursemill.plans.joins import lookup
 
@@ -24,8 +24,9 @@ def normalize_terms(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_menus(requests: DataFrame, courses: DataFrame) -> DataFrame:
-    return with_menu(requests.withColumnRenamed("term", "box"), courses)
+def _with_selection(requests: DataFrame, courses: DataFrame) -> DataFrame:
+    boxes = requests.withColumnRenamed("term", "box")
+    return with_menu_entry(boxes, courses, F.col("assignment_id"))
 
 
 def serve_requests(requests: DataFrame, courses: DataFrame) -> DataFrame:
@@ -33,22 +34,17 @@ def serve_requests(requests: DataFrame, courses: DataFrame) -> DataFrame:
 
     The selection survives a search that matches nothing, although nothing is shown.
     """
-    selected = F.col("assignment_id")
-    shown_id = F.get("menu_ids", "place")
-    return (
-        _with_menus(requests, courses)
-        .withColumn("place", shown_place(selected))
-        .select(
-            "request_id",
-            "course_pos",
-            "term",
-            "n_matches",
-            menu_status(),
-            F.get("menu_positions", "place").alias("shown_pos"),
-            shown_id.alias("shown_id"),
-            F.get("menu_titles", "place").alias("shown_title"),
-            F.when(F.col("n_matches") > 0, shown_id).otherwise(selected).alias("stored_id"),
-        )
+    selected, shown = F.col("assignment_id"), shown_entry()
+    return _with_selection(requests, courses).select(
+        "request_id",
+        "course_pos",
+        "term",
+        "n_matches",
+        menu_status(),
+        shown["pos"].alias("shown_pos"),
+        shown["id"].alias("shown_id"),
+        shown["title"].alias("shown_title"),
+        F.when(F.col("n_matches") > 0, shown["id"]).otherwise(selected).alias("stored_id"),
     )
 
 
@@ -84,13 +80,12 @@ def assignment_lookup(requests: DataFrame, courses: DataFrame) -> DataFrame:
         .select("course_pos", "assignment_id", F.lit(True).alias("is_known"))
         .distinct()
     )
-    place = place_in_menu(F.col("assignment_id"))
-    searched = _with_menus(requests, courses).select(
+    searched = _with_selection(requests, courses).select(
         "request_id",
         "course_pos",
         "assignment_id",
-        F.get("menu_positions", place).alias("assignment_pos"),
-        F.get("menu_titles", place).alias("title"),
+        F.col("chosen.pos").alias("assignment_pos"),
+        "chosen.title",
     )
     return lookup(searched, known_ids, ["course_pos", "assignment_id"]).select(
         "request_id",
@@ -106,9 +101,10 @@ def request_menus(requests: DataFrame, courses: DataFrame) -> DataFrame:
     """One row per request and menu entry. Entries that share the shown one's id are active too."""
     is_shown = F.col("menu_pos") == F.col("place")
     shares_id = F.coalesce(F.col("entry.menu_ids") == F.col("shown_id"), F.lit(False))
+    selected_place = F.array_position("menu_ids", F.col("assignment_id")).cast("int") - 1
     return (
-        _with_menus(requests, courses)
-        .withColumn("place", shown_place(F.col("assignment_id")))
+        with_menu(requests.withColumnRenamed("term", "box"), courses)
+        .withColumn("place", F.greatest(selected_place, F.lit(0)))
         .select(
             "request_id",
             "course_pos",

@@ -26,9 +26,8 @@ from coursemill.operators.events import (
     placed,
     session_timeline,
 )
-from coursemill.operators.menus import MENU_KEY, menu_status, menus_for, place_in_menu
+from coursemill.operators.menus import menu_status, shown_entry, with_menu_entry
 from coursemill.operators.selection import fold_searches
-from coursemill.plans.joins import lookup
 from coursemill.plans.timeline import Measure, Timeline, following, latest, running_count
 
 PAGE_COLUMNS = ["course_pos", "term", "stored_id", "shown_pos", "status"]
@@ -81,35 +80,26 @@ def with_search_box(timeline: Timeline, **measures: Measure) -> DataFrame:
     )
 
 
-def clicked_place() -> Column:
-    """The menu place of a click on an assignment, null for other events and invisible ids."""
-    return F.when(is_kind(SELECT_ASSIGNMENT), place_in_menu(F.col("arg")))
-
-
 def _steps(timeline: Timeline, boxes: DataFrame, courses: DataFrame, *keep: str) -> DataFrame:
     """Each event with the few values that it needs of its menu, which itself goes no further.
 
     A course click, a visible pick and a search with one match each `settle` the selection on their
     `first_id`, whatever it was. Only after a search with several matches is it `open`.
     """
-    boxes, place = timeline.pin(boxes), F.coalesce("clicked", F.lit(0))
+    clicked_id, shown = F.when(is_kind(SELECT_ASSIGNMENT), F.col("arg")), shown_entry()
     n_found = F.when(is_kind(SEARCH), F.col("n_matches")).otherwise(0)
-    return (
-        lookup(boxes, menus_for(boxes, courses).drop("term", "menu_titles"), MENU_KEY)
-        .withColumn("clicked", clicked_place())
-        .select(
-            *timeline.group,
-            *timeline.order,
-            *keep,
-            "course_pos",
-            F.col("box").alias("term"),
-            "n_matches",
-            (is_kind(SELECT_ASSIGNMENT) & F.isnull("clicked")).alias("ignored"),
-            (is_kind(SELECT_COURSE) | F.isnotnull("clicked") | (n_found == 1)).alias("settles"),
-            (n_found > 1).alias("is_open"),
-            unless_resumed(boxes, F.get("menu_ids", place), "stored_id").alias("first_id"),
-            unless_resumed(boxes, F.get("menu_positions", place), "shown_pos").alias("first_pos"),
-        )
+    return with_menu_entry(timeline.pin(boxes), courses, clicked_id).select(
+        *timeline.group,
+        *timeline.order,
+        *keep,
+        "course_pos",
+        F.col("box").alias("term"),
+        "n_matches",
+        (is_kind(SELECT_ASSIGNMENT) & F.isnull("chosen")).alias("ignored"),
+        (is_kind(SELECT_COURSE) | F.isnotnull("chosen") | (n_found == 1)).alias("settles"),
+        (n_found > 1).alias("is_open"),
+        unless_resumed(boxes, shown["id"], "stored_id").alias("first_id"),
+        unless_resumed(boxes, shown["pos"], "shown_pos").alias("first_pos"),
     )
 
 

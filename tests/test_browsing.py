@@ -139,6 +139,16 @@ def test_only_searches_with_several_matches_are_folded(spark, courses, monkeypat
     assert sorted(folded) == [0, 5]
 
 
+def test_selections_are_found_in_a_menu_with_more_entries_than_buckets(spark):
+    # Every id occurs twice, and only its second entry matches the search.
+    entries = [{"id": f"e{n}", "title": title} for title in ("old", "new") for n in range(500)]
+    catalog = frame(spark, "courses", [{"course_pos": 0, "assignments": entries}])
+    requests = [(n, None, ("", "new")[n % 2], f"e{n}") for n in range(600)]
+    served = serve_requests(frame(spark, "menu_requests", requests), catalog)
+    expected = [(n, 500 * (n % 2) + (n if n < 500 else 0)) for n in range(600)]
+    assert rows_of(served.select("request_id", "shown_pos"), "request_id") == expected
+
+
 def test_a_long_course_does_not_make_events_heavier(spark):
     terms = ("week", "week 1", "e", "")
     rows = [(n, n // 20, at(n), at(n), "search", terms[n * n % 7 % 4]) for n in range(20_000)]
