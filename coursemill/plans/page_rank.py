@@ -33,11 +33,13 @@ def page_rank(
         n_nodes, mass, leaked, degree = scores.agg(
             F.count("*"), F.sum(score), leaked_score, F.max("degree")
         ).first()
-        key = ["source", "lane"] if (degree or 0) > HUB_EDGES else ["source"]
+        has_hub = (degree or 0) > HUB_EDGES
+        key = ["source", "lane"] if has_hub else ["source"]
+        stored_flows = scratch.keep(_flows(edges, scores, damping, has_hub))
 
         # Each pass shrinks the error at least this much, so its change bounds what is left.
         shrink = damping**STEPS_PER_PASS
-        with held(_partitioned(scratch.keep(_flows(edges, scores, damping)), key)) as flows:
+        with held(_partitioned(stored_flows, key)) as flows:
             error = 1.0 if flows.count() else 0.0
             while error > tolerance:
                 scores = scratch.keep(_one_pass(scores, flows, key, leaked / n_nodes))
@@ -72,7 +74,7 @@ def _lane_count() -> Column:
     return F.greatest(F.ceil(F.col("degree") / HUB_EDGES), F.lit(1)).alias("n_lanes")
 
 
-def _flows(edges: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+def _flows(edges: DataFrame, scores: DataFrame, damping: float, has_hub: bool) -> DataFrame:
     """Each edge with its `lane`, its `share` of the source's score and the target's `n_lanes`."""
     flows = lookup(edges, scores, "source").select(
         "source",
@@ -80,6 +82,8 @@ def _flows(edges: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
         "target",
         (damping * F.col("weight") / F.col("total")).alias("share"),
     )
+    if not has_hub:
+        return flows.withColumn("n_lanes", F.lit(1))
     hubs = scores.select(F.col("source").alias("target"), _lane_count()).where("n_lanes > 1")
     return lookup(flows, hubs, "target").fillna({"n_lanes": 1})
 
