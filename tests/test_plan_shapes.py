@@ -1,8 +1,10 @@
 """Properties of the physical plans that decide how jobs behave on large input."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.cli import all_jobs
@@ -35,6 +37,12 @@ UNREAD_FIELDS = {
     "link_audit": ["content", "summary", "run"],
 }
 
+SMALL_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, odd_site, name):
@@ -64,22 +72,34 @@ def test_assignments_without_a_code_preview_are_not_shuffled(spark):
         assert shuffled_bytes(spark, pages.toArrow) < 1000
 
 
-@pytest.mark.parametrize("operator", [resolve_course, serve_requests])
-def test_a_hot_course_is_split_across_tasks(spark, sample_site, operator):
+def hot_requests(spark) -> DataFrame:
+    """Every third request is for one course. All have one term, and each its own selection."""
     number = F.col("request_id")
-    requests = spark.range(0, 30_000, 1, 8).toDF("request_id").withColumns(
+    return spark.range(0, 30_000, 1, 8).toDF("request_id").withColumns(
         {
             "course_id": F.when(number % 3 == 0, "hot").otherwise((number % 500).cast("string")),
             "term": F.lit("map"),
             "assignment_id": F.md5(number.cast("string")),
         }
     )
-    small_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, small_limits):
-        result = operator(requests, Site(spark, sample_site).courses)
+
+
+def serve_one_selection(requests: DataFrame, courses: DataFrame) -> DataFrame:
+    return serve_requests(requests.withColumn("assignment_id", F.md5("course_id")), courses)
+
+
+@pytest.mark.parametrize("operator", [resolve_course, serve_one_selection])
+def test_a_hot_course_is_split_across_tasks(spark, sample_site, operator):
+    with settings(spark, SMALL_LIMITS):
+        result = operator(hot_requests(spark), Site(spark, sample_site).courses)
         assert len(result.collect()) == 30_000
         assert "skew=true" in plan_of(result)
+
+
+def test_different_selections_spread_a_hot_menu_evenly(spark, sample_site):
+    # Left alone, Spark would merge partitions this small into one task.
+    with settings(spark, SMALL_LIMITS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        served = serve_requests(hot_requests(spark), Site(spark, sample_site).courses)
+        rows = served.withColumn("task", F.spark_partition_id()).collect()
+    hot_rows = Counter(row.task for row in rows if row.request_id % 3 == 0)
+    assert len(rows) == 30_000 and max(hot_rows.values()) < hot_rows.total() / 3
