@@ -6,11 +6,13 @@ The folder holds the Parquet tables `documents` (doc_id, text, lang, source, n_c
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.llm.columns import constant_array
 from coursemill.llm.mixing import Recipe
+from coursemill.llm.ordering import running_totals
+from coursemill.sources.folders import Scratch
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -31,10 +33,11 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """Give the sources SOURCE_WEIGHTS in turn, by code point and with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    turn = place % len(SOURCE_WEIGHTS)
-    weight = F.get(constant_array(SOURCE_WEIGHTS), turn)
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select("source").distinct().select(F.isnull("source").alias("unnamed"), "source")
+    counted, scratch = sources.withColumn("one", F.lit(1)), Scratch(docs.sparkSession, "weights")
+    placed = running_totals(counted, sources.columns, {"place": "one"}, scratch)
+    turn = (F.col("place") % len(SOURCE_WEIGHTS)).cast("int")
+    return placed.select("source", F.get(constant_array(SOURCE_WEIGHTS), turn).alias("weight"))
 
 
 def token_digests() -> list[Column]:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemill.llm import queries, splitting_tree
+from coursemill.llm.corpus import MIX, rotating_weights
 from coursemill.llm.mixing import Recipe, mix_report, mix_sources, weight_table
 from coursemill.llm.splitting_tree import hypergeometric, split_quotas
 from tests.llm.support import runs_python, with_clashes
@@ -46,6 +47,21 @@ def test_sample_sources_come_within_half_a_document_of_their_targets(
     assert [row[:5] for row in again] == [row[:5] for row in rows]
 
 
+def test_thousands_of_sources_get_their_targets_across_many_tasks(spark):
+    sizes = {f"site{n:04}": 1 + n * n % 97 for n in range(3000)} | {"\uffff": 5, "😀": 9, None: 70}
+    rows = [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())]
+    docs = frame(spark, DOCS, rows)
+    # Left alone, Spark would merge partitions this small into one task.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = rotating_weights(docs)
+        assert table.select(F.spark_partition_id()).distinct().count() > 1
+        report = sorted(mix_report(docs, table, MIX).collect())
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sizes)}
+    targets = reshared_targets(sizes, weights, 1.5, 2)
+    assert [row.target for row in report] == pytest.approx([targets[source] for source in sizes])
+    assert all(abs(row.taken - row.target) <= row.size / 2 for row in report)
+
+
 def test_every_shard_is_a_shuffled_fair_sample(spark):
     rows = [(n, "one two three four", "hot" if n < 1500 else "rare") for n in range(2000)]
     docs, weights = frame(spark, DOCS, rows), weight_table(spark, {"hot": 1, "rare": 1})
