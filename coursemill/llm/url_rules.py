@@ -3,26 +3,23 @@
 A URL is the set of the words in its host, path and query. A rule is a combination of such tokens
 that is frequent among unwanted URLs and rare among the others. Rules are matched through an
 inverted index, in which each is filed under its rarest token. Hand-written overrides come first.
+
+The conditional pattern bases of FP-growth are tables here, and all grow by one token per pass.
+That lets a branch end as soon as it can hold no minimal rule. Listing all frequent combinations
+first would take every subset of a frequent long URL.
 """
 
+import math
 import string
 from collections.abc import Mapping
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.functions.lists import let
-from coursemill.plans.joins import lookup
+from coursemill.plans.joins import lookup, stack
 from coursemill.sources.folders import Scratch, materialize
 
-# A URL with more tokens is mined as several baskets that overlap by half. One frequent long URL
-# would otherwise make every subset of its tokens frequent.
-TOKENS_PER_BASKET = 10
-
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-_UNWANTED = "unwanted"
-_RULES = "tokens array<string>, confidence double, support double, rarest string"
 
 
 def host_of(url: Column) -> Column:
@@ -60,9 +57,9 @@ def mine_rules(
 ) -> DataFrame:
     """Mine blocking rules from all labelled URLs: `tokens`, `confidence`, `support`, `rarest`.
 
-    A rule must cover `min_count` unwanted baskets and a `min_support` share of all baskets, and
-    no part of it may be a rule already. So there are fewer than 2**TOKENS_PER_BASKET / min_support
-    rules, whatever the input.
+    A rule must cover `min_count` unwanted URLs that are a `min_support` share of all URLs, and no
+    part of it may be a rule already. Every such rule is found, counted over whole URLs of any
+    length. The work grows with the frequent combinations in which each token rules out a clean URL.
 
     Rows with a null URL or label are ignored. A URL counts once however often it is listed, and is
     unwanted if more than half its labels say so. Too few labels give no rules.
@@ -75,28 +72,32 @@ def mine_rules(
         .agg((F.avg("bad") > 0.5).alias("bad"))
     )
     with Scratch(labelled.sparkSession, "baskets") as scratch:
-        baskets = scratch.keep(_baskets(verdicts))
-        if (n_baskets := baskets.count()) < max(min_count, 1):
-            return labelled.sparkSession.range(0).select(
-                F.inline(F.array().cast(f"array<struct<{_RULES}>>"))
+        urls = scratch.keep(
+            verdicts.select(
+                F.unhex(F.md5("url")).alias("key"),
+                url_tokens(F.col("url")).alias("tokens"),
+                F.col("bad").cast("bigint").alias("bad"),
+                (~F.col("bad")).cast("bigint").alias("clean"),
             )
-        support = max(min_support, (min_count - 0.5) / n_baskets)
-        model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
-        blocking = model.associationRules.where(F.col("consequent")[0] == _UNWANTED).select(
-            F.sort_array("antecedent").alias("tokens"), "confidence", "support"
-        )
-        frequencies = model.freqItemsets.where(F.size("items") == 1).select(
-            F.col("items")[0].alias("token"), "freq"
-        )
-        rules = scratch.keep(
-            blocking.withColumn("token", F.explode("tokens"))
-            .join(F.broadcast(frequencies), "token")
-            .groupBy(*blocking.columns)
-            .agg(F.min(F.struct("freq", "token"))["token"].alias("rarest"))
         )
+        n_urls = urls.count()
+        is_frequent = F.col("bad") >= max(min_count, math.ceil(min_support * n_urls), 1)
+        confidence = F.col("bad") / (F.col("bad") + F.col("clean"))
+
+        uses = urls.select("key", F.explode("tokens").alias("token"), "bad", "clean")
+        items = scratch.keep(_items(uses, is_frequent))
+        grown = _grow(_baskets(uses, items), is_frequent, confidence >= min_confidence, scratch)
+        rules = scratch.keep(grown.withColumn("rarest", F.col("tokens")[0]))
         covered = _matches(rules.select(F.col("tokens").alias("present")), rules)
         needless = covered.where("tokens != present").select(F.col("present").alias("tokens"))
-        return materialize(rules.join(needless, "tokens", "left_anti"))
+        return materialize(
+            _spelt_out(rules.join(needless, "tokens", "left_anti"), items).select(
+                F.sort_array("choice").alias("tokens"),
+                confidence.alias("confidence"),
+                (F.col("bad") / n_urls).alias("support"),
+                F.col("choice")[0].alias("rarest"),
+            )
+        )
 
 
 def judge_urls(
@@ -143,17 +144,94 @@ def judge_urls(
     return judged.select(row.alias("row")).select("row.*")
 
 
-def _baskets(verdicts: DataFrame) -> DataFrame:
-    stride = TOKENS_PER_BASKET // 2
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("bad", "clean")]
+
+
+def _items(uses: DataFrame, is_frequent: Column) -> DataFrame:
+    """The frequent tokens, as one `item` for all `twins` that occur in the very same URLs.
+
+    Sets of URLs are told apart by their counts and a fingerprint of 128 bits.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "key")).alias(half) for half in ("high", "low")]
+    return (
+        uses.groupBy("token")
+        .agg(*_totals(), *halves)
+        .where(is_frequent)
+        .groupBy("bad", "clean", "high", "low")
+        .agg(F.min("token").alias("item"), F.collect_list("token").alias("twins"))
+        .select("item", "twins")
+    )
+
+
+def _baskets(uses: DataFrame, items: DataFrame) -> DataFrame:
+    """All `items` of each URL."""
+    return (
+        lookup(uses.withColumnRenamed("token", "item"), items.select("item"), "item", "left_semi")
+        .groupBy("key", "bad", "clean")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
 
-    def windows(tokens: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - stride, F.lit(1)), F.lit(stride))
-        return F.transform(starts, lambda start: F.slice(tokens, start, TOKENS_PER_BASKET))
 
-    items = F.explode(let(url_tokens(F.col("url")), windows))
-    baskets = verdicts.select("bad", items.alias("items"))
-    marked = F.when(F.col("bad"), F.array_append("items", _UNWANTED)).otherwise(F.col("items"))
-    return baskets.select(marked.alias("items"))
+def _grow(
+    baskets: DataFrame, is_frequent: Column, is_confident: Column, scratch: Scratch
+) -> DataFrame:
+    """Frequent, confident `tokens`, rarest first, among which are all the minimal ones.
+
+    An item leaves the base of a prefix if the two are infrequent or a rule already. It also leaves
+    if it rules out no clean URL, since any rule with both is then as confident without the item.
+    """
+    found = []
+    bases = baskets.withColumns(
+        {"prefix": F.array().cast("array<string>"), "prefix_clean": F.lit(None).cast("bigint")}
+    )
+    longer = F.array_append("prefix", F.col("item"))
+    by_rarity = F.struct((F.col("bad") + F.col("clean")).alias("n_urls"), "item")
+    while True:
+        bases = scratch.keep(bases.groupBy("prefix", "prefix_clean", "items").agg(*_totals()))
+        counts = scratch.keep(
+            bases.withColumn("item", F.explode("items"))
+            .groupBy("prefix", "prefix_clean", "item")
+            .agg(*_totals())
+            .where(is_frequent & ~F.col("clean").eqNullSafe(F.col("prefix_clean")))
+        )
+        found.append(counts.where(is_confident).select(longer.alias("tokens"), "bad", "clean"))
+        undecided = counts.where(~is_confident)
+        orders = (
+            undecided.groupBy("prefix")
+            .agg(F.sort_array(F.collect_list(by_rarity))["item"].alias("order"))
+            .where(F.size("order") > 1)
+        )
+        if orders.isEmpty():
+            return stack(*found)
+        branches = (
+            lookup(bases, orders, "prefix", "inner")
+            .select("prefix", "bad", "clean", F.array_intersect("order", "items").alias("items"))
+            .select("*", F.posexplode("items").alias("place", "item"))
+            .withColumn("items", F.slice("items", F.col("place") + 2, F.size("items")))
+            .where(F.size("items") > 0)
+        )
+        sizes = undecided.select("prefix", "item", F.col("clean").alias("prefix_clean"))
+        bases = lookup(branches, sizes, ["prefix", "item"], "inner").withColumn("prefix", longer)
+
+
+def _spelt_out(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Each rule once for every `choice` of one twin per item, in the rule's order."""
+
+    def extended(choices: Column, twins: Column) -> Column:
+        def with_each_twin(choice: Column) -> Column:
+            return F.transform(twins, lambda twin: F.array_append(choice, twin))
+
+        return F.flatten(F.transform(choices, with_each_twin))
+
+    choices = F.aggregate("twins", F.array(F.array()).cast("array<array<string>>"), extended)
+    members = rules.select("*", F.posexplode("tokens").alias("place", "item"))
+    return (
+        lookup(members, items, "item", "inner")
+        .groupBy("tokens", "bad", "clean")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "twins")))["twins"].alias("twins"))
+        .select(F.explode(choices).alias("choice"), "bad", "clean")
+    )
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

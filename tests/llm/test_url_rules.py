@@ -74,6 +74,55 @@ def test_a_frequent_long_url_does_not_make_all_its_subsets_frequent(spark):
     assert {tuple(rule.tokens) for rule in mined} == {(f"path:{w}",) for w in path.split("/")}
 
 
+def mined_from(spark, paths: list[tuple[list[str], bool]]) -> dict[frozenset, tuple]:
+    """The confidence and support of each rule, from URLs that are made up of these paths."""
+    rows = [(f"http://a.test/{'/'.join(path)}/{n}", bad) for n, (path, bad) in enumerate(paths)]
+    return {
+        frozenset(token.removeprefix("path:") for token in rule.tokens): rule[1:3]
+        for rule in mine_rules(frame(spark, LABELLED, rows)).collect()
+    }
+
+
+def test_a_rule_joins_tokens_that_lie_far_apart(spark):
+    # Made-up URLs, with 40 words between host and query.
+    slug = "-".join(made_up_words(40))
+    rows = [
+        (f"http://{host}.test/{slug}/{n}?{query}", (host, query) == ("forum", "bonus"))
+        for host in ("forum", "shop")
+        for query in ("bonus", "help")
+        for n in range(10)
+    ]
+    labelled = frame(spark, LABELLED, rows)
+    mined = mine_rules(labelled)
+    assert [rule[:3] for rule in mined.collect()] == [(["host:forum", "query:bonus"], 1, 0.25)]
+    judged = judge_urls(labelled, mined).collect()
+    assert all((row.verdict == "block") == row.unwanted for row in judged)
+
+
+def test_clean_urls_count_against_a_rule_however_far_apart_its_tokens_are(spark):
+    slug = made_up_words(40)
+    paths = [(["free", "bonus"], True), (["free", *slug, "bonus"], False), (slug, True)] * 10
+    paths += [([word], False) for word in slug]
+    assert mined_from(spark, paths) == {}
+
+
+def test_rules_of_long_urls_equal_those_of_trying_every_combination(spark):
+    rng, words = random.Random(1), [*"abcdefghijkl", "twin"]
+    drawn = [rng.sample(words[:-1], rng.randint(3, 12)) for _ in range(120)]
+    paths = [
+        (path + ["twin"] * ("a" in path), set("abc") <= set(path) or rng.random() < 0.3)
+        for path in drawn
+    ]
+    expected = {}
+    for rule in (frozenset(rule) for n in range(1, 14) for rule in combinations(words, n)):
+        labels = [bad for path, bad in paths if rule.issubset(path)]
+        if sum(labels) >= 8 and sum(labels) / len(labels) >= 0.9:
+            if not any(shorter < rule for shorter in expected):
+                expected[rule] = (sum(labels) / len(labels), sum(labels) / len(paths))
+    assert any("twin" in rule for rule in expected) and max(map(len, expected)) > 3
+    assert mined_from(spark, paths) == expected
+
+
 def test_no_labels_give_no_rules(spark):
     none = mine_rules(frame(spark, LABELLED, []))
     assert judge_urls(frame(spark, "url string", [("http://a/",)]), none).first().verdict == "allow"
