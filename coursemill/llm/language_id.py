@@ -2,14 +2,15 @@
 
 Each language has a suffix automaton of some labelled text. A document is cut, from left to right,
 into the longest phrases that occur in that text. A phrase costs the bits that name its place and
-length there, which evens out references of different sizes. The cheapest language wins.
+length there, which evens out references of different sizes. The cheapest language wins. A text
+that needs more phrases than the winner's bar, set from held-out text, is in no learned language.
 
 The automata are dense tables, through which thousands of segments step side by side in numpy.
 Texts are parsed where they are read; only the training passages are shuffled and broadcast.
 """
 
-from dataclasses import dataclass
-from itertools import chain
+from dataclasses import dataclass, field
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +27,29 @@ UNDETERMINED = "und"
 SEGMENT_BYTES = 512
 LENGTH_BITS = 8
 
-# Text in none of the learned languages still finds phrases of about this many bytes by chance.
+# One passage in this many is held out while a language's bar is measured.
+HELD_OUT_EVERY = 4
+
+# Any text finds phrases this long by chance. That is the bar of a language with none to hold out.
 CHANCE_PHRASE_BYTES = 2
 
+# A text fewer phrases than this under its bar may mix languages, and is tried again in pieces.
+CLEAR_LEAD = 10
+PIECE_BYTES = 128
+
 # UTF-8 never has this byte.
 _PADDING = 0xFF
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The reference text of each language: lower-case letters and single spaces, in UTF-8."""
+    """The reference text of each language: lower-case letters and single spaces, in UTF-8.
+
+    `bars` are the phrases per byte beyond which a text no longer reads as the language.
+    """
 
     references: dict[str, bytes]
+    bars: dict[str, float] = field(default_factory=dict)
 
 
 def learn_languages(
@@ -73,10 +85,13 @@ def learn_languages(
         .select("lang", "slot", "drawn.passage")
         .where(F.col("passage").rlike(r"\p{L}"))
     )
-    texts: dict[str, str] = {}
+    texts: dict[str, list[str]] = {}
     for lang, _, passage in sorted(passages.collect()):
-        texts[lang] = f"{texts.get(lang, '')} {passage}"
-    return LanguageModel(dict(zip(texts, _letters(pa.array(texts.values(), pa.string())))))
+        texts.setdefault(lang, []).append(passage)
+    return LanguageModel(
+        {lang: _reference(own) for lang, own in texts.items()},
+        {lang: _bar(own) for lang, own in texts.items() if len(own) > 1},
+    )
 
 
 def identify_languages(
@@ -84,8 +99,8 @@ def identify_languages(
 ) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, judging each whole text by itself alone.
 
-    The score weighs the winner against the other languages and against chance, one factor of e per
-    phrase. It is low both for text too short to tell and for text in an unlearned language.
+    The score weighs the winner against the other languages and against its bar, one factor of e
+    per phrase. It is low both for text too short to tell and for text in an unlearned language.
 
     A null text, one without a letter, or a model without languages gives 'und' and 0. Ties go to
     the first language by name. Each row gets its own result, repeated or not. Columns that have
@@ -109,7 +124,7 @@ def keep_identified(
 
 def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
     result_type = "struct<lang_pred: string, score: double>"
-    predict = kernel_udf(docs.sparkSession, result_type, _predictor, model.references)
+    predict = kernel_udf(docs.sparkSession, result_type, _predictor, model.references, model.bars)
     return predict(text_or_empty(text_column))
 
 
@@ -119,6 +134,22 @@ def _letters(texts: pa.Array) -> list[bytes]:
     return [b" %s " % text.strip() for text in spaced.cast(pa.binary()).to_pylist()]
 
 
+def _reference(passages: list[str]) -> bytes:
+    return _letters(pa.array([" ".join(passages)]))[0]
+
+
+def _bar(passages: list[str]) -> float:
+    """Midway between the phrases per byte of held-out passages, read forwards and backwards.
+
+    Backwards they stand for a foreign text, with the language's letters but not its words.
+    """
+    rest = [passage for n, passage in enumerate(passages) if n % HELD_OUT_EVERY]
+    held_out = passages[::HELD_OUT_EVERY]
+    texts = _letters(pa.array(held_out + [passage[::-1] for passage in held_out]))
+    rates = count_phrases(texts, [parser_of(_reference(rest))])[:, 0] / list(map(len, texts))
+    return float(np.median(rates.reshape(2, -1), axis=1).mean())
+
+
 def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     """The moves of the least automaton that reads every substring from state 0 (Blumer, 1985)."""
     moves, links, lengths, last = [{}], [-1], [0], 0
@@ -185,18 +216,37 @@ def count_phrases(texts: list[bytes], parsers: list[tuple[np.ndarray, np.ndarray
     return np.add.reduceat(counts, offsets_of(n_segments)[:-1], axis=1, dtype=np.int64).T
 
 
-def _predictor(references: dict[str, bytes]) -> Kernel:
+def _pieces(text: bytes) -> list[bytes]:
+    """The whole text in two or more pieces, of about equal length up to PIECE_BYTES."""
+    count = max(2, -(-len(text) // PIECE_BYTES))
+    return [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
+
+
+def _predictor(references: dict[str, bytes], bars: dict[str, float]) -> Kernel:
     parsers = {lang: parser_of(text) for lang, text in sorted(references.items())}
     bits = np.log2([len(references[lang]) for lang in parsers]) + LENGTH_BITS
     names, weights = pa.array([*parsers, UNDETERMINED], pa.string()), bits / bits.max(initial=1)
+    allowed = np.array([bars.get(lang, 1 / CHANCE_PHRASE_BYTES) for lang in parsers])
+
+    def parse(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's cost in each language, and how many phrases it is under the winner's bar."""
+        phrases = count_phrases(texts, list(parsers.values()))
+        costs = phrases * weights
+        best = costs.argmin(axis=1)
+        return costs, allowed[best] * list(map(len, texts)) - phrases[np.arange(len(texts)), best]
 
     def predict(texts: pa.Array) -> pa.Array:
         winners, scores = np.full(len(texts), len(parsers)), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if parsers and lettered.any():
             letters = _letters(texts.filter(lettered))
-            costs = count_phrases(letters, list(parsers.values())) * weights
-            chance = np.array([len(text) / CHANCE_PHRASE_BYTES for text in letters])
+            costs, leads = parse(letters)
+            if doubtful := list(compress(letters, unclear := leads < CLEAR_LEAD)):
+                pieces = list(map(_pieces, doubtful))
+                firsts = offsets_of(list(map(len, pieces)))[:-1]
+                by_pieces = np.add.reduceat(parse(list(chain.from_iterable(pieces)))[1], firsts)
+                leads[unclear] = np.maximum(leads[unclear], by_pieces)
+            chance = costs.min(axis=1) + leads
             evidence = np.logaddexp.reduce(-np.column_stack([costs, chance]), axis=1)
             winners[lettered] = costs.argmin(axis=1)
             scores[lettered] = np.exp(np.minimum(-costs.min(axis=1) - evidence, 0))

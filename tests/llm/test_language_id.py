@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,6 +76,34 @@ def test_the_filter_drops_what_is_in_no_learned_language(spark, model):
     assert sorted(rows_of(kept.select("doc_id"))) == [(0,), (4,)]
 
 
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_the_filter_drops_an_unlearned_language_in_a_learned_script(
+    spark, sample_corpus, left_out
+):
+    docs = corpus.read_table(spark, sample_corpus, "documents").where("n_chars > 200")
+    is_foreign = F.col("lang") == left_out
+    learned, foreign = docs.where(~is_foreign), docs.where(is_foreign)
+    model = learn_languages(learned)
+    assert keep_identified(foreign, model).count() < 0.05 * foreign.count()
+    assert keep_identified(learned, model).count() == learned.count()
+
+
+def test_the_filter_drops_shuffled_letters_and_keeps_two_languages_in_one_text(
+    spark, sample_corpus, sample_documents
+):
+    docs = corpus.read_table(spark, sample_corpus, "documents")
+    unseen = [doc for doc in sample_documents if doc["doc_id"] % 2 and doc["n_chars"] > 400]
+    english, spanish = (
+        [doc["text"][:400] for doc in unseen if doc["lang"] == lang][:10] for lang in ("en", "es")
+    )
+    mixed = [f"{first} {second}" for first, second in zip(english, spanish)]
+    # Made up for the test: texts that are deliberately corrupted by shuffling.
+    shuffled = ["".join(random.Random(0).sample(text, len(text))) for text in english]
+    model = learn_languages(docs.where("doc_id % 2 = 0"))
+    kept = keep_identified(texts_frame(spark, mixed + shuffled), model)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(10))
+
+
 def test_a_model_without_labels_names_nothing_and_rejects_no_words(spark):
     empty = learn_languages(frame(spark, "text string, lang string", []))
     docs = texts_frame(spark, ["words", "1"])
