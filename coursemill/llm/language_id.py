@@ -5,12 +5,14 @@ into the longest phrases that occur in that text. A phrase costs the bits that n
 length there, which evens out references of different sizes. The cheapest language wins. A text
 that needs more phrases than the winner's bar, set from held-out text, is in no learned language.
 
-The automata are dense tables, through which thousands of segments step side by side in numpy.
+Thousands of segments step side by side in numpy through a dense table of an automaton. Only one
+such table exists at a time, so that hundreds of languages fit in a worker's memory.
 Texts are parsed where they are read; only the training passages are shuffled and broadcast.
 """
 
 from dataclasses import dataclass, field
 from itertools import chain, compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,30 +59,24 @@ def learn_languages(
     *,
     passage_chars: int = 512,
     passages_per_language: int = 128,
-    max_passages: int = 1024,
-    max_languages: int = 256,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
-    """Fit the references on a bounded sample, in which each sampled text gives one passage.
+    """Fit a reference for every label, on a sample in which each sampled text gives one passage.
 
-    The `max_languages` commonest labels share `max_passages` passages of `passage_chars`, and none
-    gets more than `passages_per_language`. Hashes of the texts choose the sample, so neither row
-    order nor repeated rows change it. Rows with a null label or without a letter are ignored.
+    A label gets up to `passages_per_language` passages of `passage_chars`, however many labels
+    there are. Hashes of the texts choose the sample, so neither row order nor repeated rows change
+    it. Rows with a null label or without a letter are ignored.
     """
     rows = labelled.select(
         F.col(label_column).cast("string").alias("lang"), text_or_empty(text_column).alias("text")
     ).where(F.col("lang").isNotNull())
-    commonest = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    languages = [row.lang for row in commonest.collect()]
-    n_slots = max(1, min(passages_per_language, max_passages // max(len(languages), 1)))
 
     start = F.pmod(F.hash("draw"), F.greatest(F.length("text") - (passage_chars - 1), F.lit(1)))
     passages = (
         rows.withColumn("draw", F.xxhash64("text"))
         .select("lang", "draw", F.substring("text", start + 1, passage_chars).alias("passage"))
-        .where(F.col("lang").isin(languages))
-        .groupBy("lang", F.pmod("draw", n_slots).alias("slot"))
+        .groupBy("lang", F.pmod("draw", passages_per_language).alias("slot"))
         .agg(F.max(F.struct(F.col("passage").rlike(r"\p{L}"), "draw", "passage")).alias("drawn"))
         .select("lang", "slot", "drawn.passage")
         .where(F.col("passage").rlike(r"\p{L}"))
@@ -177,29 +173,44 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return moves
 
 
-def parser_of(reference: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol of each byte, and a table from state and symbol to the start of the next row.
+class Parser(NamedTuple):
+    """The symbol of each byte, and an automaton's moves from `states` by `symbols` to `targets`.
 
-    The first rows, one per symbol, mean that a new phrase has just begun with that symbol. Symbol
-    0 is padding, and 1 is any byte that the reference lacks. The automaton's own states follow.
+    Symbol 0 is padding, and 1 is any byte that the reference lacks.
     """
+
+    symbol_of: np.ndarray
+    states: np.ndarray
+    symbols: np.ndarray
+    targets: np.ndarray
+
+    def table(self) -> np.ndarray:
+        """From state and symbol to the start of the next row.
+
+        The first rows, one per symbol, mean that a new phrase has just begun with that symbol. The
+        automaton's own states follow.
+        """
+        width, n_states = int(self.symbol_of.max()) + 1, int(self.targets.max()) + 1
+        table = np.tile(np.arange(width, dtype=np.int32) * width, (width + n_states, 1))
+        table[width + self.states, self.symbols] = (width + self.targets) * width
+        table[2:width] = table[table[width, 2:] // width]
+        return table
+
+
+def parser_of(reference: bytes) -> Parser:
     data = np.frombuffer(reference, np.uint8)
     alphabet = np.unique(data)
-    width = len(alphabet) + 2
     symbol_of = np.ones(256, np.uint8)
-    symbol_of[_PADDING], symbol_of[alphabet] = 0, np.arange(2, width)
+    symbol_of[_PADDING], symbol_of[alphabet] = 0, np.arange(2, len(alphabet) + 2)
 
     moves = _suffix_automaton(symbol_of[data].tolist())
-    states = np.repeat(np.arange(len(moves)), list(map(len, moves)))
-    symbols = np.fromiter(chain.from_iterable(moves), np.int32)
+    states = np.repeat(np.arange(len(moves), dtype=np.int32), list(map(len, moves)))
+    symbols = np.fromiter(chain.from_iterable(moves), np.uint8)
     targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32)
-    table = np.tile(np.arange(width, dtype=np.int32), (width + len(moves), 1))
-    table[width + states, symbols] = width + targets
-    table[2:width] = table[table[width, 2:]]
-    return symbol_of, table * width
+    return Parser(symbol_of, states, symbols, targets)
 
 
-def count_phrases(texts: list[bytes], parsers: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def count_phrases(texts: list[bytes], parsers: list[Parser]) -> np.ndarray:
     """The number of phrases in each non-empty text (rows) under each parser (columns)."""
     n_segments = [-(-len(text) // SEGMENT_BYTES) for text in texts]
     padded = b"".join(
@@ -207,7 +218,8 @@ def count_phrases(texts: list[bytes], parsers: list[tuple[np.ndarray, np.ndarray
     )
     steps = np.frombuffer(padded, np.uint8).reshape(-1, SEGMENT_BYTES).T.copy()
     counts = np.zeros((len(parsers), steps.shape[1]), np.int32)
-    for phrases, (symbol_of, table) in zip(counts, parsers):
+    for phrases, parser in zip(counts, parsers):
+        symbol_of, table = parser.symbol_of, parser.table()
         width, states = table.shape[1], np.zeros(steps.shape[1], np.int32)
         for step in steps:
             states = table.take(states + symbol_of.take(step))

@@ -12,7 +12,7 @@ from coursemill.llm.language_id import (
     keep_identified,
     learn_languages,
 )
-from tests.llm.support import ODD_TEXTS, texts_frame, with_clashes
+from tests.llm.support import ODD_TEXTS, made_up_words, texts_frame, with_clashes
 from tests.support import frame, rows_of
 
 ENGLISH = "the weather in the north is cold and the people there like to stay at home"
@@ -62,6 +62,19 @@ def test_odd_texts_get_a_learned_language_or_none(spark, model):
     assert identify_languages(docs.limit(0), model).isEmpty()
 
 
+def test_every_label_is_learned_and_none_shrinks_the_sample_of_another(spark):
+    # Made-up languages: a common one, and 300 with a single text each.
+    common = [(" ".join(made_up_words(20, seed)), "common") for seed in range(300, 500)]
+    rare = [(" ".join(made_up_words(20, seed)), f"rare{seed}") for seed in range(300)]
+    schema = "text string, lang string"
+    model = learn_languages(frame(spark, schema, common + rare))
+    alone = learn_languages(frame(spark, schema, common))
+    assert len(model.references) == 301
+    assert model.references["common"] == alone.references["common"]
+    identified = identify_languages(frame(spark, schema, rare), model).collect()
+    assert all(row.lang_pred == row.lang for row in identified)
+
+
 def test_ties_go_to_the_first_language(spark):
     twins = LanguageModel({"b": ENGLISH.encode(), "a": ENGLISH.encode()})
     row = identify_languages(texts_frame(spark, [ENGLISH]), twins).first()
