@@ -1,51 +1,38 @@
-"""K-means over all points, from carefully chosen starting centres.
+"""K-means that is seeded and fitted on all points.
 
-Starting centres come from several tries of k-means++ on a bounded sample. Every pass after that
-covers all points. With fewer distinct points than clusters, there are just fewer clusters.
+Starting centres come from k-means|| (Bahmani and others, 2012), and passes follow until the centres
+settle. The best of several such tries is kept. With fewer distinct points than clusters, there are
+just fewer clusters.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEEDING_SAMPLE = 4096
 SEEDING_TRIES = 8
-SEEDING_STEPS = 10
 
+# The centres have settled once a pass moves none of them further than this.
+SETTLED_DISTANCE = 1e-4
 
-def with_clusters(points: DataFrame, axes: list[str], k: int, passes: int, name: str) -> DataFrame:
-    """Add the number, below `k`, of each point's cluster. `points` should be a stored table."""
-    sample = points.select(*axes).orderBy(F.xxhash64(*axes)).limit(SEEDING_SAMPLE).toArrow()
-    if not len(sample):
-        return points.withColumn(name, F.lit(0))
-    sample, draw = np.column_stack(sample.columns), np.random.default_rng(0)
-    tries = (_seeded(sample, k, draw) for _ in range(SEEDING_TRIES))
-    centres = min(tries, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
-    for _ in range(passes):
-        means = points.groupBy(_nearest(centres, axes).alias(name)).avg(*axes).collect()
-        centres = np.array([row[1:] for row in sorted(means)])
-    return points.withColumn(name, _nearest(centres, axes))
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared, from each point to each centre."""
-    return np.column_stack([np.square(points - centre).sum(axis=1) for centre in centres])
-
+_ANY_NUMBER_OF_PASSES = 2**31 - 1
+_VECTOR = "_vector"
 
-def _seeded(sample: np.ndarray, k: int, draw: np.random.Generator) -> np.ndarray:
-    centres = draw.choice(sample, 1)
-    while len(centres) < k and (away := _distances(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, draw.choice(sample, p=away / away.sum())])
-    for _ in range(SEEDING_STEPS):
-        nearest = _distances(sample, centres).argmin(axis=1)
-        centres = np.array([sample[nearest == used].mean(axis=0) for used in np.unique(nearest)])
-    return centres
 
-
-def _nearest(centres: np.ndarray, axes: list[str]) -> Column:
-    def nearest(points: pa.Array) -> pa.Array:
-        matrix = points.flatten().to_numpy().reshape(-1, len(axes))
-        return pa.array(_distances(matrix, centres).argmin(axis=1), pa.int32())
-
-    return F.arrow_udf(nearest, "int")(F.array(*axes))
+def with_clusters(points: DataFrame, axes: list[str], k: int, name: str) -> DataFrame:
+    """Add the number, below `k`, of each point's cluster. `points` should be a stored table."""
+    if k == 1 or points.isEmpty():
+        return points.withColumn(name, F.lit(0))
+    vectors = points.withColumn(_VECTOR, array_to_vector(F.array(*axes)))
+    k_means = KMeans(
+        featuresCol=_VECTOR,
+        predictionCol=name,
+        k=k,
+        tol=SETTLED_DISTANCE,
+        maxIter=_ANY_NUMBER_OF_PASSES,
+        # The block solver fails on fewer distinct points than clusters.
+        solver="row",
+    )
+    tries = (k_means.setSeed(seed).fit(vectors) for seed in range(SEEDING_TRIES))
+    best = min(tries, key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors).drop(_VECTOR)

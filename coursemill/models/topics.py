@@ -24,9 +24,7 @@ FIELD_WEIGHTS = {"title": 2, "summary": 1, "tags": 2}
 _AXES = [f"axis{number}" for number in range(24)]
 
 
-def assignment_topics(
-    courses: DataFrame, n_topics: int = 16, smoothing: int = 3, passes: int = 3
-) -> DataFrame:
+def assignment_topics(courses: DataFrame, n_topics: int = 16, smoothing: int = 3) -> DataFrame:
     """Each assignment's `topic`, null if it has no text. Texts without any word share one."""
     counted = [words(field) for field, weight in FIELD_WEIGHTS.items() for _ in range(weight)]
     has_text = F.concat_ws("", *FIELD_WEIGHTS) != ""
@@ -36,7 +34,7 @@ def assignment_topics(
             flatten.assignments(courses, *FIELD_WEIGHTS).select(*ASSIGNMENT_KEY, text.alias("text"))
         ).withColumn("text_key", F.unhex(F.md5("text")))
         uses = scratch.keep(_weighted_uses(entries.select("text_key", "text").dropna().distinct()))
-        topics = with_clusters(_embed(uses, smoothing, scratch), _AXES, n_topics, passes, "topic")
+        topics = with_clusters(_embed(uses, smoothing, scratch), _AXES, n_topics, "topic")
         return materialize(
             lookup(entries, topics, "text_key").select(
                 *ASSIGNMENT_KEY, F.isnotnull("text_key").alias("has_text"), "topic"

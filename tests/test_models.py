@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.text import BROWSER_BLANKS
 from coursemill.jobs import learning, readers
 from coursemill.models.clicks import predict_search_clicks
+from coursemill.models.k_means import with_clusters
 from coursemill.models.recommendations import recommend_courses
 from coursemill.models.tags import suggest_tags
 from coursemill.models.topics import assignment_topics
@@ -93,6 +94,21 @@ def test_subjects_with_large_separate_vocabularies_get_their_own_topics(spark):
     assert sum(max(own.values()) for own in subjects.values()) > 0.95 * 20_000
 
 
+def test_a_few_distant_points_among_many_get_their_own_clusters(spark):
+    points = spark.range(200_000).selectExpr("id", "IF(id < 3, 1e4 * (id + 1), id / 2e5) AS x")
+    clustered = with_clusters(points, ["x"], k=4, name="cluster")
+    sizes = [row["count"] for row in clustered.groupBy("cluster").count().collect()]
+    assert sorted(sizes) == [1, 1, 1, 199_997]
+
+
+def test_every_point_ends_nearest_to_the_mean_of_its_own_cluster(spark):
+    points = spark.range(20_000).selectExpr("pow(id, 1.5) AS x")
+    clustered = with_clusters(points, ["x"], k=3, name="cluster")
+    means = dict(clustered.groupBy("cluster").avg("x").collect())
+    for x, cluster in clustered.collect():
+        assert abs(x - means[cluster]) == min(abs(x - centre) for centre in means.values())
+
+
 def test_thinly_spread_evidence_still_counts(spark):
     entries = [{"title": "spread", "tags": [f"rare {n:02}"]} for n in range(40)]
     entries += [{"title": "other", "tags": ["common", "usual", "plain"]}] * 5
