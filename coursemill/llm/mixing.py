@@ -33,6 +33,9 @@ WORDS_PER_SHARD = 1 << 24
 # Multiplying by a prime permutes the numbers below any quota that is not a multiple of it.
 _STRIDE = 1_000_000_007
 
+# `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
+_IDS_PER_PARTITION = 1 << 33
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -91,41 +94,57 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     null; rows with equal id, source and text are interchangeable. An empty table gives an empty
     mix. No column is added, so no name can clash.
     """
-    plan = _plan(docs, weights, recipe)
-    # With the stored key's type, the join needs no cast and so no further shuffle of the texts.
-    origin = recipe.origin.cast(plan.draws.schema["origin"].dataType).alias("origin")
-    rows = docs.select(origin, F.struct("*").alias("row")).dropDuplicates(["origin"])
-    return (
-        rows.join(plan.draws.select("origin", "shard", "turn"), "origin")
-        .select("row", "shard", "turn")
-        .repartitionById(plan.n_shards, "shard")
-        .sortWithinPartitions("turn")
-        .select("row.*")
-    )
+    return _shuffled_shards(docs, _plan(docs, weights, recipe), recipe).select("row.*")
 
 
 def mix_report(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """What `mix_sources` takes from each row, found without moving any text.
+    """Build the mix of `mix_sources`, and count in its shards what was taken from each row.
 
-    Gives the id, the row's `size` in words, its source's `source_size` and `target`, the words
-    `taken` with repeats counted, and the `shards` that get a copy.
+    Gives the id, the row's `size` in words, its source's `source_size` and `target`, and the words
+    `taken` with repeats counted. `shards` and `slots` run side by side: each copy's shard, and its
+    place from 0 in that shard's shuffled order.
     """
     plan = _plan(docs, weights, recipe)
-    taken = plan.draws.groupBy("row_no").agg(
-        F.sum("size").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
+    place = F.struct(
+        F.spark_partition_id().alias("shard"),
+        (F.monotonically_increasing_id() % _IDS_PER_PARTITION).alias("slot"),
+    )
+    words = _n_words(F.col(f"row.{recipe.text_column}")).alias("words")
+    copies = _shuffled_shards(docs, plan, recipe).select("row_no", words, place.alias("place"))
+    taken = copies.groupBy("row_no").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list("place")).alias("places")
     )
     return plan.documents.join(taken, "row_no", "left").select(
         F.col("origin.id").alias(recipe.id_column),
         *("size", "source_size", "target"),
         F.coalesce("taken", F.lit(0)).alias("taken"),
-        F.coalesce("shards", F.array()).alias("shards"),
+        F.coalesce("places.shard", F.array()).alias("shards"),
+        F.coalesce("places.slot", F.array()).alias("slots"),
     )
 
 
+def _shuffled_shards(docs: DataFrame, plan: _Plan, recipe: Recipe) -> DataFrame:
+    """Each drawn `row` with its `row_no`, in the partition and the order of its shard."""
+    # With the stored key's type, the join needs no cast and so no further shuffle of the texts.
+    origin = recipe.origin.cast(plan.draws.schema["origin"].dataType).alias("origin")
+    rows = docs.select(origin, F.struct("*").alias("row")).dropDuplicates(["origin"])
+    return (
+        rows.join(plan.draws.select("origin", "row_no", "shard", "turn"), "origin")
+        .select("row", "row_no", "shard", "turn")
+        .repartitionById(plan.n_shards, "shard")
+        .sortWithinPartitions("turn")
+        .select("row", "row_no")
+    )
+
+
+def _n_words(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
 def _plan(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> _Plan:
     spark, seed = docs.sparkSession, F.lit(recipe.seed)
     scratch = Scratch(spark, "mix")
-    size = F.coalesce(F.regexp_count(recipe.text_column, F.lit(WORD)), F.lit(0)).cast("bigint")
+    size = _n_words(F.col(recipe.text_column))
     sized = scratch.keep(
         docs.select(
             recipe.origin, size.alias("size"), F.monotonically_increasing_id().alias("row_no")

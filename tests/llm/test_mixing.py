@@ -76,6 +76,22 @@ def test_every_shard_is_a_shuffled_fair_sample(spark):
     assert rows_of(mix_sources(docs.repartition(7), weights, recipe)) == [r[:3] for r in mixed]
 
 
+def test_the_report_is_read_from_the_shuffled_shards(spark):
+    rows = [(n, "w " * (n % 7), "hot" if n < 150 else "rare") for n in range(200)]
+    docs, weights = frame(spark, DOCS, rows), weight_table(spark, {"hot": 1, "rare": 1})
+    recipe = Recipe(n_shards=3, block_words=8)
+    mixed = mix_sources(docs, weights, recipe).withColumn("shard", F.spark_partition_id())
+    places, words, filled = defaultdict(list), Counter(), Counter()
+    for row in mixed.collect():
+        places[row.doc_id].append((row.shard, filled[row.shard]))
+        words[row.doc_id] += len(row.text.split())
+        filled[row.shard] += 1
+    report = mix_report(docs, weights, recipe)
+    assert "Sort [turn" in plan_of(report)
+    found = {row.doc_id: (row.taken, list(zip(row.shards, row.slots))) for row in report.collect()}
+    assert found == {n: (words[n], places[n]) for n in range(200)}
+
+
 def test_odd_rows_and_a_budget_that_cannot_be_met(spark, at_scale):
     drawn = [(1, "a b", None), (1, "a b", None), (None, "c\u00a0d", "s"), (2, "w " * 300_000, "s")]
     left_out = [(3, None, "s"), (4, " ", "blank"), (5, "e", "unweighted"), (6, "f", "zero")]
