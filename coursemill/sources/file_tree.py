@@ -8,13 +8,14 @@ every executor reaches: HDFS, S3, GCS, Azure or a shared mount.
 import math
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.functions.paths import parent_folders
+from coursemill.functions.paths import folder_prefix, parent_folders
 from coursemill.plans.arrow_rows import Batches, rows_in
 from coursemill.plans.joins import stack
 from coursemill.session import parallelism
@@ -34,15 +35,25 @@ BYTES_PER_TASK = 128 << 20
 ROWS_PER_BATCH = 4096
 BYTES_PER_BATCH = 16 << 20
 
+# When files are shared out, this much content counts as the work of opening one more file.
+BYTES_PER_OPEN = 16 << 10
+
+# A listing task reads the small files that it has met once there are this many.
+FILES_PER_READ = 512
+
+_FOUND = "path string, n_bytes bigint, content binary"
+
 
 def storable(files: DataFrame) -> DataFrame:
     """The files whose paths a folder tree can hold. None of them can leave the root."""
     path = F.col("path")
-    has_bad_name = path.contains("\0") | F.exists(
-        F.split(path, "/"),
-        lambda name: name.isin("", ".", "..") | (F.octet_length(name) > MAX_NAME_BYTES),
+    enclosed = F.concat(F.lit("/"), path, F.lit("/"))
+    has_long_name = (F.octet_length(path) > MAX_NAME_BYTES) & F.exists(
+        F.split(path, "/"), lambda name: F.octet_length(name) > MAX_NAME_BYTES
     )
-    folders = files.select(F.explode(parent_folders(path)).alias("path")).distinct()
+    has_bad_name = reduce(or_, map(enclosed.contains, ("\0", "//", "/./", "/../")), has_long_name)
+    prefixes = files.select(folder_prefix(path).alias("path")).distinct()
+    folders = prefixes.select(F.explode(parent_folders(path)).alias("path")).distinct()
     # Clashes are rare, so finding them by path alone keeps the contents out of that shuffle.
     clashes = materialize(folders.join(files, "path", "left_semi"))
     return files.where(~has_bad_name).join(clashes, "path", "left_anti")
@@ -56,20 +67,23 @@ def write_tree(files: DataFrame, root: str) -> DataFrame:
     """
     spark = files.sparkSession
     make_folder(spark, root)
-    spread = files.repartition("path").sortWithinPartitions("path")
+    spread = _in_runs(files, F.octet_length("content"), parallelism(spark))
     write = partial(_write_files, as_uri(spark, root))
     outcome = files.drop("content").withColumn("problem", F.lit(None).cast("string"))
     return materialize(spread.mapInArrow(write, outcome.schema))
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The `path` and `n_bytes` of every file under `root`, listed in parallel passes."""
+    """The `path` and `n_bytes` of every file under `root`, listed in parallel passes.
+
+    A few small files of each folder may be read on the way. All others have a null `content`.
+    """
     uri = as_uri(spark, root)
     pending = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
     passes, budget = [], FIRST_PASS_FOLDERS
     while True:
         walk = partial(_list_folders, uri, budget)
-        passes.append(materialize(pending.mapInArrow(walk, "path string, n_bytes bigint")))
+        passes.append(materialize(pending.mapInArrow(walk, _FOUND)))
         unlisted = passes[-1].where(F.isnull("n_bytes"))
         if not (n_folders := unlisted.count()):
             return stack(*passes).where(F.col("n_bytes").isNotNull())
@@ -79,17 +93,38 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
     """The relative `path` and whole `content` of every file under `root`."""
     listing = list_tree(spark, root)
-    n_files, n_bytes = listing.agg(F.count("*"), F.sum("n_bytes")).first()
-    read = partial(_read_files, as_uri(spark, root))
-    paths = _share_out(listing, n_files, n_bytes or 0)
-    return paths.mapInArrow(read, "path string, content binary")
+    unread, parts = listing.where(F.isnull("content")), [listing.where(F.isnotnull("content"))]
+    n_files, n_bytes = unread.agg(F.count("*"), F.sum("n_bytes")).first()
+    if n_files:
+        read = partial(_read_files, as_uri(spark, root))
+        parts.append(_share_out(unread, n_files, n_bytes).mapInArrow(read, _FOUND))
+    return stack(*parts).select("path", "content")
 
 
 def _share_out(listing: DataFrame, n_paths: int, n_bytes: int = 0) -> DataFrame:
     """Spread paths by the work behind them, which their own small size does not show Spark."""
     worthwhile = min(parallelism(listing.sparkSession), n_paths / MIN_PATHS_PER_TASK)
     needed = max(1, n_paths / MAX_PATHS_PER_TASK, n_bytes / BYTES_PER_TASK)
-    return listing.select("path").repartition(math.ceil(max(worthwhile, needed)), "path")
+    return _in_runs(listing, F.col("n_bytes"), math.ceil(max(worthwhile, needed))).select("path")
+
+
+def _in_runs(rows: DataFrame, n_bytes: Column, n_tasks: int) -> DataFrame:
+    """Give each task a sorted run of neighbouring paths, and all tasks about the same work.
+
+    Tasks then seldom wait for each other's folders, and each folder is visited once, while the
+    store still has it in memory. Spark evens out ranges by their rows, so a large file is given
+    filler rows for the length of the shuffle.
+    """
+    n_fillers = (F.coalesce(n_bytes, F.lit(0)) / BYTES_PER_OPEN).cast("int")
+    padded = F.concat(F.array(F.struct("*")), F.array_repeat(F.lit(None), n_fillers))
+    # Unlike a filter, this is not moved ahead of the shuffle.
+    without_fillers = F.inline(F.when(F.isnotnull("row"), F.array("row")))
+    return (
+        rows.select("path", F.explode(padded).alias("row"))
+        .repartitionByRange(n_tasks, "path")
+        .sortWithinPartitions("path")
+        .select(without_fillers)
+    )
 
 
 def _paths(batches: Batches) -> Iterator[str]:
@@ -97,19 +132,18 @@ def _paths(batches: Batches) -> Iterator[str]:
         yield from batch["path"].to_pylist()
 
 
-def _in_batches(rows: Iterable[tuple], name: str, kind: pa.DataType) -> Batches:
-    """Pack (path, value, size in memory) rows into batches of bounded size."""
-    schema = pa.schema({"path": pa.string(), name: kind})
-    paths, values, held = [], [], 0
-    for path, value, size in rows:
-        paths.append(path)
-        values.append(value)
-        held += size
-        if len(paths) == ROWS_PER_BATCH or held >= BYTES_PER_BATCH:
-            yield pa.record_batch([paths, values], schema)
-            paths, values, held = [], [], 0
-    if paths:
-        yield pa.record_batch([paths, values], schema)
+def _in_batches(rows: Iterable[tuple]) -> Batches:
+    """Pack (path, size, content) rows into batches of bounded size."""
+    schema = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "content": pa.binary()})
+    some, held = [], 0
+    for row in rows:
+        some.append(row)
+        held += len(row[2] or b"")
+        if len(some) == ROWS_PER_BATCH or held >= BYTES_PER_BATCH:
+            yield pa.record_batch(list(zip(*some)), schema)
+            some, held = [], 0
+    if some:
+        yield pa.record_batch(list(zip(*some)), schema)
 
 
 def _write_files(uri: str, batches: Batches) -> Batches:
@@ -117,8 +151,7 @@ def _write_files(uri: str, batches: Batches) -> Batches:
 
     def write(path: str, content: bytes) -> str | None:
         try:
-            with store.create(path) as stream:
-                stream.write(content)
+            store.write(path, content)
         except ImpossiblePath as reason:
             return str(reason)
         return None
@@ -134,25 +167,28 @@ def _list_folders(uri: str, budget: int, batches: Batches) -> Batches:
     store = open_store(uri)
 
     def found() -> Iterator[tuple]:
-        folders, remaining = deque(_paths(batches)), budget
+        folders, remaining, small = deque(_paths(batches)), budget, []
         while folders:
+            room = store.files_per_visit
             for path, size in store.entries(folders.popleft()):
                 if size is None and remaining:
                     folders.append(path)
                     remaining -= 1
+                elif size is not None and size <= BYTES_PER_OPEN and room:
+                    small.append(path)
+                    room -= 1
                 else:
-                    yield path, size, 0
+                    yield path, size, None
+            if len(small) >= FILES_PER_READ or not folders:
+                yield from _sized(store.contents(iter(small)))
+                small = []
 
-    return _in_batches(found(), "n_bytes", pa.int64())
+    return _in_batches(found())
 
 
 def _read_files(uri: str, batches: Batches) -> Batches:
-    store = open_store(uri)
+    return _in_batches(_sized(open_store(uri).contents(_paths(batches))))
 
-    def contents() -> Iterator[tuple]:
-        for path in _paths(batches):
-            with store.open(path) as stream:
-                content = stream.read()
-            yield path, content, len(content)
 
-    return _in_batches(contents(), "content", pa.binary())
+def _sized(contents: Iterable[tuple[str, bytes]]) -> Iterator[tuple]:
+    return ((path, len(content), content) for path, content in contents)

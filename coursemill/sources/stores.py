@@ -3,8 +3,9 @@
 import errno
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-from functools import partial
+from contextlib import ExitStack, contextmanager, suppress
+from io import FileIO
+from itertools import islice
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -20,6 +21,10 @@ OBJECT_STORES = ("s3", "gcs")
 # Every POSIX system takes a path of this many bytes in one call.
 POSIX_PATH_BYTES = 1000
 
+# A mount is asked for the start of this many files at once, so that their waits overlap.
+FILES_AHEAD = 64
+BYTES_AHEAD = 128 << 10
+
 
 class ImpossiblePath(Exception):
     """The store cannot hold a file at this path."""
@@ -35,6 +40,9 @@ def open_store(uri: str) -> "RemoteStore | MountedStore":
 class RemoteStore:
     """HDFS or an object store, through Arrow."""
 
+    # Opening a file does not fetch its folder, so nothing is gained by reading while listing.
+    files_per_visit = 0
+
     def __init__(self, system: fs.FileSystem, base: str):
         self._system, self._base, self._made = system, base, ""
 
@@ -48,9 +56,19 @@ class RemoteStore:
             self._made = folder
         return self._system.open_output_stream(self._base + path, compression=None)
 
+    def write(self, path: str, content: bytes) -> None:
+        with self.create(path) as stream:
+            stream.write(content)
+
     def open(self, path: str) -> BinaryIO:
         return self._system.open_input_file(self._base + path)
 
+    def contents(self, paths: Iterator[str]) -> Iterator[tuple[str, bytes]]:
+        """Each path with its file's whole content."""
+        for path in paths:
+            with self.open(path) as stream:
+                yield path, stream.read()
+
     def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
         """The path and size of each file in a folder, and its subfolders with None for a size."""
         for entry in self._system.get_file_info(fs.FileSelector(self._base + folder)):
@@ -61,21 +79,35 @@ class RemoteStore:
 class MountedStore:
     """A shared POSIX mount. A long path is followed name by name, so it may have any length."""
 
+    # Reading this many of a folder's files while it is listed spares fetching most folders again.
+    files_per_visit = 16
+
     def __init__(self, base: str):
-        self._base = base
+        self._base, self._made = base, []
 
     def create(self, path: str) -> BinaryIO:
+        return open(self._create(path), "wb")
+
+    def write(self, path: str, content: bytes) -> None:
+        rest, handle = memoryview(content), self._create(path)
         try:
-            with suppress(FileNotFoundError):
-                return self._open(path, "wb")
-            return self._open(path, "wb", make_folders=True)
-        except OSError as error:
-            if error.errno in (errno.ENAMETOOLONG, errno.EISDIR, errno.ENOTDIR):
-                raise ImpossiblePath(error.strerror) from error
-            raise
+            while rest:
+                rest = rest[os.write(handle, rest) :]
+        finally:
+            os.close(handle)
 
     def open(self, path: str) -> BinaryIO:
-        return self._open(path, "rb")
+        return open(self._open(path), "rb")
+
+    def contents(self, paths: Iterator[str]) -> Iterator[tuple[str, bytes]]:
+        """Each path with its file's whole content."""
+        while some := list(islice(paths, FILES_AHEAD)):
+            with ExitStack() as opened:
+                streams = [opened.enter_context(FileIO(self._open(path))) for path in some]
+                if hasattr(os, "posix_fadvise"):
+                    for stream in streams:
+                        os.posix_fadvise(stream.fileno(), 0, BYTES_AHEAD, os.POSIX_FADV_WILLNEED)
+                yield from zip(some, map(FileIO.readall, streams))
 
     def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
         """The path and size of each file in a folder, and its subfolders with None for a size."""
@@ -87,13 +119,35 @@ class MountedStore:
                 elif entry.is_file():
                     yield prefix + entry.name, entry.stat().st_size
 
-    def _open(self, path: str, mode: str, make_folders: bool = False) -> BinaryIO:
+    def _create(self, path: str) -> int:
+        try:
+            return self._open(path, os.O_WRONLY | os.O_CREAT | os.O_TRUNC, make_folders=True)
+        except OSError as error:
+            if error.errno in (errno.ENAMETOOLONG, errno.EISDIR, errno.ENOTDIR):
+                raise ImpossiblePath(error.strerror) from error
+            raise
+
+    def _open(self, path: str, flags: int = os.O_RDONLY, make_folders: bool = False) -> int:
         whole = (self._base + path).encode()
-        if len(whole) <= POSIX_PATH_BYTES and not make_folders:
-            return open(whole, mode)
+        if len(whole) <= POSIX_PATH_BYTES:
+            if make_folders:
+                self._make_folders(path.split("/")[:-1])
+            return os.open(whole, flags, 0o666)
         folder, _, name = path.rpartition("/")
         with self._handle(folder, make_folders) as handle:
-            return open(name.encode(), mode, opener=partial(os.open, mode=0o666, dir_fd=handle))
+            return os.open(name.encode(), flags, 0o666, dir_fd=handle)
+
+    def _make_folders(self, names: list[str]) -> None:
+        """Make the folders of a path from where it leaves the previous one.
+
+        Even asking for a folder that exists locks its parent, which other tasks then wait for.
+        """
+        if names == self._made:
+            return
+        for depth in range(len(os.path.commonprefix([names, self._made])), len(names)):
+            with suppress(FileExistsError):
+                os.mkdir((self._base + "/".join(names[: depth + 1])).encode())
+        self._made = names
 
     @contextmanager
     def _handle(self, folder: str, make_folders: bool = False) -> Iterator[int]:

@@ -1,9 +1,13 @@
 """Sources, scratch space and published output."""
 
+import os
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -14,8 +18,9 @@ from coursemill.sources import file_tree
 from coursemill.sources.folders import Scratch, shared_root
 from coursemill.sources.in_place import publish_in_place
 from coursemill.sources.site import Site
+from coursemill.sources.stores import MountedStore, RemoteStore
 from coursemill.sources.versions import Versions, publish_tables
-from tests.support import assert_same_rows, frame, read_rows, rows_of, write_site
+from tests.support import assert_same_rows, frame, read_rows, rows_of, settings, write_site
 
 
 @pytest.mark.parametrize("file_format", ["json", "orc"])
@@ -64,6 +69,61 @@ def test_a_file_that_the_store_cannot_hold_is_set_aside(spark, tmp_path):
     assert problems["taken"] and not problems["free"]
 
 
+def test_each_folder_is_made_once(tmp_path, monkeypatch):
+    monkeypatch.setattr(os, "mkdir", Mock(wraps=os.mkdir))
+    store = MountedStore(f"{tmp_path}/")
+    for n in range(40):
+        store.create(f"subject/course/week{n // 2}/{n}.txt").close()
+    assert os.mkdir.call_count == 22
+
+
+def test_a_folder_is_written_by_few_tasks(spark, tmp_path):
+    stored = [(f"course{n % 100}/{n}.txt", str(n).encode()) for n in range(2000)]
+    # Left alone, Spark would merge partitions this small into one task.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        written = file_tree.write_tree(frame(spark, "site_files", stored), str(tmp_path))
+    visits = set(rows_of(written.select(F.substring_index("path", "/", 1), F.input_file_name())))
+    n_tasks = len({task for _, task in visits})
+    assert n_tasks > 1 and len(visits) < 100 + n_tasks
+    assert sorted(rows_of(file_tree.read_tree(spark, str(tmp_path)))) == sorted(stored)
+
+
+def test_a_few_small_files_of_each_folder_are_read_while_it_is_listed(spark, tmp_path):
+    stored = {"few/empty": b"", "few/note": b"1", "large/video": bytes(100_000)}
+    stored |= {f"many/{n}": b"2" for n in range(50)}
+    file_tree.write_tree(frame(spark, "site_files", stored.items()), str(tmp_path))
+    read = file_tree.list_tree(spark, str(tmp_path)).where(F.isnotnull("content"))
+    assert Counter(row.path.split("/")[0] for row in read.collect()) == {"few": 2, "many": 16}
+    assert sorted(rows_of(file_tree.read_tree(spark, str(tmp_path)))) == sorted(stored.items())
+
+
+def test_only_impossible_paths_are_not_storable(spark):
+    possible = ["한/글/😀/c", ".a/...", "..b/c.", "é" * 127 + "e/" + "n" * 255]
+    impossible = ["한", "한/글/😀", "", ".", "..", "/d", "d/", "d//e", "d/./e", "../d", "\0", "é" * 128]
+    stored = frame(spark, "site_files", [(path, b"") for path in possible + impossible])
+    assert sorted(path for path, _ in rows_of(file_tree.storable(stored))) == sorted(possible)
+
+
+def test_one_folder_and_its_large_files_are_shared_among_tasks(spark, tmp_path):
+    stored = [(f"all/note{n}", b"x") for n in range(2000)]
+    stored += [(f"all/video{n}", bytes(2 << 20)) for n in range(32)]
+    written = file_tree.write_tree(frame(spark, "site_files", stored), str(tmp_path))
+    read = file_tree.read_tree(spark, str(tmp_path))
+    for files, task in ((written, F.input_file_name()), (read, F.spark_partition_id())):
+        shares = Counter(rows_of(files.select(F.col("path").contains("video"), task)))
+        assert shares.total() == len(stored)
+        assert all(n <= (16 if is_video else 1900) for (is_video, _), n in shares.items())
+
+
+def test_both_kinds_of_store_overwrite_and_read_whole_files(tmp_path):
+    stored = {f"a/{n % 3}/{n}": bytes([n]) * n * 2000 for n in range(100)}
+    for store in (MountedStore(f"{tmp_path}/"), RemoteStore(fs.LocalFileSystem(), f"{tmp_path}/")):
+        for path, content in stored.items():
+            store.write(path, content + b"longer")
+            store.write(path, content)
+        assert dict(store.contents(iter(stored))) == stored
+
+
 def test_publishing_twice_leaves_the_same_counts(spark, odd_site, tmp_path):
     def children(parents: list, field: str) -> list:
         return [child for parent in parents if parent for child in parent[field] or []]
